@@ -115,7 +115,10 @@ def _write_dataset(blocks: DataFrame, columns: list[Row], target: str) -> DataFr
     dataset, folder = columns[0].dataset, columns[0].folder
     names = dict(zip(distinct_names([column.distinct_name for column in columns], ORIGIN_COLUMNS), columns))
     sources = {name: column.distinct_name for name, column in names.items()}
-    text = parse_columns(blocks.where(stem("file_path") == dataset), sources).drop("table_name")
+    # Another file of the dataset may have a real column with a filler's name, so fillers lose their names.
+    named = F.zip_with("header", "columns", lambda written, name: F.when(~_is_filler(written), name))
+    own_blocks = blocks.where(stem("file_path") == dataset).withColumn("columns", named)
+    text = parse_columns(own_blocks, sources).drop("table_name")
     typed = cast_text_columns(text, {name: column.data_type for name, column in names.items()})
     overwrite_csv(text, f"{target}/csv/{folder}")
     stored = overwrite_table(typed, f"{target}/parquet/{folder}")

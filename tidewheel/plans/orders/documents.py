@@ -7,7 +7,7 @@ document is built in memory.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.markup import element, leaf
@@ -19,8 +19,9 @@ from tidewheel.plans.orders.sections import BOM, first_operations, of_kind, orde
 from tidewheel.session import materialize, run_concurrently
 from tidewheel.sinks.files import write_documents
 from tidewheel.sinks.formats import overwrite_json_lines
-from tidewheel.sources.tables import read_json
+from tidewheel.sources.tables import read_json, read_table
 
+ORDERS, CATALOG, SPECS, RECORDS = "work_orders", "plan_catalog", "order_specs", "order_records"
 XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>\n'
 
 # The sections of a document, in order, and the kind of spec that each lists.
@@ -60,6 +61,10 @@ class OrderTables:
     specs: DataFrame
     records: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> "OrderTables":
+        return cls(*[read_table(spark, data_dir, name) for name in (ORDERS, CATALOG, SPECS, RECORDS)])
+
 
 @dataclass(frozen=True)
 class DocumentData:

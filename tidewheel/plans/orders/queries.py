@@ -7,7 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tidewheel.operators.nesting import merge_pages
 from tidewheel.plans.orders import fields, sections
 from tidewheel.plans.orders.daily import publish_daily_batch
-from tidewheel.plans.orders.documents import SECTIONS, OrderTables, publish_documents
+from tidewheel.plans.orders.documents import (
+    CATALOG,
+    ORDERS,
+    RECORDS,
+    SECTIONS,
+    SPECS,
+    OrderTables,
+    publish_documents,
+)
 from tidewheel.plans.orders.printing import publish_print_layouts
 from tidewheel.session import materialize, scratch_folder
 from tidewheel.sinks.formats import overwrite_json_lines
@@ -15,7 +23,6 @@ from tidewheel.sources.databases import embedded_database, load_table, read_quer
 from tidewheel.sources.files import with_file_text
 from tidewheel.sources.tables import read_json, read_table
 
-ORDERS, CATALOG, SPECS, RECORDS = "work_orders", "plan_catalog", "order_specs", "order_records"
 PRINTED_AT = datetime(2024, 7, 1)
 DATABASE_READERS = 4
 HEADER_QUERY = (
@@ -110,14 +117,14 @@ def order_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one XML document per measured order number, and show each beside its entry counts."""
     target = scratch_folder(spark, "order-documents")
-    tables = OrderTables(*_read(spark, data_dir, ORDERS, CATALOG, SPECS, RECORDS))
+    tables = OrderTables.read(spark, data_dir)
     return _with_documents(publish_documents(tables, target), target)
 
 
 def order_print_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the same documents as paged XSL-FO with a running header, and show each beside its entry counts."""
     target = scratch_folder(spark, "order-prints")
-    tables = OrderTables(*_read(spark, data_dir, ORDERS, CATALOG, SPECS, RECORDS))
+    tables = OrderTables.read(spark, data_dir)
     return _with_documents(publish_print_layouts(tables, target, PRINTED_AT), target)
 
 

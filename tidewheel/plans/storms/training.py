@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewheel.errors import DataQualityError
 from tidewheel.functions.times import from_epoch, time_literal, to_epoch
 from tidewheel.operators.ranking import exact_quantile
 from tidewheel.plans.storms.features import FLAGS
@@ -84,6 +85,8 @@ class TrainingSet:
 
 def fit_model(data: TrainingSet, l2: float) -> StormModel:
     """Minimise the summed log loss of the training rows plus ``l2 / 2`` times the squared weights."""
+    if not data.has_both_labels("train"):
+        raise DataQualityError("The training rows must hold both storm and other incidents")
     train = data.part("train").withColumn("label", F.col("label").cast("double"))
     estimator = LogisticRegression(
         weightCol="n_rows",

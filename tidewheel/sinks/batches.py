@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.operators.ranking import first_per_key
+from tidewheel.session import run_for_effect
 from tidewheel.sinks.formats import clustered, overwrite_partitions
 from tidewheel.storage import open_folder
 
@@ -61,13 +62,17 @@ class UpsertTable:
     spark: SparkSession
     path: str
     keys: Sequence[str]
-    snapshot_every = 100
+    snapshot_every: int = 100
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of ``changes``, which has one row per key."""
         batches = BatchTable(self.spark, self.path)
-        n_batches = len(batches.committed())
-        if n_batches and n_batches % self.snapshot_every == 0:
+        committed = batches.committed()
+        if batch_id in committed:
+            # A streaming aggregate saves its state only when its output is computed, also in a replayed batch.
+            run_for_effect(changes)
+            return
+        if committed and len(committed) % self.snapshot_every == 0:
             versions = self._versions().unionByName(changes.withColumn(BATCH_ID, F.lit(batch_id)))
             changes = self._newest(versions)
         batches.write(changes, batch_id)

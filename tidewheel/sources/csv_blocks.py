@@ -36,7 +36,7 @@ RECORD_KEY = "file_path string, table_name string, record_no bigint"
 
 # A quote opens a quoted field only at the start of a field; elsewhere it is an ordinary character.
 RECORD = re.compile(rb'(?:[^"\n]++|(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"?|")++')
-FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"?)?([^,]*+),')
+FIELD = re.compile(r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)')
 
 
 def csv_blocks(files: FileSet) -> DataFrame:
@@ -127,7 +127,7 @@ def _fields(records: bytes, count: int, width: int) -> list[pa.Array]:
 
 
 def _split(record: bytes) -> list[str | None]:
-    fields = FIELD.findall(record.removesuffix(b"\r").decode() + ",")
+    fields = FIELD.findall("," + record.removesuffix(b"\r").decode())
     return [inside.replace('""', '"') + outside or None for inside, outside in fields]
 
 
