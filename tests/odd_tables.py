@@ -80,7 +80,8 @@ def reply(reply_id, server, window_end, body, late_hours=0):
 
 
 def state_changes():
-    flapping = [stored("a", f"2023-03-12 02:{minute}:{second}0", state="2") for minute in (55, 57, 59) for second in range(6)]
+    moments = [f"2023-03-12 02:{minute}:{second}0" for minute in (55, 57, 59) for second in range(6)]
+    flapping = [stored("a", moment, state="2") for moment in moments]
     return [
         *flapping,
         *flapping[:3],
@@ -221,8 +222,11 @@ def category_budget():
         for week, amount in zip(weeks, values)
     ]
     budget = [{**row, "bud_ind": "BUD"} for row in rows]
-    strays = [{"bud_ind": "bud"}, {"bud_ind": None}, {"for_ver": 1}, {"fin_eow_dt": None}, {"fin_eow_dt": date(2023, 11, 21)}]
-    return [*budget, *budget[1::2], *[{**row, "bud_ind": "FOR"} for row in rows[1:]], *[budget[0] | stray for stray in strays], budget[14]]
+    forecast = [{**row, "bud_ind": "FOR"} for row in rows[1:]]
+    nine_digits = [row for row in budget if row["dept_store_nbr"] == 12_340_005_006]
+    odd_values = {"bud_ind": ["bud", None], "for_ver": [1], "fin_eow_dt": [None, date(2023, 11, 21)]}
+    strays = [{**budget[0], column: value} for column, values in odd_values.items() for value in values]
+    return [*budget, *budget[1::2], *forecast, *nine_digits, *strays]
 
 
 def order_tables():
@@ -306,7 +310,8 @@ def workbook(sheets, shared_strings=""):
 
     def relationships(*targets):
         items = "".join(f'<Relationship Id="{no}" Type="{links}/{kind}" Target="{to}"/>' for no, kind, to in targets)
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{items}</Relationships>'
+        namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{namespace}">{items}</Relationships>'
 
     numbered = dict(zip(range(len(sheets), 0, -1), sheets))
     tabs = "".join(f'<sheet name={quoteattr(name)} sheetId="{no}" r:id="r{no}"/>' for no, name in numbered.items())
@@ -329,7 +334,8 @@ def workbook(sheets, shared_strings=""):
 
 def landing_files():
     header = "respondent_id,as_of_year,loan_amount_000s,applicant_income_000s,county_name"
-    loans = f'{header}\r\n00-17,2007,010,0,"a,""b""\r\nc"\r\n\r\n{"9" * 22},2007,NA,5,\r\nnone,,7,2,NA\r\n"",2007,1,1, x '
+    records = ['00-17,2007,010,0,"a,""b""\r\nc"', "", f"{'9' * 22},2007,NA,5,", "none,,7,2,NA", '"",2007,1,1, x ']
+    loans = "\r\n".join([header, *records])
     ragged = f"{header},extra\n17,2007\n17,2007,1,2,c,d,e\n,\n"
     damaged = zipped({"a.csv": loans, "b.csv": ragged}, zipfile.ZIP_STORED).replace(b"1,2,c", b"1,2,X")
     cells = (

@@ -134,6 +134,16 @@ def test_deduplicating_onto_itself_loses_nothing(spark, store, odd_dir):
     assert_same_rows(copy_without_repeats(store.history, same_folder), run_sql(sql.DEDUP_STATE_PARTITIONS, odd_dir))
 
 
+def test_compaction_keeps_every_row_and_leaves_one_file_per_month(spark, data_dir):
+    months = queries.compact_state_partitions(spark, data_dir)
+    expected = f"""
+        WITH {sql.HISTORY_TABLES}
+        SELECT ym_state_time, count(*) AS n_rows, count(DISTINCT ({sql.COLUMNS})) AS n_distinct_rows,
+               count(DISTINCT server_name) AS n_servers, n_servers AS files_before, 1 AS files_after
+        FROM stored GROUP BY 1"""
+    assert_same_rows(months, run_sql(expected, data_dir))
+
+
 def test_audit_takes_its_limits_as_parameters(replies):
     audit = audit_replies(replies, BatchLimits(max_rows=2, width=15))
     assert column(audit.where("passes_strict"), "reply_id") == [12]

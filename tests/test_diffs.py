@@ -20,7 +20,7 @@ def files(spark, odd_dir):
 
 def test_a_folder_tree_is_read_like_the_table_and_skips_are_counted(spark, odd_dir, tmp_path):
     sources = [file for file in table_rows(odd_dir, "repo_files") if file["kind"] == "source"]
-    write_tree(tmp_path / "tree", {f"{file['repo']}/source/{file['file_path']}": file["file_bytes"] for file in sources})
+    write_tree(tmp_path / "tree", {"{repo}/{kind}/{file_path}".format(**file): file["file_bytes"] for file in sources})
     texts, n_skipped = import_sources(read_checkouts(spark, str(tmp_path / "tree")), str(tmp_path / "texts"))
     assert_same_rows(texts, run_sql(sql.REPO_TEXT_FILES, odd_dir))
     assert n_skipped == 1

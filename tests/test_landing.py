@@ -35,7 +35,7 @@ def landed(data_dir, pattern=".*"):
 def read_csv(content):
     """The header and the records, or None if the bytes are not UTF-8."""
     try:
-        header, *records = [record for record in csv.reader(io.StringIO(content.decode(), newline="")) if record] or [[]]
+        header, *records = list(filter(None, csv.reader(io.StringIO(content.decode(), newline="")))) or [[]]
     except UnicodeDecodeError:
         return None
     return header, [[value or None for value in record + [""] * len(header)][: len(header)] for record in records]
@@ -193,7 +193,8 @@ def test_lender_summary(spark, data_dir, loans):
     expected = []
     for (lender, year), rows in grouped(loans, lambda row: (row["respondent_id"], row["as_of_year"])):
         pairs = [(number(row["loan_amount_000s"]), number(row["applicant_income_000s"])) for row in rows]
-        amounts, complete = [pair[0] for pair in pairs if pair[0] is not None], [pair for pair in pairs if None not in pair]
+        amounts = [amount for amount, _ in pairs if amount is not None]
+        complete = [pair for pair in pairs if None not in pair]
         income = sum(pair[1] for pair in complete)
         expected.append(
             {
@@ -239,7 +240,8 @@ def test_sheets_become_csv_files(spark, data_dir, sheets):
         height, width = (max((place[axis] for place in grid), default=0) for axis in (0, 1))
         lines = [",".join(field(grid.get((r + 1, c + 1), "")) for c in range(width)) + "\n" for r in range(height)]
         sizes = {"n_rows": height, "n_columns": width}
-        expected.append({"file_path": path, "sheet_no": sheet_no, "sheet_name": name, **sizes, "csv_text": "".join(lines)})
+        sheet = {"file_path": path, "sheet_no": sheet_no, "sheet_name": name}
+        expected.append({**sheet, **sizes, "csv_text": "".join(lines)})
     rows = rows_of(queries.workbook_sheets_to_csv(spark, data_dir))
     assert len({row.pop("csv_path").lower() for row in rows}) == len(rows)
     assert_same_rows(rows, expected)
@@ -311,7 +313,8 @@ def test_datasets_are_typed_without_loss(spark, drop_folder, tmp_path):
             {"ID": "9223372036854775808", "Column1": "kept", "OPEN": "2023-01-01", "ACTIVE": None},
         ],
     )
-    assert spark.read.parquet(str(tmp_path / "parquet/price")).select("N", "P").dtypes == [("N", "bigint"), ("P", "double")]
+    prices = spark.read.parquet(str(tmp_path / "parquet/price"))
+    assert prices.select("N", "P").dtypes == [("N", "bigint"), ("P", "double")]
     parts = [read_csv(part.read_bytes()) for part in (tmp_path / "csv/price").glob("*.csv")]
     assert {record[-1] for _, records in parts for record in records} == {"a\nb", '5" pipe', None}
 
@@ -340,7 +343,22 @@ def test_ledger(spark, data_dir):
     assert_same_rows(queries.convert_landing_files(spark, data_dir), expected_ledger(landed(data_dir)))
 
 
-def test_a_stopped_conversion_resumes_without_redoing_finished_files(spark, odd_dir, drop_folder, tmp_path, monkeypatch):
+def test_table_catalog(spark, data_dir, sheets):
+    tables = {(path, ""): read_csv(content) for path, content in landed(data_dir, WANTED_EXTRACTS).items()}
+    for path, content in landed(data_dir, ARCHIVES).items():
+        tables |= {(path, name): table for name, table in (read_archive(content) or {}).items()}
+    for path, _, name, grid in sheets:
+        width = max((column_no for row_no, column_no in grid if row_no == 1), default=0)
+        tables[path, name] = [grid.get((1, no + 1)) for no in range(width)], {row_no for row_no, _ in grid} - {1}
+    expected = [
+        {"file_path": path, "table_name": name, "header": table[0], "n_rows": len(table[1])}
+        for (path, name), table in tables.items()
+        if table
+    ]
+    assert_same_rows(queries.landing_table_catalog(spark, data_dir), expected)
+
+
+def test_a_stopped_conversion_resumes_after_its_finished_files(spark, odd_dir, drop_folder, tmp_path, monkeypatch):
     conversion, commit = Conversion(spark, str(tmp_path / "out")), ledger.BatchTable.write
 
     def stop_at_second_commit(table, rows, batch_id):

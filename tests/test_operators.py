@@ -28,7 +28,8 @@ def skewed_rows(seed, n_rows, keys=("hot", "hot", "hot", None, "a", "b", "c")):
 @pytest.mark.parametrize("reach", [0, 1, 7])
 def test_centered_windows_match_brute_force(spark, reach):
     chance = random.Random(reach)
-    series = [(key, tick, chance.randrange(100)) for key in ("a", None) for tick in chance.sample(range(-150, 150), 120)]
+    ticks = range(-150, 150)
+    series = [(key, tick, chance.randrange(100)) for key in ("a", None) for tick in chance.sample(ticks, 120)]
     table = literal_table(spark, series, "key string, tick bigint, n bigint")
     summed = centered_sums(table, "tick", {"total": ("n", reach), "wide": ("n", 2 * reach)}, ["key"])
 

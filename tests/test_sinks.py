@@ -64,7 +64,8 @@ def test_compaction_rewrites_only_scattered_partitions(spark, dataset):
 
 
 def test_a_large_partition_of_equal_rows_is_compacted_into_several_files(spark, dataset):
-    spark.range(0, 12_000, 1, 12).selectExpr("7L AS value", "'a' AS month").write.partitionBy("month").parquet(dataset.path)
+    equal_rows = spark.range(0, 12_000, 1, 12).selectExpr("7L AS value", "'a' AS month")
+    equal_rows.write.partitionBy("month").parquet(dataset.path)
     file_bytes = dataset.data_files()["a"][0].size
     PartitionedDataset(spark, dataset.path, dataset.schema, "month", 2 * file_bytes).compact()
     assert 1 < len(dataset.data_files()["a"]) <= 6

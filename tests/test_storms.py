@@ -81,7 +81,8 @@ def test_history_is_rescored_with_the_training_scale(spark, data_dir, splits):
     assert sorted(row["number"] for row in rows) == sorted(features)
     for row in rows:
         known = features[row["number"]]
-        flags, scaled = np.array([known[flag] for flag in FLAGS]), (np.log1p(known["avg_count"]) - logs.mean()) / logs.std()
+        flags = np.array([known[flag] for flag in FLAGS])
+        scaled = (np.log1p(known["avg_count"]) - logs.mean()) / logs.std()
         expected = 1 / (1 + np.exp(-weights @ [1, *flags, scaled, *(flags * scaled)]))
         assert all(row[name] == known[name] for name in ("time_opened", "avg_count", "label"))
         assert abs(row["probability"] - expected) < 1e-3

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import entry, reply
 from tests.support import assert_same_rows, rows_of, run_sql, write_tables
-from tidewheel.functions.times import to_epoch
 from tidewheel.sinks.batches import UpsertTable
 from tidewheel.sinks.formats import append_table
 from tidewheel.sources.tables import read_table
@@ -32,7 +31,7 @@ def folders(tmp_path):
     ],
     ids=["storms", "marks", "fuel"],
 )
-def test_shuffled_arrival_and_a_replayed_batch_change_nothing(spark, odd_dir, folders, monkeypatch, job, table, expected):
+def test_shuffled_arrival_and_a_replay_change_nothing(spark, odd_dir, folders, monkeypatch, job, table, expected):
     rows, upsert = read_table(spark, odd_dir, table), UpsertTable.upsert
     first, second = arrivals(rows, F.hash(*rows.columns), 2)
 

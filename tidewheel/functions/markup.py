@@ -1,11 +1,13 @@
 """Expressions that put text into XML."""
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The ampersand goes first, so that the entities added after it are not escaped again.
 ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;"}
-NOT_ALLOWED_IN_XML = r"[\x00-\x08\x0B\x0C\x0E-\x1F￾￿]"
+NOT_ALLOWED_IN_XML = r"\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}"
 
 
 def escape_markup(text: Column) -> Column:
@@ -15,20 +17,35 @@ def escape_markup(text: Column) -> Column:
     return text
 
 
-def xml_text(value: Column) -> Column:
+def xml_text(text: Column) -> Column:
     """Element content that a parser reads back unchanged, carriage returns included.
 
     The control characters that XML cannot carry in any form become U+FFFD.
     """
-    escaped = F.replace(escape_markup(value.cast("string")), F.lit("\r"), F.lit("&#13;"))
-    return F.regexp_replace(escaped, NOT_ALLOWED_IN_XML, "�")
+    escaped = F.replace(escape_markup(text), F.lit("\r"), F.lit("&#13;"))
+    repaired = F.regexp_replace(escaped, f"[{NOT_ALLOWED_IN_XML}]", "\ufffd")
+    return F.when(text.rlike(f"[<>&\r{NOT_ALLOWED_IN_XML}]"), repaired).otherwise(text)
 
 
 def element(start_tag: str, *children: Column) -> Column:
-    """An element around ready-made XML. ``start_tag`` may carry attributes; null children are left out."""
+    """An element around ready-made XML or arrays of it, without nulls. ``start_tag`` may carry attributes."""
     return F.concat_ws("", F.lit(f"<{start_tag}>"), *children, F.lit(f"</{start_tag.split()[0]}>"))
 
 
-def leaf(tag: str, value: Column) -> Column:
-    """An element that holds ``value`` as text; null if the value is null or empty."""
-    return F.when(value.cast("string") != "", element(tag, xml_text(value)))
+def as_texts(columns: Iterable[str]) -> Column:
+    """An array of the values of ``columns`` as text.
+
+    Looping over such an array keeps the generated code small. With the escaping spelt out for each of many
+    columns, it outgrows what the JVM compiles to machine code.
+    """
+    return F.expr(f"array({', '.join(f'string({column})' for column in columns)})")
+
+
+def leaves(columns: Sequence[str]) -> Column:
+    """An array with an element for each column that is neither null nor empty, named after the column."""
+
+    def leaf(tag: Column, text: Column) -> Column:
+        markup = [F.lit("<"), tag, F.lit(">"), xml_text(text), F.lit("</"), tag, F.lit(">")]
+        return F.when(text != "", F.concat(*markup))
+
+    return F.zip_with(F.lit([column.rpartition(".")[2] for column in columns]), as_texts(columns), leaf)

@@ -14,8 +14,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tidewheel.session import run_for_effect, task_count
+from tidewheel.session import materialize, run_for_effect, task_count
 from tidewheel.sources.tables import read_or_empty
 from tidewheel.storage import Folder, open_folder
 
@@ -25,8 +26,10 @@ Scorer = Callable[[pd.DataFrame], Sequence[Sequence[str]]]
 TextModel = Callable[[str, int], str | None]
 """Takes a prompt and a pass number and returns a reply."""
 
-REPLY_SCHEMA = pa.schema([("call_id", pa.string()), ("reply", pa.string()), ("error", pa.string())])
-REPLY_DDL = "call_id string, reply string, error string"
+REPLY_FILE_SCHEMA = pa.schema(
+    {"prompt_id": pa.string(), "pass_no": pa.int32(), "reply": pa.string(), "error": pa.string()}
+)
+REPLY_SCHEMA = from_arrow_schema(REPLY_FILE_SCHEMA)
 SAVE_EVERY_SECONDS = 10.0
 SAVE_EVERY_REPLIES = 50_000
 
@@ -57,44 +60,50 @@ def generate_text(
     """
     spark = prompts.sparkSession
     folder = open_folder(spark, store)
-    prompt_id = F.sha2(F.to_json(F.struct(*keys, "prompt")), 256)
-    calls = (
-        prompts.withColumn("call_id", prompt_id)
-        .withColumn("pass_no", F.explode(F.lit(list(range(1, passes + 1)))))
-        .withColumn("call_id", F.concat_ws("-", "call_id", "pass_no"))
-    )
+    prompts = prompts.withColumn("prompt_id", F.sha2(F.to_json(F.struct(*keys, "prompt")), 256))
+    prompts = materialize(prompts, "prompts")
 
     def call_model(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unsaved, saved_at = [], time.monotonic()
         try:
-            for call in chain.from_iterable(batch.to_pylist() for batch in batches):
-                try:
-                    unsaved.append({"call_id": call["call_id"], "reply": model(call["prompt"], call["pass_no"])})
-                except Exception as failure:
-                    unsaved.append({"call_id": call["call_id"], "error": f"{type(failure).__name__}: {failure}"})
-                if len(unsaved) >= SAVE_EVERY_REPLIES or time.monotonic() - saved_at >= SAVE_EVERY_SECONDS:
-                    _save_replies(folder, unsaved)
-                    unsaved, saved_at = [], time.monotonic()
+            for row in chain.from_iterable(batch.to_pylist() for batch in batches):
+                for pass_no in row["missing"]:
+                    answer = _ask(model, row["prompt"], pass_no)
+                    unsaved.append({"prompt_id": row["prompt_id"], "pass_no": pass_no, **answer})
+                    if len(unsaved) >= SAVE_EVERY_REPLIES or time.monotonic() - saved_at >= SAVE_EVERY_SECONDS:
+                        _save_replies(folder, unsaved)
+                        unsaved, saved_at = [], time.monotonic()
         finally:
             _save_replies(folder, unsaved)
         return iter(())
 
-    missing = calls.select("call_id", "prompt", "pass_no").join(
-        read_or_empty(spark, store, REPLY_DDL), "call_id", "left_anti"
-    )
-    run_for_effect(missing.repartition(task_count(spark), "call_id").mapInArrow(call_model, "call_id string"))
+    finished = read_or_empty(spark, store, REPLY_SCHEMA).groupBy("prompt_id")
+    finished = finished.agg(F.collect_set("pass_no").alias("finished"))
+    missing = F.array_except(F.lit(list(range(1, passes + 1))), F.coalesce("finished", F.array()))
+    calls = prompts.join(finished, "prompt_id", "left").select("prompt_id", "prompt", missing.alias("missing"))
+    calls = calls.where("array_size(missing) > 0").repartition(task_count(spark), "prompt_id")
+    run_for_effect(calls.mapInArrow(call_model, "prompt_id string"))
+
     # A retried task may have saved a call twice, with different replies; the same one is always chosen.
     replies = (
-        read_or_empty(spark, store, REPLY_DDL)
-        .groupBy("call_id")
+        read_or_empty(spark, store, REPLY_SCHEMA)
+        .where(F.col("pass_no") <= passes)
+        .groupBy("prompt_id", "pass_no")
         .agg(F.max(F.struct("reply", "error")).alias("answer"))
-        .select("call_id", "answer.*")
+        .select("prompt_id", "pass_no", "answer.*")
     )
-    return calls.drop("prompt").join(replies, "call_id").drop("call_id")
+    return prompts.join(replies, "prompt_id").drop("prompt_id", "prompt")
+
+
+def _ask(model: TextModel, prompt: str, pass_no: int) -> dict[str, str | None]:
+    try:
+        return {"reply": model(prompt, pass_no)}
+    except Exception as failure:
+        return {"error": f"{type(failure).__name__}: {failure}"}
 
 
 def _save_replies(folder: Folder, replies: list[dict]) -> None:
     if replies:
         content = pa.BufferOutputStream()
-        pq.write_table(pa.Table.from_pylist(replies, REPLY_SCHEMA), content)
+        pq.write_table(pa.Table.from_pylist(replies, REPLY_FILE_SCHEMA), content)
         folder.write(f"replies-{uuid.uuid4().hex}.parquet", [content.getvalue()])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.errors import DataQualityError, ReconciliationError
+from tidewheel.functions.hashing import row_hash
 
 EXAMPLES_SHOWN = 5
 
@@ -21,8 +22,8 @@ def require_key(df: DataFrame, key: str) -> None:
 
     Only the key and two row hashes are shuffled.
     """
-    row_hash = F.xxhash64(*df.columns, *map(F.isnull, df.columns))
-    versions = df.groupBy(key).agg((F.min(row_hash) != F.max(row_hash)).alias("differs"))
+    hashed = df.select(key, row_hash(df.columns).alias("content"))
+    versions = hashed.groupBy(key).agg((F.min("content") != F.max("content")).alias("differs"))
     offenders = versions.where(F.isnull(key) | F.col("differs")).select(key)
     require_none(offenders, f"{key} must be filled and must identify one row")
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewheel.functions.numbers import truncating_div
 from tidewheel.functions.times import parse_exact_time, time_literal, to_epoch
-from tidewheel.sinks.datasets import TARGET_FILE_BYTES, PartitionedDataset
+from tidewheel.sinks.datasets import PartitionedDataset
 
 # The fields of one entry, as the history service names them.
 PAYLOAD_FIELDS = [
@@ -37,11 +37,9 @@ HOUR = timedelta(hours=1)
 MARK_MONTHS = 2
 
 
-def open_history(
-    spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES
-) -> PartitionedDataset:
+def open_history(spark: SparkSession, path: str) -> PartitionedDataset:
     """The monthly dataset of state changes at ``path``."""
-    return PartitionedDataset(spark, path, HISTORY_SCHEMA, MONTH, target_file_bytes)
+    return PartitionedDataset(spark, path, HISTORY_SCHEMA, MONTH)
 
 
 def state_ts() -> Column:

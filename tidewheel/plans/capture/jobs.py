@@ -32,6 +32,7 @@ from tidewheel.sinks.formats import append_table
 logger = logging.getLogger(__name__)
 
 REQUEST = ["server_name", "window_no", "window_start", "window_end"]
+IS_USABLE = "reason IS NULL AND state_ts IS NOT NULL"
 PARTITION_STATE_SCHEMA = f"{MONTH} string, n_files bigint, n_bytes bigint, fingerprint string"
 
 
@@ -122,45 +123,57 @@ def catch_up(
     limits: BatchLimits = BatchLimits(),
     strict: bool = False,
 ) -> CaptureRun:
-    """Request each server's history from its ``mark`` to ``now``, append it, and log every request.
+    """Request each server's history from its ``mark`` to ``now``, and append it.
 
     Broken replies and entries without a valid time are quarantined; with ``strict``, so are whole replies that
     break ``limits``. What is newer than a failed request is left for the next run, so that no mark moves past
     a gap. That holds back the failing server, or with ``strict``, where the mark is shared, all of them.
     """
-    planned, fetched, logged = Observation(), Observation(), Observation()
-    requests = plan_windows(marks, now, step).select(*REQUEST)
-    requests = materialize(requests.observe(planned, F.count("*").alias("n_requests")), "requests")
-    started = time.perf_counter()
-    # Stored at once: each call is made once, and its answer outlives the executor that made it.
-    answers = _sort_out(client.fetch(requests), limits, strict)
-    answers = materialize(answers.observe(fetched, F.count("error").alias("n_failed")), "answers")
-    shared_seconds = (time.perf_counter() - started) / max(planned.get["n_requests"], 1)
-
-    request_log = _audit_requests(requests, answers, limits, shared_seconds)
-    n_odd = F.count_if(~F.col("outcome").isin("ok", "empty") | (F.col("n_quarantined") > 0))
-    request_log = materialize(request_log.observe(logged, n_odd.alias("n_odd")), "request-log")
-    if logged.get["n_odd"]:
-        logger.warning("%d requests had odd answers; see %s/request_log", logged.get["n_odd"], store.root)
-
+    answers, request_log = issue_requests(store, client, marks, now, step, limits, strict)
     # An entry on the border of two windows comes with both, and is taken from the later one.
     once = answers.where("state_ts IS NULL OR state_ts < window_end OR window_no = 1")
-    accepted = once.where("reason IS NULL AND state_ts IS NOT NULL")
-    if fetched.get["n_failed"]:
-        accepted = _older_than_failures(accepted, request_log, all_servers=strict)
+    accepted = once.where(IS_USABLE)
+    if not (failed := request_log.where("outcome = 'failed'")).isEmpty():
+        accepted = _older_than_failures(accepted, failed, all_servers=strict)
     quarantined = once.where("reason IS NOT NULL").select(*REQUEST, "reply_id", "entry_no", "reason", "content")
     run_concurrently(
         store.spark,
         [
             lambda: store.history.append(accepted),
             lambda: store.log("quarantine", quarantined, now),
-            lambda: store.log("request_log", request_log, now),
             lambda: store.log("server_log", _audit_servers(marks, request_log, now), now),
         ],
     )
     return CaptureRun(accepted.selectExpr(*HISTORY_COLUMNS), request_log)
 
 
+def issue_requests(
+    store: CaptureStore,
+    client: HistoryClient,
+    marks: DataFrame,
+    now: datetime,
+    step: timedelta,
+    limits: BatchLimits = BatchLimits(),
+    strict: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Make and log one request per server and window. Returns the answers' rows and the new log rows."""
+    planned, logged = Observation(), Observation()
+    requests = plan_windows(marks, now, step).select(*REQUEST)
+    requests = materialize(requests.observe(planned, F.count("*").alias("n_requests")), "requests")
+    started = time.perf_counter()
+    # Stored at once: each call is made once, and its answer outlives the executor that made it.
+    answers = materialize(_sort_out(client.fetch(requests), limits, strict), "answers")
+    shared_seconds = (time.perf_counter() - started) / max(planned.get["n_requests"], 1)
+
+    request_log = _audit_requests(requests, answers, limits, shared_seconds)
+    n_odd = F.count_if(~F.col("outcome").isin("ok", "empty") | (F.col("n_quarantined") > 0))
+    request_log = materialize(request_log.observe(logged, n_odd.alias("n_odd")), "request-log")
+    store.log("request_log", request_log, now)
+    if logged.get["n_odd"]:
+        logger.warning("%d requests had odd answers; see %s/request_log", logged.get["n_odd"], store.root)
+    return answers, request_log
+
+
 def _sort_out(answers: DataFrame, limits: BatchLimits, strict: bool) -> DataFrame:
     """Give every row that must not be stored a ``reason``. Entries outside their window were not asked for."""
     verdict = limits.reply_verdict()
@@ -178,7 +191,7 @@ def _audit_requests(
     requests: DataFrame, answers: DataFrame, limits: BatchLimits, shared_seconds: float
 ) -> DataFrame:
     """One row per request. Where the client does not time single calls, they share the time of the fetch."""
-    is_usable = F.expr("reason IS NULL AND state_ts IS NOT NULL")
+    is_usable = F.expr(IS_USABLE)
     spellings = F.collect_set(F.when(is_usable, F.col("field_names")))
     names = F.array_distinct(F.flatten(F.transform(spellings, lambda text: F.from_json(text, "array<string>"))))
     shapes = answers.groupBy("server_name", "window_no").agg(
@@ -200,8 +213,7 @@ def _audit_servers(marks: DataFrame, request_log: DataFrame, now: datetime) -> D
     return marks.withColumn("status", mark_status(now)).join(totals, "server_name", "left").fillna(0)
 
 
-def _older_than_failures(accepted: DataFrame, request_log: DataFrame, all_servers: bool) -> DataFrame:
-    failed = request_log.where("error IS NOT NULL")
+def _older_than_failures(accepted: DataFrame, failed: DataFrame, all_servers: bool) -> DataFrame:
     if all_servers:
         return accepted.where(F.col("window_no") > failed.agg(F.max("window_no")).scalar())
     oldest = failed.groupBy("server_name").agg(F.max("window_no").alias("oldest_failed"))

@@ -25,15 +25,21 @@ from tidewheel.plans.capture.history import (
     report_marks,
     server_marks,
 )
-from tidewheel.plans.capture.jobs import CaptureStore, capture_by_server, capture_strictly, run_capture_cycle
+from tidewheel.plans.capture.jobs import (
+    CaptureStore,
+    capture_by_server,
+    capture_strictly,
+    issue_requests,
+    run_capture_cycle,
+)
 from tidewheel.plans.capture.replies import audit_replies, unpack_replies
 from tidewheel.session import materialize, scratch_folder, spread
+from tidewheel.sinks.formats import append_table
 from tidewheel.sources.tables import read_table
 
 DAILY_RUN_AT = datetime(2023, 7, 30, 6)
 FINAL_RUN_AT = datetime(2023, 8, 3)
 FIRST_START = datetime(2023, 7, 1)
-COMPACT_FILE_BYTES = 48 << 20
 ROWS_PER_APPEND = 250_000
 
 
@@ -44,9 +50,7 @@ def server_high_water(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day-long and the hour-long requests that would close each server's gap."""
-    changes = read_table(spark, data_dir, "state_changes")
-    recent = changes.where(F.col(MONTH).isin(newest_months(changes, MARK_MONTHS)))
-    return plan_windows(server_marks(recent), DAILY_RUN_AT, DAY, HOUR)
+    return plan_windows(_recent_marks(spark, data_dir), DAILY_RUN_AT, DAY, HOUR)
 
 
 def reply_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +72,8 @@ def capture_daily_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def capture_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit row that the daily capture logs for each request."""
-    store = _store(spark, data_dir)
-    capture_by_server(store, _client(spark, data_dir), DAILY_RUN_AT)
+    store = CaptureStore(spark, scratch_folder(spark, "capture"))
+    issue_requests(store, _client(spark, data_dir), _recent_marks(spark, data_dir), DAILY_RUN_AT, DAY)
     log = store.read_log("request_log")
     return log.select("server_name", "window_end", "window_start", "n_rows", "n_columns", "outcome")
 
@@ -79,6 +83,14 @@ def capture_hourly_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return capture_strictly(_store(spark, data_dir), _client(spark, data_dir), FINAL_RUN_AT).appended
 
 
+def capture_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the hourly capture quarantines, per reply and reason, so that it can be inspected or fetched again."""
+    store = _store(spark, data_dir)
+    capture_strictly(store, _client(spark, data_dir), FINAL_RUN_AT)
+    refused = store.read_log("quarantine").groupBy("reply_id", "server_name", "reason")
+    return refused.agg(F.count("entry_no").alias("n_entries"))
+
+
 def capture_and_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history per month and server after a whole cycle of fetching, deduplicating and compacting."""
     store = _store(spark, data_dir)
@@ -107,7 +119,7 @@ def compact_state_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows and files after compacting a history that has separate files for every server."""
     path = scratch_folder(spark, "scattered-history")
     _write_by_server(read_table(spark, data_dir, "state_changes"), path)
-    return upkeep.compact_and_measure(open_history(spark, path, COMPACT_FILE_BYTES))
+    return upkeep.compact_and_measure(open_history(spark, path))
 
 
 def approx_partition_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,6 +127,11 @@ def approx_partition_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
     return upkeep.estimate_repeats(read_table(spark, data_dir, "state_changes"))
 
 
+def _recent_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = read_table(spark, data_dir, "state_changes")
+    return server_marks(changes.where(F.col(MONTH).isin(newest_months(changes, MARK_MONTHS))))
+
+
 def _replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_replies")
 
@@ -125,7 +142,7 @@ def _client(spark: SparkSession, data_dir: str) -> RecordedClient:
 
 def _store(spark: SparkSession, data_dir: str) -> CaptureStore:
     store = CaptureStore(spark, scratch_folder(spark, "capture"))
-    read_table(spark, data_dir, "state_changes").write.partitionBy(MONTH).parquet(store.history.path)
+    append_table(read_table(spark, data_dir, "state_changes"), store.history.path, [MONTH])
     return store
 
 
@@ -137,4 +154,4 @@ def _write_by_server(changes: DataFrame, path: str) -> None:
     rows = changes.withColumn("place", place).join(tasks, "server_name")
     n_tasks = tasks.agg(F.max("last_task")).first()[0] or 1
     rows = rows.repartitionById(n_tasks, F.expr("int(last_task - 1 - pmod(place, n_tasks))"))
-    rows.selectExpr(*HISTORY_COLUMNS).write.partitionBy(MONTH).parquet(path)
+    append_table(rows.selectExpr(*HISTORY_COLUMNS), path, [MONTH])

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.functions.times import month_key
+from tidewheel.functions.evaluation import evaluated_once
 from tidewheel.plans.capture.history import HISTORY_COLUMNS, MONTH, PAYLOAD_FIELDS, state_ts
 
 REPLY_SCHEMA = (
@@ -63,11 +63,9 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         _array_elements(ENTRY_TYPE),
         F.transform(_array_elements("variant"), lambda element: F.try_variant_get(element, "$", ENTRY_TYPE)),
     )
-    # Passing the entries through a generator keeps later filters from repeating the parse.
-    entries = F.explode_outer(F.array(F.array_compact(elements)))
     n_entries = F.array_size("entries").cast("bigint")
     return (
-        replies.withColumn("entries", entries)
+        replies.withColumn("entries", evaluated_once(F.array_compact(elements)))
         .withColumn("_names", F.array_distinct(F.flatten(F.transform("entries", F.map_keys))))
         .withColumns(
             {
@@ -93,8 +91,9 @@ def unpack_replies(replies: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("entries").alias("entry_no", "entry"))
         .drop("entries")
         .selectExpr("*", *payload)
-        .withColumns({"entry_no": F.col("entry_no") + 1, "state_ts": state_ts()})
-        .withColumn(MONTH, month_key(F.col("state_ts")))
+        .withColumn("entry_no", F.col("entry_no") + 1)
+        .withColumn("state_ts", evaluated_once(state_ts()))
+        .withColumn(MONTH, F.when(F.isnotnull("state_ts"), F.substring("state_time", 1, len("yyyy-MM"))))
     )
 
 

@@ -87,6 +87,15 @@ SELECT {COLUMNS} FROM entries
 WHERE state_ts BETWEEN (FROM shared_mark) AND {FINAL_NOW}
   AND reply_id IN (SELECT reply_id FROM shapes WHERE n_entries < 100000 AND len(names) = 14)"""
 
+CAPTURE_REJECTIONS = f"""
+WITH {REPLY_TABLES}, {HISTORY_TABLES}
+SELECT reply_id, r.server_name, if(verdict = 'ok', 'invalid_time', verdict) AS reason, count(entry_no) AS n_entries
+FROM state_replies r JOIN ({REPLY_BATCH_AUDIT}) USING (reply_id) LEFT JOIN entries USING (reply_id)
+WHERE verdict != 'empty' AND (verdict != 'ok' OR state_ts IS NULL)
+  AND coalesce(state_ts >= (FROM shared_mark), window_end > (FROM shared_mark))
+  AND coalesce(state_ts, window_end) <= {FINAL_NOW}
+GROUP BY 1, 2, 3"""
+
 CAPTURE_RUN_LOG = f"""
 WITH {REPLY_TABLES}, {HISTORY_TABLES}
 SELECT r.server_name, window_end, window_start, count(entry_no) AS n_rows,

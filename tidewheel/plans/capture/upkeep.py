@@ -5,7 +5,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.plans.capture.history import HISTORY_COLUMNS, MONTH, server_marks, state_ts
+from tidewheel.functions.hashing import row_fingerprint, row_hash
+from tidewheel.plans.capture.history import HISTORY_COLUMNS, MONTH, PAYLOAD_FIELDS, server_marks, state_ts
 from tidewheel.plans.capture.replies import unpack_replies
 from tidewheel.session import literal_table, materialize, spread
 from tidewheel.sinks.datasets import PartitionedDataset
@@ -90,7 +91,7 @@ def compact_and_measure(history: PartitionedDataset) -> DataFrame:
     before = history.data_files()
     history.compact()
     counts = [(month, len(before[month]), len(files)) for month, files in history.data_files().items()]
-    copies = history.read().groupBy(*HISTORY_COLUMNS).count()
+    copies = history.read().groupBy(MONTH, "server_name", *row_fingerprint(PAYLOAD_FIELDS)).count()
     rows = copies.groupBy(MONTH).agg(
         F.sum("count").alias("n_rows"),
         F.count("*").alias("n_distinct_rows"),
@@ -114,10 +115,9 @@ def summarize_history(changes: DataFrame, new_rows: DataFrame) -> DataFrame:
 
 def estimate_repeats(changes: DataFrame) -> DataFrame:
     """Per month, an estimate of its distinct and repeated rows. Only sketches are shuffled, never rows."""
-    # Spark's hash passes over nulls, so which columns are null is hashed as well.
-    row_hash = F.xxhash64(*HISTORY_COLUMNS, *map(F.isnull, HISTORY_COLUMNS))
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg(row_hash, SKETCH_BITS))
-    sizes = changes.groupBy(MONTH).agg(
+    hashed = changes.select(MONTH, row_hash(HISTORY_COLUMNS).alias("content"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("content", SKETCH_BITS))
+    sizes = hashed.groupBy(MONTH).agg(
         F.count("*").alias("n_rows"), F.least(estimate, F.count("*")).alias("est_distinct")
     )
     return sizes.withColumn("est_repeats", F.col("n_rows") - F.col("est_distinct"))

@@ -55,6 +55,15 @@ def import_sources(files: DataFrame, path: str) -> tuple[DataFrame, int]:
     return stored, counted.get["n_skipped"]
 
 
+def summarize_files(files: DataFrame) -> DataFrame:
+    """Per repository and kind: its files, their bytes, and how many every job skips as undecodable."""
+    return files.groupBy("repo", "kind").agg(
+        F.count("*").alias("n_files"),
+        F.sum(F.octet_length("file_bytes")).alias("n_bytes"),
+        F.count_if(decode_utf8(F.col("file_bytes")).isNull()).alias("n_skipped"),
+    )
+
+
 def strip_noise(text: Column) -> Column:
     """``text`` without noise lines, and then without ``<!-- -->`` comments. Only LF ends a line."""
     kept = F.filter(F.split(text, "\n"), lambda line: ~line.rlike(NOISE_LINE))

@@ -29,9 +29,7 @@ def build_prompts(files: DataFrame, template: str = TEMPLATE, require_context: b
     A change that lacks the source or a context is dropped, or without ``require_context`` gets them empty.
     """
     referrers = materialize(choose_referrers(files).select(*NAME, "referrer_path"), "referrers")
-    chosen = referrers.selectExpr("repo", "referrer_path AS file_path").distinct()
-    # Only the chosen referrers are cleaned, which is a small part of most checkouts.
-    cleaned = contexts(texts_of(files, "source").join(chosen, ["repo", "file_path"], "left_semi"))
+    cleaned = contexts(texts_of(files, "source"))
     changes = (
         changes_with_sources(files)
         .withColumn("base_name", base_name("changed_path"))
@@ -47,7 +45,7 @@ def build_prompts(files: DataFrame, template: str = TEMPLATE, require_context: b
 
 def ask_model(prompts: DataFrame, model: TextModel, target: str, passes: int = PASSES) -> DataFrame:
     """The model's ``reply`` or ``error`` per prompt and pass. Replies are kept in ``target`` for restarts."""
-    return generate_text(materialize(prompts, "prompts"), CHANGE, model, passes, f"{target}/replies")
+    return generate_text(prompts, CHANGE, model, passes, f"{target}/replies")
 
 
 def publish_reports(
@@ -76,5 +74,7 @@ def publish_reports(
         "reports/%s/%s/pass-%d.txt", safe_file_name(F.col("repo")), safe_file_name(F.col("diff_path")), "pass_no"
     )
     write_documents(rows.withColumn("file_path", file_path), target, ["section_no"], "entry")
-    counts = rows.groupBy(*REPORT).agg(F.count("entry").alias("n_entries"), F.count_if("no_result").alias("n_no_result"))
+    counts = rows.groupBy(*REPORT).agg(
+        F.count("entry").alias("n_entries"), F.count_if("no_result").alias("n_no_result")
+    )
     return counts.withColumn("file_path", file_path)

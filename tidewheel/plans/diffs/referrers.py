@@ -3,9 +3,11 @@
 A source *refers* to a file if its text contains that file's base name, and both are in the same repository.
 """
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,7 +29,7 @@ IMPACT_SCHEMA = "repo string, diff_path string, file_path string, hops int"
 # A task holds at most this many mentions of one repository, and follows about this many in all.
 MAX_MENTIONS_IN_TASK = 1_000_000
 STEPS_PER_TILE = 5_000_000
-ROWS_PER_BATCH = 100_000
+PATHS_PER_BATCH = 100_000
 
 
 def find_mentions(files: DataFrame, names: DataFrame) -> DataFrame:
@@ -53,7 +55,6 @@ def trace_impact(files: DataFrame, max_mentions_in_task: int = MAX_MENTIONS_IN_T
     """
     changed = split_changes(files).selectExpr("repo", "diff_path", "changed_path AS file_path").distinct()
     changed = materialize(changed, "changed-files")
-    files = files.join(changed.select("repo").distinct().hint("rebalance"), "repo", "left_semi")
     paths = files.where("kind = 'source'").select("repo", "file_path").union(changed.drop("diff_path"))
     names = paths.select("repo", base_name("file_path").alias("base_name")).distinct()
     mentions = materialize(find_mentions(files, names), "mentions")
@@ -79,35 +80,38 @@ def _search_in_tasks(changed: DataFrame, mentions: DataFrame, sizes: DataFrame)
         .select("repo", "_left_tile", "diff_path", "base_name", "file_path")
         .repartition(tasks, "repo", "_left_tile")
         .sortWithinPartitions("repo", "_left_tile", F.asc_nulls_first("diff_path"))
-        .mapInArrow(_search_tiles, IMPACT_SCHEMA)
+        .mapInArrow(_search_tiles, "repo string, diff_path string, rings array<array<string>>")
+        .select("repo", "diff_path", F.posexplode("rings").alias("hops", "ring"))
+        .select("repo", "diff_path", F.explode("ring").alias("file_path"), "hops")
     )
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each tile brings its mentions first, as rows without a diff, and then the changed files of each diff."""
-
-    def reached() -> Iterator[tuple[str, str, str, int]]:
-        rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-        for (repo, _), tile in groupby(rows, key=lambda row: row[:2]):
-            referrers = defaultdict(list)
-            for diff_path, group in groupby(tile, key=lambda row: row[2]):
-                if diff_path is None:
-                    for *_, name, path in group:
-                        referrers[name].append(path)
-                else:
-                    for hops, paths in enumerate(_rings((row[-1] for row in group), referrers)):
-                        yield from ((repo, diff_path, path, hops) for path in paths)
-
-    results, types = reached(), [pa.string(), pa.string(), pa.string(), pa.int32()]
-    while rows := list(islice(results, ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(pa.array, zip(*rows), types)), names=[*REACHED, "hops"])
-
-
-def _rings(starts: Iterable[str], referrers: dict[str, list[str]]) -> Iterator[set[str]]:
+    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
+    results, n_paths = [], 0
+    for (repo, _), tile in groupby(rows, key=itemgetter(0, 1)):
+        referrers = defaultdict(list)
+        for diff_path, group in groupby(tile, key=itemgetter(2)):
+            if diff_path is None:
+                for *_, name, path in group:
+                    referrers[name].append(sys.intern(path))
+                continue
+            rings = list(_rings(map(itemgetter(-1), group), referrers))
+            results.append({"repo": repo, "diff_path": diff_path, "rings": rings})
+            n_paths += sum(map(len, rings))
+            if n_paths >= PATHS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(results)
+                results, n_paths = [], 0
+    if results:
+        yield pa.RecordBatch.from_pylist(results)
+
+
+def _rings(starts: Iterable[str], referrers: dict[str, list[str]]) -> Iterator[list[str]]:
     """The paths first reached at 0 hops, 1 hop, and so on."""
     seen, ring = set(), set(starts)
     while ring:
-        yield ring
+        yield list(ring)
         seen |= ring
         names = {path.rpartition("/")[2] for path in ring}
         ring = set(chain.from_iterable(referrers.get(name, ()) for name in names)) - seen

@@ -10,20 +10,21 @@ from tidewheel.sinks.formats import overwrite_table
 
 logger = logging.getLogger(__name__)
 
+ARCHIVE_FOLDER, WORKBOOK_FOLDER, EXTRACT_FOLDER = "archives", "workbooks", "raw"
 SKIPPED_FOLDER_SUFFIX = "_skip"
 
 
 def is_archive() -> Column:
-    return F.col("file_path").rlike(r"^archives/[^/]*\.zip\z")
+    return F.col("file_path").rlike(rf"^{ARCHIVE_FOLDER}/[^/]*\.zip\z")
 
 
 def is_workbook() -> Column:
-    return F.col("file_path").rlike(r"^workbooks/[^/]*\.xlsx\z")
+    return F.col("file_path").rlike(rf"^{WORKBOOK_FOLDER}/[^/]*\.xlsx\z")
 
 
 def is_extract() -> Column:
     """A ``.csv`` file at any depth below ``raw``."""
-    return F.col("file_path").like("raw/%.csv")
+    return F.col("file_path").like(f"{EXTRACT_FOLDER}/%.csv")
 
 
 def is_wanted_extract() -> Column:
@@ -33,7 +34,12 @@ def is_wanted_extract() -> Column:
 
 def file_kind() -> Column:
     """'archive', 'workbook', 'csv' or 'other'."""
-    return F.when(is_archive(), "archive").when(is_workbook(), "workbook").when(is_wanted_extract(), "csv").otherwise("other")
+    return (
+        F.when(is_archive(), "archive")
+        .when(is_workbook(), "workbook")
+        .when(is_wanted_extract(), "csv")
+        .otherwise("other")
+    )
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:

@@ -47,11 +47,12 @@ def convert_extracts(extracts: FileSet, target: str) -> DataFrame:
     Returns one row per file with its kept columns, and its rows and values as counted in the Parquet copy.
     """
     spark = extracts.files.sparkSession
-    blocks = store_blocks(csv_blocks(extracts))
+    # Stored by dataset, so that writing one dataset does not read the others.
+    blocks = store_blocks(csv_blocks(extracts).withColumn("folder", safe_file_name(stem("file_path"))), ["folder"])
     _, layouts = run_concurrently(
         spark, [lambda: quarantine_unreadable(blocks, f"{target}/quarantine"), lambda: _dataset_layouts(blocks)]
     )
-    copies = run_concurrently(spark, [partial(_write_dataset, blocks, columns, target) for columns in layouts])
+    copies = run_concurrently(spark, [partial(_write_dataset, blocks, target, *layout) for layout in layouts.items()])
     nothing = literal_table(spark, [], "file_path string, n_values int")
     written = reduce(DataFrame.union, copies, nothing).groupBy("file_path")
     written = materialize(written.agg(F.count("*").alias("n_rows"), F.sum("n_values").alias("n_values")), "copies")
@@ -95,29 +96,27 @@ def _profile_columns(blocks: DataFrame, fits: Callable[[Column], dict[str, Colum
     )
 
 
-def _dataset_layouts(blocks: DataFrame) -> list[list[Row]]:
-    """The columns of each dataset, in order. These are the schemas to write, so they are collected."""
+def _dataset_layouts(blocks: DataFrame) -> dict[str, list[Row]]:
+    """The ordered columns of each dataset, by its folder. These are the schemas to write, so they are collected."""
     columns = (
         _profile_columns(blocks, lossless_fits)
         .where(~_is_filler(F.col("column_name")))
-        .groupBy("dataset", "distinct_name")
+        .groupBy(safe_file_name(F.col("dataset")).alias("folder"), "distinct_name")
         .agg(F.min("column_no").alias("column_no"), type_name(F.bit_and("mask")).alias("data_type"))
-        .withColumn("folder", safe_file_name(F.col("dataset")))
     )
     layouts = defaultdict(list)
     for column in sorted(columns.collect(), key=lambda column: (column.column_no, column.distinct_name)):
-        layouts[column.dataset].append(column)
-    return list(layouts.values())
+        layouts[column.folder].append(column)
+    return layouts
 
 
-def _write_dataset(blocks: DataFrame, columns: list[Row], target: str) -> DataFrame:
+def _write_dataset(blocks: DataFrame, target: str, folder: str, columns: list[Row]) -> DataFrame:
     """Write both copies of one dataset, and return the file and the number of values of each stored row."""
-    dataset, folder = columns[0].dataset, columns[0].folder
     names = dict(zip(distinct_names([column.distinct_name for column in columns], ORIGIN_COLUMNS), columns))
     sources = {name: column.distinct_name for name, column in names.items()}
     # Another file of the dataset may have a real column with a filler's name, so fillers lose their names.
     named = F.zip_with("header", "columns", lambda written, name: F.when(~_is_filler(written), name))
-    own_blocks = blocks.where(stem("file_path") == dataset).withColumn("columns", named)
+    own_blocks = blocks.where(F.col("folder") == folder).withColumn("columns", named)
     text = parse_columns(own_blocks, sources).drop("table_name")
     typed = cast_text_columns(text, {name: column.data_type for name, column in names.items()})
     overwrite_csv(text, f"{target}/csv/{folder}")

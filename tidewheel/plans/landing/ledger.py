@@ -87,8 +87,8 @@ def _tables_found(blocks: DataFrame, sheets: DataFrame) -> DataFrame:
     pieces = blocks.selectExpr(*table, "0 AS sheet_no", "header", "n_records AS n_rows").union(
         sheets.selectExpr(*table, "sheet_no", "IF(record_no = 0, cells, NULL)", "bigint(record_no > 0)")
     )
-    totals = [F.max("header").alias("header"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows")]
-    return pieces.groupBy(*table, "sheet_no").agg(*totals).drop("sheet_no")
+    header, n_rows = F.coalesce(F.max("header"), F.array()), F.coalesce(F.sum("n_rows"), F.lit(0))
+    return pieces.groupBy(*table, "sheet_no").agg(header.alias("header"), n_rows.alias("n_rows")).drop("sheet_no")
 
 
 def _ledger_rows(files: DataFrame, found: DataFrame) -> DataFrame:

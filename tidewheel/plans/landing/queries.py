@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.plans.landing import loans
-from tidewheel.plans.landing.drop_folder import is_archive, is_extract, is_wanted_extract, is_workbook
+from tidewheel.plans.landing.drop_folder import EXTRACT_FOLDER, is_archive, is_extract, is_wanted_extract, is_workbook
 from tidewheel.plans.landing.extracts import convert_extracts, infer_types
 from tidewheel.plans.landing.ledger import Conversion
 from tidewheel.plans.landing.sheets import export_sheets, read_sheets
@@ -68,7 +68,7 @@ def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_tree_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write cleaned CSV and typed Parquet copies of the extracts, and account for every file."""
-    tree = _restored(spark, data_dir, F.col("file_path").startswith("raw/"))
+    tree = _restored(spark, data_dir, F.col("file_path").startswith(f"{EXTRACT_FOLDER}/"))
     return convert_extracts(tree.where(is_wanted_extract()), scratch_folder(spark, "extracts"))
 
 
@@ -78,6 +78,13 @@ def convert_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Conversion(spark, scratch_folder(spark, "converted")).run(source)
 
 
+def landing_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every table that the conversion finds in the drop folder, with its header and its number of rows."""
+    conversion = Conversion(spark, scratch_folder(spark, "converted"))
+    conversion.run(_restore(_in_table(spark, data_dir, F.lit(True))))
+    return conversion.read("tables")
+
+
 def _in_table(spark: SparkSession, data_dir: str, wanted: Column) -> FileSet:
     return FileSet(read_table(spark, data_dir, "landing_files").where(wanted))
 

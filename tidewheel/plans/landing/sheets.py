@@ -41,7 +41,8 @@ def export_sheets(workbooks: FileSet, target: str) -> DataFrame:
         F.repeat(F.lit(","), width - n_cells),
         F.lit("\n"),
     )
-    write_documents(rows.select(csv_path.alias("file_path"), "row_no", lines.alias("lines")), target, ["row_no"], "lines")
+    pieces = rows.select(csv_path.alias("file_path"), "row_no", lines.alias("lines"))
+    write_documents(pieces, target, ["row_no"], "lines")
     sizes = rows.groupBy(*SHEET).agg(
         F.max("row_no").alias("n_rows"), F.coalesce(F.max(n_cells), F.lit(0)).alias("n_columns")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.functions.markup import element, leaf
+from tidewheel.functions.markup import element, leaves
 from tidewheel.operators.ranking import first_per_key
 from tidewheel.plans.orders.documents import XML_DECLARATION, document_path, write_manifest
 from tidewheel.plans.orders.fields import spec_place
@@ -48,7 +48,7 @@ def publish_daily_batch(
     summaries = chosen.join(_first_values(specs, records), "order_id").select("order_no", "order_id", *SHOWN)
     summaries = materialize(summaries.withColumn("file_path", document_path("xml")), "order-summaries")
 
-    body = element("work_order", *[leaf(name, F.col(name)) for name in ["order_no", "order_id", *SHOWN]])
+    body = element("work_order", leaves(["order_no", "order_id", *SHOWN]))
     write_files(summaries, target, F.concat(F.lit(XML_DECLARATION), body, F.lit("\n")))
     return write_manifest(summaries, target)
 

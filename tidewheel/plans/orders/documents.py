@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewheel.functions.markup import element, leaf
+from tidewheel.functions.markup import element, leaves
 from tidewheel.functions.paths import safe_file_name
 from tidewheel.operators.columns import with_iso_times
 from tidewheel.operators.nesting import nest_in_pages
@@ -186,7 +186,7 @@ def _nested(data: DocumentData) -> DataFrame:
 
 def _frames() -> list[Column]:
     first_operation = _record_xml("first_operation", OPERATION_FIELDS)
-    header = element("header", *[leaf(name, F.col(name)) for name in HEADER_FIELDS], first_operation)
+    header = element("header", leaves(HEADER_FIELDS), first_operation)
     names = list(SECTIONS)
     opening = F.concat(F.lit(f"{XML_DECLARATION}<work_order>\n"), header, F.lit(f"\n<{names[0]}>"))
     borders = [F.lit(f"</{before}>\n<{after}>") for before, after in zip(names, names[1:])]
@@ -199,4 +199,4 @@ def _entry_xml(entries: DataFrame) -> Column:
 
 
 def _record_xml(column: str, fields: Sequence[str]) -> Column:
-    return F.when(F.isnotnull(column), element(column, *[leaf(name, F.col(f"{column}.{name}")) for name in fields]))
+    return F.when(F.isnotnull(column), element(column, leaves([f"{column}.{name}" for name in fields])))

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.functions.markup import element, xml_text
+from tidewheel.functions.markup import as_texts, element, xml_text
 from tidewheel.functions.records import default_label
 from tidewheel.plans.orders.documents import (
     HEADER_FIELDS,
@@ -75,19 +75,18 @@ def publish_print_layouts(tables: OrderTables, target: str, printed_at: datetime
     data = extract_documents(tables)
     cover = {default_label(name): name for name in HEADER_FIELDS}
     cover |= {"Oper No": "first_operation.oper_no", "Oper Title": "first_operation.title"}
-    cover_rows = [_row(F.lit(label), xml_text(F.col(name))) for label, name in cover.items()]
+    cover_rows = F.zip_with(
+        F.lit(list(cover)), as_texts(cover.values()), lambda label, value: _row(F.array(label, value))
+    )
     starts = [_table_start(default_label(name), list(TABLES[name]), printed_at) for name in SECTIONS]
-    cover_page = F.concat(_table_start("Header", ["Field", "Value"], printed_at), *cover_rows)
+    cover_page = F.concat_ws("", _table_start("Header", ["Field", "Value"], printed_at), cover_rows)
     frames = [
         F.concat(F.lit(XML_DECLARATION + DOCUMENT_START), cover_page, F.lit(TABLE_END), starts[0]),
         *[F.concat(F.lit(TABLE_END), start) for start in starts[1:]],
         F.lit(f"{TABLE_END}</fo:root>\n"),
     ]
-    rows = [
-        F.when(F.col("section_no") == no, _row(*[xml_text(F.col(value)) for value in TABLES[name].values()]))
-        for no, name in enumerate(SECTIONS)
-    ]
-    write_sections(data, target, document_path("fo"), frames, F.coalesce(*rows))
+    cells = [F.when(F.col("section_no") == no, as_texts(TABLES[name].values())) for no, name in enumerate(SECTIONS)]
+    write_sections(data, target, document_path("fo"), frames, _row(F.coalesce(*cells)))
     return write_manifest(data.counts().withColumn("file_path", document_path("fo")), target)
 
 
@@ -112,6 +111,8 @@ def _table_start(title: str, headings: list[str], printed_at: datetime) -> Colum
     )
 
 
-def _row(*cells: Column) -> Column:
-    blocks = [element('fo:block linefeed-treatment="preserve"', cell) for cell in cells]
-    return element("fo:table-row", *[element(CELL, block) for block in blocks])
+def _row(texts: Column) -> Column:
+    def cell(text: Column) -> Column:
+        return element(CELL, element('fo:block linefeed-treatment="preserve"', xml_text(text)))
+
+    return element("fo:table-row", F.transform(texts, cell))

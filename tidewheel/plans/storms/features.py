@@ -67,6 +67,12 @@ def with_flags(incidents: DataFrame) -> DataFrame:
     return incidents.withColumns(keyword_flags(F.col("description"), KEYWORDS))
 
 
+def with_tick(incidents: DataFrame, rule: StormRule) -> DataFrame:
+    """Add ``tick``, the opening time in the rule's whole units."""
+    # A join on the tick would add this filter to one branch only, and Spark could then not share their scan.
+    return incidents.withColumn("tick", to_epoch(F.col("opened_at"), rule.unit)).where("tick IS NOT NULL")
+
+
 def note_series(incidents: DataFrame, rule: StormRule, *aggregates: Column) -> DataFrame:
     """Distinct incidents as one row per ``note`` and ``tick``, with ``n_incidents`` and ``aggregates``."""
     ticks = _with_note_and_tick(incidents, rule).groupBy("note", "tick")
@@ -99,7 +105,7 @@ def with_storm_label(incidents: DataFrame, rule: StormRule = StormRule(), peak:
 
 def with_peak_count(incidents: DataFrame, rule: StormRule = StormRule()) -> DataFrame:
     """Add only ``minute_count`` and ``avg_count``, which are known before a ticket has a close note."""
-    ticked = incidents.withColumn("tick", to_epoch(F.col("opened_at"), rule.unit))
+    ticked = with_tick(incidents, rule)
     return ticked.join(_peak_series(ticked.withColumn("n_incidents", F.lit(1)), rule), "tick").drop("tick")
 
 
@@ -132,9 +138,7 @@ def publish_features(
 
 
 def _with_note_and_tick(incidents: DataFrame, rule: StormRule) -> DataFrame:
-    return incidents.withColumns(
-        {"note": F.coalesce("close_notes", F.lit(NO_NOTES)), "tick": to_epoch(F.col("opened_at"), rule.unit)}
-    )
+    return with_tick(incidents, rule).withColumn("note", F.coalesce("close_notes", F.lit(NO_NOTES)))
 
 
 def _peak_series(series: DataFrame, rule: StormRule) -> DataFrame:

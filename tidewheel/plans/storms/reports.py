@@ -1,17 +1,21 @@
 """Reports on storms and on the monitoring activity around them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewheel.functions.evaluation import evaluated_once
+from tidewheel.functions.hashing import row_fingerprint
 from tidewheel.functions.numbers import floor_div
-from tidewheel.functions.times import from_epoch, parse_exact_time, to_epoch
+from tidewheel.functions.times import from_epoch, to_epoch
 from tidewheel.operators.windows import centered_sums
+from tidewheel.plans.capture.history import state_ts
 from tidewheel.plans.storms.features import (
     StormRule,
     burst_series,
     note_series,
     timed_incidents,
     with_close_count,
+    with_tick,
 )
 
 CRITICAL_STATE = "2"
@@ -68,7 +72,7 @@ def summarize_days(incidents: DataFrame, rule: StormRule = StormRule()) -> DataF
 
 def find_flapping(state_changes: DataFrame, rule: StormRule = StormRule()) -> DataFrame:
     """The storm rule applied to hosts: per host and moment, its state changes then and within storm reach."""
-    changes = _distinct_changes(state_changes.where("host_name IS NOT NULL"), rule)
+    changes = _distinct_changes(state_changes.where("host_name IS NOT NULL"), rule, F.col("host_name"))
     series = changes.groupBy("host_name", "tick").agg(F.count("*").alias("n_changes"))
     return centered_sums(series, "tick", {"near_count": ("n_changes", rule.storm_reach)}, ["host_name"]).select(
         "host_name",
@@ -86,10 +90,9 @@ def count_nearby_changes(
 
     Incident times join the series of changes as ticks of weight zero, so no incident is paired with a change.
     """
-    opened = timed_incidents(incidents, []).withColumn("tick", to_epoch(F.col("opened_at"), rule.unit))
-    changes = _distinct_changes(state_changes, rule).select(
-        "tick", F.lit(True).alias("is_change"), (F.col("state") == CRITICAL_STATE).alias("is_critical")
-    )
+    opened = with_tick(timed_incidents(incidents, []), rule)
+    is_critical = (F.col("state") == CRITICAL_STATE).alias("is_critical")
+    changes = _distinct_changes(state_changes, rule, is_critical).withColumn("is_change", F.lit(True))
     series = (
         changes.unionByName(opened.select("tick"), allowMissingColumns=True)
         .groupBy("tick")
@@ -108,6 +111,8 @@ def count_nearby_changes(
     return opened.join(nearby, "tick").select("number", "opened_at", *sums)
 
 
-def _distinct_changes(state_changes: DataFrame, rule: StormRule) -> DataFrame:
-    tick = to_epoch(parse_exact_time(F.col("state_time")), rule.unit)
-    return state_changes.distinct().withColumn("tick", tick).where("tick IS NOT NULL")
+def _distinct_changes(state_changes: DataFrame, rule: StormRule, kept: Column) -> DataFrame:
+    """``tick`` and ``kept`` of each distinct validly timed row. A fingerprint is shuffled in place of the row."""
+    timed = state_changes.withColumn("state_ts", evaluated_once(state_ts())).where("state_ts IS NOT NULL")
+    tick = to_epoch(F.col("state_ts"), rule.unit).alias("tick")
+    return timed.select(tick, kept, *row_fingerprint(state_changes.columns)).distinct()

@@ -19,6 +19,8 @@ from tidewheel.storage import open_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 10
+# A row group is read by one task, and one of Parquet's default size holds many millions of repetitive rows.
+SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "200000"}
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -38,6 +40,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Do all tasks run in the session's own process?"""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below ``spark.checkpoint.dir``, which every executor can reach and none takes with it.
 
@@ -49,7 +56,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewheel-"))
         root = context.getCheckpointDir()
@@ -61,7 +68,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data of the block when it ends. For work whose results are all written by then."""
     path = scratch_folder(spark, "scope")
     folder = open_folder(spark, path)
-    folder.filesystem.create_dir(folder.base)
+    folder.create()
     token = _scope.set(path)
     try:
         yield
@@ -70,13 +77,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.filesystem.delete_dir(folder.base)
 
 
-def materialize(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
+def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
     """Compute ``df`` once into scratch Parquet and read it back.
 
     This cuts the lineage, outlives any executor, and gives the planner the table's real size.
     """
     path = scratch_folder(df.sparkSession, label)
-    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+    df.write.options(maxRecordsPerFile=rows_per_file, **SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.operators.ranking import first_per_key
 from tidewheel.session import run_for_effect
-from tidewheel.sinks.formats import clustered, overwrite_partitions
+from tidewheel.sinks.formats import overwrite_partitions
 from tidewheel.storage import open_folder
 
 BATCH_ID = "batch_id"
@@ -17,8 +17,7 @@ COMMITTED = "_committed"
 
 def append_once(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Add ``rows`` to a partitioned Parquet dataset, replacing an earlier attempt at the same batch."""
-    tagged = clustered(rows, partition_by).withColumn(BATCH_ID, F.lit(batch_id))
-    overwrite_partitions(tagged, path, [*partition_by, BATCH_ID])
+    overwrite_partitions(rows.withColumn(BATCH_ID, F.lit(batch_id)), path, [*partition_by, BATCH_ID])
 
 
 @dataclass(frozen=True)

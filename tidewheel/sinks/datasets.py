@@ -13,12 +13,14 @@ from pyspark.sql.types import StructType
 
 from tidewheel.errors import ReconciliationError
 from tidewheel.session import literal_table
-from tidewheel.sinks.formats import clustered, overwrite_partitions
+from tidewheel.sinks.formats import append_table, clustered, overwrite_partitions
 from tidewheel.sources.tables import read_or_empty
 from tidewheel.storage import Entry, Folder, open_folder
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-TARGET_FILE_BYTES = 128 << 20
+# Rewritten files aim at a size between these two: the smaller, the more cores can share a rewrite.
+SMALL_FILE_BYTES = 40 << 20
+LARGE_FILE_BYTES = 256 << 20
 
 # Replacement rows wait below this folder, which Spark's readers pass over, with these two marker files.
 REWRITES = "_rewrites"
@@ -37,7 +39,7 @@ class PartitionedDataset:
     path: str
     schema: StructType
     key: str
-    target_file_bytes: int = TARGET_FILE_BYTES
+    small_file_bytes: int = SMALL_FILE_BYTES
 
     @cached_property
     def _folder(self) -> Folder:
@@ -75,13 +77,12 @@ class PartitionedDataset:
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` as new files. Stored files are not touched."""
         self.recover()
-        rows = clustered(rows.selectExpr(*self.schema.names), [self.key])
-        rows.write.mode("append").partitionBy(self.key).parquet(self.path)
+        append_table(self._clustered(rows), self.path, [self.key])
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for. For rows that a rerun can compute again."""
         self.recover()
-        overwrite_partitions(clustered(rows.selectExpr(*self.schema.names), [self.key]), self.path, [self.key])
+        overwrite_partitions(self._clustered(rows), self.path, [self.key])
 
     def rewrite_partitions(self, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Replace the partitions that ``rows`` has rows for, when ``rows`` is computed from those partitions.
@@ -93,7 +94,7 @@ class PartitionedDataset:
         rewrite = f"{REWRITES}/{uuid.uuid4().hex}"
         computed = Observation()
         rows = rows.selectExpr(*self.schema.names).observe(computed, F.count("*").alias("n_rows"))
-        rows.write.partitionBy(self.key).parquet(f"{self.path}/{rewrite}")
+        append_table(rows, f"{self.path}/{rewrite}", [self.key])
         n_stored = self._staged(rewrite).read().count()
         n_expected = computed.get["n_rows"] if expected_rows is None else expected_rows
         if n_stored != n_expected:
@@ -112,7 +113,11 @@ class PartitionedDataset:
     def compact(self) -> list[str | None]:
         """Rewrite the partitions that hold more files than their size calls for, and return their values."""
         self.recover()
-        scattered = [value for value, files in self.data_files().items() if len(files) > self._files_needed(files)]
+        scattered = [
+            value
+            for value, files in self.data_files().items()
+            if len(files) > _files_needed(files, self.small_file_bytes)
+        ]
         if scattered:
             rows = self.read(scattered)
             self.rewrite_partitions(rows, expected_rows=rows.count())
@@ -126,16 +131,20 @@ class PartitionedDataset:
     def _staged(self, rewrite: str) -> "PartitionedDataset":
         return PartitionedDataset(self.spark, f"{self.path}/{rewrite}", self.schema, self.key)
 
-    def _files_needed(self, files: list[Entry]) -> int:
-        return max(1, math.ceil(sum(file.size for file in files) / self.target_file_bytes))
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows.selectExpr(*self.schema.names), [self.key])
 
     def _publish(self, rewrite: str) -> None:
         """Copy staged partitions over the real ones, one task per output file."""
         staged = self._staged(rewrite)
+        partitions = staged.data_files()
+        n_bytes = sum(file.size for files in partitions.values() for file in files)
+        bytes_per_core = n_bytes // self.spark.sparkContext.defaultParallelism
+        file_bytes = max(self.small_file_bytes, min(bytes_per_core, LARGE_FILE_BYTES))
         layout, n_tasks = [], 0
-        for value, files in staged.data_files().items():
-            layout.append((value, n_tasks, self._files_needed(files)))
-            n_tasks += self._files_needed(files)
+        for value, files in partitions.items():
+            layout.append((value, n_tasks, n_files := _files_needed(files, file_bytes)))
+            n_tasks += n_files
         if layout:
             # One row per partition folder, which is less than Spark's own index of the dataset.
             tasks = F.broadcast(literal_table(self.spark, layout, "_value string, _first int, _count int"))
@@ -146,3 +155,7 @@ class PartitionedDataset:
             rows = rows.repartitionById(n_tasks, F.expr("int(_first + pmod(_place, _count))"))
             overwrite_partitions(rows.selectExpr(*self.schema.names), self.path, [self.key])
         self._folder.write(f"{rewrite}/{PUBLISHED}", [])
+
+
+def _files_needed(files: list[Entry], file_bytes: int) -> int:
+    return max(1, math.ceil(sum(file.size for file in files) / file_bytes))

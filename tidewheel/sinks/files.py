@@ -5,6 +5,7 @@ any failure or rerun there is therefore one whole file per name.
 """
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -17,21 +18,21 @@ from pyspark.sql import functions as F
 from tidewheel.functions.csv_fields import quote_field
 from tidewheel.operators.columns import quoted
 from tidewheel.session import run_for_effect
-from tidewheel.storage import open_folder, staging_name
+from tidewheel.storage import Folder, open_folder
 
 
 def write_files(files: DataFrame, path: str, content: Column | str) -> None:
     """Write one file per row below ``path``. It is named by ``file_path`` and holds ``content``."""
     folder = open_folder(files.sparkSession, path)
-    folder.filesystem.create_dir(folder.base)
+    with folder.staging_area() as staging:
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, value in zip(batch["file_path"].to_pylist(), batch["content"]):
-                folder.write(name, [value.as_buffer()])
-        return iter(())
+        def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name, value in zip(batch["file_path"].to_pylist(), batch["content"]):
+                    folder.publish(folder.stage([value.as_buffer()], staging), name)
+            return iter(())
 
-    run_for_effect(_named_bytes(files, content).mapInArrow(write, "file_path string"))
+        run_for_effect(_named_bytes(files, content).mapInArrow(write, "file_path string"))
 
 
 def write_documents(pieces: DataFrame, path: str, order: Sequence[Column | str], content: Column | str) -> None:
@@ -41,37 +42,16 @@ def write_documents(pieces: DataFrame, path: str, order: Sequence[Column | str],
     task streams its slice to files. Only the first and last document of a slice can continue elsewhere; those
     are written as parts, whose bytes a second step joins.
     """
-    folder = open_folder(pieces.sparkSession, path)
-    staging = staging_name()
-
-    def write_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slice_no, parts = TaskContext.get().partitionId(), []
-        for name, runs in groupby(chain.from_iterable(map(_runs, batches)), key=itemgetter(0)):
-            if len(parts) == 2:
-                complete = parts.pop()
-                folder.publish(complete["staged"], complete["file_path"])
-            parts.append({"file_path": name, "slice_no": slice_no, "staged": f"{staging}/{staging_name()}"})
-            folder.stage(parts[-1]["staged"], map(itemgetter(1), runs))
-        if parts:
-            yield pa.RecordBatch.from_pylist(parts)
-
-    def join_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for document in chain.from_iterable(batch.to_pylist() for batch in batches):
-            folder.write(document["file_path"], chain.from_iterable(map(folder.chunks, document["parts"])))
-        return iter(())
-
-    folder.filesystem.create_dir(folder.locate(staging))
-    try:
+    spark = pieces.sparkSession
+    folder = open_folder(spark, path)
+    with folder.staging_area() as staging:
         run_for_effect(
             _named_bytes(pieces.orderBy("file_path", *order), content)
-            .mapInArrow(write_slice, "file_path string, slice_no bigint, staged string")
-            .groupBy("file_path")
-            .agg(F.expr("sort_array(collect_list(struct(slice_no, staged))).staged AS parts"))
-            .repartition(pieces.sparkSession.sparkContext.defaultParallelism, "file_path")
-            .mapInArrow(join_parts, "file_path string")
+            .mapInArrow(partial(_write_slice, folder, staging), "file_path string, slice_no bigint, staged string")
+            .repartition(spark.sparkContext.defaultParallelism, "file_path")
+            .sortWithinPartitions("file_path", "slice_no")
+            .mapInArrow(partial(_join_parts, folder, staging), "file_path string")
         )
-    finally:
-        folder.filesystem.delete_dir(folder.locate(staging))
 
 
 def write_lines(
@@ -105,6 +85,28 @@ def _named_bytes(rows: DataFrame, content: Column | str) -> DataFrame:
     return rows.select("file_path", F.coalesce(value.cast("binary"), F.lit(b"")).alias("content"))
 
 
+def _write_slice(folder: Folder, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Publish the documents in the middle of a slice, and report its first and last as staged parts."""
+    slice_no, parts = TaskContext.get().partitionId(), []
+    for name, runs in groupby(chain.from_iterable(map(_runs, batches)), key=itemgetter(0)):
+        if len(parts) == 2:
+            complete = parts.pop()
+            folder.publish(complete["staged"], complete["file_path"])
+        staged = folder.stage(map(itemgetter(1), runs), staging)
+        parts.append({"file_path": name, "slice_no": slice_no, "staged": staged})
+    if parts:
+        yield pa.RecordBatch.from_pylist(parts)
+
+
+def _join_parts(folder: Folder, staging: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parts are copied rather than moved, so that a retried task still finds them."""
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for name, parts in groupby(rows, key=itemgetter("file_path")):
+        chunks = chain.from_iterable(folder.chunks(part["staged"]) for part in parts)
+        folder.publish(folder.stage(chunks, staging), name)
+    return iter(())
+
+
 def _runs(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
     """The joined content of each run of rows that share a file."""
     names = pc.run_end_encode(batch["file_path"])

@@ -49,9 +49,9 @@ def archive_blocks(archives: FileSet) -> DataFrame:
     return archives.parse(_cut_members, BLOCK_COLUMNS, BLOCKS_PER_BATCH)
 
 
-def store_blocks(blocks: DataFrame) -> DataFrame:
+def store_blocks(blocks: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Unpack once into small scratch files, so that one large table is parsed by many tasks."""
-    return materialize(blocks, "csv-blocks", rows_per_file=BLOCKS_PER_BATCH)
+    return materialize(blocks, "csv-blocks", partition_by, rows_per_file=BLOCKS_PER_BATCH)
 
 
 def deal_blocks(blocks: DataFrame) -> DataFrame:
@@ -142,30 +142,47 @@ def _cut_members(stream: BinaryIO) -> Iterator[dict[str, Any]]:
 def _cut(stream: BinaryIO, table_name: str) -> Iterator[dict[str, Any]]:
     table = {"table_name": table_name, "header": [], "columns": []}
     next_record_no = 1
-    for records in _record_lists(stream):
-        if records and not table["header"]:
-            header = _split(records.pop(0))
+    for records, count in _whole_records(stream):
+        # Raises for a file that is not UTF-8.
+        records.decode()
+        if count and not table["header"]:
+            first = RECORD.match(records)
+            header = _split(first.group())
             table.update(header=header, columns=distinct_names(header))
-        if records:
-            content = b"\n".join(records)
-            content.decode()
-            yield {**table, "first_record_no": next_record_no, "n_records": len(records), "records": content}
-            next_record_no += len(records)
+            records, count = records[first.end() + 1 :], count - 1
+        if count:
+            yield {**table, "first_record_no": next_record_no, "n_records": count, "records": records}
+            next_record_no += count
     if next_record_no == 1:
         yield {**table, "first_record_no": 1, "n_records": 0}
 
 
-def _record_lists(stream: BinaryIO) -> Iterator[list[bytes]]:
-    """The stream's records, about a block at a time."""
-    text = stream.read(BLOCK_BYTES).removeprefix(codecs.BOM_UTF8)
-    while text:
-        records = RECORD.findall(text) if b'"' in text else text.split(b"\n")
-        # The last record may go on in the next chunk. Reading at least its length keeps long ones linear.
-        unfinished = records[-1] if records and text.endswith(records[-1]) else b""
-        if len(unfinished) > MAX_RECORD_BYTES:
+def _whole_records(stream: BinaryIO) -> Iterator[tuple[bytes, int]]:
+    """The stream's records without empty lines, about a block at a time, and how many each piece holds."""
+    text = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+    # Reading at least as much as is left over keeps the work linear in the length of a very long record.
+    while more := stream.read(max(BLOCK_BYTES, len(text))):
+        records, count, text = _cut_regular(text + more) or _cut_any(text + more, is_last=False)
+        if len(text) > MAX_RECORD_BYTES:
             raise ValueError(f"A record is longer than {MAX_RECORD_BYTES} bytes; a quote may be unclosed")
-        more = stream.read(max(BLOCK_BYTES, len(unfinished)))
-        if more and unfinished:
-            records.pop()
-        yield [record for record in records if record and record != b"\r"]
-        text = more and unfinished + more
+        yield records, count
+    yield _cut_any(text, is_last=True)[:2]
+
+
+def _cut_any(text: bytes, is_last: bool) -> tuple[bytes, int, bytes]:
+    """The finished records in ``text``, their number, and the unfinished rest."""
+    found = RECORD.findall(text)
+    rest = found.pop() if found and not is_last and text.endswith(found[-1]) else b""
+    records = [record for record in found if record != b"\r"]
+    return b"\n".join(records), len(records), rest
+
+
+def _cut_regular(text: bytes) -> tuple[bytes, int, bytes] | None:
+    """The same many times faster, by counting quotes; None if a stray quote or a short line might mislead it."""
+    data = np.frombuffer(b"\n" + text, np.uint8)
+    quotes, breaks = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+    ends = breaks[np.searchsorted(quotes, breaks) % 2 == 0]
+    has_stray_quote = data[quotes[::2] - 1].tobytes().strip(b',\n"')
+    if has_stray_quote or len(ends) < 2 or np.diff(ends).min() <= len(b"\r\n"):
+        return None
+    return text[: ends[-1] - 1], len(ends) - 1, text[ends[-1] :]

@@ -4,9 +4,11 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import SparkSession
 
@@ -14,21 +16,6 @@ STAGING_PREFIX = "_staging-"
 COPY_BYTES = 8 << 20
 
 
-def qualified_path(spark: SparkSession, path: str) -> str:
-    """``path`` with the scheme and working folder that Spark itself would give it."""
-    return _hadoop_path(spark, path).toString()
-
-
-def _hadoop_path(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location)
-
-
-def staging_name() -> str:
-    """A fresh name for work in progress, which readers and folder listings pass over."""
-    return STAGING_PREFIX + uuid.uuid4().hex
-
-
 @dataclass(frozen=True)
 class Entry:
     """A file or subfolder, named relative to the folder that listed it. Subfolders have no size."""
@@ -57,6 +44,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self.filesystem.get_file_info(self.locate(name)).type != FileType.NotFound
 
+    def create(self, name: str = "") -> None:
+        """Make sure that the subfolder ``name``, or this folder itself, exists."""
+        self.filesystem.create_dir(self.locate(name))
+
     def entries(self, name: str = "", recursive: bool = False) -> list[Entry]:
         """What the subfolder ``name`` holds, without work in progress; nothing if it is missing."""
         selector = FileSelector(self.locate(name), allow_not_found=True, recursive=recursive)
@@ -80,20 +71,30 @@ class Folder:
 
     def write(self, name: str, chunks: Iterable[bytes]) -> None:
         """Create or replace a file. Readers see all of it or none of it, whatever happens to the writer."""
-        staged = posixpath.join(posixpath.dirname(name), staging_name())
-        self.stage(staged, chunks)
-        self.filesystem.move(self.locate(staged), self.locate(name))
-
-    def stage(self, staged: str, chunks: Iterable[bytes]) -> None:
-        """Write a file under a name that readers pass over."""
-        self.filesystem.create_dir(posixpath.dirname(self.locate(staged)))
+        self.publish(self.stage(chunks, posixpath.dirname(name)), name)
+
+    @contextmanager
+    def staging_area(self) -> Iterator[str]:
+        """A new subfolder for work in progress, which is removed with all that is left in it after the block."""
+        name = _staging_name()
+        self.create(name)
+        try:
+            yield name
+        finally:
+            self.filesystem.delete_dir(self.locate(name))
+
+    def stage(self, chunks: Iterable[bytes], subfolder: str) -> str:
+        """Write a file in ``subfolder`` under a fresh name that readers pass over, and return that name."""
+        staged = posixpath.join(subfolder, _staging_name())
+        self.create(subfolder)
         with self.filesystem.open_output_stream(self.locate(staged), compression=None) as stream:
             for chunk in chunks:
                 stream.write(chunk)
+        return staged
 
     def publish(self, staged: str, name: str) -> None:
         """Give a staged file its final name."""
-        self.filesystem.create_dir(posixpath.dirname(self.locate(name)))
+        self.create(posixpath.dirname(name))
         self.filesystem.move(self.locate(staged), self.locate(name))
 
 
@@ -102,3 +103,17 @@ def open_folder(spark: SparkSession, path: str) -> Folder:
     uri = _hadoop_path(spark, path).toUri().toASCIIString()
     filesystem, base = FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return Folder(filesystem, base.rstrip("/"))
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and working folder that Spark itself would give it."""
+    return _hadoop_path(spark, path).toString()
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> JavaObject:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(location)
+
+
+def _staging_name() -> str:
+    return STAGING_PREFIX + uuid.uuid4().hex

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewheel.plans.landing.drop_folder import is_archive, unreadable
+from tidewheel.plans.landing.drop_folder import ARCHIVE_FOLDER, is_archive, unreadable
 from tidewheel.plans.landing.loans import BUCKETS, LOAN_COLUMNS, loan_records, with_bucket
 from tidewheel.session import run_concurrently, scratch_scope
 from tidewheel.sinks.batches import append_once
@@ -29,8 +29,9 @@ def convert_arriving_archives(spark: SparkSession, drop_folder: str, root: str,
     The stream supplies only the names of new files. Tasks read them, so an archive may be of any size.
     """
     folder, prefix = open_folder(spark, drop_folder), qualified_path(spark, drop_folder) + "/"
-    watched = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    arrived = watched.options(recursiveFileLookup=True, pathGlobFilter="*.zip", **SOURCE_OPTIONS).load(drop_folder)
+    folder.create(ARCHIVE_FOLDER)
+    watched = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).options(**SOURCE_OPTIONS)
+    arrived = watched.load(f"{drop_folder}/{ARCHIVE_FOLDER}")
     names = arrived.select(F.substr("path", F.lit(len(prefix) + 1)).alias("file_path")).where(is_archive())
 
     def convert(batch: DataFrame, batch_id: int) -> None:

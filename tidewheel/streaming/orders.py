@@ -42,7 +42,8 @@ def track_changed_orders(
             worklist.upsert(headers.join(measured, "order_id"), batch_id)
 
     def set_orphans_aside(batch: DataFrame, batch_id: int) -> None:
-        append_once(batch.join(headers, "order_id", "left_anti"), f"{root}/orphans", batch_id)
+        orphans = batch.join(headers, "order_id", "left_anti").selectExpr(*batch.columns)
+        append_once(orphans, f"{root}/orphans", batch_id)
 
     catch_up(
         root,

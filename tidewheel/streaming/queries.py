@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.times import to_epoch
+from tidewheel.plans.landing.drop_folder import ARCHIVE_FOLDER
 from tidewheel.plans.storms.features import FLAGS
 from tidewheel.plans.storms.model import SCALED_COUNT, STORM_INPUTS, Scaling, StormModel
-from tidewheel.session import scratch_folder, spread
+from tidewheel.session import scratch_folder
 from tidewheel.sinks.files import write_files
 from tidewheel.sinks.formats import append_table
 from tidewheel.sources.tables import read_table
@@ -71,11 +72,8 @@ def stream_order_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_archive_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records per archive and bucket after converting each loan archive as it lands."""
-
-    def land(files: DataFrame, drop_folder: str) -> None:
-        write_files(spread(files, "file_path"), drop_folder, "file_bytes")
-
-    files = read_table(spark, data_dir, "landing_files")
+    files = read_table(spark, data_dir, "landing_files").where(F.col("file_path").startswith(ARCHIVE_FOLDER))
+    land = partial(write_files, content="file_bytes")
     loans = _replay(files, _at("modified_at"), partial(convert_arriving_archives, spark), land)
     return loans.groupBy("file_path", "partition_key").agg(F.count("*").alias("n_rows"))
 
@@ -93,6 +91,6 @@ def _replay(
     root = scratch_folder(table.sparkSession, "stream")
     inbox = f"{root}/inbox"
     for delivery in arrivals(table, arrival):
-        deliver(delivery, inbox)
+        deliver(delivery.hint("rebalance"), inbox)
         result = job(inbox, root)
     return result
