@@ -4,6 +4,7 @@ from collections import defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
@@ -17,7 +18,7 @@ from tidewheel.sinks.datasets import PartitionedDataset
 from tidewheel.sinks.files import write_documents, write_files, write_json_array
 from tidewheel.sinks.formats import overwrite_table
 from tidewheel.sources.tables import read_json, read_json_array
-from tidewheel.storage import open_folder
+from tidewheel.storage import Folder, open_folder
 
 SCHEMA = "value bigint, month string"
 
@@ -96,7 +97,20 @@ def test_old_files_stay_when_the_counts_disagree(dataset):
     assert dataset.data_files() == before
 
 
-def test_documents_are_assembled_across_slices(spark, tmp_path, unmerged_partitions):
+@pytest.fixture
+def tasks_fail_once(monkeypatch):
+    """Every task that publishes a file fails right after it, on its first attempt."""
+    publish = Folder.publish
+
+    def publish_and_fail(folder, staged, name):
+        publish(folder, staged, name)
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor is lost")
+
+    monkeypatch.setattr(Folder, "publish", publish_and_fail)
+
+
+def test_documents_are_assembled_across_slices_and_retries(spark, tmp_path, unmerged_partitions, tasks_fail_once):
     chance = random.Random(1)
     names = ["hot/é 1.txt"] * 30 + [f"{number}.txt" for number in range(40)]
     pieces = [(chance.choice(names), place, chance.choice([f"<{place}>", None])) for place in range(2_000)]
