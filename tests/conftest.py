@@ -38,8 +38,21 @@ def data_dir(request):
 
 
 @pytest.fixture
-def unmerged_partitions(spark):
+def configure(spark):
+    """Changes session settings for one test."""
+    before = {}
+
+    def apply(settings):
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def unmerged_partitions(configure):
     """Keeps Spark from merging small shuffle partitions, so that small inputs really span several tasks."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import physical_plan
 from tidewheel.cli import named_queries
+from tidewheel.plans.storms.features import build_features
 
 # Queries whose work lies in the plan that they return, rather than in files that they write first.
 PURE_QUERIES = [
@@ -30,10 +31,9 @@ PURE_QUERIES = [
 
 
 @pytest.fixture
-def plan_of(spark, odd_dir):
-    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
-    yield lambda name: physical_plan(named_queries()[name](spark, odd_dir))
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+def plan_of(spark, odd_dir, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    return lambda name: physical_plan(named_queries()[name](spark, odd_dir))
 
 
 @pytest.mark.parametrize("name", PURE_QUERIES)
@@ -54,3 +54,27 @@ def test_the_first_row_per_key_is_chosen_before_the_shuffle(plan_of):
 
 def test_replies_are_parsed_in_one_operator(plan_of):
     assert sum("from_json" in line for line in plan_of("reply_entries").splitlines()) == 1
+
+
+def test_a_storm_within_one_second_is_scanned_once_and_joined_by_several_tasks(spark, configure):
+    # Spark's thresholds, scaled down to the size of the test.
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        }
+    )
+    incidents = spark.range(30_000).selectExpr(
+        "string(id) AS number",
+        "timestampadd(HOUR, IF(id < 100, id, 0), TIMESTAMP_NTZ '2023-01-01') AS opened_at",
+        "md5(string(id)) AS description",
+        "IF(id < 100, 'other', 'mass') AS close_notes",
+    )
+    features = build_features(incidents)
+    assert max(row.close_count for row in features.collect()) == 29_900
+    final_plan = physical_plan(features).partition("== Initial Plan ==")[0]
+    assert "skew=true" in final_plan
+    assert final_plan.count("Range (") == 1

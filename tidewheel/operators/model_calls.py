@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tidewheel.operators.joins import never_broadcast
 from tidewheel.session import materialize, run_for_effect, task_count
 from tidewheel.sources.tables import read_or_empty
 from tidewheel.storage import Folder, open_folder
@@ -92,7 +93,7 @@ def generate_text(
         .agg(F.max(F.struct("reply", "error")).alias("answer"))
         .select("prompt_id", "pass_no", "answer.*")
     )
-    return prompts.join(replies, "prompt_id").drop("prompt_id", "prompt")
+    return prompts.join(never_broadcast(replies), "prompt_id").drop("prompt_id", "prompt")
 
 
 def _ask(model: TextModel, prompt: str, pass_no: int) -> dict[str, str | None]:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewheel.operators.joins import never_broadcast
 from tidewheel.session import materialize, task_count
 
 TILE = ["_left_tile", "_right_tile"]
@@ -72,7 +73,7 @@ def tiled_join(
     pairs = F.expr("greatest(n_left, 1D) * greatest(n_right, 1D)")
     heavy = key_sizes(left, right, keys).where(pairs > rows_per_band**2)
     if heavy.isEmpty():
-        return left.join(right, list(keys), how)
+        return left.join(never_broadcast(right), list(keys), how)
 
     tasks = task_count(left.sparkSession)
 
@@ -87,7 +88,7 @@ def tiled_join(
     )
     # A copied row has partners in some tile, so meeting none in an empty band does not make it unmatched.
     return (
-        lefts.join(rights, on, how)
+        lefts.join(never_broadcast(rights), on, how)
         .where("_left_tiles IS NOT NULL OR _right_tiles = 1")
         .where("_right_tiles IS NOT NULL OR _left_tiles = 1")
         .drop(*TILE, "_left_tiles", "_right_tiles")

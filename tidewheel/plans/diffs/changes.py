@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewheel.operators.joins import never_broadcast
 from tidewheel.plans.diffs.checkouts import texts_of
 
 # The markers of the unified diff format.
@@ -38,5 +39,5 @@ def split_changes(files: DataFrame) -> DataFrame:
 def changes_with_sources(files: DataFrame) -> DataFrame:
     """The changes with the changed file's ``source_text``; null if the checkout lacks it or it is not text."""
     sources = texts_of(files, "source").toDF("repo", "changed_path", "source_text")
-    joined = split_changes(files).join(sources, ["repo", "changed_path"], "left")
+    joined = split_changes(files).join(never_broadcast(sources), ["repo", "changed_path"], "left")
     return joined.select(*CHANGE, "changed_path", "chunk", "source_text")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.functions.paths import base_name, safe_file_name
 from tidewheel.functions.text import fill_template
+from tidewheel.operators.joins import never_broadcast
 from tidewheel.operators.model_calls import TextModel, generate_text
 from tidewheel.plans.diffs.changes import CHANGE, changes_with_sources
 from tidewheel.plans.diffs.checkouts import contexts, texts_of
@@ -29,12 +30,12 @@ def build_prompts(files: DataFrame, template: str = TEMPLATE, require_context: b
     A change that lacks the source or a context is dropped, or without ``require_context`` gets them empty.
     """
     referrers = materialize(choose_referrers(files).select(*NAME, "referrer_path"), "referrers")
-    cleaned = contexts(texts_of(files, "source"))
+    cleaned = contexts(texts_of(files, "source")).withColumnRenamed("file_path", "referrer_path")
     changes = (
         changes_with_sources(files)
         .withColumn("base_name", base_name("changed_path"))
-        .join(referrers, NAME)
-        .join(cleaned.withColumnRenamed("file_path", "referrer_path"), ["repo", "referrer_path"], "left")
+        .join(referrers, NAME, "left")
+        .join(never_broadcast(cleaned), ["repo", "referrer_path"], "left")
     )
     if require_context:
         changes = changes.where("source_text IS NOT NULL AND context != ''")

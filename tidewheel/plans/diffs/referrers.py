@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.functions.paths import base_name
 from tidewheel.operators.containment import join_contains
+from tidewheel.operators.joins import never_broadcast
 from tidewheel.operators.tiling import assign_tiles, key_sizes, tiled_join
 from tidewheel.plans.diffs.changes import split_changes
 from tidewheel.plans.diffs.checkouts import texts_of
@@ -126,6 +127,6 @@ def _search_by_joins(changed: DataFrame, mentions: DataFrame) -> DataFrame:
         hops += 1
         names = ring.select("repo", "diff_path", base_name("file_path").alias("base_name")).distinct()
         found = tiled_join(names, mentions, NAME, "inner", "diff_path", "file_path").select(*REACHED).distinct()
-        unseen = found.join(read_or_empty(spark, path, IMPACT_SCHEMA), REACHED, "left_anti")
+        unseen = found.join(never_broadcast(read_or_empty(spark, path, IMPACT_SCHEMA)), REACHED, "left_anti")
         ring = overwrite_table(unseen, f"{path}/hops={hops}")
     return read_or_empty(spark, path, IMPACT_SCHEMA)

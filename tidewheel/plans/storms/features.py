@@ -99,14 +99,14 @@ def with_storm_label(incidents: DataFrame, rule: StormRule = StormRule(), peak:
     """
     series = note_series(incidents, rule)
     bursts = _peak_series(series, rule) if peak else burst_series(series, rule)
-    counts = with_close_count(series, rule).drop("n_incidents").join(bursts, "tick")
-    return _with_note_and_tick(incidents, rule).join(counts, ["note", "tick"]).drop("note", "tick")
+    counts = with_close_count(series, rule).drop("n_incidents").join(bursts, "tick", "left")
+    return _with_note_and_tick(incidents, rule).join(counts, ["note", "tick"], "left").drop("note", "tick")
 
 
 def with_peak_count(incidents: DataFrame, rule: StormRule = StormRule()) -> DataFrame:
     """Add only ``minute_count`` and ``avg_count``, which are known before a ticket has a close note."""
     ticked = with_tick(incidents, rule)
-    return ticked.join(_peak_series(ticked.withColumn("n_incidents", F.lit(1)), rule), "tick").drop("tick")
+    return ticked.join(_peak_series(ticked.withColumn("n_incidents", F.lit(1)), rule), "tick", "left").drop("tick")
 
 
 def build_features(incidents: DataFrame, rule: StormRule = StormRule()) -> DataFrame:

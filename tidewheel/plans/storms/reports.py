@@ -108,7 +108,7 @@ def count_nearby_changes(
         f"critical_{rule.storm_seconds}s": ("n_critical", rule.storm_reach),
     }
     nearby = centered_sums(series, "tick", sums).where("has_incident")
-    return opened.join(nearby, "tick").select("number", "opened_at", *sums)
+    return opened.join(nearby, "tick", "left").select("number", "opened_at", *sums)
 
 
 def _distinct_changes(state_changes: DataFrame, rule: StormRule, kept: Column) -> DataFrame:
