@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql, table_rows, write_tree
 from tidewheel.plans.energy import sql
+from tidewheel.plans.energy.deliveries import from_folder
 from tidewheel.plans.energy.medallion import Medallion
 from tidewheel.plans.energy.reports import Band, share_of_selected_states
 
@@ -23,7 +24,7 @@ def source(sample_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def layers(spark, source, tmp_path_factory):
     layers = Medallion(spark, str(tmp_path_factory.mktemp("layers")), storage_format="orc", database="fuel")
-    layers.run(source)
+    layers.run(from_folder(spark, source))
     return layers
 
 
@@ -31,9 +32,9 @@ def test_a_restart_after_any_layer_gives_the_same_gold_table(spark, sample_dir,
     expected = run_sql(sql.ENERGY_MEDALLION, sample_dir)
     assert_same_rows(spark.table("fuel.electric_share"), expected)
     assert_same_rows(layers.build_gold(), expected)
-    layers.build_silver()
+    layers.build_silver(layers.bronze())
     assert_same_rows(layers.build_gold(), expected)
-    assert_same_rows(layers.run(source), expected)
+    assert_same_rows(layers.run(from_folder(spark, source)), expected)
     assert_same_rows(layers.bronze_report(), run_sql(sql.ENERGY_BRONZE_LOAD, sample_dir))
 
 

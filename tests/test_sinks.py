@@ -88,6 +88,13 @@ def test_a_rewrite_stopped_in_mid_swap_is_finished_by_the_next_writer(spark, dat
     assert sorted(row["value"] for row in rows_of(dataset.read())) == [1, 1, 2, 2, 3, 3]
 
 
+def test_the_output_of_a_running_stream_is_not_rewritten(dataset):
+    append_twice(dataset, [(1, "a")])
+    Path(dataset.path, datasets.STREAM_LOG).mkdir()
+    with pytest.raises(ValueError, match="streaming"):
+        dataset.compact()
+
+
 def test_old_files_stay_when_the_counts_disagree(dataset):
     append_twice(dataset, [(1, "a")])
     before = dataset.data_files()
@@ -162,7 +169,8 @@ def test_an_unfinished_batch_is_invisible_and_replaced(spark, tmp_path):
 
 
 def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
-    table, expected = UpsertTable(spark, str(tmp_path), ["month"], snapshot_every=2), {}
+    table, expected = UpsertTable(spark, str(tmp_path), StructType.fromDDL(SCHEMA), ["month"], snapshot_every=2), {}
+    assert rows_of(table.read()) == []
     for batch_id, keys in [(0, "ab"), (1, "bc"), (2, "d"), (2, "d"), (3, "a")]:
         table.upsert(literal_table(spark, [(batch_id, key) for key in keys], SCHEMA), batch_id)
         expected |= dict.fromkeys(keys, batch_id)

@@ -56,7 +56,7 @@ def test_a_late_ticket_revises_only_its_neighbours(spark, odd_dir, folders):
     before = label_storms(spark, inbox, root).where("label").count()
     append_table(incidents.where(is_late), inbox)
     assert label_storms(spark, inbox, root).where("label").count() == before + 15
-    assert spark.read.parquet(f"{root}/current/batch_id=1").count() == 15
+    assert spark.read.parquet(f"{root}/labels/batch_id=1").count() == 15
     assert spark.read.parquet(f"{root}/quarantine").count() == 3
 
 

@@ -24,6 +24,7 @@ from tidewheel.plans.diffs.checkouts import read_checkouts
 from tidewheel.plans.diffs.prompts import PASSES, TEMPLATE, publish_reports
 from tidewheel.plans.diffs.text_models import HostedModel, echo_model
 from tidewheel.plans.energy import queries as energy_queries
+from tidewheel.plans.energy.deliveries import from_folder
 from tidewheel.plans.energy.medallion import Medallion
 from tidewheel.plans.landing import queries as landing_queries
 from tidewheel.plans.landing.ledger import Conversion
@@ -110,7 +111,7 @@ def score(spark: SparkSession, args: Namespace) -> None:
 
 def energy(spark: SparkSession, args: Namespace) -> None:
     """Build the bronze, silver and gold layers below ROOT from a folder of yearly CSV files."""
-    Medallion(spark, args.root, args.format, args.database).run(args.source)
+    Medallion(spark, args.root, args.format, args.database).run(from_folder(spark, args.source))
 
 
 def budget(spark: SparkSession, args: Namespace) -> None:

@@ -9,7 +9,7 @@ from tidewheel.functions.numbers import split_packed_key, zero_pad
 from tidewheel.operators.quality import require_none
 from tidewheel.operators.ranking import with_position
 from tidewheel.plans.budget.averages import BUDGET, in_force, period_averages
-from tidewheel.session import materialize, run_concurrently
+from tidewheel.session import materialize, run_concurrently, scratch_scope
 from tidewheel.sinks.files import write_csv_file, write_lines
 from tidewheel.sinks.formats import overwrite_table
 
@@ -73,8 +73,9 @@ def export_extract(
     strict: bool = False,
 ) -> DataFrame:
     """Replace the extract in ``target``: the table ``extract``, and the sorted ``extract.csv`` and ``.txt``."""
-    extract = build_extract(plans, calendar, run_date, indicator, strict)
-    stored = overwrite_table(extract, f"{target}/extract", storage_format=storage_format)
+    with scratch_scope(plans.sparkSession):
+        extract = build_extract(plans, calendar, run_date, indicator, strict)
+        stored = overwrite_table(extract, f"{target}/extract", storage_format=storage_format)
     run_concurrently(
         plans.sparkSession,
         [

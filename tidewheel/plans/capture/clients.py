@@ -37,6 +37,7 @@ class ServiceClient:
     api_keys: Mapping[str, str] = field(repr=False)
     get: Callable[[str], str] = http_text
     attempts: int = 3
+    max_connections: int = 64
 
     def servers(self) -> DataFrame:
         return literal_table(self.spark, [(server,) for server in self.api_keys], "server_name string")
@@ -55,7 +56,7 @@ class ServiceClient:
 
         known = requests.where(F.col("server_name").isin(list(api_keys)))
         bounds = {"_from": to_epoch(F.col("window_start")), "_to": to_epoch(F.col("window_end"))}
-        replies = fetch_each(known.withColumns(bounds), call, self.attempts)
+        replies = fetch_each(known.withColumns(bounds), call, self.attempts, self.max_connections)
         return unpack_replies(replies.withColumn("reply_id", F.xxhash64("server_name", *bounds)).drop(*bounds))
 
 

@@ -11,7 +11,7 @@ from tidewheel.plans.diffs.changes import CHANGE, changes_with_sources
 from tidewheel.plans.diffs.checkouts import contexts, texts_of
 from tidewheel.plans.diffs.referrers import NAME, choose_referrers
 from tidewheel.session import materialize
-from tidewheel.sinks.files import write_documents
+from tidewheel.sinks.files import write_documents, write_manifest
 
 TEMPLATE = "Write a unit test for this change:\n{chunk}\nChanged file:\n{source}\nReferenced in:\n{context}"
 PASSES = 5
@@ -54,7 +54,7 @@ def publish_reports(
 ) -> DataFrame:
     """Write one text report per diff and pass, with each change's hunks above the model's reply.
 
-    Returns one row per report with its counts and its ``file_path`` relative to ``target``.
+    Returns the manifest: one row per report with its counts and its ``file_path`` relative to ``target``.
     """
     reply = F.nullif("reply", F.lit(""))
     pieces = [base_name("changed_path"), "chunk", F.lit(RULE), F.coalesce(reply, F.lit(NO_RESULT))]
@@ -78,4 +78,4 @@ def publish_reports(
     counts = rows.groupBy(*REPORT).agg(
         F.count("entry").alias("n_entries"), F.count_if("no_result").alias("n_no_result")
     )
-    return counts.withColumn("file_path", file_path)
+    return write_manifest(counts.withColumn("file_path", file_path), target)

@@ -1,26 +1,24 @@
 """The three layers. Each is rebuilt whole from the one before, so a stopped run can resume at any layer."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import BinaryIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewheel.functions.csv_fields import CSV_OPTIONS, field_count, last_field, split_fields
+from tidewheel.functions.csv_fields import split_fields
 from tidewheel.functions.paths import stem
 from tidewheel.functions.text import starts_with_any
-from tidewheel.operators.columns import cast_text_columns, clean_name, distinct_names, drop_families, quoted
+from tidewheel.operators.columns import clean_name, distinct_names, drop_families, quoted
 from tidewheel.plans.energy import layout
+from tidewheel.plans.energy.deliveries import Delivery
 from tidewheel.plans.energy.reports import Band, electric_share
 from tidewheel.session import run_concurrently
 from tidewheel.sinks.catalog import declare_table, recreate_database
-from tidewheel.sinks.formats import overwrite_table
-from tidewheel.sources.files import list_files
+from tidewheel.sinks.formats import clustered, overwrite_table
 
 SILVER_TABLE = "fuel_use"
 GOLD_TABLE = "electric_share"
-MAX_HEADER_BYTES = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -33,29 +31,27 @@ class Medallion:
     database: str = "energy"
     file_prefix: str = layout.FILE_PREFIX
 
-    def run(self, source: str, line_end: str | None = None, band: Band = Band()) -> DataFrame:
-        """Build all three layers from the CSV files in ``source``, and return the gold table."""
-        self.load_bronze(source, line_end)
-        self.build_silver()
+    def run(self, delivery: Delivery, band: Band = Band()) -> DataFrame:
+        """Build all three layers, and return the gold table."""
+        self.build_silver(self.load_bronze(delivery))
         return self.build_gold(band)
 
-    def load_bronze(self, source: str, line_end: str | None = None) -> None:
-        """Store every file in ``source`` that has the expected shape, and quarantine the others.
+    def load_bronze(self, delivery: Delivery) -> DataFrame:
+        """Store the accepted files under the exemplar's cleaned column names, and quarantine the others.
 
-        All files get the cleaned column names of the exemplar. Missing fields and malformed numbers become
-        null, and extra fields are dropped. Without ``line_end``, any of LF, CR and CRLF ends a line.
+        Returns the stored rows, as ``bronze`` does.
         """
-        files = self._store(_check_shapes(self.spark, source, line_end), "files")
-        text = self.spark.read.schema(", ".join(f"{name} string" for name in layout.FIELDS))
-        rows = text.options(**CSV_OPTIONS).csv(source, header=True, lineSep=line_end)
-        file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        accepted = rows.withColumn("file_name", file_name).join(files.where("accepted"), "file_name", "left_semi")
-        bronze = cast_text_columns(accepted, layout.FIELD_TYPES).toDF("file_name", *self._bronze_names(files))
-        rejected = files.where("NOT accepted").select("file_name", "reason", "header")
-        run_concurrently(
+        named = delivery.rows.toDF("file_name", *self._bronze_names(delivery.files))
+        rejected = delivery.files.where("NOT accepted").select("file_name", "reason", "header")
+        stored, *_ = run_concurrently(
             self.spark,
-            [lambda: self._store(bronze, "bronze", ["file_name"]), lambda: self._store(rejected, "quarantine")],
+            [
+                lambda: self._store(named, "bronze", ["file_name"]),
+                lambda: self._store(delivery.files, "files"),
+                lambda: self._store(rejected, "quarantine"),
+            ],
         )
+        return stored.toDF("file_name", *layout.FIELDS)
 
     def bronze(self) -> DataFrame:
         """The bronze rows with their ``file_name``, under the layout's field names."""
@@ -73,12 +69,12 @@ class Medallion:
         )
         return files.join(counts, "file_name", "left").fillna(0, ["n_rows", "n_plant_rows"])
 
-    def build_silver(self, years: Sequence[int] = layout.SILVER_YEARS) -> DataFrame:
+    def build_silver(self, bronze: DataFrame, years: Sequence[int] = layout.SILVER_YEARS) -> DataFrame:
         """Stack the plant rows of the files of ``years``, without the monthly and reserved columns."""
         of_years = starts_with_any(F.col("file_name"), [f"{self.file_prefix}{year}" for year in years])
-        plants = self.bronze().where(of_years & F.isnotnull("plant_id")).drop("file_name")
+        plants = bronze.where(of_years & F.isnotnull("plant_id")).drop("file_name")
         silver = drop_families(plants, layout.NOT_IN_SILVER_PREFIXES, layout.NOT_IN_SILVER)
-        self._store(silver, "silver", ["year"])
+        self._store(clustered(silver, ["year"]), "silver", ["year"])
         recreate_database(self.spark, self.database, f"{self.root}/catalog", [SILVER_TABLE, GOLD_TABLE])
         return self._declare(SILVER_TABLE, "silver", silver, ["year"])
 
@@ -103,30 +99,3 @@ class Medallion:
     def _declare(self, table: str, folder: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         name, path = f"{self.database}.{table}", f"{self.root}/{folder}"
         return declare_table(self.spark, name, path, rows.schema, partition_by, self.storage_format)
-
-
-def _check_shapes(spark: SparkSession, source: str, line_end: str | None) -> DataFrame:
-    """One row per file, judged by its header alone. ``reason`` says why a file is not ``accepted``."""
-
-    def read_header(stream: BinaryIO) -> Iterator[dict[str, str | None]]:
-        ending, line = (line_end or "\n").encode(), b""
-        while ending not in line and (more := stream.readline(MAX_HEADER_BYTES - len(line))):
-            line += more
-        header = line.partition(ending)[0] if line_end else next(iter(line.splitlines()), b"")
-        yield {"header": header.decode("utf-8-sig") or None}
-
-    headers = list_files(spark, source).where("file_path NOT LIKE '%/%'").parse(read_header, "header string")
-    shapes = headers.select(
-        F.col("file_path").alias("file_name"),
-        "header",
-        "error",
-        field_count(F.col("header")).alias("n_columns"),
-        last_field(F.col("header")).alias("last_column"),
-    )
-    width, last = len(layout.FIELDS), layout.FIELDS[-1]
-    reason = (
-        F.when(F.isnull("header"), F.coalesce("error", F.lit("no header")))
-        .when(F.col("n_columns") != width, F.concat("n_columns", F.lit(f" columns instead of {width}")))
-        .when(~F.lower("last_column").eqNullSafe(last), f"the last column is not '{last}'")
-    )
-    return shapes.withColumns({"reason": reason, "accepted": reason.isNull()}).drop("error")

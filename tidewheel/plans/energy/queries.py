@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewheel.plans.energy.deliveries import Delivery, from_folder, from_lines
 from tidewheel.plans.energy.lines import RESTORED_LINE_END, describe_exemplar, find_bad_lines, restore_files
 from tidewheel.plans.energy.medallion import Medallion
 from tidewheel.plans.energy.reports import count_by_year, share_of_selected_states
@@ -25,34 +26,42 @@ def energy_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def energy_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the yearly files into bronze, and report each file's shape and stored rows."""
-    return _with_bronze(spark, data_dir).bronze_report()
+    layers = _new_layers(spark)
+    layers.load_bronze(_as_files(spark, data_dir))
+    return layers.bronze_report()
 
 
 def energy_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed plant rows of 2008 to 2021, without the monthly and reserved columns."""
-    return _with_bronze(spark, data_dir).build_silver()
+    """The typed plant rows of 2008 to 2021 from the bronze layer, without the monthly and reserved columns."""
+    layers = _new_layers(spark)
+    return layers.build_silver(layers.load_bronze(_as_files(spark, data_dir)))
 
 
 def energy_rows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table's rows per year partition, up to each year and in total."""
-    return count_by_year(energy_silver_table(spark, data_dir))
+    return count_by_year(_silver(spark, data_dir))
 
 
 def energy_ratio_selected_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The electric fuel share of the states that do not start with M or N, in reading order."""
-    return share_of_selected_states(energy_silver_table(spark, data_dir), EXCLUDED_STATE_PREFIXES)
+    return share_of_selected_states(_silver(spark, data_dir), EXCLUDED_STATE_PREFIXES)
 
 
 def energy_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gold table of electric fuel share by year and state, built from the files through all layers."""
-    layers = _with_bronze(spark, data_dir)
-    layers.build_silver()
-    return layers.build_gold()
+    return _new_layers(spark).run(_as_files(spark, data_dir))
 
 
-def _with_bronze(spark: SparkSession, data_dir: str) -> Medallion:
-    layers = Medallion(spark, scratch_folder(spark, "energy"))
-    source = f"{layers.root}/csv"
+def _new_layers(spark: SparkSession) -> Medallion:
+    return Medallion(spark, scratch_folder(spark, "energy"))
+
+
+def _as_files(spark: SparkSession, data_dir: str) -> Delivery:
+    source = scratch_folder(spark, "fuel-files")
     restore_files(read_table(spark, data_dir, "energy_lines"), source)
-    layers.load_bronze(source, RESTORED_LINE_END)
-    return layers
+    return from_folder(spark, source, RESTORED_LINE_END)
+
+
+def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared silver table, built straight from the lines for reports that need no bronze copy."""
+    return _new_layers(spark).build_silver(from_lines(read_table(spark, data_dir, "energy_lines")).rows)

@@ -10,7 +10,7 @@ from tidewheel.operators.columns import distinct_names
 from tidewheel.operators.quality import reconcile
 from tidewheel.operators.ranking import with_running_total
 from tidewheel.plans.landing.drop_folder import quarantine_unreadable
-from tidewheel.session import materialize
+from tidewheel.session import materialize, scratch_scope
 from tidewheel.sinks.files import write_csv_file
 from tidewheel.sinks.formats import overwrite_table
 from tidewheel.sources.csv_blocks import archive_blocks, parse_columns, records_read, store_blocks
@@ -66,11 +66,12 @@ def convert_to_buckets(archives: FileSet, target: str, buckets: int = BUCKETS) -
 
     Each task writes its own share of every bucket, so a lender with most of the records slows nothing down.
     """
-    blocks = unpack_archives(archives, f"{target}/quarantine")
-    records = with_bucket(loan_records(blocks, all_columns(blocks)), buckets)
-    stored = overwrite_table(records, f"{target}/loans", ["partition_key"])
-    written = stored.groupBy("file_path").agg(F.count("*").alias("n_rows"))
-    reconcile(records_read(blocks, ["file_path"]), written, ["file_path"])
+    with scratch_scope(archives.files.sparkSession):
+        blocks = unpack_archives(archives, f"{target}/quarantine")
+        records = with_bucket(loan_records(blocks, all_columns(blocks)), buckets)
+        stored = overwrite_table(records, f"{target}/loans", ["partition_key"])
+        written = stored.groupBy("file_path").agg(F.count("*").alias("n_rows"))
+        reconcile(records_read(blocks, ["file_path"]), written, ["file_path"])
     return stored
 
 

@@ -7,7 +7,7 @@ from tidewheel.functions.csv_fields import quote_field
 from tidewheel.functions.paths import safe_file_name
 from tidewheel.plans.landing.drop_folder import quarantine_unreadable
 from tidewheel.session import materialize
-from tidewheel.sinks.files import write_documents
+from tidewheel.sinks.files import write_documents, write_manifest
 from tidewheel.sources.files import FileSet
 from tidewheel.sources.workbooks import sheet_rows
 
@@ -22,7 +22,7 @@ def read_sheets(workbooks: FileSet, quarantine: str) -> DataFrame:
 
 
 def export_sheets(workbooks: FileSet, target: str) -> DataFrame:
-    """Write each sheet's grid, from A1 to its last filled row and column, and return one row per sheet.
+    """Write each sheet's grid, from A1 to its last filled row and column, and return the manifest of sheets.
 
     ``csv_path`` names the file relative to ``target``. A rerun replaces the files.
     """
@@ -46,4 +46,4 @@ def export_sheets(workbooks: FileSet, target: str) -> DataFrame:
     sizes = rows.groupBy(*SHEET).agg(
         F.max("row_no").alias("n_rows"), F.coalesce(F.max(n_cells), F.lit(0)).alias("n_columns")
     )
-    return sizes.withColumn("csv_path", csv_path)
+    return write_manifest(sizes.withColumn("csv_path", csv_path), target)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tidewheel.functions.markup import element, leaves
 from tidewheel.operators.ranking import first_per_key
-from tidewheel.plans.orders.documents import XML_DECLARATION, document_path, write_manifest
+from tidewheel.plans.orders.documents import XML_DECLARATION, document_path
 from tidewheel.plans.orders.fields import spec_place
 from tidewheel.plans.orders.sections import order_numbers
 from tidewheel.session import materialize
-from tidewheel.sinks.files import write_files, write_json_array
+from tidewheel.sinks.files import write_files, write_json_array, write_manifest
 from tidewheel.sources.tables import read_json_array
 
 BATCH_SIZE = 100

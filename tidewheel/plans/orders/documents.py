@@ -16,10 +16,10 @@ from tidewheel.operators.columns import with_iso_times
 from tidewheel.operators.nesting import nest_in_pages
 from tidewheel.operators.tiling import tiled_join
 from tidewheel.plans.orders.sections import BOM, first_operations, of_kind, order_numbers, unmeasured
-from tidewheel.session import materialize, run_concurrently
-from tidewheel.sinks.files import write_documents
+from tidewheel.session import materialize, run_concurrently, scratch_scope
+from tidewheel.sinks.files import write_documents, write_manifest
 from tidewheel.sinks.formats import overwrite_json_lines
-from tidewheel.sources.tables import read_json, read_table
+from tidewheel.sources.tables import read_table
 
 ORDERS, CATALOG, SPECS, RECORDS = "work_orders", "plan_catalog", "order_specs", "order_records"
 XML_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>\n'
@@ -111,17 +111,18 @@ def publish_documents(tables: OrderTables, target: str) -> DataFrame:
 
     The manifest is written last, so it lists only complete files. It is returned.
     """
-    data = extract_documents(tables)
-    spark = data.headers.sparkSession
-    run_concurrently(
-        spark,
-        [
-            lambda: write_sections(data, target, document_path("xml"), _frames(), _entry_xml(data.entries)),
-            lambda: overwrite_json_lines(_nested(data), f"{target}/data"),
-            lambda: overwrite_json_lines(data.skipped, f"{target}/skipped"),
-        ],
-    )
-    return write_manifest(data.counts().withColumn("file_path", document_path("xml")), target)
+    spark = tables.orders.sparkSession
+    with scratch_scope(spark):
+        data = extract_documents(tables)
+        run_concurrently(
+            spark,
+            [
+                lambda: write_sections(data, target, document_path("xml"), _frames(), _entry_xml(data.entries)),
+                lambda: overwrite_json_lines(_nested(data), f"{target}/data"),
+                lambda: overwrite_json_lines(data.skipped, f"{target}/skipped"),
+            ],
+        )
+        return write_manifest(data.counts().withColumn("file_path", document_path("xml")), target)
 
 
 def write_sections(
@@ -138,12 +139,6 @@ def write_sections(
     write_documents(pieces, target, ENTRY_ORDER, F.coalesce("text", entry))
 
 
-def write_manifest(manifest: DataFrame, target: str) -> DataFrame:
-    """Replace the JSON ``manifest`` in ``target``, and return it as stored."""
-    overwrite_json_lines(manifest, f"{target}/manifest")
-    return read_json(manifest.sparkSession, f"{target}/manifest", manifest.schema)
-
-
 def _headers(orders: DataFrame, catalog: DataFrame, specs: DataFrame) -> DataFrame:
     """One row per order. Where a lookup key repeats, its least value is shown."""
     plans = of_kind(catalog, "PLAN").groupBy("plan_id").agg(F.min("plan_no").alias("plan_no"))

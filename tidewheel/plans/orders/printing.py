@@ -18,9 +18,10 @@ from tidewheel.plans.orders.documents import (
     OrderTables,
     document_path,
     extract_documents,
-    write_manifest,
     write_sections,
 )
+from tidewheel.session import scratch_scope
+from tidewheel.sinks.files import write_manifest
 
 DOCUMENT_START = (
     '<fo:root xmlns:fo="http://www.w3.org/1999/XSL/Format" font-family="sans-serif" font-size="9pt">'
@@ -72,7 +73,6 @@ TABLES = {
 
 def publish_print_layouts(tables: OrderTables, target: str, printed_at: datetime) -> DataFrame:
     """Write one ``.fo`` file per measured order number and a JSON manifest, which is returned."""
-    data = extract_documents(tables)
     cover = {default_label(name): name for name in HEADER_FIELDS}
     cover |= {"Oper No": "first_operation.oper_no", "Oper Title": "first_operation.title"}
     cover_rows = F.zip_with(
@@ -86,8 +86,10 @@ def publish_print_layouts(tables: OrderTables, target: str, printed_at: datetime
         F.lit(f"{TABLE_END}</fo:root>\n"),
     ]
     cells = [F.when(F.col("section_no") == no, as_texts(TABLES[name].values())) for no, name in enumerate(SECTIONS)]
-    write_sections(data, target, document_path("fo"), frames, _row(F.coalesce(*cells)))
-    return write_manifest(data.counts().withColumn("file_path", document_path("fo")), target)
+    with scratch_scope(tables.orders.sparkSession):
+        data = extract_documents(tables)
+        write_sections(data, target, document_path("fo"), frames, _row(F.coalesce(*cells)))
+        return write_manifest(data.counts().withColumn("file_path", document_path("fo")), target)
 
 
 def _table_start(title: str, headings: list[str], printed_at: datetime) -> Column:

@@ -89,7 +89,9 @@ def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = (), row
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where the size of the input says little about the size of the work."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    cores = spark.sparkContext.defaultParallelism
+    # A cluster may still be growing, so its present cores are only a lower bound.
+    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def spread(df: DataFrame, *keys: str) -> DataFrame:

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 from tidewheel.operators.ranking import first_per_key
-from tidewheel.session import run_for_effect
+from tidewheel.session import literal_table, run_for_effect
 from tidewheel.sinks.formats import overwrite_partitions
 from tidewheel.storage import open_folder
 
@@ -22,10 +23,14 @@ def append_once(rows: DataFrame, path: str, batch_id: int, partition_by: Sequenc
 
 @dataclass(frozen=True)
 class BatchTable:
-    """One Parquet folder per batch. A batch counts only once it has been written completely."""
+    """One Parquet folder per batch. A batch counts only once it has been written completely.
+
+    Without a ``schema``, the table can be read only after its first batch.
+    """
 
     spark: SparkSession
     path: str
+    schema: StructType | None = None
 
     def folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH_ID}={batch_id}"
@@ -45,9 +50,10 @@ class BatchTable:
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones, with their ``batch_id``."""
         batch_ids = self.committed() if batch_ids is None else batch_ids
-        if not batch_ids:
-            raise FileNotFoundError(f"No batch has been written to {self.path} yet")
-        return self.spark.read.option("basePath", self.path).parquet(*map(self.folder, batch_ids))
+        schema = self.schema and StructType(list(self.schema)).add(BATCH_ID, LongType())
+        if schema and not batch_ids:
+            return literal_table(self.spark, [], schema)
+        return self.spark.read.load(list(map(self.folder, batch_ids)), "parquet", schema, basePath=self.path)
 
 
 @dataclass(frozen=True)
@@ -60,12 +66,13 @@ class UpsertTable:
 
     spark: SparkSession
     path: str
+    schema: StructType
     keys: Sequence[str]
     snapshot_every: int = 100
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of ``changes``, which has one row per key."""
-        batches = BatchTable(self.spark, self.path)
+        batches = BatchTable(self.spark, self.path, self.schema)
         committed = batches.committed()
         if batch_id in committed:
             # A streaming aggregate saves its state only when its output is computed, also in a replayed batch.
@@ -81,7 +88,7 @@ class UpsertTable:
         return self._newest(self._versions())
 
     def _versions(self) -> DataFrame:
-        batches = BatchTable(self.spark, self.path)
+        batches = BatchTable(self.spark, self.path, self.schema)
         batch_ids = batches.committed()
         latest_snapshot = (len(batch_ids) - 1) // self.snapshot_every * self.snapshot_every
         return batches.read(batch_ids[latest_snapshot:])

@@ -26,6 +26,7 @@ LARGE_FILE_BYTES = 256 << 20
 REWRITES = "_rewrites"
 VERIFIED = "_VERIFIED"
 PUBLISHED = "_PUBLISHED"
+STREAM_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -106,6 +107,8 @@ class PartitionedDataset:
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run verified but did not complete. Call it before reading."""
+        if self._folder.exists(STREAM_LOG):
+            raise ValueError(f"{self.path} belongs to a streaming job, whose log would not list changed files")
         for rewrite in (entry.name for entry in self._folder.entries(REWRITES)):
             if self._folder.exists(f"{rewrite}/{VERIFIED}") and not self._folder.exists(f"{rewrite}/{PUBLISHED}"):
                 self._publish(rewrite)

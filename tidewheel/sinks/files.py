@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tidewheel.functions.csv_fields import quote_field
 from tidewheel.operators.columns import quoted
 from tidewheel.session import run_for_effect
+from tidewheel.sinks.formats import overwrite_json_lines
+from tidewheel.sources.tables import read_json
 from tidewheel.storage import Folder, open_folder
 
 
@@ -80,6 +82,15 @@ def write_json_array(values: DataFrame, file: str) -> None:
     write_lines(values, file, ["value"], F.concat(separator, as_json), before="[\n", after="]\n")
 
 
+def write_manifest(manifest: DataFrame, path: str) -> DataFrame:
+    """Replace the JSON ``manifest`` below ``path``, and return it as stored.
+
+    Files of earlier runs are replaced but never removed, so the manifest is what tells which ones are current.
+    """
+    overwrite_json_lines(manifest, f"{path}/manifest")
+    return read_json(manifest.sparkSession, f"{path}/manifest", manifest.schema)
+
+
 def _named_bytes(rows: DataFrame, content: Column | str) -> DataFrame:
     value = F.col(content) if isinstance(content, str) else content
     return rows.select("file_path", F.coalesce(value.cast("binary"), F.lit(b"")).alias("content"))

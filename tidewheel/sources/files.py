@@ -94,8 +94,8 @@ class FileSet:
         return files.repartition(task_count(files.sparkSession), "file_path")
 
 
-def list_files(spark: SparkSession, path: str) -> FileSet:
-    """All files below ``path``, with ``file_path`` relative to it and ``file_size``.
+def list_files(spark: SparkSession, path: str, recursive: bool = True) -> FileSet:
+    """The files in or below ``path``, with ``file_path`` relative to it and ``file_size``.
 
     Unlike Spark's file readers this keeps zero-byte files and names that start with ``.`` or ``_``. One task
     lists the top two levels, and the subtrees below them are listed in parallel.
@@ -107,7 +107,7 @@ def list_files(spark: SparkSession, path: str) -> FileSet:
     def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = folder.entries()
         yield _listing([entry for entry in top if not entry.is_folder])
-        yield from (_listing(folder.entries(entry.name)) for entry in top if entry.is_folder)
+        yield from (_listing(folder.entries(entry.name)) for entry in top if entry.is_folder and recursive)
 
     def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,12 +115,9 @@ def list_files(spark: SparkSession, path: str) -> FileSet:
             for subtree in batch["file_path"].filter(batch["file_size"].is_null()).to_pylist():
                 yield _listing(folder.entries(subtree, recursive=True))
 
-    entries = (
-        spark.range(0, 1, 1, 1)
-        .mapInArrow(list_top, LISTING_SCHEMA)
-        .repartition(spark.sparkContext.defaultParallelism, "file_path")
-        .mapInArrow(list_below, LISTING_SCHEMA)
-    )
+    entries = spark.range(0, 1, 1, 1).mapInArrow(list_top, LISTING_SCHEMA)
+    if recursive:
+        entries = entries.repartition(task_count(spark), "file_path").mapInArrow(list_below, LISTING_SCHEMA)
     return FileSet(entries.where("file_size IS NOT NULL"), folder)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from tidewheel.session import task_count
 
 TIMEOUT_SECONDS = 120
+PAUSE_SECONDS = 1.0
 REPLY_COLUMNS = "reply_body string, seconds double, error string"
 
 
@@ -23,9 +24,9 @@ def http_text(url: str, data: bytes | None = None, headers: Mapping[str, str] |
 
 
 def fetch_each(
-    requests: DataFrame, call: Callable[[dict[str, Any]], str], attempts: int = 3, pause_seconds: float = 1.0
+    requests: DataFrame, call: Callable[[dict[str, Any]], str], attempts: int, max_connections: int
 ) -> DataFrame:
-    """Run ``call`` on every row, spread over the cluster, adding ``reply_body``, ``seconds`` and ``error``.
+    """Run ``call`` on every row, up to ``max_connections`` at once, adding ``reply_body``, ``seconds`` and ``error``.
 
     A failed call is tried again after a growing pause; if all attempts fail, its row has the last error and
     no body. Spark repeats the calls of a lost task, so they must be safe to repeat, and the result should be
@@ -35,7 +36,7 @@ def fetch_each(
     def attempt(request: dict[str, Any]) -> tuple[str | None, str | None]:
         error = None
         for failures in range(attempts):
-            time.sleep(pause_seconds * (2**failures - 1))
+            time.sleep(PAUSE_SECONDS * (2**failures - 1))
             try:
                 return call(request), None
             except Exception as failure:
@@ -55,4 +56,5 @@ def fetch_each(
                 )
 
     schema = StructType([*requests.schema, *StructType.fromDDL(REPLY_COLUMNS)])
-    return requests.repartition(task_count(requests.sparkSession), *requests.columns).mapInArrow(fetch, schema)
+    tasks = min(task_count(requests.sparkSession), max_connections)
+    return requests.repartition(tasks, *requests.columns).mapInArrow(fetch, schema)

@@ -68,7 +68,7 @@ def track_marks(spark: SparkSession, inbox: str, root: str) -> DataFrame:
         F.max(F.array_max(times)).alias("mark"),
         F.max("fetched_at").alias("last_fetched_at"),
     )
-    marks = UpsertTable(spark, f"{root}/marks", ["server_name"])
+    marks = UpsertTable(spark, f"{root}/marks", totals.schema, ["server_name"])
     catch_up(root, marks=upsert_into(totals, marks))
     return marks.read()
 

@@ -40,7 +40,7 @@ def track_fuel_share(
         exact_sum(ELECTRIC_FUEL).cast("double").alias("electric_fuel"),
         share_of_fuel(),
     ).withColumn("in_band", F.coalesce(band.holds(F.col(SHARE)), F.lit(False)))
-    shares = UpsertTable(spark, f"{root}/shares", ["year", "state"])
+    shares = UpsertTable(spark, f"{root}/shares", totals.schema, ["year", "state"])
     refused = judged.where("reason IS NOT NULL").select(*lines.columns, "reason")
     catch_up(root, shares=upsert_into(totals, shares), quarantine=append_to(refused, f"{root}/quarantine"))
     return shares.read()

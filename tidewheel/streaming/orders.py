@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidewheel.session import materialize, scratch_scope
 from tidewheel.sinks.batches import UpsertTable, append_once
@@ -15,15 +14,13 @@ RECORD_SCHEMA = (
 )
 
 
-def track_changed_orders(
-    orders: DataFrame, inbox: str, root: str, schema: str | StructType = RECORD_SCHEMA
-) -> DataFrame:
+def track_changed_orders(orders: DataFrame, inbox: str, root: str) -> DataFrame:
     """Keep ``worklist`` current: each measured order with its record counts, last change and last value.
 
     Records whose order is not in the fixed table ``orders`` are set aside in ``orphans``.
     """
     spark, headers = orders.sparkSession, orders.select("order_id", "order_no")
-    records = read_inbox(spark, inbox, schema)
+    records = read_inbox(spark, inbox, RECORD_SCHEMA)
     is_measurement = F.col("kind") == "DAT_COL"
     # Structs sort nulls first, so a measurement without a time counts as the oldest.
     latest = F.max(F.when(is_measurement, F.struct("time_stamp", "record_id", "dc_value")))
@@ -33,7 +30,7 @@ def track_changed_orders(
         F.max("time_stamp").alias("last_change"),
         latest["dc_value"].alias("last_dc_value"),
     )
-    worklist = UpsertTable(spark, f"{root}/worklist", ["order_id"])
+    worklist = UpsertTable(spark, f"{root}/worklist", headers.join(totals, "order_id").schema, ["order_id"])
 
     def update_worklist(changed: DataFrame, batch_id: int) -> None:
         # Stored first: a join that turns out empty may skip partitions, whose state would go uncommitted.

@@ -11,8 +11,12 @@ from pyspark.sql.types import StructType
 from tidewheel.sinks.batches import UpsertTable
 
 REPLAY_BATCHES = 3
-# By default Spark ignores a file that is a week older than the newest it has seen, however recently it arrived.
-SOURCE_OPTIONS = {"maxFileAge": "36500d"}
+SOURCE_OPTIONS = {
+    # By default Spark ignores a file that is a week older than the newest it has seen, however recently it arrived.
+    "maxFileAge": "36500d",
+    # A long backlog is worked off in several batches, so that a stop does not undo all of it.
+    "maxFilesPerTrigger": "10000",
+}
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType) -> DataFrame:

@@ -6,10 +6,12 @@ of its tickets are read back and computed again.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidewheel.functions.numbers import floor_div
 from tidewheel.functions.times import from_epoch, month_key, to_epoch
@@ -22,72 +24,94 @@ from tidewheel.streaming.runner import append_to, catch_up, read_inbox
 INCIDENT_SCHEMA = (
     "number string, opened_at timestamp_ntz, description string, close_notes string, received_at timestamp_ntz"
 )
+LABEL_SCHEMA = "number string, time_opened timestamp_ntz, close_count bigint, minute_count bigint, label boolean"
+SCORE_SCHEMA = "number string, avg_count bigint, n_flags int, probability double, predicted_label boolean"
 
 
 def label_storms(spark: SparkSession, inbox: str, root: str, rule: StormRule = StormRule()) -> DataFrame:
-    """Keep the storm label of every incident current, and return the table of labels."""
+    """Keep the storm label of every incident current in ``labels``, and return that table."""
 
     def label(incidents: DataFrame) -> DataFrame:
-        labelled = with_storm_label(incidents, rule, peak=False).where("is_affected")
-        return labelled.selectExpr("number", "opened_at AS time_opened", "close_count", "minute_count", "label")
+        return with_storm_label(incidents, rule, peak=False).withColumnRenamed("opened_at", "time_opened")
 
-    return _keep_current(read_inbox(spark, inbox, INCIDENT_SCHEMA), ["close_notes"], label, root, rule)
+    labels = UpsertTable(spark, f"{root}/labels", StructType.fromDDL(LABEL_SCHEMA), ["number"])
+    _keep_current(labels, label, read_inbox(spark, inbox, INCIDENT_SCHEMA), ["close_notes"], root, rule)
+    return labels.read()
 
 
 def score_storms(
     spark: SparkSession, inbox: str, root: str, model: Transformer, rule: StormRule = StormRule()
 ) -> DataFrame:
-    """Keep every incident's score current, and return the table of scores. ``model`` brings its own scaling."""
-    n_flags = " + ".join(f"int({flag})" for flag in FLAGS)
+    """Keep every incident's score current in ``scores``, and return that table. ``model`` brings its own scaling."""
 
     def score(incidents: DataFrame) -> DataFrame:
-        scored = model.transform(with_peak_count(incidents, rule).where("is_affected"))
-        return scored.selectExpr("number", "avg_count", f"{n_flags} AS n_flags", "probability", "predicted_label")
+        n_flags = F.expr(" + ".join(f"int({flag})" for flag in FLAGS))
+        return model.transform(with_peak_count(incidents, rule)).withColumn("n_flags", n_flags)
 
-    return _keep_current(with_flags(read_inbox(spark, inbox, INCIDENT_SCHEMA)), FLAGS, score, root, rule)
+    scores = UpsertTable(spark, f"{root}/scores", StructType.fromDDL(SCORE_SCHEMA), ["number"])
+    _keep_current(scores, score, with_flags(read_inbox(spark, inbox, INCIDENT_SCHEMA)), FLAGS, root, rule)
+    return scores.read()
 
 
 def _keep_current(
+    table: UpsertTable,
+    compute: Callable[[DataFrame], DataFrame],
     stream: DataFrame,
     columns: Sequence[str],
-    compute: Callable[[DataFrame], DataFrame],
     root: str,
     rule: StormRule,
-) -> DataFrame:
-    """After each batch, upsert ``compute`` of the distinct incidents around it into the table ``current``.
-
-    Time is cut into slots as long as a ticket's influence reaches. The incidents in the slots next to a new
-    ticket are marked ``is_affected``; those one slot further are needed only to compute them.
-    """
-    spark = stream.sparkSession
-    slot_ticks = max(1, rule.storm_reach + rule.burst_reach)
-    current, seen_path = UpsertTable(spark, f"{root}/current", ["number"]), f"{root}/seen"
-    opened_at = F.col("opened_at")
-    timed = stream.where(opened_at.isNotNull()).select(
-        "number",
-        "opened_at",
-        *columns,
-        floor_div(to_epoch(opened_at, rule.unit), slot_ticks).alias("slot"),
-    )
-    day = from_epoch(F.col("slot") * slot_ticks, rule.unit).cast("date")
-    timed = timed.withColumns({"day": F.unix_date(day), "month": month_key(day)})
+) -> None:
+    """After each batch, upsert ``compute`` of the incidents that it affects. ``columns`` are what that needs."""
+    seen = _SeenIncidents(table.spark, f"{root}/seen", rule)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        offsets = batch.selectExpr("slot", "explode(sequence(-2, 2)) AS offset")
-        slots = offsets.groupBy(F.expr("slot + offset AS slot")).agg(F.expr("min(abs(offset)) <= 1 AS is_affected"))
-        with scratch_scope(spark):
-            nearby, _ = run_concurrently(
-                spark, [lambda: materialize(slots, "slots"), lambda: append_once(batch, seen_path, batch_id, ["month"])]
-            )
-            # Days are few however many tickets there are. As constants they prune folders and row groups.
-            days, months = nearby.agg(F.collect_set(F.unix_date(day)), F.collect_set(month_key(day))).first()
-            in_days = F.expr(f"day IN ({', '.join(map(str, days)) or 'NULL'})") & F.col("month").isin(months)
-            around = read_or_empty(spark, seen_path, timed.schema).where(in_days).join(nearby, "slot")
-            current.upsert(compute(around.drop("slot", "day", "month").distinct()), batch_id)
+        with scratch_scope(table.spark):
+            revised = compute(seen.add_and_look_around(batch, batch_id)).where("is_affected")
+            table.upsert(revised.selectExpr(*table.schema.names), batch_id)
 
+    timed = stream.where("opened_at IS NOT NULL").select("number", "opened_at", *columns)
     catch_up(
         root,
-        current=timed.writeStream.foreachBatch(revise),
-        quarantine=append_to(stream.where(opened_at.isNull()), f"{root}/quarantine"),
+        revisions=timed.writeStream.foreachBatch(revise),
+        quarantine=append_to(stream.where("opened_at IS NULL"), f"{root}/quarantine"),
     )
-    return current.read()
+
+
+@dataclass(frozen=True)
+class _SeenIncidents:
+    """All tickets so far. Time is cut into *slots* as long as the influence of a ticket reaches."""
+
+    spark: SparkSession
+    path: str
+    rule: StormRule
+
+    @property
+    def slot_ticks(self) -> int:
+        return max(1, self.rule.storm_reach + self.rule.burst_reach)
+
+    def add_and_look_around(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store ``batch``, and return the distinct incidents up to two slots from any of its tickets.
+
+        Those up to one slot away are marked ``is_affected``; the others are needed only to compute them.
+        """
+        slot = floor_div(to_epoch(F.col("opened_at"), self.rule.unit), self.slot_ticks)
+        calendar = self._day_and_month()
+        batch = batch.withColumn("slot", slot).withColumns(calendar)
+        slots = (
+            batch.selectExpr("slot", "explode(sequence(-2, 2)) AS step")
+            .groupBy(F.expr("slot + step AS slot"))
+            .agg(F.expr("min(abs(step)) <= 1 AS is_affected"))
+        )
+        slots, _ = run_concurrently(
+            self.spark,
+            [lambda: materialize(slots, "slots"), lambda: append_once(batch, self.path, batch_id, ["month"])],
+        )
+        # Days are few however many tickets there are. As constants they prune folders and row groups.
+        days, months = slots.agg(*map(F.collect_set, calendar.values())).first()
+        on_those_days = F.col("month").isin(months) & F.expr(f"day IN ({', '.join(map(str, days)) or 'NULL'})")
+        nearby = read_or_empty(self.spark, self.path, batch.schema).where(on_those_days).join(slots, "slot")
+        return nearby.drop("slot", *calendar).distinct()
+
+    def _day_and_month(self) -> dict[str, Column]:
+        day = from_epoch(F.col("slot") * self.slot_ticks, self.rule.unit).cast("date")
+        return {"day": F.unix_date(day), "month": month_key(day)}
