@@ -23,7 +23,7 @@ def type_mask(fits: Mapping[str, Column]) -> Column:
 
 
 def number_fits(value: Column) -> dict[str, Column]:
-    """Tests that judge numbers by their spelling alone."""
+    """Tests that go by the spelling of a number alone."""
     return {"bigint": value.rlike(INTEGER), "double": value.rlike(PLAIN_DECIMAL)}
 
 

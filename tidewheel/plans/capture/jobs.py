@@ -202,7 +202,7 @@ def _audit_requests(
         F.max("error").alias("error"),
     )
     defaults = {"n_rows": 0, "n_columns": 0, "n_quarantined": 0, "seconds": shared_seconds}
-    outcome = F.when(F.isnotnull("error"), "failed").otherwise(limits.judge(F.col("n_rows"), F.col("n_columns")))
+    outcome = F.when(F.isnotnull("error"), "failed").otherwise(limits.verdict(F.col("n_rows"), F.col("n_columns")))
     return requests.join(shapes, ["server_name", "window_no"], "left").fillna(defaults).withColumn("outcome", outcome)
 
 

@@ -29,7 +29,7 @@ class BatchLimits:
     max_rows: int = 100_000
     width: int = len(HISTORY_COLUMNS)
 
-    def judge(self, n_rows: Column, n_columns: Column) -> Column:
+    def verdict(self, n_rows: Column, n_columns: Column) -> Column:
         """'empty', 'too_many', 'wrong_width' or 'ok', whichever applies first."""
         return (
             F.when(n_rows == 0, "empty")
@@ -43,7 +43,7 @@ class BatchLimits:
         return (
             F.when(F.isnull("n_entries"), "broken")
             .when((F.col("n_entries") > 0) & ~F.col("has_time_field"), "no_time")
-            .otherwise(self.judge(F.col("n_entries"), F.col("n_columns")))
+            .otherwise(self.verdict(F.col("n_entries"), F.col("n_columns")))
         )
 
 

@@ -17,7 +17,10 @@ from tidewheel.sinks.formats import append_table, clustered, overwrite_partition
 from tidewheel.sources.tables import read_or_empty
 from tidewheel.storage import Entry, Folder, open_folder
 
+# What Spark calls the folder of the null partition, and the file log of a streaming sink.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+STREAM_LOG = "_spark_metadata"
+
 # Rewritten files aim at a size between these two: the smaller, the more cores can share a rewrite.
 SMALL_FILE_BYTES = 40 << 20
 LARGE_FILE_BYTES = 256 << 20
@@ -26,7 +29,6 @@ LARGE_FILE_BYTES = 256 << 20
 REWRITES = "_rewrites"
 VERIFIED = "_VERIFIED"
 PUBLISHED = "_PUBLISHED"
-STREAM_LOG = "_spark_metadata"
 
 
 @dataclass(frozen=True)
@@ -149,12 +151,11 @@ class PartitionedDataset:
             layout.append((value, n_tasks, n_files := _files_needed(files, file_bytes)))
             n_tasks += n_files
         if layout:
-            # One row per partition folder, which is less than Spark's own index of the dataset.
-            tasks = F.broadcast(literal_table(self.spark, layout, "_value string, _first int, _count int"))
+            tasks = literal_table(self.spark, layout, "_value string, _first int, _count int")
             # Dealing rows by their place in the staged files is even for any data, and the same on a retry.
             rows = self.spark.read.schema(self.schema).parquet(staged.path)
             rows = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-            rows = rows.join(tasks, F.col(self.key).eqNullSafe(F.col("_value")))
+            rows = rows.join(tasks, F.col(self.key).eqNullSafe(F.col("_value")), "left")
             rows = rows.repartitionById(n_tasks, F.expr("int(_first + pmod(_place, _count))"))
             overwrite_partitions(rows.selectExpr(*self.schema.names), self.path, [self.key])
         self._folder.write(f"{rewrite}/{PUBLISHED}", [])
