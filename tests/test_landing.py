@@ -19,7 +19,7 @@ from tidewheel.plans.landing.drop_folder import is_archive, is_wanted_extract
 from tidewheel.plans.landing.extracts import convert_extracts
 from tidewheel.plans.landing.ledger import Conversion
 from tidewheel.plans.landing.loans import LOAN_COLUMNS, convert_to_buckets, cut_trial_extract
-from tidewheel.sources.csv_blocks import archive_blocks, store_blocks
+from tidewheel.sources.csv_blocks import archive_blocks
 from tidewheel.sources.files import list_files
 from tidewheel.streaming.queries import stream_archive_buckets
 
@@ -178,7 +178,7 @@ def test_trial_extract(spark, data_dir, loans):
 
 @pytest.mark.parametrize("size", [0, 4, 5])
 def test_trial_file_holds_the_first_records(spark, odd_dir, drop_folder, tmp_path, size):
-    blocks = store_blocks(archive_blocks(list_files(spark, drop_folder).where(is_archive())))
+    blocks = archive_blocks(list_files(spark, drop_folder).where(is_archive()))
     expected = loan_rows(odd_dir)[: size or None]
     assert_same_rows(cut_trial_extract(blocks, str(tmp_path / "trial.csv"), size), member_shares(expected))
     header, records = read_csv((tmp_path / "trial.csv").read_bytes())

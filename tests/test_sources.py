@@ -36,7 +36,7 @@ def test_a_large_member_is_parsed_by_several_tasks_in_order(spark, tmp_path):
     member = "id,text\n" + "".join(f'{number},"{"x" * 200}\n{number}"\n' for number in range(1, n_records + 1))
     archives = {"large.zip": zipped({"a.csv": member}), "bad.zip": zipped({"a.csv": member, "b.csv": b"\xff"})}
     write_tree(tmp_path, archives)
-    blocks = csv_blocks.store_blocks(csv_blocks.archive_blocks(list_files(spark, str(tmp_path))))
+    blocks = csv_blocks.archive_blocks(list_files(spark, str(tmp_path)))
     assert [row["file_path"] for row in rows_of(blocks.where("file_path = 'bad.zip'"))] == ["bad.zip"]
     records = csv_blocks.parse_columns(blocks, {"id": "id"}).selectExpr("*", "spark_partition_id() AS task")
     totals = records.selectExpr("count(*)", "count_if(id = record_no)", "count(DISTINCT task) > 1").first()

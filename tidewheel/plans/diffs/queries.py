@@ -1,15 +1,13 @@
 """The diff jobs, run over the ``repo_files`` table in a folder. Files go to the session's scratch space."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewheel.plans.diffs.changes import CHANGE, changes_with_sources
-from tidewheel.plans.diffs.checkouts import contexts, import_sources, read_checkouts, summarize_files, texts_of
+from tidewheel.plans.diffs.checkouts import contexts, import_sources, summarize_files, texts_of
 from tidewheel.plans.diffs.prompts import REPORT, ask_model, build_prompts, publish_reports
 from tidewheel.plans.diffs.referrers import choose_referrers, trace_impact
 from tidewheel.plans.diffs.text_models import echo_model, skeleton_model
 from tidewheel.session import scratch_folder, spread
-from tidewheel.sinks.files import write_files
 from tidewheel.sources.files import with_file_text
 from tidewheel.sources.tables import read_table
 
@@ -20,12 +18,9 @@ def repo_text_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources
 
 
-def checkout_tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the repositories from a folder tree, and count per repository what can and cannot be decoded."""
-    tree = scratch_folder(spark, "checkouts")
-    files = _files(spark, data_dir).withColumn("file_path", F.concat_ws("/", "repo", "kind", "file_path"))
-    write_files(spread(files, "file_path"), tree, "file_bytes")
-    return summarize_files(read_checkouts(spark, tree))
+def repo_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, its sources and diffs, and how many of them every job skips as undecodable."""
+    return summarize_files(_files(spark, data_dir))
 
 
 def clean_contexts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ WITH {DIFF_TABLES}
 SELECT repo, file_path, base_name, split_part(base_name, '.', 1) AS stem, length(file_text) AS n_chars, file_text
 FROM sources"""
 
-CHECKOUT_TREE_SUMMARY = """
+REPO_FILE_SUMMARY = """
 SELECT repo, kind, count(*) AS n_files, sum(octet_length(file_bytes))::BIGINT AS n_bytes,
        count(*) - count(try(decode(file_bytes))) AS n_skipped
 FROM repo_files GROUP BY 1, 2"""

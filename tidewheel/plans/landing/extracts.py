@@ -17,7 +17,7 @@ from tidewheel.operators.type_inference import lossless_fits, parse_fits, type_m
 from tidewheel.plans.landing.drop_folder import quarantine_unreadable
 from tidewheel.session import literal_table, materialize, run_concurrently
 from tidewheel.sinks.formats import overwrite_csv, overwrite_table
-from tidewheel.sources.csv_blocks import csv_blocks, parse_cells, parse_columns, records_read, store_blocks
+from tidewheel.sources.csv_blocks import csv_blocks, parse_cells, parse_columns, records_read
 from tidewheel.sources.files import FileSet
 
 # Files of this name end in empty columns whose names start like this.
@@ -28,7 +28,7 @@ ORIGIN_COLUMNS = ["file_path", "table_name", "record_no"]
 
 def infer_types(extracts: FileSet) -> DataFrame:
     """The type of every column of every file, and whether it ``drifts`` between the files of its dataset."""
-    profiles = _profile_columns(store_blocks(csv_blocks(extracts)), parse_fits)
+    profiles = _profile_columns(csv_blocks(extracts), parse_fits)
     typed = materialize(profiles.withColumn("inferred_type", type_name(F.col("mask"), "empty")), "column-types")
     typed = typed.withColumn("column", F.struct("dataset", "column_name"))
     n_types = F.count_distinct(F.nullif("inferred_type", F.lit("empty")))
@@ -48,7 +48,7 @@ def convert_extracts(extracts: FileSet, target: str) -> DataFrame:
     """
     spark = extracts.files.sparkSession
     # Stored by dataset, so that writing one dataset does not read the others.
-    blocks = store_blocks(csv_blocks(extracts).withColumn("folder", safe_file_name(stem("file_path"))), ["folder"])
+    blocks = csv_blocks(extracts, partition_by={"folder": safe_file_name(stem("file_path"))})
     _, layouts = run_concurrently(
         spark, [lambda: quarantine_unreadable(blocks, f"{target}/quarantine"), lambda: _dataset_layouts(blocks)]
     )

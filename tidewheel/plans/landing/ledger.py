@@ -11,7 +11,7 @@ from tidewheel.plans.landing.drop_folder import file_kind, unreadable
 from tidewheel.session import materialize, run_concurrently, scratch_scope
 from tidewheel.sinks.batches import BATCH_ID, BatchTable
 from tidewheel.sinks.formats import overwrite_table
-from tidewheel.sources.csv_blocks import archive_blocks, csv_blocks, parse_cells, store_blocks
+from tidewheel.sources.csv_blocks import archive_blocks, csv_blocks, parse_cells
 from tidewheel.sources.files import FileSet, list_files
 from tidewheel.sources.workbooks import sheet_rows
 
@@ -55,14 +55,15 @@ class Conversion:
         def write(table: str, rows: DataFrame) -> DataFrame:
             return overwrite_table(rows, self._table(table).folder(batch_id))
 
-        cut = archive_blocks(batch.where("file_kind = 'archive'")).union(csv_blocks(batch.where("file_kind = 'csv'")))
-        blocks, sheets = run_concurrently(
+        members, extracts, sheets = run_concurrently(
             self.spark,
             [
-                lambda: store_blocks(cut),
-                lambda: materialize(sheet_rows(batch.where("file_kind = 'workbook'")), "sheet-rows"),
+                lambda: archive_blocks(batch.where("file_kind = 'archive'")),
+                lambda: csv_blocks(batch.where("file_kind = 'csv'")),
+                lambda: sheet_rows(batch.where("file_kind = 'workbook'")),
             ],
         )
+        blocks = members.union(extracts)
         sheets = sheets.withColumns({"table_name": F.col("sheet_name"), "record_no": F.col("row_no") - 1})
         records = parse_cells(blocks)
         records = records.union(sheets.where("record_no > 0").select(*records.columns))

@@ -13,7 +13,7 @@ from tidewheel.plans.landing.drop_folder import quarantine_unreadable
 from tidewheel.session import materialize, scratch_scope
 from tidewheel.sinks.files import write_csv_file
 from tidewheel.sinks.formats import overwrite_table
-from tidewheel.sources.csv_blocks import archive_blocks, parse_columns, records_read, store_blocks
+from tidewheel.sources.csv_blocks import archive_blocks, parse_columns, records_read
 from tidewheel.sources.files import FileSet
 
 # The columns that the loan files are known to have.
@@ -39,7 +39,7 @@ SKETCH_COUNTERS = 10_000
 
 def unpack_archives(archives: FileSet, quarantine: str) -> DataFrame:
     """The stored blocks of all CSV members. Unreadable archives give none and are listed at ``quarantine``."""
-    blocks = store_blocks(archive_blocks(archives))
+    blocks = archive_blocks(archives)
     quarantine_unreadable(blocks, quarantine)
     return blocks
 

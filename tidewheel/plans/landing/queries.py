@@ -13,7 +13,7 @@ from tidewheel.plans.landing.ledger import Conversion
 from tidewheel.plans.landing.sheets import export_sheets, read_sheets
 from tidewheel.session import scratch_folder, spread
 from tidewheel.sinks.files import write_files
-from tidewheel.sources.csv_blocks import archive_blocks, deal_blocks, store_blocks
+from tidewheel.sources.csv_blocks import archive_blocks
 from tidewheel.sources.files import FileSet, list_files, with_file_text
 from tidewheel.sources.tables import read_table
 
@@ -32,18 +32,18 @@ def archive_to_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_trial_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the first million loan records into a trial file, and show what each member contributed."""
-    blocks = store_blocks(archive_blocks(_in_table(spark, data_dir, is_archive())))
+    blocks = archive_blocks(_in_table(spark, data_dir, is_archive()))
     return loans.cut_trial_extract(blocks, f"{scratch_folder(spark, 'trial')}/loans.csv")
 
 
 def loan_respondent_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan records typed and totalled per lender and year."""
-    return loans.summarize_lenders(deal_blocks(archive_blocks(_in_table(spark, data_dir, is_archive()))))
+    return loans.summarize_lenders(archive_blocks(_in_table(spark, data_dir, is_archive())))
 
 
 def approx_heavy_respondents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lenders with about a hundredth of all records or more, which would unbalance the buckets."""
-    return loans.find_heavy_lenders(deal_blocks(archive_blocks(_in_table(spark, data_dir, is_archive()))))
+    return loans.find_heavy_lenders(archive_blocks(_in_table(spark, data_dir, is_archive())))
 
 
 def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:

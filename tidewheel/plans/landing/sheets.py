@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tidewheel.functions.csv_fields import quote_field
 from tidewheel.functions.paths import safe_file_name
 from tidewheel.plans.landing.drop_folder import quarantine_unreadable
-from tidewheel.session import materialize
 from tidewheel.sinks.files import write_documents, write_manifest
 from tidewheel.sources.files import FileSet
 from tidewheel.sources.workbooks import sheet_rows
@@ -16,7 +15,7 @@ SHEET = ["file_path", "sheet_no", "sheet_name"]
 
 def read_sheets(workbooks: FileSet, quarantine: str) -> DataFrame:
     """The stored ``sheet_rows`` of all readable workbooks. The others are listed at ``quarantine``."""
-    rows = materialize(sheet_rows(workbooks), "sheet-rows")
+    rows = sheet_rows(workbooks)
     quarantine_unreadable(rows, quarantine)
     return rows.where("error IS NULL").drop("error")
 

@@ -20,7 +20,8 @@ from tidewheel.storage import open_folder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 10
 # A row group is read by one task, and one of Parquet's default size holds many millions of repetitive rows.
-SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "200000"}
+ROW_GROUP_LIMIT = "parquet.block.row.count.limit"
+ROWS_PER_GROUP = 200_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -79,13 +80,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.filesystem.delete_dir(folder.base)
 
 
-def materialize(df: DataFrame, label: str, partition_by: Sequence[str] = (), rows_per_file: int = 0) -> DataFrame:
+def materialize(
+    df: DataFrame, label: str, partition_by: Sequence[str] = (), rows_per_group: int = ROWS_PER_GROUP
+) -> DataFrame:
     """Compute ``df`` once into scratch Parquet and read it back.
 
     This cuts the lineage, outlives any executor, and gives the planner the table's real size.
     """
     path = scratch_folder(df.sparkSession, label)
-    df.write.options(maxRecordsPerFile=rows_per_file, **SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
+    df.write.option(ROW_GROUP_LIMIT, rows_per_group).partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -96,10 +99,15 @@ def task_count(spark: SparkSession) -> int:
     return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle a scan of few splits over all cores before costly per-row work; leave larger scans alone."""
+def spread(df: DataFrame, *keys: str, splits_are_even: bool = False) -> DataFrame:
+    """Shuffle a scan of few splits over all cores before costly per-row work; leave larger scans alone.
+
+    Spark cuts a mid-sized input into one split per core, but with large row groups most of them are empty.
+    That many splits are therefore enough only if they are known to be even, as those of ``materialize`` are.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if df.rdd.getNumPartitions() <= cores else df
+    enough = cores if splits_are_even else cores + 1
+    return df if df.rdd.getNumPartitions() >= enough else df.repartition(cores, *keys)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str | StructType) -> DataFrame:

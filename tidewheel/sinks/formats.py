@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tidewheel.functions.csv_fields import CSV_OPTIONS
 from tidewheel.operators.columns import quoted
-from tidewheel.session import SMALL_ROW_GROUPS
+from tidewheel.session import ROW_GROUP_LIMIT, ROWS_PER_GROUP
 
 
 def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -18,7 +18,7 @@ def overwrite_table(
     df: DataFrame, path: str, partition_by: Sequence[str] = (), storage_format: str = "parquet"
 ) -> DataFrame:
     """Replace the table at ``path`` by ``df``, and return it as stored."""
-    writer = df.write.format(storage_format).options(**SMALL_ROW_GROUPS).partitionBy(*partition_by)
+    writer = df.write.format(storage_format).option(ROW_GROUP_LIMIT, ROWS_PER_GROUP).partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
     # Without the schema, a text partition such as '007' would come back as the number 7.
     stored = df.sparkSession.read.format(storage_format).schema(df.schema).load(path)
@@ -29,13 +29,13 @@ def overwrite_partitions(
     df: DataFrame, path: str, partition_by: Sequence[str], storage_format: str = "parquet"
 ) -> None:
     """Replace the partitions that ``df`` has rows for, and leave all others alone."""
-    writer = df.write.format(storage_format).options(**SMALL_ROW_GROUPS).partitionBy(*partition_by)
+    writer = df.write.format(storage_format).option(ROW_GROUP_LIMIT, ROWS_PER_GROUP).partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
 
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add ``df`` to a Parquet table as new files, creating the table if need be."""
-    df.write.mode("append").options(**SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
+    df.write.mode("append").option(ROW_GROUP_LIMIT, ROWS_PER_GROUP).partitionBy(*partition_by).parquet(path)
 
 
 def overwrite_json_lines(df: DataFrame, path: str) -> None:

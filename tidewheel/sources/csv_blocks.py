@@ -14,16 +14,16 @@ from zipfile import ZipFile
 import numpy as np
 import pyarrow as pa
 import pyarrow.csv as arrow_csv
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tidewheel.operators.columns import distinct_names, quoted
-from tidewheel.session import materialize
+from tidewheel.session import spread
 from tidewheel.sources.files import FileSet
 
-BLOCK_BYTES = 128 << 10
+BLOCK_BYTES = 64 << 10
 BLOCKS_PER_BATCH = 128
 MAX_RECORD_BYTES = 256 << 20
 
@@ -39,26 +39,16 @@ RECORD = re.compile(rb'(?:[^"\n]++|(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"?|")++')
 FIELD = re.compile(r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)')
 
 
-def csv_blocks(files: FileSet) -> DataFrame:
-    """The blocks of CSV files. A file that is not UTF-8 gives one row with an ``error`` instead."""
-    return files.parse(lambda stream: _cut(stream, ""), BLOCK_COLUMNS, BLOCKS_PER_BATCH)
+def csv_blocks(files: FileSet, partition_by: Mapping[str, Column] | None = None) -> DataFrame:
+    """The stored blocks of CSV files. A file that is not UTF-8 gives one row with an ``error`` instead."""
+    return files.parse(lambda stream: _cut(stream, ""), BLOCK_COLUMNS, BLOCKS_PER_BATCH, partition_by)
 
 
 def archive_blocks(archives: FileSet) -> DataFrame:
-    """The blocks of the ``.csv`` members of zip archives, or an ``error`` row for an unreadable archive."""
+    """The stored blocks of the ``.csv`` members of zip archives, or an ``error`` row for an unreadable archive."""
     return archives.parse(_cut_members, BLOCK_COLUMNS, BLOCKS_PER_BATCH)
 
 
-def store_blocks(blocks: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Unpack once into small scratch files, so that one large table is parsed by many tasks."""
-    return materialize(blocks, "csv-blocks", partition_by, rows_per_file=BLOCKS_PER_BATCH)
-
-
-def deal_blocks(blocks: DataFrame) -> DataFrame:
-    """The same through a shuffle, for blocks that are needed only once."""
-    return blocks.repartition("file_path", "table_name", "first_record_no")
-
-
 def records_read(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
     """``n_rows``, the number of records found when the files were cut, independent of any parser."""
     return blocks.where("error IS NULL").groupBy(*by).agg(F.sum("n_records").alias("n_rows"))
@@ -103,20 +93,19 @@ def _parse(
             for start in range(0, len(batch), BLOCKS_PER_BATCH):
                 yield pa.concat_batches(map(parse_block, batch.slice(start, BLOCKS_PER_BATCH).to_pylist()))
 
-    return blocks.where("n_records > 0").mapInArrow(parse_blocks, schema)
+    filled = spread(blocks.where("n_records > 0"), "file_path", "first_record_no", splits_are_even=True)
+    return filled.mapInArrow(parse_blocks, schema)
 
 
 def _fields(records: bytes, count: int, width: int) -> list[pa.Array]:
     """A block's values by column. Arrow reads even blocks; one with short or long records is split here."""
-    names = [str(position) for position in range(width)]
+    types = {str(position): pa.string() for position in range(width)}
     try:
         table = arrow_csv.read_csv(
             pa.BufferReader(b"\n" + records),
-            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(records) + 2),
+            arrow_csv.ReadOptions(column_names=list(types), use_threads=False, block_size=len(records) + 2),
             arrow_csv.ParseOptions(newlines_in_values=True),
-            arrow_csv.ConvertOptions(
-                column_types=dict.fromkeys(names, pa.string()), null_values=[""], strings_can_be_null=True
-            ),
+            arrow_csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True, check_utf8=False),
         )
         if table.num_rows == count:
             return [column.combine_chunks() for column in table.columns]

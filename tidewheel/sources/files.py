@@ -3,20 +3,21 @@
 import io
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import chain, islice
 from typing import Any, BinaryIO
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
-from tidewheel.session import spread, task_count
+from tidewheel.session import materialize, spread, task_count
 from tidewheel.storage import Entry, Folder, open_folder
 
 Parser = Callable[[BinaryIO], Iterator[dict[str, Any]]]
@@ -39,35 +40,41 @@ class FileSet:
     def where(self, condition: Column | str) -> "FileSet":
         return replace(self, files=self.files.where(condition))
 
-    def parse(self, parser: Parser, columns: str, batch_rows: int = 10_000) -> DataFrame:
+    def parse(
+        self, parser: Parser, columns: str, batch_rows: int = 10_000, partition_by: Mapping[str, Column] | None = None
+    ) -> DataFrame:
         """The rows that ``parser`` yields for each file, as ``file_path``, ``columns`` and a null ``error``.
 
-        A damaged file gives none of its rows, wherever the damage is, but one row with the ``error`` instead.
-        A task holds no more than about ``batch_rows`` rows at a time.
+        Each file is read once, by one task that holds about ``batch_rows`` rows at a time. The rows are stored in
+        row groups of that size, so that many tasks share what came from one large file. A damaged file gives
+        none of its rows, wherever the damage is, but one row with the ``error`` instead.
         """
-        schema = StructType.fromDDL(f"file_path string, {columns}, error string")
-        arrow_schema, folder = to_arrow_schema(schema), self.folder
+        schema = StructType.fromDDL(f"file_path string, {columns}, error string, _retracts boolean")
+        arrow_schema, folder, partition_by = to_arrow_schema(schema), self.folder, dict(partition_by or {})
 
         def rows_of(file: dict[str, Any]) -> Iterator[dict[str, Any]]:
-            name = file["file_path"]
-            raw = folder.open(name) if folder else io.BytesIO(file["file_bytes"])
+            raw = folder.open(file["file_path"]) if folder else io.BytesIO(file["file_bytes"])
             with io.BufferedReader(raw, READ_BUFFER_BYTES) as stream:
-                for row in parser(stream):
-                    yield {"file_path": name, **row}
+                for row in _rows_or_error(parser(stream), batch_rows):
+                    yield {"file_path": file["file_path"], **row}
 
         def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = chain.from_iterable(batch.to_pylist() for batch in batches)
-            rows = chain.from_iterable(
-                _all_or_error(partial(rows_of, file), file["file_path"], batch_rows) for file in files
-            )
-            while batch := list(islice(rows, batch_rows)):
-                yield pa.RecordBatch.from_pylist(batch, arrow_schema)
+            for files in batches:
+                rows = chain.from_iterable(map(rows_of, files.to_pylist()))
+                for batch in _read_ahead(rows, batch_rows):
+                    yield pa.RecordBatch.from_pylist(batch, arrow_schema)
 
         if folder:
             files = self._dealt_out(self.files.select("file_path"))
         else:
             files = spread(self.files.select("file_path", "file_bytes"), "file_path")
-        return files.mapInArrow(parse_files, schema)
+        late_damage = Observation()
+        parsed = files.mapInArrow(parse_files, schema).observe(late_damage, F.count_if("_retracts").alias("n_files"))
+        stored = materialize(parsed.withColumns(partition_by), "parsed-files", list(partition_by), batch_rows)
+        if late_damage.get["n_files"]:
+            retracted = materialize(stored.where("_retracts").select("file_path"), "damaged-files")
+            stored = stored.join(retracted, "file_path", "left_anti").unionByName(stored.where("_retracts"))
+        return stored.drop("_retracts")
 
     def with_content(self, path_column: str = "file_path") -> DataFrame:
         """The rows with each file's whole content as ``file_bytes``."""
@@ -132,13 +139,20 @@ def _listing(entries: list[Entry]) -> pa.RecordBatch:
     return pa.record_batch({"file_path": pa.array(names, pa.string()), "file_size": pa.array(sizes, pa.int64())})
 
 
-def _all_or_error(read: Callable[[], Iterator[dict]], name: str, max_held: int) -> Iterator[dict]:
-    """Read to the end before giving out any row. A file with too many rows to hold is read twice."""
+def _rows_or_error(rows: Iterator[dict], max_held: int) -> Iterator[dict]:
+    """Hold back the first rows, so that only damage late in a large file leaves rows that must be retracted."""
+    held = []
     try:
-        rows = read()
         held = list(islice(rows, max_held))
-        n_beyond = sum(1 for _ in rows)
+        yield from chain(held, rows)
     except CONTENT_ERRORS as damage:
-        yield {"file_path": name, "error": f"{type(damage).__name__}: {damage}"}
-    else:
-        yield from read() if n_beyond else held
+        yield {"error": f"{type(damage).__name__}: {damage}", "_retracts": bool(held)}
+
+
+def _read_ahead(rows: Iterator[dict], batch_rows: int) -> Iterator[list[dict]]:
+    """Batches of ``rows``, each read while Spark is still busy with the one before."""
+    with ThreadPoolExecutor(1) as reader:
+        upcoming = reader.submit(list, islice(rows, batch_rows))
+        while batch := upcoming.result():
+            upcoming = reader.submit(list, islice(rows, batch_rows))
+            yield batch

@@ -18,7 +18,7 @@ MAX_ROWS, MAX_COLUMNS = 1_048_576, 16_384
 
 
 def sheet_rows(workbooks: FileSet) -> DataFrame:
-    """One row per sheet row that holds a value, with its ``cells`` from column A to the last filled one.
+    """One stored row per sheet row that holds a value, with its ``cells`` from column A to the last filled one.
 
     Strings come in full, numbers and dates as their stored digits, and formulas as their stored result.
     Every sheet also has one row with a null ``row_no``, so that empty sheets show. An unreadable workbook

@@ -7,7 +7,7 @@ from tidewheel.plans.landing.drop_folder import ARCHIVE_FOLDER, is_archive, unre
 from tidewheel.plans.landing.loans import BUCKETS, LOAN_COLUMNS, loan_records, with_bucket
 from tidewheel.session import run_concurrently, scratch_scope
 from tidewheel.sinks.batches import append_once
-from tidewheel.sources.csv_blocks import archive_blocks, store_blocks
+from tidewheel.sources.csv_blocks import archive_blocks
 from tidewheel.sources.files import FileSet
 from tidewheel.sources.tables import read_or_empty
 from tidewheel.storage import open_folder, qualified_path
@@ -36,7 +36,7 @@ def convert_arriving_archives(spark: SparkSession, drop_folder: str, root: str,
 
     def convert(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            blocks = store_blocks(archive_blocks(FileSet(batch, folder)))
+            blocks = archive_blocks(FileSet(batch, folder))
             records = with_bucket(loan_records(blocks), buckets)
             run_concurrently(
                 spark,
