@@ -1,4 +1,5 @@
 import json
+import os
 import random
 from collections import defaultdict
 from pathlib import Path
@@ -95,15 +96,26 @@ def test_the_output_of_a_running_stream_is_not_rewritten(dataset):
         dataset.compact()
 
 
-def test_old_files_stay_when_the_counts_disagree(dataset):
+def test_old_files_stay_when_the_counts_disagree(dataset, monkeypatch):
     append_twice(dataset, [(1, "a")])
-    before = dataset.data_files()
+    before, copy = dataset.data_files(), datasets.copy_files
+    monkeypatch.setattr(datasets, "copy_files", lambda spark, path, names, to: copy(spark, path, names[1:], to))
     with pytest.raises(ReconciliationError):
-        dataset.rewrite_partitions(dataset.read().distinct(), expected_rows=2)
+        dataset.compact()
     dataset.recover()
     assert dataset.data_files() == before
 
 
+def test_rows_lost_in_the_swap_are_noticed_and_restored(dataset, monkeypatch):
+    append_twice(dataset, [(1, "a"), (2, "a")])
+    swap = datasets.overwrite_partitions
+    with monkeypatch.context() as patch, pytest.raises(ReconciliationError):
+        patch.setattr(datasets, "overwrite_partitions", lambda rows, *target: swap(rows.limit(1), *target))
+        dataset.deduplicate()
+    dataset.recover()
+    assert sorted(row["value"] for row in rows_of(dataset.read())) == [1, 2]
+
+
 @pytest.fixture
 def tasks_fail_once(monkeypatch):
     """Every task that publishes a file fails right after it, on its first attempt."""
@@ -179,7 +191,7 @@ def test_upserts_survive_snapshots_and_repeats(spark, tmp_path):
 
 
 def test_a_declared_table_can_be_redeclared_and_dropped_without_losing_files(spark, tmp_path):
-    path = str(tmp_path / "it's here")
+    path = os.path.relpath(tmp_path / "it's here")
     rows = overwrite_table(literal_table(spark, [(1, "007"), (2, None)], SCHEMA), path, ["month"])
     for _ in range(2):
         assert_same_rows(declare_table(spark, "declared", path, rows.schema, ["month"]), rows)

@@ -6,7 +6,7 @@ from tidewheel.plans.energy.deliveries import Delivery, from_folder, from_lines
 from tidewheel.plans.energy.lines import RESTORED_LINE_END, describe_exemplar, find_bad_lines, restore_files
 from tidewheel.plans.energy.medallion import Medallion
 from tidewheel.plans.energy.reports import count_by_year, share_of_selected_states
-from tidewheel.session import scratch_folder, spread
+from tidewheel.session import scratch_folder, scratch_name, spread
 from tidewheel.sinks.formats import overwrite_table
 from tidewheel.sources.tables import read_table
 
@@ -53,7 +53,7 @@ def energy_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_layers(spark: SparkSession) -> Medallion:
-    return Medallion(spark, scratch_folder(spark, "energy"))
+    return Medallion(spark, scratch_folder(spark, "energy"), database=scratch_name("energy"))
 
 
 def _as_files(spark: SparkSession, data_dir: str) -> Delivery:

@@ -29,7 +29,7 @@ from tidewheel.plans.storms.training import (
     split_by_time,
     tune_l2,
 )
-from tidewheel.session import literal_table, materialize, scratch_folder
+from tidewheel.session import literal_table, materialize, scratch_folder, scratch_name
 from tidewheel.sinks.catalog import declare_table
 from tidewheel.sinks.formats import clustered, overwrite_json_lines, overwrite_table
 from tidewheel.sources.tables import read_json, read_table
@@ -64,7 +64,7 @@ def incident_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the incidents in monthly folders, declare a table over them, and profile each month through it."""
     incidents, path = read_table(spark, data_dir, "incidents"), scratch_folder(spark, "incidents")
     overwrite_table(clustered(incidents, ["ym_opened"]), path, ["ym_opened"])
-    table = declare_table(spark, "incidents_by_month", path, incidents.schema, ["ym_opened"])
+    table = declare_table(spark, scratch_name("incidents"), path, incidents.schema, ["ym_opened"])
     return table.groupBy("ym_opened").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("number").alias("n_incidents"),

@@ -66,6 +66,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/tidewheel-{context.applicationId}/{name}"
 
 
+def scratch_name(label: str) -> str:
+    """A new name for a catalog table or database over scratch data, which cannot clash with a real one."""
+    return f"scratch_{label}_{uuid.uuid4().hex[:12]}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch data of the block when it ends. For work whose results are all written by then."""

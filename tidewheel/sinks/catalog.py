@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tidewheel.operators.columns import quoted
+from tidewheel.storage import qualified_path
 
 OWN_DATABASE_COMMENT = "External tables declared by tidewheel"
 
@@ -23,7 +24,7 @@ def declare_table(
     partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {_identifier(name)} ({schema.toNullable().toDDL()}) USING {quoted(storage_format)} "
-        f"{partitioning} LOCATION {_string(path)}"
+        f"{partitioning} LOCATION {_location(spark, path)}"
     )
     # A new table reads as empty until the catalog has learnt its partitions; Delta tracks them itself.
     if partition_by and storage_format != "delta":
@@ -52,7 +53,7 @@ def recreate_database(spark: SparkSession, name: str, location: str, tables: Seq
             spark.sql(f"DROP DATABASE {quoted(name)}")
     spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {quoted(name)} "
-        f"COMMENT {_string(OWN_DATABASE_COMMENT)} LOCATION {_string(location)}"
+        f"COMMENT {_string(OWN_DATABASE_COMMENT)} LOCATION {_location(spark, location)}"
     )
 
 
@@ -60,5 +61,10 @@ def _identifier(name: str) -> str:
     return ".".join(map(quoted, name.split(".")))
 
 
+def _location(spark: SparkSession, path: str) -> str:
+    """The catalog would take a relative path to start at the warehouse, unlike Spark's readers and writers."""
+    return _string(qualified_path(spark, path))
+
+
 def _string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

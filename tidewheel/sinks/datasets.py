@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tidewheel.errors import ReconciliationError
 from tidewheel.session import literal_table
+from tidewheel.sinks.files import copy_files
 from tidewheel.sinks.formats import append_table, clustered, overwrite_partitions
 from tidewheel.sources.tables import read_or_empty
 from tidewheel.storage import Entry, Folder, open_folder
@@ -87,25 +88,17 @@ class PartitionedDataset:
         self.recover()
         overwrite_partitions(self._clustered(rows), self.path, [self.key])
 
-    def rewrite_partitions(self, rows: DataFrame, expected_rows: int | None = None) -> None:
+    def rewrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, when ``rows`` is computed from those partitions.
 
         Spark swaps a partition in two steps, and a stop between them would lose the only copy. The new rows
         are therefore stored beside the dataset and counted first; ``recover`` finishes the swap from there.
         """
         self.recover()
-        rewrite = f"{REWRITES}/{uuid.uuid4().hex}"
-        computed = Observation()
+        rewrite, computed = _new_rewrite(), Observation()
         rows = rows.selectExpr(*self.schema.names).observe(computed, F.count("*").alias("n_rows"))
-        append_table(rows, f"{self.path}/{rewrite}", [self.key])
-        n_stored = self._staged(rewrite).read().count()
-        n_expected = computed.get["n_rows"] if expected_rows is None else expected_rows
-        if n_stored != n_expected:
-            raise ReconciliationError(f"Stored {n_stored} replacement rows instead of {n_expected}")
-        self._folder.write(f"{rewrite}/{VERIFIED}", [])
-        self._publish(rewrite)
-        self._folder.filesystem.delete_file(self._folder.locate(f"{rewrite}/{VERIFIED}"))
-        self._folder.filesystem.delete_dir(self._folder.locate(rewrite))
+        append_table(rows, self._staged(rewrite).path, [self.key])
+        self._complete(rewrite, computed.get["n_rows"])
 
     def recover(self) -> None:
         """Finish a rewrite that an earlier run verified but did not complete. Call it before reading."""
@@ -118,15 +111,17 @@ class PartitionedDataset:
     def compact(self) -> list[str | None]:
         """Rewrite the partitions that hold more files than their size calls for, and return their values."""
         self.recover()
-        scattered = [
-            value
+        scattered = {
+            value: files
             for value, files in self.data_files().items()
             if len(files) > _files_needed(files, self.small_file_bytes)
-        ]
+        }
         if scattered:
-            rows = self.read(scattered)
-            self.rewrite_partitions(rows, expected_rows=rows.count())
-        return scattered
+            # The rows do not change, so the files are staged as they are, without being decoded.
+            rewrite = _new_rewrite()
+            copy_files(self.spark, self.path, [file.name for files in scattered.values() for file in files], rewrite)
+            self._complete(rewrite, self.read(scattered).count())
+        return list(scattered)
 
     def deduplicate(self, partitions: Collection[str | None] | None = None) -> None:
         """Remove repeated rows in place, from all partitions or the given ones. This also compacts them."""
@@ -139,26 +134,51 @@ class PartitionedDataset:
     def _clustered(self, rows: DataFrame) -> DataFrame:
         return clustered(rows.selectExpr(*self.schema.names), [self.key])
 
+    def _complete(self, rewrite: str, n_rows: int) -> None:
+        """Verify and publish what this run has staged, then remove it."""
+        _require_count(self._staged(rewrite).read(), n_rows)
+        self._folder.write(f"{rewrite}/{VERIFIED}", [])
+        self._publish(rewrite)
+        self._folder.filesystem.delete_file(self._folder.locate(f"{rewrite}/{VERIFIED}"))
+        self._folder.filesystem.delete_dir(self._folder.locate(rewrite))
+
     def _publish(self, rewrite: str) -> None:
-        """Copy staged partitions over the real ones, one task per output file."""
+        """Write staged partitions over the real ones, and count them there."""
         staged = self._staged(rewrite)
-        partitions = staged.data_files()
+        if partitions := staged.data_files():
+            overwrite_partitions(self._one_task_per_file(staged.path, partitions), self.path, [self.key])
+            _require_count(self.read(partitions), staged.read().count())
+        self._folder.write(f"{rewrite}/{PUBLISHED}", [])
+
+    def _one_task_per_file(self, path: str, partitions: dict[str | None, list[Entry]]) -> DataFrame:
+        """The rows at ``path``, with each partition dealt evenly to as many tasks as it should have files."""
         n_bytes = sum(file.size for files in partitions.values() for file in files)
         bytes_per_core = n_bytes // self.spark.sparkContext.defaultParallelism
         file_bytes = max(self.small_file_bytes, min(bytes_per_core, LARGE_FILE_BYTES))
         layout, n_tasks = [], 0
         for value, files in partitions.items():
-            layout.append((value, n_tasks, n_files := _files_needed(files, file_bytes)))
+            n_files = _files_needed(files, file_bytes)
+            layout.append((value, n_tasks, n_files))
             n_tasks += n_files
-        if layout:
-            tasks = literal_table(self.spark, layout, "_value string, _first int, _count int")
-            # Dealing rows by their place in the staged files is even for any data, and the same on a retry.
-            rows = self.spark.read.schema(self.schema).parquet(staged.path)
-            rows = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-            rows = rows.join(tasks, F.col(self.key).eqNullSafe(F.col("_value")), "left")
-            rows = rows.repartitionById(n_tasks, F.expr("int(_first + pmod(_place, _count))"))
-            overwrite_partitions(rows.selectExpr(*self.schema.names), self.path, [self.key])
-        self._folder.write(f"{rewrite}/{PUBLISHED}", [])
+        tasks = literal_table(self.spark, layout, "_value string, _first_task int, _n_tasks int")
+        # Dealing rows by their place in the files is even for any data, and the same on a retry.
+        return (
+            self.spark.read.schema(self.schema)
+            .parquet(path)
+            .withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+            .join(tasks, F.col(self.key).eqNullSafe(F.col("_value")), "left")
+            .repartitionById(n_tasks, F.expr("int(_first_task + pmod(_place, _n_tasks))"))
+            .selectExpr(*self.schema.names)
+        )
+
+
+def _new_rewrite() -> str:
+    return f"{REWRITES}/{uuid.uuid4().hex}"
+
+
+def _require_count(rows: DataFrame, expected: int) -> None:
+    if (found := rows.count()) != expected:
+        raise ReconciliationError(f"A rewrite holds {found} rows instead of {expected}")
 
 
 def _files_needed(files: list[Entry], file_bytes: int) -> int:

@@ -12,12 +12,12 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.csv_fields import quote_field
 from tidewheel.operators.columns import quoted
-from tidewheel.session import run_for_effect
+from tidewheel.session import literal_table, run_for_effect, task_count
 from tidewheel.sinks.formats import overwrite_json_lines
 from tidewheel.sources.tables import read_json
 from tidewheel.storage import Folder, open_folder
@@ -37,6 +37,19 @@ def write_files(files: DataFrame, path: str, content: Column | str) -> None:
         run_for_effect(_named_bytes(files, content).mapInArrow(write, "file_path string"))
 
 
+def copy_files(spark: SparkSession, path: str, names: Sequence[str], subfolder: str) -> None:
+    """Copy the files ``names`` below ``path`` into its ``subfolder``, byte for byte and in parallel."""
+    folder = open_folder(spark, path)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+            folder.write(f"{subfolder}/{name}", folder.chunks(name))
+        return iter(())
+
+    files = literal_table(spark, [(name,) for name in names], "name string")
+    run_for_effect(files.repartition(task_count(spark), "name").mapInArrow(copy, files.schema))
+
+
 def write_documents(pieces: DataFrame, path: str, order: Sequence[Column | str], content: Column | str) -> None:
     """Write one file per ``file_path`` below ``path``: the ``content`` of its rows, end to end, in ``order``.
 
