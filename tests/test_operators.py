@@ -57,6 +57,7 @@ def test_sliced_totals_match_one_window(spark, unmerged_partitions, by):
     window = Window.partitionBy(*by).orderBy(*order)
     sliced = with_running_total(with_position(table, "place", order, by, 10), "total", F.col("value"), order, by, 10)
     total = F.coalesce(F.sum("value").over(window), F.lit(0))
+    assert physical_plan(sliced).count("Exchange hashpartitioning(_slice") == 1
     assert_same_rows(sliced, table.withColumns({"place": F.row_number().over(window), "total": total}))
 
 
@@ -99,7 +100,8 @@ def test_join_contains_matches_brute_force(spark, limits):
         return "".join(chance.choices("ab.(😀", k=chance.randrange(longest)))
 
     texts = [(chance.choice("xxyz"), text_id, word(40)) for text_id in range(60)]
-    needles = sorted({(chance.choice("xxyw"), word(4)) for _ in range(60)})
+    needles = {(chance.choice("xxyw"), word(4)) for _ in range(60)}
+    needles = sorted(needles | {(chance.choice("xxy"), text[3 : chance.randrange(20)]) for _, _, text in texts})
     found = join_contains(
         literal_table(spark, [*texts, ("x", 99, None)], "grp string, id int, text string"),
         literal_table(spark, [*needles, *needles, ("x", None)], "grp string, needle string"),

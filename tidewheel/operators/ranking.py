@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewheel.functions.numbers import truncating_div
-from tidewheel.session import materialize
+from tidewheel.session import materialize, shuffle_partitions
 
 Order = Sequence[Column | str]
 
@@ -72,7 +72,8 @@ def with_running_total(
     )
     # Only the first group of a slice can have a carry, which bounds the broadcast at one row per slice.
     return (
-        sliced.join(F.broadcast(carries), ["_slice", "_group"], "left")
+        sliced.repartitionById(shuffle_partitions(df.sparkSession), F.col("_slice"))
+        .join(F.broadcast(carries), ["_slice", "_group"], "left")
         .withColumn(name, total_within("_slice", "_group") + F.coalesce("_carry", F.lit(0)))
         .drop("_slice", "_group", "_carry")
     )

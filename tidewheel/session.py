@@ -28,6 +28,11 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state may outgrow the executors' memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs of many small steps, and streams, meet the same generated code again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
@@ -97,11 +102,15 @@ def materialize(
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where the size of the input says little about the size of the work."""
     cores = spark.sparkContext.defaultParallelism
     # A cluster may still be growing, so its present cores are only a lower bound.
-    return cores if is_single_machine(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return cores if is_single_machine(spark) else max(cores, shuffle_partitions(spark))
 
 
 def spread(df: DataFrame, *keys: str, splits_are_even: bool = False) -> DataFrame:
