@@ -5,30 +5,27 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.operators.ranking import has_large_group, with_position
+from tidewheel.operators.ranking import Order, with_position
 
-MAX_PAGE_ROWS = 20_000
+# Spark builds up to 128 lists at once in each task, so a page must be well below what a task can hold.
+MAX_PAGE_ROWS = 1_000
 
 
 def nest_in_pages(
     rows: DataFrame,
     by: Sequence[str],
-    order: Sequence[Column | str],
+    order: Order,
     lists: Mapping[str, Column],
     max_page_rows: int = MAX_PAGE_ROWS,
 ) -> DataFrame:
     """One row per key and ``page_no``, with one array per entry of ``lists``.
 
     An array holds the non-null values of its expression, in ascending ``order``. A key with more than
-    ``max_page_rows`` rows continues in further pages, so no task ever holds more of one key than that.
+    ``max_page_rows`` rows continues in further pages, which keeps every row small however large a key is.
     """
-    if has_large_group(rows, by, max_page_rows):
-        rows = with_position(rows, "_position", order, by, max_page_rows)
-        page_no = F.expr(f"int((_position - 1) div {max_page_rows} + 1)")
-    else:
-        page_no = F.lit(1)
-    arrays = [_ordered_list(value, F.struct(*order)).alias(name) for name, value in lists.items()]
-    return rows.groupBy(*by, page_no.alias("page_no")).agg(*arrays)
+    page_no = F.expr(f"int((_position - 1) div {max_page_rows} + 1) AS page_no")
+    arrays = [_ordered_list(value, F.col("_position")).alias(name) for name, value in lists.items()]
+    return with_position(rows, "_position", order, by).groupBy(*by, page_no).agg(*arrays)
 
 
 def merge_pages(pages: DataFrame, by: Sequence[str]) -> DataFrame:

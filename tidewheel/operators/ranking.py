@@ -21,11 +21,6 @@ def nulls_last(*columns: str) -> list[Column]:
     return [F.asc_nulls_last(column) for column in columns]
 
 
-def has_large_group(df: DataFrame, by: Sequence[str], max_rows: int) -> bool:
-    """Does any group hold more than ``max_rows`` rows? Only the key columns are read."""
-    return not df.groupBy(*by).count().where(F.col("count") > max_rows).isEmpty()
-
-
 def first_per_key(df: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
     """The first row of each group. Spark keeps only each task's best candidate before it shuffles."""
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
@@ -57,7 +52,7 @@ def with_running_total(
         frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return F.coalesce(F.sum(weight).over(frame), F.lit(0))
 
-    if by and not has_large_group(df, by, max_group_rows):
+    if by and not _has_large_group(df, by, max_group_rows):
         return df.withColumn(name, total_within(*by))
 
     # Slice borders come from a sample, so the slices are stored before two steps rely on them.
@@ -97,3 +92,8 @@ def exact_quantile(df: DataFrame, value: Column, fraction: float) -> int | None:
                 break
             place -= count
     return low
+
+
+def _has_large_group(df: DataFrame, by: Sequence[str], max_rows: int) -> bool:
+    """Does any group hold more than ``max_rows`` rows? Only the key columns are read."""
+    return not df.groupBy(*by).count().where(F.col("count") > max_rows).isEmpty()
