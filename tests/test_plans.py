@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import physical_plan
 from tidewheel.cli import named_queries
 from tidewheel.plans.storms.features import build_features
+from tidewheel.session import materialize
 
 # Queries whose work lies in the plan that they return, rather than in files that they write first.
 PURE_QUERIES = [
@@ -56,25 +58,17 @@ def test_replies_are_parsed_in_one_operator(plan_of):
     assert sum("from_json" in line for line in plan_of("reply_entries").splitlines()) == 1
 
 
-def test_a_storm_within_one_second_is_scanned_once_and_joined_by_several_tasks(spark, configure):
-    # Spark's thresholds, scaled down to the size of the test.
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-        }
-    )
+@pytest.mark.parametrize("note", ["'mass'", "string(id)"])
+def test_a_storm_within_one_second_is_scanned_once_and_joined_by_many_tasks(spark, configure, note):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     incidents = spark.range(30_000).selectExpr(
         "string(id) AS number",
-        "timestampadd(HOUR, IF(id < 100, id, 0), TIMESTAMP_NTZ '2023-01-01') AS opened_at",
+        "timestampadd(MICROSECOND, id, TIMESTAMP_NTZ '2023-01-01') AS opened_at",
         "md5(string(id)) AS description",
-        "IF(id < 100, 'other', 'mass') AS close_notes",
+        f"{note} AS close_notes",
     )
-    features = build_features(incidents)
-    assert max(row.close_count for row in features.collect()) == 29_900
-    final_plan = physical_plan(features).partition("== Initial Plan ==")[0]
-    assert "skew=true" in final_plan
-    assert final_plan.count("Range (") == 1
+    features = build_features(materialize(incidents, "incidents"))
+    assert physical_plan(features).count("FileScan") == 1
+    tasks = features.where("avg_count = 30000").groupBy(F.spark_partition_id()).count()
+    sizes = [task["count"] for task in tasks.collect()]
+    assert max(sizes) < sum(sizes) / 3 == 10_000

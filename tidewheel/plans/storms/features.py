@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidewheel.functions.text import keyword_flags
 from tidewheel.functions.times import TICKS_PER_SECOND, to_epoch
 from tidewheel.operators.quality import require_key
+from tidewheel.operators.salting import SALT, per_salt, salt_of, salts_seen
 from tidewheel.operators.windows import centered_max, centered_sums
 from tidewheel.session import run_concurrently
 from tidewheel.sinks.formats import overwrite_table
@@ -22,6 +23,7 @@ KEYWORDS = {
 FLAGS = list(KEYWORDS)
 NO_NOTES = "no notes"
 
+MOMENT = ["tick", SALT]
 INCIDENT_COLUMNS = ["number", "opened_at", "description", "close_notes"]
 FEATURE_COLUMNS = [
     "number",
@@ -68,15 +70,16 @@ def with_flags(incidents: DataFrame) -> DataFrame:
 
 
 def with_tick(incidents: DataFrame, rule: StormRule) -> DataFrame:
-    """Add ``tick``, the opening time in the rule's whole units."""
-    # A join on the tick would add this filter to one branch only, and Spark could then not share their scan.
-    return incidents.withColumn("tick", to_epoch(F.col("opened_at"), rule.unit)).where("tick IS NOT NULL")
+    """Add ``tick``, the opening time in the rule's whole units, and a salt for joining on it."""
+    ticked = incidents.withColumns({"tick": to_epoch(F.col("opened_at"), rule.unit), SALT: salt_of("number")})
+    # That join would add this filter to one of its sides only, and Spark could then not share their scan.
+    return ticked.where(f"tick IS NOT NULL AND {SALT} IS NOT NULL")
 
 
 def note_series(incidents: DataFrame, rule: StormRule, *aggregates: Column) -> DataFrame:
     """Distinct incidents as one row per ``note`` and ``tick``, with ``n_incidents`` and ``aggregates``."""
     ticks = _with_note_and_tick(incidents, rule).groupBy("note", "tick")
-    return ticks.agg(F.count("*").alias("n_incidents"), *aggregates)
+    return ticks.agg(F.count("*").alias("n_incidents"), salts_seen(), *aggregates)
 
 
 def with_close_count(series: DataFrame, rule: StormRule) -> DataFrame:
@@ -87,7 +90,7 @@ def with_close_count(series: DataFrame, rule: StormRule) -> DataFrame:
 
 def burst_series(series: DataFrame, rule: StormRule) -> DataFrame:
     """One row per ``tick`` with ``minute_count``, the incidents of any note in burst reach."""
-    ticks = series.groupBy("tick").agg(F.sum("n_incidents").alias("n_incidents"))
+    ticks = series.groupBy("tick").agg(F.sum("n_incidents").alias("n_incidents"), salts_seen())
     return centered_sums(ticks, "tick", {"minute_count": ("n_incidents", rule.burst_reach)}).drop("n_incidents")
 
 
@@ -99,14 +102,16 @@ def with_storm_label(incidents: DataFrame, rule: StormRule = StormRule(), peak:
     """
     series = note_series(incidents, rule)
     bursts = _peak_series(series, rule) if peak else burst_series(series, rule)
-    counts = with_close_count(series, rule).drop("n_incidents").join(bursts, "tick", "left")
-    return _with_note_and_tick(incidents, rule).join(counts, ["note", "tick"], "left").drop("note", "tick")
+    closes = with_close_count(series, rule).drop("n_incidents")
+    counts = per_salt(closes).join(per_salt(bursts), MOMENT, "left")
+    return _with_note_and_tick(incidents, rule).join(counts, ["note", *MOMENT], "left").drop("note", *MOMENT)
 
 
 def with_peak_count(incidents: DataFrame, rule: StormRule = StormRule()) -> DataFrame:
     """Add only ``minute_count`` and ``avg_count``, which are known before a ticket has a close note."""
     ticked = with_tick(incidents, rule)
-    return ticked.join(_peak_series(ticked.withColumn("n_incidents", F.lit(1)), rule), "tick", "left").drop("tick")
+    peaks = _peak_series(ticked.withColumn("n_incidents", F.lit(1)), rule)
+    return ticked.join(per_salt(peaks), MOMENT, "left").drop(*MOMENT)
 
 
 def build_features(incidents: DataFrame, rule: StormRule = StormRule()) -> DataFrame:

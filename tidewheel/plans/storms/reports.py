@@ -7,9 +7,11 @@ from tidewheel.functions.evaluation import evaluated_once
 from tidewheel.functions.hashing import row_fingerprint
 from tidewheel.functions.numbers import floor_div
 from tidewheel.functions.times import from_epoch, to_epoch
+from tidewheel.operators.salting import per_salt, salts_seen
 from tidewheel.operators.windows import centered_sums
 from tidewheel.plans.capture.history import state_ts
 from tidewheel.plans.storms.features import (
+    MOMENT,
     StormRule,
     burst_series,
     note_series,
@@ -94,21 +96,17 @@ def count_nearby_changes(
     is_critical = (F.col("state") == CRITICAL_STATE).alias("is_critical")
     changes = _distinct_changes(state_changes, rule, is_critical).withColumn("is_change", F.lit(True))
     series = (
-        changes.unionByName(opened.select("tick"), allowMissingColumns=True)
+        changes.unionByName(opened.select(*MOMENT), allowMissingColumns=True)
         .groupBy("tick")
-        .agg(
-            F.count_if("is_change").alias("n_changes"),
-            F.count_if("is_critical").alias("n_critical"),
-            F.bool_or(F.isnull("is_change")).alias("has_incident"),
-        )
+        .agg(F.count_if("is_change").alias("n_changes"), F.count_if("is_critical").alias("n_critical"), salts_seen())
     )
     sums = {
         f"changes_{rule.burst_seconds}s": ("n_changes", rule.burst_reach),
         f"changes_{rule.storm_seconds}s": ("n_changes", rule.storm_reach),
         f"critical_{rule.storm_seconds}s": ("n_critical", rule.storm_reach),
     }
-    nearby = centered_sums(series, "tick", sums).where("has_incident")
-    return opened.join(nearby, "tick", "left").select("number", "opened_at", *sums)
+    nearby = per_salt(centered_sums(series, "tick", sums))
+    return opened.join(nearby, MOMENT, "left").select("number", "opened_at", *sums)
 
 
 def _distinct_changes(state_changes: DataFrame, rule: StormRule, kept: Column) -> DataFrame:
