@@ -1,7 +1,7 @@
 import pytest
 
 from tests.support import files_below, table_rows, write_tree
-from tidewheel.cli import main, named_queries
+from tidewheel.cli import STREAM_JOBS, main, named_queries
 from tidewheel.plans.capture.history import open_history
 from tidewheel.plans.storms.model import load_model
 
@@ -40,3 +40,10 @@ def test_diff_reports_from_a_folder_tree(odd_dir, tmp_path):
     write_tree(tmp_path / "in", {"{repo}/{kind}/{file_path}".format(**file): file["file_bytes"] for file in files})
     main(["diff-reports", str(tmp_path / "in"), str(tmp_path / "out"), "--passes", "2"])
     assert len(files_below(tmp_path / "out/reports")) == 2
+
+
+@pytest.mark.parametrize("job", STREAM_JOBS)
+def test_a_stream_starts_on_an_empty_inbox(tmp_path, job):
+    (tmp_path / "inbox").mkdir()
+    main(["stream", str(tmp_path / "inbox"), str(tmp_path / "job"), "--job", job])
+    assert (tmp_path / "job/checkpoints").is_dir()

@@ -1,5 +1,6 @@
 import csv
 import io
+import zipfile
 
 import pytest
 from hypothesis import given, settings
@@ -10,12 +11,12 @@ from pyspark.errors import PySparkException
 from tests.odd_tables import zipped
 from tests.support import assert_same_rows, rows_of, write_tree
 from tidewheel.session import literal_table
-from tidewheel.sources import csv_blocks
+from tidewheel.sources import csv_blocks, files
 from tidewheel.sources.databases import embedded_database, load_table, read_query
 from tidewheel.sources.files import list_files
 
 
-@settings(max_examples=400, deadline=None, database=None)
+@settings(max_examples=400, deadline=None, derandomize=True)
 @given(
     st.lists(st.sampled_from(["a", "é", " ", ",", ",", '"', '""', "\n", "\r\n"]), max_size=40).map("".join),
     st.integers(1, 20),
@@ -43,12 +44,31 @@ def test_a_large_member_is_parsed_by_several_tasks_in_order(spark, tmp_path):
     assert tuple(totals) == (n_records, n_records, True)
 
 
+@settings(max_examples=400, deadline=None, derandomize=True)
+@given(st.sampled_from([zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2]), st.data())
+def test_a_damaged_archive_gives_whole_members_or_only_an_error(compression, data):
+    # The archive is made up for the test, and damaged on purpose.
+    content = bytearray(zipped({"a.csv": "id\n" + "1\n" * 50, "b.csv": "id\n" + "2\n" * 50}, compression))
+    content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
+    rows = list(files._rows_or_error(csv_blocks._cut_members(io.BytesIO(content)), max_held=10))
+    assert [list(row) for row in rows] == [["error", "_retracts"]] or all(row["n_records"] == 50 for row in rows)
+
+
+def test_a_storage_failure_is_not_mistaken_for_damage():
+    def unreachable():
+        yield {}
+        raise ConnectionResetError
+
+    with pytest.raises(ConnectionResetError):
+        list(files._rows_or_error(unreachable(), max_held=10))
+
+
 def test_listing_finds_every_file_at_any_depth(spark, tmp_path):
     tree = {"top": b"1", "a/.hidden": b"", "a/b/_c/d e/%20é.csv": b"22", "a/b/f": b"333"}
     write_tree(tmp_path, tree)
-    files = rows_of(list_files(spark, str(tmp_path)).with_content())
-    assert {file["file_path"]: file["file_bytes"] for file in files} == tree
-    assert all(file["file_size"] == len(file["file_bytes"]) for file in files)
+    found = rows_of(list_files(spark, str(tmp_path)).with_content())
+    assert {file["file_path"]: file["file_bytes"] for file in found} == tree
+    assert all(file["file_size"] == len(file["file_bytes"]) for file in found)
 
 
 def test_listing_a_missing_folder_fails(spark, tmp_path):

@@ -13,6 +13,7 @@ from tidewheel.errors import DataQualityError
 from tidewheel.plans.storms import queries, sql
 from tidewheel.plans.storms.features import FLAGS, publish_features
 from tidewheel.plans.storms.model import MODEL_INPUTS, Scaling, StormModel, load_model, save_model
+from tidewheel.plans.storms.scorers import HostedScorer
 from tidewheel.plans.storms.scoring import export_month_features, score_json_lines
 from tidewheel.sources.tables import read_table
 
@@ -148,3 +149,16 @@ def test_scorer_lines_carry_epoch_milliseconds_and_a_bad_scorer_fails_the_job(sp
     for scorer in (lambda inputs: 1 / 0, lambda inputs: [[]] * len(inputs), lambda inputs: [["maybe"]] * len(inputs)):
         with pytest.raises(PySparkException):
             score_json_lines(spark, str(source), str(target), scorer)
+
+
+def test_the_hosted_scorer_sends_the_seven_inputs_in_small_calls(spark, odd_dir, tmp_path):
+    def post(url, body, headers):
+        instances = json.loads(body)["instances"]
+        if len(instances) > 4 or any(len(instance) != 7 for instance in instances):
+            raise ValueError(instances)
+        return json.dumps({"predictions": [{"predicted_label": [str(row["nagios_incident"])]} for row in instances]})
+
+    export_month_features(read_table(spark, odd_dir, "incidents"), "2023-07", str(tmp_path / "in"))
+    scorer = HostedScorer("https://scorer.invalid", rows_per_call=4, post=post)
+    rows = rows_of(score_json_lines(spark, str(tmp_path / "in"), str(tmp_path / "out"), scorer))
+    assert {(row["nagios_incident"], row["predicted_values"]) for row in rows} == {(True, True), (False, False)}

@@ -35,11 +35,16 @@ from tidewheel.plans.orders.printing import publish_print_layouts
 from tidewheel.plans.storms import queries as storm_queries
 from tidewheel.plans.storms.features import model_features
 from tidewheel.plans.storms.model import save_model
-from tidewheel.plans.storms.scoring import ThresholdScorer, score_json_lines
+from tidewheel.plans.storms.scorers import HostedScorer, ThresholdScorer
+from tidewheel.plans.storms.scoring import score_json_lines
 from tidewheel.plans.storms.training import TrainingSet, since_anchor, split_by_time, tune_l2
 from tidewheel.session import build_session, materialize, scratch_scope
 from tidewheel.sources.tables import read_table
 from tidewheel.streaming import queries as streaming_queries
+from tidewheel.streaming.archives import convert_arriving_archives
+from tidewheel.streaming.capture import drop_refetched, ingest_replies, track_marks
+from tidewheel.streaming.energy import track_fuel_share
+from tidewheel.streaming.storms import label_storms
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -53,6 +58,14 @@ QUERY_MODULES = [
     diff_queries,
     streaming_queries,
 ]
+STREAM_JOBS = {
+    "ingest": ingest_replies,
+    "dedup": drop_refetched,
+    "marks": track_marks,
+    "storm-labels": label_storms,
+    "fuel-share": track_fuel_share,
+    "archives": convert_arriving_archives,
+}
 
 
 def named_queries() -> dict[str, Query]:
@@ -105,8 +118,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
 
 
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Add a scorer's prediction to JSON Lines of storm features."""
-    score_json_lines(spark, args.source, args.target, args.scorer)
+    """Add a scorer's prediction to JSON Lines of storm features. Without a scorer, this is a dry run."""
+    score_json_lines(spark, args.source, args.target, HostedScorer(**args.endpoint) if args.endpoint else args.scorer)
 
 
 def energy(spark: SparkSession, args: Namespace) -> None:
@@ -142,6 +155,11 @@ def diff_reports(spark: SparkSession, args: Namespace) -> None:
     publish_reports(read_checkouts(spark, args.checkouts), model, args.target, args.template, args.passes)
 
 
+def stream(spark: SparkSession, args: Namespace) -> None:
+    """Let a streaming job work off what has arrived in INBOX since its last run. Its tables lie below ROOT."""
+    STREAM_JOBS[args.name](spark, args.inbox, args.root)
+
+
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tidewheel", description="PySpark jobs for operational data.")
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
@@ -177,7 +195,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--anchor", type=datetime.fromisoformat, default=now, help="train from 120 days before")
 
     command = add(score, "source", "target")
-    command.add_argument("--scorer", type=resolve_name, default=ThresholdScorer(), help="a module:callable")
+    scorer = command.add_mutually_exclusive_group()
+    scorer.add_argument("--scorer", type=resolve_name, default=ThresholdScorer(), help="a module:callable")
+    scorer.add_argument("--endpoint", type=_json_file, help='a JSON file with "url" and "headers"')
 
     command = add(energy, "source", "root")
     command.add_argument("--format", default="parquet")
@@ -199,6 +219,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--model", type=_json_file, help='a JSON file with "url" and "headers"; default: dry run')
     command.add_argument("--template", default=TEMPLATE)
     command.add_argument("--passes", type=int, default=PASSES)
+
+    command = add(stream, "inbox", "root")
+    command.add_argument("--job", dest="name", choices=STREAM_JOBS, required=True)
     return parser
 
 

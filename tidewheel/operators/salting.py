@@ -25,5 +25,6 @@ def salts_seen() -> Column:
 def per_salt(aggregates: DataFrame) -> DataFrame:
     """One copy of each row for every salt in its mask."""
     all_salts = ", ".join(f"{1 << bit}L" for bit in range(SALTS))
-    copies = aggregates.withColumnRenamed(SALT, "_mask").withColumn(SALT, F.expr(f"explode(array({all_salts}))"))
+    candidates = F.expr(f"IF(bit_count(_mask) > 1, array({all_salts}), array(_mask))")
+    copies = aggregates.withColumnRenamed(SALT, "_mask").withColumn(SALT, F.explode(candidates))
     return copies.where(f"(_mask & {SALT}) != 0").drop("_mask")

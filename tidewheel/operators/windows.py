@@ -26,7 +26,7 @@ def centered_sums(
     """
     widest = max(reach for _, reach in sums.values())
     length = max(1, REACHES_PER_STRETCH * widest)
-    stretch = Window.partitionBy(*by, "_stretch").orderBy(tick)
+    stretch = Window.partitionBy("_stretch", *by).orderBy(tick)
 
     def total_until(column: str, offset: int) -> Column:
         total = F.sum(column).over(stretch.rangeBetween(Window.unboundedPreceding, offset))
@@ -52,7 +52,7 @@ def centered_max(
     from_middle = F.col(tick) - (F.col("_stretch") * length + reach)
 
     def outward(order: Column, on_this_side: Column) -> Column:
-        frame = Window.partitionBy(*by, "_stretch").orderBy(order)
+        frame = Window.partitionBy("_stretch", *by).orderBy(order)
         return F.max(F.when(on_this_side, F.col(column))).over(
             frame.rangeBetween(Window.unboundedPreceding, reach)
         )

@@ -38,7 +38,9 @@ def from_folder(spark: SparkSession, source: str, line_end: str | None = None) -
         header = line.partition(ending)[0] if line_end else next(iter(line.splitlines()), b"")
         yield {"header": header.decode("utf-8-sig") or None}
 
-    headers = list_files(spark, source, recursive=False).parse(read_header, "header string")
+    # Spark's reader passes over hidden files, such as markers and checksums, so they are not listed either.
+    files = list_files(spark, source, recursive=False).where("file_path NOT RLIKE '^[._]'")
+    headers = files.parse(read_header, "header string")
     reader = spark.read.schema(", ".join(f"{name} string" for name in FIELDS)).options(**CSV_OPTIONS)
     # Spark reports file names URL-encoded, except for the plus sign.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

@@ -14,12 +14,8 @@ from tidewheel.plans.storms.features import (
     timed_incidents,
 )
 from tidewheel.plans.storms.model import MODEL_INPUTS, Scaling, load_model, save_model
-from tidewheel.plans.storms.scoring import (
-    ThresholdScorer,
-    export_month_features,
-    publish_recent_predictions,
-    score_json_lines,
-)
+from tidewheel.plans.storms.scorers import ThresholdScorer
+from tidewheel.plans.storms.scoring import export_month_features, publish_recent_predictions, score_json_lines
 from tidewheel.plans.storms.training import (
     TrainingSet,
     describe_weights,

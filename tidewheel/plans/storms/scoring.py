@@ -1,10 +1,7 @@
 """Putting storm predictions beside incidents, with a stored model or an external scorer."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.ml import Transformer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,14 +71,3 @@ def score_json_lines(spark: SparkSession, source: str, target: str, scorer: Scor
     overwrite_json_lines(scored, target)
     stored = read_json(spark, target, scored.schema)
     return stored.withColumn("opened_at", from_epoch(F.col("opened_at"), "millisecond"))
-
-
-@dataclass(frozen=True)
-class ThresholdScorer:
-    """Stands in for a hosted model: says true when the scaled count and its products pass a threshold."""
-
-    threshold: float = 0.9
-
-    def __call__(self, inputs: pd.DataFrame) -> Sequence[Sequence[str]]:
-        totals = inputs[[SCALED_COUNT, *STORM_INPUTS]].sum(axis=1)
-        return [["true" if total > self.threshold else "false"] for total in totals]

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from itertools import chain, islice
+from lzma import LZMAError
 from typing import Any, BinaryIO
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
@@ -27,7 +28,10 @@ READ_BUFFER_BYTES = 1 << 18
 CONTENT_BYTES_PER_BATCH = 32 << 20
 
 # What parsers raise for damaged content. Storage errors are not among them: they fail the task, which is retried.
-CONTENT_ERRORS = (BadZipFile, ParseError, zlib.error, struct.error, EOFError, LookupError, RuntimeError, ValueError)
+UNPACKING_ERRORS = (BadZipFile, EOFError, LZMAError, struct.error, zlib.error)
+CONTENT_ERRORS = (*UNPACKING_ERRORS, LookupError, ParseError, RuntimeError, ValueError)
+# The bzip2 decoder has no error type of its own, only this message.
+BZIP2_DAMAGE = "Invalid data stream"
 
 
 @dataclass(frozen=True)
@@ -145,7 +149,9 @@ def _rows_or_error(rows: Iterator[dict], max_held: int) -> Iterator[dict]:
     try:
         held = list(islice(rows, max_held))
         yield from chain(held, rows)
-    except CONTENT_ERRORS as damage:
+    except (*CONTENT_ERRORS, OSError) as damage:
+        if not isinstance(damage, CONTENT_ERRORS) and str(damage) != BZIP2_DAMAGE:
+            raise
         yield {"error": f"{type(damage).__name__}: {damage}", "_retracts": bool(held)}
 
 
