@@ -110,7 +110,7 @@ def test_rows_lost_in_the_swap_are_noticed_and_restored(dataset, monkeypatch):
     append_twice(dataset, [(1, "a"), (2, "a")])
     swap = datasets.overwrite_partitions
     with monkeypatch.context() as patch, pytest.raises(ReconciliationError):
-        patch.setattr(datasets, "overwrite_partitions", lambda rows, *target: swap(rows.limit(1), *target))
+        patch.setattr(datasets, "overwrite_partitions", lambda rows, *target: swap(rows.where("value = 1"), *target))
         dataset.deduplicate()
     dataset.recover()
     assert sorted(row["value"] for row in rows_of(dataset.read())) == [1, 2]

@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tidewheel.functions.numbers import truncating_div
 from tidewheel.functions.times import parse_exact_time, time_literal, to_epoch
-from tidewheel.sinks.datasets import PartitionedDataset
+from tidewheel.sinks.datasets import SMALL_FILE_BYTES, PartitionedDataset
 
 # The fields of one entry, as the history service names them.
 PAYLOAD_FIELDS = [
@@ -37,9 +37,9 @@ HOUR = timedelta(hours=1)
 MARK_MONTHS = 2
 
 
-def open_history(spark: SparkSession, path: str) -> PartitionedDataset:
-    """The monthly dataset of state changes at ``path``."""
-    return PartitionedDataset(spark, path, HISTORY_SCHEMA, MONTH)
+def open_history(spark: SparkSession, path: str, small_file_bytes: int = SMALL_FILE_BYTES) -> PartitionedDataset:
+    """The monthly dataset of state changes at ``path``. A month up to ``small_file_bytes`` is kept in one file."""
+    return PartitionedDataset(spark, path, HISTORY_SCHEMA, MONTH, small_file_bytes)
 
 
 def state_ts() -> Column:

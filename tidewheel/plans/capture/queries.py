@@ -40,6 +40,7 @@ from tidewheel.sources.tables import read_table
 DAILY_RUN_AT = datetime(2023, 7, 30, 6)
 FINAL_RUN_AT = datetime(2023, 8, 3)
 FIRST_START = datetime(2023, 7, 1)
+SINGLE_FILE_BYTES = 40 << 20
 ROWS_PER_APPEND = 250_000
 
 
@@ -119,7 +120,7 @@ def compact_state_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows and files after compacting a history that has separate files for every server."""
     path = scratch_folder(spark, "scattered-history")
     _write_by_server(read_table(spark, data_dir, "state_changes"), path)
-    return upkeep.compact_and_measure(open_history(spark, path))
+    return upkeep.compact_and_measure(open_history(spark, path, SINGLE_FILE_BYTES))
 
 
 def approx_partition_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,8 @@ def refresh_months(history: PartitionedDataset, replies: DataFrame) -> DataFrame
     """
     history.recover()
     fetched = materialize(timed_entries(replies).drop("state_ts"), "fetched")
-    touched = fetched.agg(F.collect_set(MONTH)).first()[0]
     before = materialize(history.read().groupBy(MONTH).agg(F.count("*").alias("rows_before")), "month-sizes")
-    history.rewrite_partitions(history.read(touched).unionByName(fetched).distinct())
+    touched = history.merge(fetched)
     after = history.read().groupBy(MONTH).agg(F.count("*").alias("rows_after"))
     return _join_months(after, before).select(
         MONTH,

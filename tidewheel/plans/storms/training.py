@@ -27,7 +27,7 @@ TRAINING_PERIOD = timedelta(days=120)
 TRAIN_FRACTION = 0.75
 L2_STRENGTHS = tuple(np.geomspace(0.1, 100, 10).tolist())
 MAX_ITERATIONS = 500
-TOLERANCE = 1e-9
+TOLERANCE = 1e-7
 # The estimated cut is off by at most one row in this many.
 CUT_ACCURACY = 10_000
 

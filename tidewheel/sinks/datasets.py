@@ -3,7 +3,7 @@
 import math
 import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewheel.errors import ReconciliationError
+from tidewheel.functions.hashing import row_hash
 from tidewheel.session import literal_table
 from tidewheel.sinks.files import copy_files
 from tidewheel.sinks.formats import append_table, clustered, overwrite_partitions
@@ -22,12 +23,15 @@ from tidewheel.storage import Entry, Folder, open_folder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STREAM_LOG = "_spark_metadata"
 
-# Rewritten files aim at a size between these two: the smaller, the more cores can share a rewrite.
-SMALL_FILE_BYTES = 40 << 20
+# A partition is written as large files. One that would then have few is cut finer, so that several tasks share
+# it, as long as the files do not get small.
 LARGE_FILE_BYTES = 256 << 20
+SMALL_FILE_BYTES = 4 << 20
+FEW_FILES = 16
 
-# Replacement rows wait below this folder, which Spark's readers pass over, with these two marker files.
+# A rewrite keeps its input below this folder, which Spark's readers pass over, with these marker files.
 REWRITES = "_rewrites"
+DROP_REPEATS = "_DROP_REPEATS"
 VERIFIED = "_VERIFIED"
 PUBLISHED = "_PUBLISHED"
 
@@ -88,98 +92,98 @@ class PartitionedDataset:
         self.recover()
         overwrite_partitions(self._clustered(rows), self.path, [self.key])
 
-    def rewrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for, when ``rows`` is computed from those partitions.
+    def compact(self) -> list[str | None]:
+        """Rewrite the partitions that hold at least twice the files their size calls for, and return their values."""
+        self.recover()
+        scattered = [value for value, files in self.data_files().items() if len(files) >= 2 * self._files_needed(files)]
+        if scattered:
+            self._rewrite(scattered)
+        return scattered
 
-        Spark swaps a partition in two steps, and a stop between them would lose the only copy. The new rows
-        are therefore stored beside the dataset and counted first; ``recover`` finishes the swap from there.
-        """
+    def deduplicate(self, partitions: Collection[str | None] | None = None) -> None:
+        """Remove repeated rows in place, from all partitions or the given ones. This also compacts them."""
+        self.recover()
+        self._rewrite(self._partition_folders() if partitions is None else partitions, drop_repeats=True)
+
+    def merge(self, rows: DataFrame) -> list[str | None]:
+        """Rebuild the partitions that ``rows`` touch from their distinct old and new rows; return their values."""
         self.recover()
-        rewrite, computed = _new_rewrite(), Observation()
-        rows = rows.selectExpr(*self.schema.names).observe(computed, F.count("*").alias("n_rows"))
-        append_table(rows, self._staged(rewrite).path, [self.key])
-        self._complete(rewrite, computed.get["n_rows"])
+        values = rows.agg(F.collect_set(F.coalesce(self.key, F.lit("")))).first()[0]
+        touched = [value or None for value in values]
+        self._rewrite(touched, added=rows, drop_repeats=True)
+        return touched
 
     def recover(self) -> None:
-        """Finish a rewrite that an earlier run verified but did not complete. Call it before reading."""
+        """Finish a rewrite that an earlier run began but did not complete. Call it before reading."""
         if self._folder.exists(STREAM_LOG):
             raise ValueError(f"{self.path} belongs to a streaming job, whose log would not list changed files")
         for rewrite in (entry.name for entry in self._folder.entries(REWRITES)):
             if self._folder.exists(f"{rewrite}/{VERIFIED}") and not self._folder.exists(f"{rewrite}/{PUBLISHED}"):
                 self._publish(rewrite)
 
-    def compact(self) -> list[str | None]:
-        """Rewrite the partitions that hold more files than their size calls for, and return their values."""
-        self.recover()
-        scattered = {
-            value: files
-            for value, files in self.data_files().items()
-            if len(files) > _files_needed(files, self.small_file_bytes)
-        }
-        if scattered:
-            # The rows do not change, so the files are staged as they are, without being decoded.
-            rewrite = _new_rewrite()
-            copy_files(self.spark, self.path, [file.name for files in scattered.values() for file in files], rewrite)
-            self._complete(rewrite, self.read(scattered).count())
-        return list(scattered)
-
-    def deduplicate(self, partitions: Collection[str | None] | None = None) -> None:
-        """Remove repeated rows in place, from all partitions or the given ones. This also compacts them."""
-        self.recover()
-        self.rewrite_partitions(self.read(partitions).distinct())
-
-    def _staged(self, rewrite: str) -> "PartitionedDataset":
-        return PartitionedDataset(self.spark, f"{self.path}/{rewrite}", self.schema, self.key)
-
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        return clustered(rows.selectExpr(*self.schema.names), [self.key])
+    def _rewrite(
+        self, partitions: Collection[str | None], added: DataFrame | None = None, drop_repeats: bool = False
+    ) -> None:
+        """Replace ``partitions`` by their own rows and ``added``, in as few files as their size calls for.
 
-    def _complete(self, rewrite: str, n_rows: int) -> None:
-        """Verify and publish what this run has staged, then remove it."""
-        _require_count(self._staged(rewrite).read(), n_rows)
+        Spark swaps a partition in two steps, and a stop between them would lose the only copy. The old files are
+        therefore copied beside the dataset and counted first, and that copy stays until the new files have been
+        counted too. After a stop, ``recover`` repeats the swap from it.
+        """
+        rewrite = f"{REWRITES}/{uuid.uuid4().hex}"
+        staged, files = self._staged(rewrite), self.data_files()
+        copy_files(self.spark, self.path, [file.name for value in partitions for file in files.get(value, [])], rewrite)
+        _require_count(staged.read(), self.read(partitions).count())
+        if added is not None:
+            staged.append(added)
+        if drop_repeats:
+            self._folder.write(f"{rewrite}/{DROP_REPEATS}", [])
         self._folder.write(f"{rewrite}/{VERIFIED}", [])
         self._publish(rewrite)
+        # The marker goes first, so that a half-removed copy is never taken for a whole one.
         self._folder.filesystem.delete_file(self._folder.locate(f"{rewrite}/{VERIFIED}"))
         self._folder.filesystem.delete_dir(self._folder.locate(rewrite))
 
     def _publish(self, rewrite: str) -> None:
-        """Write staged partitions over the real ones, and count them there."""
         staged = self._staged(rewrite)
         if partitions := staged.data_files():
-            overwrite_partitions(self._one_task_per_file(staged.path, partitions), self.path, [self.key])
-            _require_count(self.read(partitions), staged.read().count())
+            rows = self.spark.read.schema(self.schema).parquet(staged.path)
+            # Either hash deals the rows evenly whatever they hold, and in the same way on a retry.
+            if drop_repeats := self._folder.exists(f"{rewrite}/{DROP_REPEATS}"):
+                rows = rows.distinct().withColumn("_lot", row_hash(self.schema.names))
+            else:
+                rows = rows.withColumn("_lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+            computed = Observation()
+            rows = self._one_task_per_file(rows, partitions).observe(computed, F.count("*").alias("n_rows"))
+            overwrite_partitions(rows, self.path, [self.key])
+            _require_count(self.read(partitions), computed.get["n_rows"] if drop_repeats else staged.read().count())
         self._folder.write(f"{rewrite}/{PUBLISHED}", [])
 
-    def _one_task_per_file(self, path: str, partitions: dict[str | None, list[Entry]]) -> DataFrame:
-        """The rows at ``path``, with each partition dealt evenly to as many tasks as it should have files."""
-        n_bytes = sum(file.size for files in partitions.values() for file in files)
-        bytes_per_core = n_bytes // self.spark.sparkContext.defaultParallelism
-        file_bytes = max(self.small_file_bytes, min(bytes_per_core, LARGE_FILE_BYTES))
+    def _one_task_per_file(self, rows: DataFrame, partitions: dict[str | None, list[Entry]]) -> DataFrame:
+        """Deal the rows of each partition, by their ``_lot``, to as many tasks as it should have files."""
         layout, n_tasks = [], 0
         for value, files in partitions.items():
-            n_files = _files_needed(files, file_bytes)
+            n_files = self._files_needed(files)
             layout.append((value, n_tasks, n_files))
             n_tasks += n_files
         tasks = literal_table(self.spark, layout, "_value string, _first_task int, _n_tasks int")
-        # Dealing rows by their place in the files is even for any data, and the same on a retry.
         return (
-            self.spark.read.schema(self.schema)
-            .parquet(path)
-            .withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-            .join(tasks, F.col(self.key).eqNullSafe(F.col("_value")), "left")
-            .repartitionById(n_tasks, F.expr("int(_first_task + pmod(_place, _n_tasks))"))
+            rows.join(tasks, F.col(self.key).eqNullSafe(F.col("_value")), "left")
+            .repartitionById(n_tasks, F.expr("int(_first_task + pmod(_lot, _n_tasks))"))
             .selectExpr(*self.schema.names)
         )
 
+    def _files_needed(self, files: list[Entry]) -> int:
+        n_bytes = sum(file.size for file in files)
+        return max(1, min(math.ceil(n_bytes / self.small_file_bytes), FEW_FILES), math.ceil(n_bytes / LARGE_FILE_BYTES))
 
-def _new_rewrite() -> str:
-    return f"{REWRITES}/{uuid.uuid4().hex}"
+    def _staged(self, rewrite: str) -> "PartitionedDataset":
+        return replace(self, path=f"{self.path}/{rewrite}")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return clustered(rows.selectExpr(*self.schema.names), [self.key])
 
 
 def _require_count(rows: DataFrame, expected: int) -> None:
     if (found := rows.count()) != expected:
         raise ReconciliationError(f"A rewrite holds {found} rows instead of {expected}")
-
-
-def _files_needed(files: list[Entry], file_bytes: int) -> int:
-    return max(1, math.ceil(sum(file.size for file in files) / file_bytes))
