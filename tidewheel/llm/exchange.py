@@ -1,0 +1,103 @@
+"""Shuffling narrow integer records in packed form.
+
+A job that moves a record for nearly every token would spend most of its time and disk on row overhead. Here a task
+sorts its records, and sends each destination one compressed row. The first row of a ``Records`` matrix holds the
+keys, and each further row one of their values.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidewheel.llm.batches import Batches, Columns, map_batches, run_starts
+from tidewheel.llm.hashing import scramble
+
+Records = np.ndarray
+
+PACKED_SCHEMA = "shard int, records binary"
+# With more destinations than this the rows would become tiny, so records then travel in several hops.
+FAN_OUT = 4096
+RECORDS_PER_CHUNK = 500_000
+
+
+def send(df: DataFrame, emit: Callable[[Batches], Iterable[Records]], n_shards: int, fan_out: int = FAN_OUT) -> DataFrame:
+    """The records that ``emit`` makes of the batches of ``df``, packed and addressed to the shards of their keys."""
+
+    def hop(source: DataFrame, read: Callable[[Batches], Iterable[Records]], stride: int) -> DataFrame:
+        return map_batches(source, lambda batches: _deal(read(batches), n_shards, stride), PACKED_SCHEMA)
+
+    stride = 1
+    while stride * fan_out < n_shards:
+        stride *= fan_out
+    packed = hop(df, emit, stride)
+    while stride := stride // fan_out:
+        packed = hop(deliver(packed, n_shards), unpack_all, stride)
+    return packed
+
+
+def deliver(packed: DataFrame, n_shards: int) -> DataFrame:
+    """Shuffle packed records so that each task gets exactly one shard."""
+    return packed.repartitionById(n_shards, F.col("shard"))
+
+
+def sum_by_key(parts: Iterable[Records]) -> Iterator[Records]:
+    """One matrix with each key of ``parts`` once, in ascending order, beside the sums of its values; none if empty."""
+    total = None
+    for chunk in in_chunks(parts):
+        merged = chunk if total is None else np.hstack([total, chunk])
+        merged = merged.take(merged[0].argsort(), axis=1)
+        starts = run_starts(merged[0])
+        total = np.add.reduceat(merged, starts, axis=1)
+        total[0] = merged[0, starts]
+    if total is not None:
+        yield total
+
+
+def pack(records: Records) -> bytes:
+    """Sorted keys differ little from one to the next, and most bytes of a value are zero; like bytes are put together."""
+    numbers = records.astype("<i8", order="C")
+    numbers[0, 1:] = np.diff(numbers[0])
+    planes = numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)
+    return bytes([len(records)]) + zstandard.compress(planes.tobytes(), 1)
+
+
+def unpack(packed: bytes) -> Records:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], 8, -1)
+    records = planes.transpose(0, 2, 1).copy().view("<i8")[:, :, 0]
+    np.cumsum(records[0], out=records[0])
+    return records
+
+
+def unpack_all(batches: Batches) -> Iterator[Records]:
+    return (unpack(packed.as_py()) for batch in batches for packed in batch["records"])
+
+
+def in_chunks(parts: Iterable[Records]) -> Iterator[Records]:
+    """The same records in matrices that are large enough to be worth sorting."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += part.shape[1]
+        if size >= RECORDS_PER_CHUNK:
+            yield np.hstack(waiting)
+            waiting, size = [], 0
+    if size:
+        yield np.hstack(waiting)
+
+
+def _deal(parts: Iterable[Records], n_shards: int, stride: int) -> Iterator[Columns]:
+    """Address each record to some shard among the ``stride`` neighbours that its own is one of."""
+    for chunk in in_chunks(parts):
+        chunk = chunk.take(chunk[0].argsort(), axis=1)
+        hashes = scramble(chunk[0])
+        group = (hashes % n_shards // stride).astype(np.uint16)
+        order = group.argsort(kind="stable")
+        chunk, group, salt = chunk.take(order, axis=1), group[order], int(hashes.sum())
+        starts = run_starts(group).tolist()
+        firsts = (int(group[start]) * stride for start in starts)
+        shards = [first + salt % min(stride, n_shards - first) for first in firsts]
+        yield shards, [pack(chunk[:, start:end]) for start, end in pairwise([*starts, len(group)])]
