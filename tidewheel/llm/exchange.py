@@ -17,6 +17,7 @@ from tidewheel.llm.batches import Batches, Columns, map_batches, run_starts
 from tidewheel.llm.hashing import scramble
 
 Records = np.ndarray
+Emitter = Callable[[Batches], Iterable[Records]]
 
 PACKED_SCHEMA = "shard int, records binary"
 # With more destinations than this the rows would become tiny, so records then travel in several hops.
@@ -24,10 +25,10 @@ FAN_OUT = 4096
 RECORDS_PER_CHUNK = 500_000
 
 
-def send(df: DataFrame, emit: Callable[[Batches], Iterable[Records]], n_shards: int, fan_out: int = FAN_OUT) -> DataFrame:
+def send(df: DataFrame, emit: Emitter, n_shards: int, fan_out: int = FAN_OUT) -> DataFrame:
     """The records that ``emit`` makes of the batches of ``df``, packed and addressed to the shards of their keys."""
 
-    def hop(source: DataFrame, read: Callable[[Batches], Iterable[Records]], stride: int) -> DataFrame:
+    def hop(source: DataFrame, read: Emitter, stride: int) -> DataFrame:
         return map_batches(source, lambda batches: _deal(read(batches), n_shards, stride), PACKED_SCHEMA)
 
     stride = 1
@@ -58,7 +59,7 @@ def sum_by_key(parts: Iterable[Records]) -> Iterator[Records]:
 
 
 def pack(records: Records) -> bytes:
-    """Sorted keys differ little from one to the next, and most bytes of a value are zero; like bytes are put together."""
+    """Sorted keys differ little, and most bytes of a value are zero, so like bytes are compressed together."""
     numbers = records.astype("<i8", order="C")
     numbers[0, 1:] = np.diff(numbers[0])
     planes = numbers.view(np.uint8).reshape(*numbers.shape, 8).transpose(0, 2, 1)

@@ -61,7 +61,7 @@ class IMatch:
     def __init__(
         self, lexicon: DataFrame, settings: IMatchSettings, max_broadcast_terms: int = MAX_BROADCAST_TERMS
     ) -> None:
-        """``lexicon`` is a stored table of ``term`` hashes. It is broadcast if it is small enough, and joined if not."""
+        """``lexicon`` is a stored table of ``term`` hashes. It is broadcast if small, and joined if not."""
         self.lexicon, self.settings = lexicon, settings
         self._index = None
         if lexicon.count() <= max_broadcast_terms:
@@ -82,7 +82,8 @@ class IMatch:
         counted = map_batches(docs.select(text_of(text_col).alias("text")), frequencies, "term bigint, n bigint")
         idf = F.log(docs.count() / F.sum("n"))
         terms = counted.groupBy("term").agg(idf.alias("idf"))
-        return cls(materialize(terms.where(F.col("idf").between(settings.min_idf, settings.max_idf)), "lexicon"), settings)
+        in_band = terms.where(F.col("idf").between(settings.min_idf, settings.max_idf))
+        return cls(materialize(in_band, "lexicon"), settings)
 
     def fingerprint(self, docs: DataFrame, text_col: str = "text", output_col: str = "fingerprint") -> DataFrame:
         """``docs`` with the fingerprint of each whole text: one hash per subset, in hex, joined by ``SEPARATOR``.
@@ -104,8 +105,9 @@ class IMatch:
         settings = self.settings
         rows = docs.select(text_of(text_col).alias("text"), F.struct("*").alias("row"))
         rows = rows.withColumn("key", F.unhex(F.md5("text")))
-        terms = with_computed(rows, F.col("text"), lambda texts: [list_array(*_term_sets(texts))], "terms array<bigint>")
-        marked = terms.select("key", F.explode("terms").alias("term")).join(never_broadcast(self.lexicon), "term", "left")
+        sets = with_computed(rows, F.col("text"), lambda texts: [list_array(*_term_sets(texts))], "terms array<bigint>")
+        terms = sets.select("key", F.explode("terms").alias("term"))
+        marked = terms.join(never_broadcast(self.lexicon), "term", "left")
         marks = F.sort_array(F.collect_set(F.struct("term", F.isnotnull("idf").alias("in_lexicon"))))
 
         def compute(lists: pa.Array) -> Columns:
@@ -136,7 +138,9 @@ def _term_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return terms[uses & 0xFFFFFFFF], np.searchsorted(uses, np.arange(len(texts) + 1) << 32)
 
 
-def _fingerprints(terms: np.ndarray, borders: np.ndarray, in_lexicon: np.ndarray, settings: IMatchSettings) -> list[str]:
+def _fingerprints(
+    terms: np.ndarray, borders: np.ndarray, in_lexicon: np.ndarray, settings: IMatchSettings
+) -> list[str]:
     def hashes(chosen: np.ndarray, ends: np.ndarray, least: int) -> list[str]:
         return [xxhash.xxh3_64_hexdigest(chosen[a:b]) if b - a >= least else "" for a, b in pairwise(ends.tolist())]
 

@@ -80,7 +80,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     counts = np.zeros(shape, np.float32)
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     order = np.argsort(-counts.sum(axis=1), kind="stable")
-    ngrams, scripts = (part / part.sum(axis=1, keepdims=True).clip(1) for part in np.hsplit(counts[order], [NGRAM_BUCKETS]))
+    parts = np.hsplit(counts[order], [NGRAM_BUCKETS])
+    ngrams, scripts = (part / part.sum(axis=1, keepdims=True).clip(1) for part in parts)
     log_probs = np.log((1 - SMOOTHING) * ngrams + SMOOTHING / NGRAM_BUCKETS)
     return LanguageModel([labels[place] for place in order], log_probs, scripts >= MIN_SCRIPT_SHARE)
 

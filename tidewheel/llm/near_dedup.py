@@ -91,7 +91,7 @@ def drop_near_duplicates(
     found = find_near_duplicates(docs, settings, id_col, text_col)
     affected = found.groupBy("doc_id", "row_hash", "kept").count().where("NOT kept OR count > 1")
     affected = materialize(affected.toDF("of_id", "of_hash", "kept", "count"), "affected-rows")
-    rows = docs.select(F.col(id_col).alias("id"), row_hash([id_col, text_col]).alias("hash"), F.struct("*").alias("row"))
+    rows = docs.select(id_col, row_hash([id_col, text_col]), F.struct("*")).toDF("id", "hash", "row")
     same_row = F.expr("id <=> of_id AND hash = of_hash")
     survivors = rows.join(broadcast_if_small(affected), same_row, "left_anti")
     if not affected.where("kept").isEmpty():
@@ -105,8 +105,8 @@ def _sketch(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
         shingles, borders = shingle_sets(batch, settings.shingle_words)
         sizes = np.diff(borders)
         digests = [xxhash.xxh3_128_digest(shingle_set) for shingle_set in np.split(shingles, borders[1:-1])]
-        signed = list_array(signatures(shingles, borders, settings).ravel(), offsets_of(sizes > 0) * settings.coordinates)
-        return sizes, digests, signed
+        entries = signatures(shingles, borders, settings).ravel()
+        return sizes, digests, list_array(entries, offsets_of(sizes > 0) * settings.coordinates)
 
     schema = "n_shingles bigint, digest binary, signature array<bigint>"
     return with_computed(texts, F.col("text"), sketch, schema).drop("text")
@@ -142,7 +142,8 @@ class _InvertedJoin:
         posted = self._postings.groupBy("node").agg(F.collect_list(_coordinate("entry")).alias("posted"))
         active = nodes.join(broadcast_if_small(materialize(posted, "posted")), "node")
         values = F.transform("signature", lambda entry: F.hash(entry)).alias("values")
-        self._members = materialize(active.select("node", "doc_id", "row_hash", "n_shingles", "posted", values), "members")
+        members = active.select("node", "doc_id", "row_hash", "n_shingles", "posted", values)
+        self._members = materialize(members, "members")
         self._sets = materialize(self._full_sets(texts), "shingle-sets")
 
     def groups(self) -> list[DataFrame]:
@@ -192,7 +193,7 @@ class _InvertedJoin:
         return F.ceil(F.greatest(n_nodes / self._block_nodes, n_shingles / BLOCK_SHINGLES))
 
     def _full_sets(self, texts: DataFrame) -> DataFrame:
-        """The shingle sets of the posted nodes. They are computed again, because storing all would double the corpus."""
+        """The shingle sets of the posted nodes, computed again because storing all would double the corpus."""
         wanted = self._members.select("node", F.col("doc_id").alias("of_id"), F.col("row_hash").alias("of_hash"))
         chosen = texts.join(broadcast_if_small(wanted), F.expr("doc_id <=> of_id AND row_hash = of_hash"))
         shingle_words = self._settings.shingle_words
@@ -230,7 +231,8 @@ class _InvertedJoin:
             rows = rows.withColumn(own, _block_of(f"n_{own}s"))
             rows = rows.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
             roles = F.lit(probes).alias("probes"), F.lit(not probes).alias("target")
-            return rows.select(F.xxhash64("entry", "band", "block").alias("tile"), "entry", "node", "group", "rank", *roles)
+            tile = F.xxhash64("entry", "band", "block").alias("tile")
+            return rows.select(tile, "entry", "node", "group", "rank", *roles)
 
         probes = deal(members.where("group != largest"), "band", "block", probes=True)
         return probes.unionByName(deal(members, "block", "band", probes=False))

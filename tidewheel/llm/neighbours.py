@@ -15,8 +15,14 @@ from pyspark.sql import functions as F
 
 from tidewheel.llm.batches import Batches, Columns, binary_array, list_array, map_batches, owners_of, sorted_groups
 from tidewheel.llm.hashing import hash_strings
-from tidewheel.llm.layout import broadcast_if_small
-from tidewheel.llm.proximity_graph import NO_NODE, SEARCHES_AT_ONCE, GraphSettings, beam_search, build_graph, scaled_down
+from tidewheel.llm.proximity_graph import (
+    NO_NODE,
+    SEARCHES_AT_ONCE,
+    GraphSettings,
+    beam_search,
+    build_graph,
+    scaled_down,
+)
 from tidewheel.session import materialize
 
 SHARD_VECTORS = 8192
@@ -91,7 +97,7 @@ def search_index(
 
 
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = vectors.select(F.col(id_col).cast("bigint"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
     is_not_zero = F.exists("vector", lambda component: component != 0)
     return rows.where(F.isnotnull("id") & is_finite & is_not_zero).withColumn("dims", F.size("vector"))
@@ -122,8 +128,8 @@ def _index_shard(rows: pa.RecordBatch, settings: GraphSettings) -> Columns:
     vectors, n_nodes = vectors[order], len(order)
     nodes, ids = np.unique([order.argsort()[node_of_row], rows["id"].to_numpy()], axis=1)
     ids = list_array(ids, np.searchsorted(nodes, np.arange(n_nodes + 1)))
-    edges = build_graph(vectors, settings)
-    return rows["dims"][:n_nodes], rows["shard"][:n_nodes], np.arange(n_nodes), ids, _as_lists(vectors), _as_lists(edges)
+    edges = _as_lists(build_graph(vectors, settings))
+    return rows["dims"][:n_nodes], rows["shard"][:n_nodes], np.arange(n_nodes), ids, _as_lists(vectors), edges
 
 
 def _search_shard(

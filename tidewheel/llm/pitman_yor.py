@@ -138,8 +138,8 @@ class Predictor:
         """What the customers of each cell add to that."""
         discount, is_pair = self.sampler.discount, keys >= 0
         gains = np.zeros((3, len(keys)))
-        count = customers[~is_pair]
-        gains[:, ~is_pair] = count > 0, np.log10(count + 1), np.log10(1 + (count - discount) / self._unseen_rare_weight())
+        count, unseen = customers[~is_pair], self._unseen_rare_weight()
+        gains[:, ~is_pair] = count > 0, np.log10(count + 1), np.log10(1 + (count - discount) / unseen)
 
         keys, customers = keys[is_pair], customers[is_pair]
         context, dish = np.divmod(keys, self.menu.size)

@@ -119,7 +119,8 @@ def _add_edges_back(points: np.ndarray, edges: np.ndarray, new: np.ndarray, sett
     n_held, capacity = (edges[touched] != NO_NODE).sum(axis=1), edges.shape[1]
 
     grown = np.pad(edges[touched], [(0, 0), (0, n_added.max())], constant_values=NO_NODE)
-    grown[np.repeat(np.arange(len(touched)), n_added), np.repeat(n_held - starts, n_added) + np.arange(len(ends))] = ends
+    free_slots = np.repeat(n_held - starts, n_added) + np.arange(len(ends))
+    grown[np.repeat(np.arange(len(touched)), n_added), free_slots] = ends
     overfull = np.flatnonzero(n_held + n_added > capacity)
     grown[overfull, : settings.degree] = robust_prune(points, touched[overfull], grown[overfull], settings)
     grown[overfull, settings.degree :] = NO_NODE

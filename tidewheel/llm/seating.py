@@ -46,7 +46,8 @@ class TableSampler:
         for start, end in pairwise([*run_starts(customers[shared]), len(shared)]):
             dishes = shared[start:end]
             options = np.arange(1, customers[dishes[0]] + 1)
-            logits = self._log_stirling[options[-1], options, None] + np.outer(options, np.log(self.discount * demand[dishes]))
+            per_table = np.log(self.discount * demand[dishes])
+            logits = self._log_stirling[options[-1], options, None] + np.outer(options, per_table)
             cumulative = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
             tables[dishes] += (cumulative[:-1] <= uniform_of(keys[dishes], seed) * cumulative[-1]).sum(axis=0)
 
