@@ -13,21 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewheel.llm.batches import Batches, Columns, binary_array, list_array, map_batches, owners_of, sorted_groups
-from tidewheel.llm.hashing import hash_strings
+from tidewheel.llm.batches import Batches, Columns, list_array, map_batches, owners_of, sorted_groups
 from tidewheel.llm.proximity_graph import (
     NO_NODE,
     SEARCHES_AT_ONCE,
     GraphSettings,
     beam_search,
     build_graph,
+    insertion_order,
     scaled_down,
 )
 from tidewheel.session import materialize
 
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 4096
-SEARCH_BEAM = 96
+SEARCH_BEAM = 160
 INDEX_SCHEMA = "dims int, shard bigint, node int, ids array<bigint>, vector array<double>, edges array<int>"
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
@@ -123,8 +123,7 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
 
 def _index_shard(rows: pa.RecordBatch, settings: GraphSettings) -> Columns:
     vectors, node_of_row = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
-    # The order of the hashes is as good as random, and the same in every run.
-    order = hash_strings(binary_array(vectors, np.arange(len(vectors) + 1) * vectors.shape[1])).argsort()
+    order = insertion_order(vectors)
     vectors, n_nodes = vectors[order], len(order)
     nodes, ids = np.unique([order.argsort()[node_of_row], rows["id"].to_numpy()], axis=1)
     ids = list_array(ids, np.searchsorted(nodes, np.arange(n_nodes + 1)))
@@ -137,7 +136,7 @@ def _search_shard(
 ) -> Iterator[Columns]:
     vectors = _matrix(nodes["vector"])
     points, ids = scaled_down(vectors), pc.list_slice(nodes["ids"], 0, k + 1)
-    # One more edge, to the next node in their random order, makes sure that every node can be reached.
+    # One more edge, to the next node in their order, makes sure that every node can be reached.
     edges = np.column_stack([_matrix(nodes["edges"]), np.roll(nodes["node"].to_numpy(), -1)])
     for start in range(0, len(queries), SEARCHES_AT_ONCE):
         some = queries.slice(start, SEARCHES_AT_ONCE)

@@ -1,15 +1,21 @@
-"""The robust-pruned directed graph of one shard of vectors. Searches and prunings run many at a time."""
+"""The robust-pruned directed graph of one shard of vectors. Searches and prunings run many at a time.
+
+Edges join vectors of similar direction. A search ranks nodes by their inner product with the query, and starts from
+the longest vectors, which are the likeliest answers.
+"""
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from tidewheel.llm.batches import run_starts
+from tidewheel.llm.batches import binary_array, run_starts
+from tidewheel.llm.hashing import hash_strings
 
 NO_NODE = -1
-ENTRY_NODES = 8
+ENTRY_NODES = 96
 SEARCHES_AT_ONCE = 256
 EXPANSIONS_PER_STEP = 4
+LONGEST_DISTANCE = 2
 
 
 @dataclass(frozen=True)
@@ -25,13 +31,20 @@ class GraphSettings:
     relaxation: float = 1.2
 
 
+def insertion_order(vectors: np.ndarray) -> np.ndarray:
+    """Longer vectors first, and those of about equal length in an order that is random but the same in every run."""
+    log_length = np.log2(np.abs(vectors).max(axis=1)) + np.log2(np.linalg.norm(scaled_down(vectors, axis=1), axis=1))
+    hashes = hash_strings(binary_array(vectors, np.arange(len(vectors) + 1) * vectors.shape[1]))
+    return np.lexsort([hashes, -log_length.round(1)])
+
+
 def build_graph(vectors: np.ndarray, settings: GraphSettings) -> np.ndarray:
-    """Each node's neighbours, padded with ``NO_NODE``. The vectors must be distinct and in random order.
+    """Each node's neighbours, padded with ``NO_NODE``. The vectors must be distinct and in ``insertion_order``.
 
     Nodes are inserted in growing batches. A greedy search of the graph so far proposes neighbours for each, pruning
     keeps a diverse few, and these get an edge back. Nodes may hold twice their degree before they are pruned again.
     """
-    points, degree = _onto_sphere(vectors), settings.degree
+    points, degree = _directions(vectors), settings.degree
     edges = np.full((len(points), 2 * degree), NO_NODE, np.int32)
     built = 1
     while built < len(points):
@@ -81,7 +94,8 @@ def beam_search(points: np.ndarray, edges: np.ndarray, queries: np.ndarray, widt
 def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray, settings: GraphSettings) -> np.ndarray:
     """For each of ``nodes``, keep its nearest candidate, strike out those that it covers, and repeat.
 
-    ``points`` have unit length, so half a squared distance is one less their inner product.
+    Candidates that even the strict rule spares go first, or a dense cluster would use up the degree and lose its
+    ways out. ``points`` have unit length, so half a squared distance is one less their inner product.
     """
     kept = np.full((len(nodes), settings.degree), NO_NODE, np.int32)
     for start in range(0, len(nodes), SEARCHES_AT_ONCE):
@@ -89,11 +103,12 @@ def robust_prune(points: np.ndarray, nodes: np.ndarray, candidates: np.ndarray,
         options, rows = candidates[part], np.arange(len(nodes[part]))
         ends = points[options]
         distance = np.where(options == NO_NODE, np.inf, 1 - np.matvec(ends, points[nodes[part]]))
+        to_kept = np.full(distance.shape, np.inf, np.float32)
         for slot in range(settings.degree):
-            nearest = distance.argmin(axis=1)
-            is_left = np.isfinite(distance[rows, nearest])
-            kept[part, slot] = np.where(is_left, options[rows, nearest], NO_NODE)
-            distance[settings.relaxation**2 * (1 - np.matvec(ends, ends[rows, nearest])) <= distance] = np.inf
+            nearest = (distance + LONGEST_DISTANCE * (to_kept <= distance)).argmin(axis=1)
+            kept[part, slot] = np.where(np.isfinite(distance[rows, nearest]), options[rows, nearest], NO_NODE)
+            np.minimum(to_kept, 1 - np.matvec(ends, ends[rows, nearest]), out=to_kept)
+            distance[settings.relaxation**2 * to_kept <= distance] = np.inf
             distance[rows, nearest] = np.inf
     return kept
 
@@ -103,11 +118,9 @@ def scaled_down(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
     return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
 
 
-def _onto_sphere(vectors: np.ndarray) -> np.ndarray:
-    """One more component gives all vectors the same length, so that the largest inner product is the least distance."""
-    points = scaled_down(vectors)
-    squares = np.square(points).sum(axis=1, keepdims=True)
-    return np.hstack([points, np.sqrt(squares.max() - squares)]) / np.sqrt(squares.max())
+def _directions(vectors: np.ndarray) -> np.ndarray:
+    points = scaled_down(vectors, axis=1)
+    return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
 def _add_edges_back(points: np.ndarray, edges: np.ndarray, new: np.ndarray, settings: GraphSettings) -> None:
