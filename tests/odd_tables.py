@@ -2,6 +2,7 @@
 
 import io
 import json
+import warnings
 import zipfile
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -296,9 +297,10 @@ def order_tables():
 
 
 def zipped(members, compression=zipfile.ZIP_DEFLATED):
+    """An archive of ``members``, given as a list of pairs where names repeat."""
     content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", compression) as archive:
-        for name, data in members.items():
+    with zipfile.ZipFile(content, "w", compression) as archive, warnings.catch_warnings(action="ignore"):
+        for name, data in members.items() if isinstance(members, dict) else members:
             archive.writestr(name, data)
     return content.getvalue()
 

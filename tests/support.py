@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Mapping
 from pathlib import Path
 from typing import Any
@@ -16,6 +17,8 @@ Rows = list[dict[str, Any]]
 
 def data_folder(scale: str) -> str:
     """The folder with the sample tables of one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -55,6 +58,11 @@ def rows_of(df: DataFrame) -> Rows:
     return df.toArrow().to_pylist()
 
 
+def tuples_of(df: DataFrame, *columns: str) -> Counter[tuple]:
+    """How often each combination of the given SQL expressions, or of all columns, occurs."""
+    return Counter(tuple(row.values()) for row in rows_of(df.selectExpr(*columns or ["*"])))
+
+
 def assert_same_rows(actual: DataFrame | Rows, expected: DataFrame | Rows) -> None:
     """The same columns and the same rows, as often, in any order. Doubles may differ in their last digits."""
     actual, expected = (

@@ -5,21 +5,23 @@ import io
 import re
 import zipfile
 from collections import Counter, defaultdict
+from contextlib import suppress
 from datetime import date
 from itertools import groupby
+from operator import itemgetter
 from pathlib import PurePosixPath
 from xml.dom.minidom import parseString
 from xml.parsers.expat import ExpatError
 
 import pytest
 
-from tests.support import assert_same_rows, files_below, rows_of, table_rows, write_tree
+from tests.support import assert_same_rows, files_below, rows_of, table_rows, tuples_of, write_tree
 from tidewheel.plans.landing import ledger, queries
 from tidewheel.plans.landing.drop_folder import is_archive, is_wanted_extract
 from tidewheel.plans.landing.extracts import convert_extracts
 from tidewheel.plans.landing.ledger import Conversion
 from tidewheel.plans.landing.loans import LOAN_COLUMNS, convert_to_buckets, cut_trial_extract
-from tidewheel.sources.csv_blocks import archive_blocks
+from tidewheel.sources.csv_blocks import SURPLUS, archive_blocks
 from tidewheel.sources.files import list_files
 from tidewheel.streaming.queries import stream_archive_buckets
 
@@ -42,11 +44,15 @@ def read_csv(content):
 
 
 def read_archive(content):
-    try:
+    """Each CSV member's table, which is None for a damaged member; None if the archive does not open."""
+
+    def read_member(name):
+        with suppress(zipfile.BadZipFile):
+            return read_csv(archive.read(name))
+
+    with suppress(zipfile.BadZipFile):
         archive = zipfile.ZipFile(io.BytesIO(content))
-        return {name: read_csv(archive.read(name)) for name in archive.namelist() if name.endswith(".csv")}
-    except zipfile.BadZipFile:
-        return None
+        return {name: read_member(name) for name in archive.namelist() if name.endswith(".csv")}
 
 
 def read_workbook(content):
@@ -104,7 +110,7 @@ def loan_rows(data_dir):
             **{column: dict(zip(header, record)).get(column) for column in LOAN_COLUMNS},
         }
         for path, content in sorted(landed(data_dir, ARCHIVES).items())
-        for name, (header, records) in sorted((read_archive(content) or {}).items())
+        for name, (header, records) in sorted(filter(itemgetter(1), (read_archive(content) or {}).items()))
         for record_no, record in enumerate(records, start=1)
     ]
 
@@ -254,7 +260,7 @@ def is_day(text):
         return False
 
 
-def test_inferred_types_and_their_drift(spark, data_dir):
+def inferred_type(values):
     tests = {
         "empty": lambda text: False,
         "bigint": lambda text: re.fullmatch("-?[0-9]+", text) and -(2**63) <= int(text) < 2**63,
@@ -263,6 +269,36 @@ def test_inferred_types_and_their_drift(spark, data_dir):
         "date": is_day,
         "string": lambda text: True,
     }
+    return next(kind for kind, fits in tests.items() if all(map(fits, values)))
+
+
+def test_sheets_become_typed_tables(spark, data_dir, sheets):
+    cells = defaultdict(list)
+    for path, _, name, grid in sheets:
+        for column_no in {column_no for _, column_no in grid}:
+            *earlier, heading = (grid.get((1, no + 1)) for no in range(column_no))
+            if not heading or heading in earlier or heading.startswith("Unnamed: "):
+                heading = f"Unnamed: {column_no - 1}"
+            if not (name == "store" and heading.startswith("Column")):
+                records = {row_no for row_no, _ in grid} - {1}
+                cells[heading, name.split(".")[0]] += [(path, name, no, grid.get((no, column_no))) for no in records]
+    readers = {
+        "bigint": int,
+        "double": float,
+        "boolean": lambda text: text.lower() == "true",
+        "date": date.fromisoformat,
+        "string": str,
+    }
+    expected = Counter()
+    for column, found in cells.items():
+        kind = inferred_type([text for *_, text in found if text]).replace("empty", "string")
+        for *origin, text in found:
+            values = [read(text) if text and name == kind else None for name, read in readers.items()]
+            expected[(*origin, *column, kind, *values)] += 1
+    assert tuples_of(queries.workbooks_to_typed_parquet(spark, data_dir)) == expected
+
+
+def test_inferred_types_and_their_drift(spark, data_dir):
     expected = []
     for path, content in landed(data_dir, EXTRACTS).items():
         header, records = read_csv(content) or ([], [])
@@ -275,7 +311,7 @@ def test_inferred_types_and_their_drift(spark, data_dir):
                     "dataset": PurePosixPath(path).name.split(".")[0],
                     "column_name": name,
                     "n_values": len(values),
-                    "inferred_type": next(kind for kind, fits in tests.items() if all(map(fits, values))),
+                    "inferred_type": inferred_type(values),
                 }
             )
     for _, columns in grouped(expected, lambda row: (row["dataset"], row["column_name"])):
@@ -304,7 +340,7 @@ def test_extract_tree_is_accounted_for(spark, data_dir):
 
 def test_datasets_are_typed_without_loss(spark, drop_folder, tmp_path):
     convert_extracts(list_files(spark, drop_folder).where(is_wanted_extract()), str(tmp_path))
-    stores = spark.read.parquet(str(tmp_path / "parquet/store")).drop("file_path", "record_no")
+    stores = spark.read.parquet(str(tmp_path / "parquet/store")).drop("file_path", "record_no", SURPLUS)
     assert_same_rows(
         stores,
         [

@@ -1,19 +1,23 @@
 import csv
 import io
 import zipfile
+from collections import defaultdict
+from dataclasses import replace
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.odd_tables import zipped
 from tests.support import assert_same_rows, rows_of, write_tree
 from tidewheel.session import literal_table
-from tidewheel.sources import csv_blocks, files
+from tidewheel.sources import csv_blocks, files, lines
 from tidewheel.sources.databases import embedded_database, load_table, read_query
 from tidewheel.sources.files import list_files
+from tidewheel.storage import Folder
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
@@ -26,19 +30,46 @@ def test_blocks_hold_the_same_records_wherever_they_are_cut(body, block_bytes):
     expected = [record for record in csv.reader(io.StringIO(text, newline="")) if record][1:]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
-        blocks = [block for block in csv_blocks._cut(io.BytesIO(text.encode()), "") if block["n_records"]]
+        blocks = [block for block in csv_blocks._cut(io.BytesIO(text.encode())) if block["n_records"]]
     columns = [csv_blocks._fields(block["records"], block["n_records"], 3) for block in blocks]
     records = [record for fields in columns for record in zip(*[values.to_pylist() for values in fields])]
-    assert records == [tuple(value or None for value in [*record, "", ""][:3]) for record in expected]
+    whole = [values + ([] if surplus is None else csv_blocks._split(surplus)) for *values, surplus in records]
+    assert whole == [[value or None for value in record + [""] * (3 - len(record))] for record in expected]
+
+
+@settings(max_examples=400, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from(["a", "aaaa", ",", '"', '""', "\n"]), max_size=60).map("".join), st.integers(1, 5))
+def test_an_overlong_record_is_set_aside_whole_and_costs_no_other(body, block_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(csv_blocks, "BLOCK_BYTES", block_bytes)
+        patch.setattr(csv_blocks, "MAX_RECORD_BYTES", 6)
+        blocks = list(csv_blocks._cut(io.BytesIO(f"x,y\n{body}".encode())))
+    found = defaultdict(bytes)
+    for block in blocks:
+        if "error" in block:
+            found[int(block["error"].split()[1])] += block["records"]
+        else:
+            found.update(enumerate(csv_blocks.RECORD.findall(block.get("records", b"")), block["first_record_no"]))
+    assert found == dict(enumerate(csv_blocks.RECORD.findall(body.encode()), 1))
+    assert sum(block.get("first_record_no") == 1 for block in blocks) == 1
+
+
+@settings(max_examples=300, deadline=None, derandomize=True)
+@given(st.lists(st.sampled_from([b"a", b"\r", b"\n", b"\r\n"]), max_size=20).map(b"".join), st.integers(1, 5))
+def test_lines_are_the_same_wherever_blocks_are_cut(content, block_bytes):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(lines, "BLOCK_BYTES", block_bytes)
+        any_end, crlf = (sum(lines.line_blocks(io.BytesIO(content), end), []) for end in (None, "\r\n"))
+    assert (any_end, crlf) == (content.splitlines() or [b""], content.removesuffix(b"\r\n").split(b"\r\n"))
 
 
 def test_a_large_member_is_parsed_by_several_tasks_in_order(spark, tmp_path):
     n_records = 200_000
     member = "id,text\n" + "".join(f'{number},"{"x" * 200}\n{number}"\n' for number in range(1, n_records + 1))
-    archives = {"large.zip": zipped({"a.csv": member}), "bad.zip": zipped({"a.csv": member, "b.csv": b"\xff"})}
-    write_tree(tmp_path, archives)
+    # The second member is damaged on purpose, so late that most of its blocks have been stored by then.
+    write_tree(tmp_path, {"large.zip": zipped({"a.csv": member, "b.csv": member.encode() + b"\xff"})})
     blocks = csv_blocks.archive_blocks(list_files(spark, str(tmp_path)))
-    assert [row["file_path"] for row in rows_of(blocks.where("file_path = 'bad.zip'"))] == ["bad.zip"]
+    assert [row["error"][:9] for row in rows_of(blocks.where("table_name = 'b.csv'"))] == ["Not UTF-8"]
     records = csv_blocks.parse_columns(blocks, {"id": "id"}).selectExpr("*", "spark_partition_id() AS task")
     totals = records.selectExpr("count(*)", "count_if(id = record_no)", "count(DISTINCT task) > 1").first()
     assert tuple(totals) == (n_records, n_records, True)
@@ -46,21 +77,34 @@ def test_a_large_member_is_parsed_by_several_tasks_in_order(spark, tmp_path):
 
 @settings(max_examples=400, deadline=None, derandomize=True)
 @given(st.sampled_from([zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2]), st.data())
-def test_a_damaged_archive_gives_whole_members_or_only_an_error(compression, data):
+def test_a_damaged_archive_gives_whole_members_or_errors(compression, data):
     # The archive is made up for the test, and damaged on purpose.
     content = bytearray(zipped({"a.csv": "id\n" + "1\n" * 50, "b.csv": "id\n" + "2\n" * 50}, compression))
     content[data.draw(st.integers(0, len(content) - 1))] = data.draw(st.integers(0, 255))
-    rows = list(files._rows_or_error(csv_blocks._cut_members(io.BytesIO(content)), max_held=10))
-    assert [list(row) for row in rows] == [["error", "_retracts"]] or all(row["n_records"] == 50 for row in rows)
+    rows = list(files.rows_or_error(csv_blocks._cut_members(io.BytesIO(content)), max_held=10))
+    assert len({row["_part"] for row in rows}) == len(rows)
+    assert all(row.get("n_records") == (None if "error" in row else 50) for row in rows)
 
 
-def test_a_storage_failure_is_not_mistaken_for_damage():
-    def unreachable():
+@pytest.mark.parametrize("failure", [ConnectionResetError, KeyError, RuntimeError, ValueError])
+def test_a_storage_failure_or_a_bug_is_not_mistaken_for_damage(failure):
+    def failing():
         yield {}
-        raise ConnectionResetError
+        raise failure
+
+    with pytest.raises(failure):
+        list(files.rows_or_error(failing(), max_held=10))
+
+
+def test_top_folders_are_listed_by_several_tasks(spark, tmp_path, monkeypatch):
+    write_tree(tmp_path, {f"folder {number}/file": b"" for number in range(20)})
+    entries = Folder.entries
+
+    def signed_by_task(*arguments):
+        return [replace(entry, modified_ns=TaskContext.get().partitionId()) for entry in entries(*arguments)]
 
-    with pytest.raises(ConnectionResetError):
-        list(files._rows_or_error(unreachable(), max_held=10))
+    monkeypatch.setattr(Folder, "entries", signed_by_task)
+    assert list_files(spark, str(tmp_path)).files.select("modified_ns").distinct().count() > 1
 
 
 def test_listing_finds_every_file_at_any_depth(spark, tmp_path):

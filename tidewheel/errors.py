@@ -7,3 +7,7 @@ class DataQualityError(ValueError):
 
 class ReconciliationError(RuntimeError):
     """The rows written do not add up to the rows read."""
+
+
+class DamagedFileError(Exception):
+    """A file, or one table in it, cannot be read because of what it holds. Jobs quarantine it and go on."""

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.functions.numbers import NUMBER_PATTERNS
@@ -22,6 +22,13 @@ def clean_name(heading: str) -> str:
     return heading.translate(NAME_REPLACEMENTS).lower()
 
 
+def cleaned_name(heading: Column) -> Column:
+    """``clean_name`` as an expression."""
+    for character, replacement in NAME_REPLACEMENTS.items():
+        heading = F.replace(heading, F.lit(chr(character)), F.lit(replacement))
+    return F.lower(heading)
+
+
 def distinct_names(names: Iterable[str | None], reserved: Iterable[str] = ()) -> list[str]:
     """Make ``names`` usable side by side: name the blank ones and number repeats, ignoring case."""
     taken = {name.lower() for name in reserved}
@@ -47,18 +54,16 @@ def drop_families(df: DataFrame, prefixes: Sequence[str], names: Sequence[str] =
     return df.drop(*[column for column in df.columns if in_families(column, prefixes, names)])
 
 
-def cast_text_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Give text columns their types. A value that does not fit, or is no plain number, becomes null."""
+def typed_sql(column: str, data_type: str) -> str:
+    """SQL for the text ``column`` as ``data_type``. A value that does not fit, or is no plain number, becomes null."""
+    name, pattern = quoted(column), NUMBER_PATTERNS.get(data_type)
+    value = f"IF({name} RLIKE r'{pattern}', {name}, NULL)" if pattern else name
+    return name if data_type == "string" else f"try_cast({value} AS {data_type})"
 
-    def typed(column: str) -> str:
-        name, data_type = quoted(column), types.get(column, "string")
-        if data_type == "string":
-            return name
-        pattern = NUMBER_PATTERNS.get(data_type)
-        value = f"IF({name} RLIKE r'{pattern}', {name}, NULL)" if pattern else name
-        return f"try_cast({value} AS {data_type}) AS {name}"
 
-    return df.selectExpr(*map(typed, df.columns))
+def cast_text_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give the text columns in ``types`` their types, as ``typed_sql`` does."""
+    return df.selectExpr(*(f"{typed_sql(name, types.get(name, 'string'))} AS {quoted(name)}" for name in df.columns))
 
 
 def with_iso_times(df: DataFrame) -> DataFrame:

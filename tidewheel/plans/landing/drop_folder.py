@@ -43,8 +43,10 @@ def file_kind() -> Column:
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
-    """The ``file_path`` and ``error`` of each file that its parser refused."""
-    return parsed.where("error IS NOT NULL").select("file_path", "error")
+    """What a parser refused, with the ``error``: whole files, single tables, and overlong records with their bytes."""
+    details = {"table_name": "string", "records": "binary"}
+    optional = [name if name in parsed.columns else f"{kind}(NULL) AS {name}" for name, kind in details.items()]
+    return parsed.where("error IS NOT NULL").selectExpr("file_path", *optional, "error")
 
 
 def quarantine_unreadable(parsed: DataFrame, path: str) -> None:
@@ -52,4 +54,4 @@ def quarantine_unreadable(parsed: DataFrame, path: str) -> None:
     found = Observation()
     overwrite_table(unreadable(parsed).observe(found, F.count("*").alias("n_files")), path)
     if found.get["n_files"]:
-        logger.warning("%d unreadable files are listed in %s", found.get["n_files"], path)
+        logger.warning("%d unreadable files or parts of files are listed in %s", found.get["n_files"], path)

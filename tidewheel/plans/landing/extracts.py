@@ -3,9 +3,8 @@
 The *dataset* of a file is its base name up to the first dot.
 """
 
-from collections import defaultdict
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,16 +13,17 @@ from tidewheel.functions.paths import base_name, safe_file_name, stem
 from tidewheel.operators.columns import cast_text_columns, distinct_names, quoted
 from tidewheel.operators.quality import reconcile
 from tidewheel.operators.type_inference import lossless_fits, parse_fits, type_mask, type_name
+from tidewheel.plans.landing.datasets import dataset_layouts, write_each
 from tidewheel.plans.landing.drop_folder import quarantine_unreadable
-from tidewheel.session import literal_table, materialize, run_concurrently
+from tidewheel.session import materialize, run_concurrently
 from tidewheel.sinks.formats import overwrite_csv, overwrite_table
-from tidewheel.sources.csv_blocks import csv_blocks, parse_cells, parse_columns, records_read
+from tidewheel.sources.csv_blocks import SURPLUS, csv_blocks, parse_cells, parse_columns, records_read
 from tidewheel.sources.files import FileSet
 
 # Files of this name end in empty columns whose names start like this.
 FILLER_FILE = "store.csv"
 FILLER_PREFIX = "Column"
-ORIGIN_COLUMNS = ["file_path", "table_name", "record_no"]
+ORIGIN_COLUMNS = ["file_path", "table_no", "table_name", "record_no", SURPLUS]
 
 
 def infer_types(extracts: FileSet) -> DataFrame:
@@ -49,18 +49,19 @@ def convert_extracts(extracts: FileSet, target: str) -> DataFrame:
     spark = extracts.files.sparkSession
     # Stored by dataset, so that writing one dataset does not read the others.
     blocks = csv_blocks(extracts, partition_by={"folder": safe_file_name(stem("file_path"))})
-    _, layouts = run_concurrently(
-        spark, [lambda: quarantine_unreadable(blocks, f"{target}/quarantine"), lambda: _dataset_layouts(blocks)]
+    write, counts = partial(_write_dataset, blocks, target), "file_path string, n_rows bigint, n_values bigint"
+    _, written = run_concurrently(
+        spark,
+        [
+            lambda: quarantine_unreadable(blocks, f"{target}/quarantine"),
+            lambda: write_each(dataset_layouts(_kept_columns(blocks)), write, counts),
+        ],
     )
-    copies = run_concurrently(spark, [partial(_write_dataset, blocks, target, *layout) for layout in layouts.items()])
-    nothing = literal_table(spark, [], "file_path string, n_values int")
-    written = reduce(DataFrame.union, copies, nothing).groupBy("file_path")
-    written = materialize(written.agg(F.count("*").alias("n_rows"), F.sum("n_values").alias("n_values")), "copies")
     reconcile(records_read(blocks, ["file_path"]), written, ["file_path"])
 
     header = F.coalesce("header", F.array())
     kept = F.filter(header, lambda name: ~_is_filler(name))
-    files = blocks.where("first_record_no = 1 OR error IS NOT NULL").select(
+    files = blocks.where("first_record_no = 1 OR table_no IS NULL").select(
         "file_path",
         stem("file_path").alias("dataset"),
         kept.alias("column_names"),
@@ -96,30 +97,26 @@ def _profile_columns(blocks: DataFrame, fits: Callable[[Column], dict[str, Colum
     )
 
 
-def _dataset_layouts(blocks: DataFrame) -> dict[str, list[Row]]:
-    """The ordered columns of each dataset, by its folder. These are the schemas to write, so they are collected."""
-    columns = (
-        _profile_columns(blocks, lossless_fits)
-        .where(~_is_filler(F.col("column_name")))
-        .groupBy(safe_file_name(F.col("dataset")).alias("folder"), "distinct_name")
-        .agg(F.min("column_no").alias("column_no"), type_name(F.bit_and("mask")).alias("data_type"))
-    )
-    layouts = defaultdict(list)
-    for column in sorted(columns.collect(), key=lambda column: (column.column_no, column.distinct_name)):
-        layouts[column.folder].append(column)
-    return layouts
+def _kept_columns(blocks: DataFrame) -> DataFrame:
+    kept = _profile_columns(blocks, lossless_fits).where(~_is_filler(F.col("column_name")))
+    named = kept.withColumnsRenamed({"distinct_name": "name", "column_no": "place"})
+    return named.withColumn("folder", safe_file_name(F.col("dataset")))
 
 
 def _write_dataset(blocks: DataFrame, target: str, folder: str, columns: list[Row]) -> DataFrame:
-    """Write both copies of one dataset, and return the file and the number of values of each stored row."""
-    names = dict(zip(distinct_names([column.distinct_name for column in columns], ORIGIN_COLUMNS), columns))
-    sources = {name: column.distinct_name for name, column in names.items()}
+    """Write both copies of one dataset, and count the stored rows and values of each file."""
+    names = dict(zip(distinct_names([column.name for column in columns], ORIGIN_COLUMNS), columns))
+    sources = {name: column.name for name, column in names.items()}
     # Another file of the dataset may have a real column with a filler's name, so fillers lose their names.
     named = F.zip_with("header", "columns", lambda written, name: F.when(~_is_filler(written), name))
     own_blocks = blocks.where(F.col("folder") == folder).withColumn("columns", named)
-    text = parse_columns(own_blocks, sources).drop("table_name")
+    text = parse_columns(own_blocks, sources).select("file_path", "record_no", SURPLUS, *map(quoted, names))
     typed = cast_text_columns(text, {name: column.data_type for name, column in names.items()})
-    overwrite_csv(text, f"{target}/csv/{folder}")
-    stored = overwrite_table(typed, f"{target}/parquet/{folder}")
+    copies = [
+        lambda: overwrite_csv(text, f"{target}/csv/{folder}"),
+        lambda: overwrite_table(typed, f"{target}/parquet/{folder}"),
+    ]
+    _, stored = run_concurrently(blocks.sparkSession, copies)
     filled = ", ".join(f"nvl2({quoted(name)}, 1, NULL)" for name in names)
-    return stored.selectExpr("file_path", f"size(array_compact(array({filled}))) AS n_values")
+    n_values = F.expr(f"sum(size(array_compact(array({filled})))) AS n_values")
+    return stored.groupBy("file_path").agg(F.count("*").alias("n_rows"), n_values)

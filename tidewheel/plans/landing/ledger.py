@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.operators.quality import reconcile
+from tidewheel.operators.ranking import first_per_key
 from tidewheel.plans.landing.drop_folder import file_kind, unreadable
 from tidewheel.session import materialize, run_concurrently, scratch_scope
 from tidewheel.sinks.batches import BATCH_ID, BatchTable
@@ -16,6 +17,8 @@ from tidewheel.sources.files import FileSet, list_files
 from tidewheel.sources.workbooks import sheet_rows
 
 FILES_PER_COMMIT = 200_000
+# A file counts as converted only while these are unchanged.
+FILE_STAMP = ["file_size", "modified_ns"]
 
 
 @dataclass(frozen=True)
@@ -23,23 +26,32 @@ class Conversion:
     """The tables that a conversion keeps in ``target``.
 
     ``ledger`` has one row per file. ``tables`` has the header of every CSV file, archive member and sheet, and
-    ``rows`` their rows as arrays of text. ``quarantine`` lists the unreadable files. Files are converted in
-    batches, and a batch counts once its ledger rows are complete.
+    ``rows`` their rows as arrays of text. ``quarantine`` lists what could not be read. Files are converted in
+    batches, and a batch counts once its ledger rows are complete. A file that is replaced is converted again.
     """
 
     spark: SparkSession
     target: str
 
     def read(self, table: str) -> DataFrame:
-        """One of the four tables, without anything that a stopped batch left behind."""
-        return self._table(table).read(self._table("ledger").committed()).drop(BATCH_ID)
+        """One of the four tables, without what a stopped batch or an earlier version of a file left behind."""
+        done = self._table("ledger").committed()
+        rows = self._table(table).read(done)
+        if len(done) > 1:
+            versions = self._table("ledger").read(done).select("file_path", BATCH_ID)
+            superseded = versions.subtract(first_per_key(versions, ["file_path"], [F.desc(BATCH_ID)]))
+            rows = rows.join(materialize(superseded, "superseded-files"), versions.columns, "left_anti")
+        return rows.drop(BATCH_ID)
 
     def run(self, source: str, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
-        """Convert the files below ``source`` that the ledger does not list yet, and return the ledger."""
+        """Convert the files below ``source`` that are new or have changed, and return the ledger."""
         done = self._table("ledger").committed()
         listing = list_files(self.spark, source)
         with scratch_scope(self.spark):
-            pending = listing.files.join(self.read("ledger"), "file_path", "left_anti") if done else listing.files
+            pending = listing.files
+            if done:
+                stamped = {"stamp": F.struct("file_path", *FILE_STAMP)}
+                pending = pending.withColumns(stamped).join(self.read("ledger").withColumns(stamped), "stamp", "anti")
             pending = materialize(pending.withColumn("file_kind", file_kind()), "pending-files")
             n_batches = max(math.ceil(pending.count() / files_per_commit), 0 if done else 1)
             for batch_no in range(n_batches):
@@ -64,7 +76,8 @@ class Conversion:
             ],
         )
         blocks = members.union(extracts)
-        sheets = sheets.withColumns({"table_name": F.col("sheet_name"), "record_no": F.col("row_no") - 1})
+        sheets = sheets.withColumnsRenamed({"sheet_no": "table_no", "sheet_name": "table_name"})
+        sheets = sheets.withColumn("record_no", F.col("row_no") - 1)
         records = parse_cells(blocks)
         records = records.union(sheets.where("record_no > 0").select(*records.columns))
         found, stored = run_concurrently(
@@ -76,32 +89,34 @@ class Conversion:
             [
                 lambda: reconcile(found, written, ["file_path"]),
                 lambda: write("tables", found.where("error IS NULL").drop("error")),
-                lambda: write("quarantine", unreadable(found)),
+                lambda: write("quarantine", unreadable(blocks).union(unreadable(sheets))),
             ],
         )
         self._table("ledger").write(_ledger_rows(batch.files, found), batch_id)
 
 
 def _tables_found(blocks: DataFrame, sheets: DataFrame) -> DataFrame:
-    """One row per table with its ``header`` and the ``n_rows`` read, and one per unreadable file."""
-    table = ["file_path", "table_name", "error"]
-    pieces = blocks.selectExpr(*table, "0 AS sheet_no", "header", "n_records AS n_rows").union(
-        sheets.selectExpr(*table, "sheet_no", "IF(record_no = 0, cells, NULL)", "bigint(record_no > 0)")
+    """One row per table with its ``header`` and the ``n_rows`` read, and one per unreadable table or file."""
+    table = ["file_path", "table_no", "table_name", "error"]
+    blocks = blocks.where("error IS NULL OR records IS NULL")
+    pieces = blocks.selectExpr(*table, "header", "n_records AS n_rows").union(
+        sheets.selectExpr(*table, "IF(record_no = 0, cells, NULL)", "bigint(record_no > 0)")
     )
     header, n_rows = F.coalesce(F.max("header"), F.array()), F.coalesce(F.sum("n_rows"), F.lit(0))
-    return pieces.groupBy(*table, "sheet_no").agg(header.alias("header"), n_rows.alias("n_rows")).drop("sheet_no")
+    return pieces.groupBy(*table).agg(header.alias("header"), n_rows.alias("n_rows"))
 
 
 def _ledger_rows(files: DataFrame, found: DataFrame) -> DataFrame:
+    """An archive that opens is converted; its damaged members count as tables, and show in the quarantine."""
     totals = found.groupBy("file_path").agg(
-        F.count("error").alias("n_errors"),
-        F.count("table_name").cast("int").alias("n_tables"),
+        F.count_if(F.isnull("table_no")).alias("n_refusals"),
+        F.count("table_no").cast("int").alias("n_tables"),
         F.sum("n_rows").alias("n_rows"),
     )
     status = (
         F.when(F.col("file_kind") == "other", "skipped")
-        .when(F.col("n_errors") > 0, "unreadable")
+        .when(F.col("n_refusals") > 0, "unreadable")
         .otherwise("converted")
     )
-    ledger = files.join(totals, "file_path", "left").fillna(0)
-    return ledger.select("file_path", "file_kind", status.alias("status"), "n_tables", "n_rows")
+    ledger = files.join(totals, "file_path", "left").fillna(0, ["n_tables", "n_rows"])
+    return ledger.select("file_path", "file_kind", status.alias("status"), "n_tables", "n_rows", *FILE_STAMP)

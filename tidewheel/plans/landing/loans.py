@@ -5,15 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewheel.errors import DataQualityError
 from tidewheel.functions.numbers import digit_bucket
 from tidewheel.operators.columns import distinct_names
 from tidewheel.operators.quality import reconcile
 from tidewheel.operators.ranking import with_running_total
 from tidewheel.plans.landing.drop_folder import quarantine_unreadable
 from tidewheel.session import materialize, scratch_scope
+from tidewheel.sinks.batches import BATCH_ID
 from tidewheel.sinks.files import write_csv_file
 from tidewheel.sinks.formats import overwrite_table
-from tidewheel.sources.csv_blocks import archive_blocks, parse_columns, records_read
+from tidewheel.sources.csv_blocks import SURPLUS, archive_blocks, parse_columns, records_read
 from tidewheel.sources.files import FileSet
 
 # The columns that the loan files are known to have.
@@ -30,7 +32,9 @@ LOAN_COLUMNS = [
     "denial_reason",
 ]
 MEMBER = ["file_path", "member_name"]
-ADDED_COLUMNS = [*MEMBER, "table_name", "record_no", "partition_key", "position"]
+ADDED_COLUMNS = [*MEMBER, "table_no", "table_name", "record_no", SURPLUS, "partition_key", "position", BATCH_ID]
+# More different headings than this are data that was mistaken for headers, and no table could hold them.
+MAX_COLUMNS = 10_000
 BUCKETS = 10
 TRIAL_RECORDS = 1_000_000
 # The sketch's counts are off by less than one record in a thousand with this many counters.
@@ -38,7 +42,7 @@ SKETCH_COUNTERS = 10_000
 
 
 def unpack_archives(archives: FileSet, quarantine: str) -> DataFrame:
-    """The stored blocks of all CSV members. Unreadable archives give none and are listed at ``quarantine``."""
+    """The stored blocks of all CSV members. Unreadable archives and members are listed at ``quarantine``."""
     blocks = archive_blocks(archives)
     quarantine_unreadable(blocks, quarantine)
     return blocks
@@ -52,8 +56,10 @@ def loan_records(blocks: DataFrame, columns: Sequence[str] = LOAN_COLUMNS) -> Da
 
 def all_columns(blocks: DataFrame) -> list[str]:
     """The known columns, followed by any others that some header names."""
-    found = blocks.select(F.explode("columns").alias("name")).agg(F.collect_set("name")).first()[0]
-    return [*LOAN_COLUMNS, *sorted(set(found) - set(LOAN_COLUMNS))]
+    found = blocks.select(F.explode("columns").alias("name")).distinct().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
+        raise DataQualityError(f"The headers name more than {MAX_COLUMNS} different columns")
+    return [*LOAN_COLUMNS, *sorted({row.name for row in found} - set(LOAN_COLUMNS))]
 
 
 def with_bucket(records: DataFrame, buckets: int = BUCKETS) -> DataFrame:
@@ -87,21 +93,22 @@ def cut_trial_extract(blocks: DataFrame, file: str, size: int = TRIAL_RECORDS) -
 
     Positions follow from the members' record counts, so blocks beyond the extract are never parsed.
     """
-    sizes = records_read(blocks, ["file_path", "table_name"]).where("n_rows > 0")
-    members = with_running_total(sizes, "through", F.col("n_rows"), ["file_path", "table_name"])
+    table = ["file_path", "table_name", "table_no"]
+    members = with_running_total(records_read(blocks, table).where("n_rows > 0"), "through", F.col("n_rows"), table)
 
     def within(position: Column) -> Column:
         return position <= size if size > 0 else F.lit(True)
 
-    members = members.select("file_path", "table_name", (F.col("through") - F.col("n_rows")).alias("position"))
+    members = members.select(*table, (F.col("through") - F.col("n_rows")).alias("position"))
     members = materialize(members.where(within(F.col("position") + 1)), "member-offsets")
-    needed = blocks.join(members, ["file_path", "table_name"])
+    needed = blocks.join(members, table)
     needed = needed.where(within(F.col("position") + F.col("first_record_no")))
     records = loan_records(needed, all_columns(needed))
-    placed = records.join(members.withColumnRenamed("table_name", "member_name"), MEMBER)
+    placed = records.join(members.drop("table_name"), ["file_path", "table_no"])
     placed = placed.withColumn("position", F.col("position") + F.col("record_no"))
     extract = materialize(placed.where(within(F.col("position"))), "trial-extract")
-    write_csv_file(extract, file, ["position"], [name for name in records.columns if name not in ADDED_COLUMNS])
+    columns = [name for name in records.columns if name not in ADDED_COLUMNS]
+    write_csv_file(extract, file, ["position"], columns, rest=F.col(SURPLUS))
     return extract.groupBy(*MEMBER).agg(
         F.count("*").alias("n_taken"),
         F.min("position").alias("first_position"),

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tidewheel.plans.landing import loans
 from tidewheel.plans.landing.drop_folder import EXTRACT_FOLDER, is_archive, is_extract, is_wanted_extract, is_workbook
 from tidewheel.plans.landing.extracts import convert_extracts, infer_types
-from tidewheel.plans.landing.ledger import Conversion
+from tidewheel.plans.landing.ledger import FILE_STAMP, Conversion
+from tidewheel.plans.landing.sheet_tables import convert_workbooks
 from tidewheel.plans.landing.sheets import export_sheets, read_sheets
 from tidewheel.session import scratch_folder, spread
 from tidewheel.sinks.files import write_files
-from tidewheel.sources.csv_blocks import archive_blocks
+from tidewheel.sources.csv_blocks import SURPLUS, archive_blocks
 from tidewheel.sources.files import FileSet, list_files, with_file_text
 from tidewheel.sources.tables import read_table
 
@@ -21,7 +22,8 @@ from tidewheel.sources.tables import read_table
 def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All zip archives as one table of text records that remember where they came from."""
     archives = _restored(spark, data_dir, is_archive())
-    return loans.loan_records(loans.unpack_archives(archives, scratch_folder(spark, "unreadable-archives")))
+    blocks = loans.unpack_archives(archives, scratch_folder(spark, "unreadable-archives"))
+    return loans.loan_records(blocks).drop("table_no", SURPLUS)
 
 
 def archive_to_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,6 +63,11 @@ def workbook_sheets_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def workbooks_to_typed_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write one typed Parquet table per sheet name, and show every stored value with its column's name and type."""
+    return convert_workbooks(_restored(spark, data_dir, is_workbook()), scratch_folder(spark, "sheet-tables"))
+
+
 def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inferred type of every column of every CSV extract, marking those that drift within a dataset."""
     return infer_types(_in_table(spark, data_dir, is_extract()))
@@ -75,14 +82,14 @@ def csv_tree_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def convert_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the whole drop folder to Parquet, and return the ledger with one row per file."""
     source = _restore(_in_table(spark, data_dir, F.lit(True)))
-    return Conversion(spark, scratch_folder(spark, "converted")).run(source)
+    return Conversion(spark, scratch_folder(spark, "converted")).run(source).drop(*FILE_STAMP)
 
 
 def landing_table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table that the conversion finds in the drop folder, with its header and its number of rows."""
     conversion = Conversion(spark, scratch_folder(spark, "converted"))
     conversion.run(_restore(_in_table(spark, data_dir, F.lit(True))))
-    return conversion.read("tables")
+    return conversion.read("tables").drop("table_no")
 
 
 def _in_table(spark: SparkSession, data_dir: str, wanted: Column) -> FileSet:

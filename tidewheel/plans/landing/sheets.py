@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from tidewheel.functions.csv_fields import quote_field
 from tidewheel.functions.paths import safe_file_name
 from tidewheel.plans.landing.drop_folder import quarantine_unreadable
-from tidewheel.sinks.files import write_documents, write_manifest
+from tidewheel.sinks.files import overwrite_text_files, write_manifest
 from tidewheel.sources.files import FileSet
 from tidewheel.sources.workbooks import sheet_rows
 
 SHEET = ["file_path", "sheet_no", "sheet_name"]
+SHEET_FILE = "sheet.csv"
 
 
 def read_sheets(workbooks: FileSet, quarantine: str) -> DataFrame:
@@ -23,26 +24,23 @@ def read_sheets(workbooks: FileSet, quarantine: str) -> DataFrame:
 def export_sheets(workbooks: FileSet, target: str) -> DataFrame:
     """Write each sheet's grid, from A1 to its last filled row and column, and return the manifest of sheets.
 
-    ``csv_path`` names the file relative to ``target``. A rerun replaces the files.
+    ``csv_path`` names the file relative to ``target``. A rerun replaces the folder ``sheets`` as a whole.
     """
     rows = read_sheets(workbooks, f"{target}/quarantine").fillna(0, ["row_no"])
-    csv_path = F.format_string(
-        "sheets/%s/%d-%s.csv", safe_file_name(F.col("file_path")), "sheet_no", safe_file_name(F.col("sheet_name"))
-    )
+    rows = rows.withColumn("key", safe_file_name(F.concat_ws(" ", "sheet_no", "file_path")))
 
     # The file format caps a sheet at about a million rows, which bounds these windows.
-    sheet = Window.partitionBy(*SHEET)
+    sheet = Window.partitionBy("key")
     width, n_cells = F.max(F.array_size("cells")).over(sheet), F.array_size("cells")
     n_blank_before = F.col("row_no") - F.lag("row_no").over(sheet.orderBy("row_no")) - 1
     lines = F.concat(
         F.repeat(F.concat(F.repeat(F.lit(","), width - 1), F.lit("\n")), n_blank_before.cast("int")),
         F.array_join(F.transform("cells", quote_field), ","),
         F.repeat(F.lit(","), width - n_cells),
-        F.lit("\n"),
     )
-    pieces = rows.select(csv_path.alias("file_path"), "row_no", lines.alias("lines"))
-    write_documents(pieces, target, ["row_no"], "lines")
-    sizes = rows.groupBy(*SHEET).agg(
+    overwrite_text_files(rows.withColumn("line", lines), f"{target}/sheets", ["row_no"], SHEET_FILE)
+    csv_path = F.format_string(f"sheets/key=%s/{SHEET_FILE}", "key").alias("csv_path")
+    sizes = rows.groupBy(*SHEET, csv_path).agg(
         F.max("row_no").alias("n_rows"), F.coalesce(F.max(n_cells), F.lit(0)).alias("n_columns")
     )
-    return write_manifest(sizes.withColumn("csv_path", csv_path), target)
+    return write_manifest(sizes, target)

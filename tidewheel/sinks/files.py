@@ -80,10 +80,12 @@ def write_lines(
     write_documents(pieces.withColumn("file_path", F.lit(name)), path or ".", ["_rank", *order], "_text")
 
 
-def write_csv_file(rows: DataFrame, file: str, order: Sequence[str], columns: Sequence[str]) -> None:
-    """Write ``columns`` as one CSV file with a header, in ``order``."""
+def write_csv_file(
+    rows: DataFrame, file: str, order: Sequence[str], columns: Sequence[str], rest: Column | None = None
+) -> None:
+    """Write ``columns`` as one CSV file with a header, in ``order``. ``rest`` is CSV text to continue a record with."""
     header = F.concat_ws(",", *[quote_field(F.lit(name)) for name in columns])
-    line = F.concat_ws(",", *[quote_field(F.col(quoted(name)).cast("string")) for name in columns])
+    line = F.concat_ws(",", *[quote_field(F.col(quoted(name)).cast("string")) for name in columns], F.lit(rest))
     write_lines(rows, file, order, line, before=F.concat(header, F.lit("\n")))
 
 
@@ -95,6 +97,30 @@ def write_json_array(values: DataFrame, file: str) -> None:
     write_lines(values, file, ["value"], F.concat(separator, as_json), before="[\n", after="]\n")
 
 
+def overwrite_text_files(lines: DataFrame, path: str, order: Sequence[str], name: str) -> None:
+    """Replace the folder ``path`` by a text table that has one file, ``key=<key>/<name>``, per ``key`` of ``lines``.
+
+    Keys must be safe as folder names, and one task writes all of a key's ``line`` values, in ``order``. Spark's writer
+    replaces the table as a whole, so no file of an earlier run stays. Its new part files then get the name.
+    """
+    spark, keys = lines.sparkSession, lines.select("key").distinct()
+    ordered = lines.where("line IS NOT NULL").repartition("key").sortWithinPartitions("key", *order)
+    writer = ordered.select("key", "line").write.options(partitionOverwriteMode="static", maxRecordsPerFile=0)
+    writer.mode("overwrite").partitionBy("key").text(path)
+    folder = open_folder(spark, path)
+
+    def give_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for subfolder in (f"key={key}" for batch in batches for key in batch["key"].to_pylist()):
+            parts = [file.name for file in folder.entries(subfolder) if file.name.startswith(f"{subfolder}/part-")]
+            if parts:
+                folder.publish(*parts, f"{subfolder}/{name}")
+            elif not folder.exists(f"{subfolder}/{name}"):
+                folder.write(f"{subfolder}/{name}", [])
+        return iter(())
+
+    run_for_effect(keys.repartition(task_count(spark), "key").mapInArrow(give_names, keys.schema))
+
+
 def write_manifest(manifest: DataFrame, path: str) -> DataFrame:
     """Replace the JSON ``manifest`` below ``path``, and return it as stored.
 

@@ -3,13 +3,16 @@
 Reading has two steps. One task per file streams it and cuts it into *blocks* of whole records, which is the only
 sequential work. Blocks are ordinary rows, so Spark spreads them and any task can parse them, however large the
 file was. Records end with LF or CRLF, empty lines are no records, and empty or missing fields are null.
+
+Nothing is dropped in silence. Fields beyond the header are kept beside their record, a damaged table becomes a row
+with an ``error``, and so does each piece of a record that is too long to be parsed.
 """
 
 import codecs
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import islice
 from typing import Any, BinaryIO
-from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -19,20 +22,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tidewheel.errors import DamagedFileError
 from tidewheel.operators.columns import distinct_names, quoted
 from tidewheel.session import spread
-from tidewheel.sources.files import FileSet
+from tidewheel.sources.files import FileSet, decode_or_refuse, rows_or_error
+from tidewheel.sources.zips import Member, open_zip
 
 BLOCK_BYTES = 64 << 10
 BLOCKS_PER_BATCH = 128
 MAX_RECORD_BYTES = 256 << 20
 
-# Every table has at least one block. `header` is as written; `columns` are the same names made distinct.
+# Every sound table has at least one block. `table_no` tells apart the members of an archive, whose names may repeat.
+# `header` is as written; `columns` are the same names made distinct.
 BLOCK_COLUMNS = (
-    "table_name string, header array<string>, columns array<string>, "
+    "table_no int, table_name string, header array<string>, columns array<string>, "
     "first_record_no bigint, n_records bigint, records binary"
 )
-RECORD_KEY = "file_path string, table_name string, record_no bigint"
+RECORD_KEY = "file_path string, table_no int, table_name string, record_no bigint"
+# The rest of a record, as CSV, where it has more fields than its header.
+SURPLUS = "surplus_fields"
 
 # A quote opens a quoted field only at the start of a field; elsewhere it is an ordinary character.
 RECORD = re.compile(rb'(?:[^"\n]++|(?<![^,\n])"[^"]*+(?:""[^"]*+)*+"?|")++')
@@ -41,11 +49,15 @@ FIELD = re.compile(r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)')
 
 def csv_blocks(files: FileSet, partition_by: Mapping[str, Column] | None = None) -> DataFrame:
     """The stored blocks of CSV files. A file that is not UTF-8 gives one row with an ``error`` instead."""
-    return files.parse(lambda stream: _cut(stream, ""), BLOCK_COLUMNS, BLOCKS_PER_BATCH, partition_by)
+
+    def cut_file(stream: BinaryIO) -> Iterator[dict[str, Any]]:
+        return ({"table_no": 1, "table_name": "", **block} for block in _cut(stream))
+
+    return files.parse(cut_file, BLOCK_COLUMNS, BLOCKS_PER_BATCH, partition_by)
 
 
 def archive_blocks(archives: FileSet) -> DataFrame:
-    """The stored blocks of the ``.csv`` members of zip archives, or an ``error`` row for an unreadable archive."""
+    """The stored blocks of the ``.csv`` members of zip archives. A damaged member does not cost the others."""
     return archives.parse(_cut_members, BLOCK_COLUMNS, BLOCKS_PER_BATCH)
 
 
@@ -55,22 +67,27 @@ def records_read(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def parse_columns(blocks: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """One row per record, with a text column for each entry of ``columns``, found by its header name."""
+    """One row per record, with a text column for each entry of ``columns``, found by header name, and ``SURPLUS``."""
 
     def pick(fields: list[pa.Array], block: dict[str, Any]) -> list[pa.Array]:
         by_name, missing = dict(zip(block["columns"], fields)), pa.nulls(block["n_records"], pa.string())
-        return [by_name.get(source, missing) for source in columns.values()]
+        return [*(by_name.get(source, missing) for source in columns.values()), fields[-1]]
 
-    return _parse(blocks, [f"{quoted(name)} string" for name in columns], pick)
+    return _parse(blocks, [f"{quoted(name)} string" for name in [*columns, SURPLUS]], pick)
 
 
 def parse_cells(blocks: DataFrame) -> DataFrame:
-    """One row per record, with ``cells``: one value for each column of its table's header."""
+    """One row per record, with ``cells``: one value for each column of its table's header, and any beyond."""
 
     def by_row(fields: list[pa.Array], block: dict[str, Any]) -> list[pa.Array]:
+        *fields, surplus = fields
         width, height = len(fields), block["n_records"]
         values = pa.concat_arrays(fields).take(np.arange(width * height).reshape(width, height).T.ravel())
-        return [pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, values)]
+        cells = pa.ListArray.from_arrays(np.arange(height + 1, dtype=np.int32) * width, values)
+        if surplus.null_count == height:
+            return [cells]
+        rows = zip(cells.to_pylist(), surplus.to_pylist())
+        return [pa.array([own if rest is None else own + _split(rest) for own, rest in rows], cells.type)]
 
     return _parse(blocks, ["cells array<string>"], by_row)
 
@@ -83,7 +100,7 @@ def _parse(
 
     def parse_block(block: dict[str, Any]) -> pa.RecordBatch:
         count = block["n_records"]
-        origin = [pa.repeat(block[name], count) for name in ("file_path", "table_name")]
+        origin = [pa.repeat(pa.scalar(block[field.name], field.type), count) for field in list(arrow_schema)[:3]]
         numbers = pa.array(np.arange(count) + block["first_record_no"])
         fields = _fields(block["records"], count, len(block["header"]))
         return pa.record_batch([*origin, numbers, *arrange(fields, block)], schema=arrow_schema)
@@ -98,7 +115,7 @@ def _parse(
 
 
 def _fields(records: bytes, count: int, width: int) -> list[pa.Array]:
-    """A block's values by column. Arrow reads even blocks; one with short or long records is split here."""
+    """A block's values by column, and then its surplus. Arrow reads even blocks; a ragged one is split here."""
     types = {str(position): pa.string() for position in range(width)}
     try:
         table = arrow_csv.read_csv(
@@ -108,35 +125,53 @@ def _fields(records: bytes, count: int, width: int) -> list[pa.Array]:
             arrow_csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True, check_utf8=False),
         )
         if table.num_rows == count:
-            return [column.combine_chunks() for column in table.columns]
+            return [*(column.combine_chunks() for column in table.columns), pa.nulls(count, pa.string())]
     except pa.ArrowInvalid:
         pass
-    rows = [(_split(record) + [None] * width)[:width] for record in RECORD.findall(records)]
+    rows = [_fitted(record.removesuffix(b"\r").decode(), width) for record in RECORD.findall(records)]
     return [pa.array(values, pa.string()) for values in zip(*rows)]
 
 
-def _split(record: bytes) -> list[str | None]:
-    fields = FIELD.findall("," + record.removesuffix(b"\r").decode())
-    return [inside.replace('""', '"') + outside or None for inside, outside in fields]
+def _split(record: str) -> list[str | None]:
+    if '"' not in record:
+        return [value or None for value in record.split(",")]
+    return [inside.replace('""', '"') + outside or None for inside, outside in FIELD.findall("," + record)]
+
+
+def _fitted(record: str, width: int) -> list[str | None]:
+    """Exactly ``width`` values, and then the rest of the record or None."""
+    values = _split(record)
+    if len(values) <= width:
+        return values + [None] * (width + 1 - len(values))
+    first_beyond = next(islice(FIELD.finditer("," + record), width, None))
+    return [*values[:width], record[first_beyond.start() :]]
 
 
 def _cut_members(stream: BinaryIO) -> Iterator[dict[str, Any]]:
-    with ZipFile(stream) as archive:
-        for name in dict.fromkeys(archive.namelist()):
-            if name.endswith(".csv"):
-                with archive.open(name) as member:
-                    yield from _cut(member, name)
+    with open_zip(stream) as archive:
+        members = (member for member in archive.infolist() if member.filename.endswith(".csv"))
+        for table_no, member in enumerate(members, start=1):
+            for block in rows_or_error(_cut(Member(archive, member)), BLOCKS_PER_BATCH, table_no):
+                yield {"table_no": table_no, "table_name": member.filename, **block}
 
 
-def _cut(stream: BinaryIO, table_name: str) -> Iterator[dict[str, Any]]:
-    table = {"table_name": table_name, "header": [], "columns": []}
-    next_record_no = 1
+def _cut(stream: BinaryIO) -> Iterator[dict[str, Any]]:
+    """The blocks of one table. The first has ``first_record_no`` 1, even if that leaves it without records."""
+    table, next_record_no = {"header": [], "columns": []}, 1
     for records, count in _whole_records(stream):
-        # Raises for a file that is not UTF-8.
-        records.decode()
+        if not isinstance(records, bytes):
+            if not table["header"]:
+                raise DamagedFileError(f"The header is longer than {MAX_RECORD_BYTES} bytes; a quote may be unclosed")
+            if next_record_no == 1:
+                yield {**table, "first_record_no": 1, "n_records": 0}
+            for piece_no, piece in enumerate(records, start=1):
+                yield {"error": f"Record {next_record_no} is too long to parse; piece {piece_no}", "records": piece}
+            next_record_no += 1
+            continue
+        decode_or_refuse(records)
         if count and not table["header"]:
             first = RECORD.match(records)
-            header = _split(first.group())
+            header = _split(first.group().removesuffix(b"\r").decode())
             table.update(header=header, columns=distinct_names(header))
             records, count = records[first.end() + 1 :], count - 1
         if count:
@@ -146,18 +181,40 @@ def _cut(stream: BinaryIO, table_name: str) -> Iterator[dict[str, Any]]:
         yield {**table, "first_record_no": 1, "n_records": 0}
 
 
-def _whole_records(stream: BinaryIO) -> Iterator[tuple[bytes, int]]:
-    """The stream's records without empty lines, about a block at a time, and how many each piece holds."""
+def _whole_records(stream: BinaryIO) -> Iterator[tuple[bytes | Iterator[bytes], int]]:
+    """The stream's records without empty lines, about a block at a time, and how many each piece holds.
+
+    A record that outgrows ``MAX_RECORD_BYTES`` comes as an iterator of its pieces, which must be used up.
+    """
     text = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
+
+    def overlong_record() -> Iterator[bytes]:
+        nonlocal text
+        state = b""
+        while text:
+            end = RECORD.match(state + text).end() - len(state)
+            yield text[:end]
+            if end < len(text):
+                text = text[end:]
+                return
+            state, text = _quote_state(state + text), stream.read(BLOCK_BYTES)
+
     # Reading at least as much as is left over keeps the work linear in the length of a very long record.
     while more := stream.read(max(BLOCK_BYTES, len(text))):
         records, count, text = _cut_regular(text + more) or _cut_any(text + more, is_last=False)
-        if len(text) > MAX_RECORD_BYTES:
-            raise ValueError(f"A record is longer than {MAX_RECORD_BYTES} bytes; a quote may be unclosed")
         yield records, count
+        if len(text) > MAX_RECORD_BYTES:
+            yield overlong_record(), 1
     yield _cut_any(text, is_last=True)[:2]
 
 
+def _quote_state(unfinished: bytes) -> bytes:
+    """One byte after which a record ends at the same place as after ``unfinished``."""
+    if RECORD.fullmatch(unfinished + b"\n"):
+        return b'"'
+    return b"," if RECORD.fullmatch(unfinished + b'"\n') else b"x"
+
+
 def _cut_any(text: bytes, is_last: bool) -> tuple[bytes, int, bytes]:
     """The finished records in ``text``, their number, and the unfinished rest."""
     found = RECORD.findall(text)

@@ -1,16 +1,11 @@
 """Sets of whole files, read by tasks."""
 
 import io
-import struct
-import zlib
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from itertools import chain, islice
-from lzma import LZMAError
 from typing import Any, BinaryIO
-from xml.etree.ElementTree import ParseError
-from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,21 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
+from tidewheel.errors import DamagedFileError
 from tidewheel.session import materialize, spread, task_count
 from tidewheel.storage import Entry, Folder, open_folder
 
 Parser = Callable[[BinaryIO], Iterator[dict[str, Any]]]
 
-LISTING_SCHEMA = "file_path string, file_size bigint"
+LISTING_SCHEMA = "file_path string, file_size bigint, modified_ns bigint"
 READ_BUFFER_BYTES = 1 << 18
 CONTENT_BYTES_PER_BATCH = 32 << 20
 
-# What parsers raise for damaged content. Storage errors are not among them: they fail the task, which is retried.
-UNPACKING_ERRORS = (BadZipFile, EOFError, LZMAError, struct.error, zlib.error)
-CONTENT_ERRORS = (*UNPACKING_ERRORS, LookupError, ParseError, RuntimeError, ValueError)
-# The bzip2 decoder has no error type of its own, only this message.
-BZIP2_DAMAGE = "Invalid data stream"
-
 
 @dataclass(frozen=True)
 class FileSet:
@@ -51,15 +41,16 @@ class FileSet:
 
         Each file is read once, by one task that holds about ``batch_rows`` rows at a time. The rows are stored in
         row groups of that size, so that many tasks share what came from one large file. A damaged file gives
-        none of its rows, wherever the damage is, but one row with the ``error`` instead.
+        none of its rows, wherever the damage is, but one row with the ``error`` instead. A parser says so by raising
+        ``DamagedFileError``, and can confine it to one part of the file with ``rows_or_error``.
         """
-        schema = StructType.fromDDL(f"file_path string, {columns}, error string, _retracts boolean")
+        schema = StructType.fromDDL(f"file_path string, {columns}, error string, _part int, _retracts boolean")
         arrow_schema, folder, partition_by = to_arrow_schema(schema), self.folder, dict(partition_by or {})
 
         def rows_of(file: dict[str, Any]) -> Iterator[dict[str, Any]]:
             raw = folder.open(file["file_path"]) if folder else io.BytesIO(file["file_bytes"])
             with io.BufferedReader(raw, READ_BUFFER_BYTES) as stream:
-                for row in _rows_or_error(parser(stream), batch_rows):
+                for row in rows_or_error(parser(stream), batch_rows):
                     yield {"file_path": file["file_path"], **row}
 
         def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -76,9 +67,9 @@ class FileSet:
         parsed = files.mapInArrow(parse_files, schema).observe(late_damage, F.count_if("_retracts").alias("n_files"))
         stored = materialize(parsed.withColumns(partition_by), "parsed-files", list(partition_by), batch_rows)
         if late_damage.get["n_files"]:
-            retracted = materialize(stored.where("_retracts").select("file_path"), "damaged-files")
-            stored = stored.join(retracted, "file_path", "left_anti").unionByName(stored.where("_retracts"))
-        return stored.drop("_retracts")
+            retracted = materialize(stored.where("_retracts").select("file_path", "_part"), "damaged-parts")
+            stored = stored.join(retracted, retracted.columns, "left_anti").unionByName(stored.where("_retracts"))
+        return stored.drop("_part", "_retracts")
 
     def with_content(self, path_column: str = "file_path") -> DataFrame:
         """The rows with each file's whole content as ``file_bytes``."""
@@ -106,29 +97,27 @@ class FileSet:
 
 
 def list_files(spark: SparkSession, path: str, recursive: bool = True) -> FileSet:
-    """The files in or below ``path``, with ``file_path`` relative to it and ``file_size``.
+    """The files in or below ``path``, with ``file_path`` relative to it, ``file_size`` and ``modified_ns``.
 
-    Unlike Spark's file readers this keeps zero-byte files and names that start with ``.`` or ``_``. One task
-    lists the top two levels, and the subtrees below them are listed in parallel.
+    Unlike Spark's file readers this keeps zero-byte files and names that start with ``.`` or ``_``. The folders
+    at the top are dealt to tasks that list them, and so are the subtrees that those tasks find.
     """
     folder = open_folder(spark, path)
     if not folder.exists():
         raise FileNotFoundError(path)
 
-    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top = folder.entries()
-        yield _listing([entry for entry in top if not entry.is_folder])
-        yield from (_listing(folder.entries(entry.name)) for entry in top if entry.is_folder and recursive)
+    def descend(entries: DataFrame, all_levels: bool) -> DataFrame:
+        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch.filter(batch["file_size"].is_valid())
+                for name in batch["file_path"].filter(batch["file_size"].is_null()).to_pylist():
+                    yield _listing(folder.entries(name, all_levels))
 
-    def list_below(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch
-            for subtree in batch["file_path"].filter(batch["file_size"].is_null()).to_pylist():
-                yield _listing(folder.entries(subtree, recursive=True))
+        return entries.repartition(task_count(spark), "file_path").mapInArrow(list_folders, LISTING_SCHEMA)
 
-    entries = spark.range(0, 1, 1, 1).mapInArrow(list_top, LISTING_SCHEMA)
+    entries = spark.range(0, 1, 1, 1).mapInArrow(lambda _: iter([_listing(folder.entries())]), LISTING_SCHEMA)
     if recursive:
-        entries = entries.repartition(task_count(spark), "file_path").mapInArrow(list_below, LISTING_SCHEMA)
+        entries = descend(descend(entries, all_levels=False), all_levels=True)
     return FileSet(entries.where("file_size IS NOT NULL"), folder)
 
 
@@ -138,21 +127,40 @@ def with_file_text(rows: DataFrame, path: str, name: str, path_column: str = "fi
     return files.withColumn(name, files["file_bytes"].cast("string")).drop("file_bytes")
 
 
-def _listing(entries: list[Entry]) -> pa.RecordBatch:
-    names, sizes = [entry.name for entry in entries], [entry.size for entry in entries]
-    return pa.record_batch({"file_path": pa.array(names, pa.string()), "file_size": pa.array(sizes, pa.int64())})
+def with_file_size(rows: DataFrame, path: str) -> DataFrame:
+    """Add ``file_size``, the bytes of the file that each row's ``file_path`` names below ``path``."""
+    return rows.join(list_files(rows.sparkSession, path).files.drop("modified_ns"), "file_path", "left")
+
 
+def rows_or_error(rows: Iterator[dict], max_held: int, part: int = 0) -> Iterator[dict]:
+    """The rows of one ``part`` of a file, ending in an error row if it turns out damaged.
 
-def _rows_or_error(rows: Iterator[dict], max_held: int) -> Iterator[dict]:
-    """Hold back the first rows, so that only damage late in a large file leaves rows that must be retracted."""
+    The first rows are held back, so that only damage late in a large part leaves rows that must be retracted.
+    """
     held = []
     try:
         held = list(islice(rows, max_held))
-        yield from chain(held, rows)
-    except (*CONTENT_ERRORS, OSError) as damage:
-        if not isinstance(damage, CONTENT_ERRORS) and str(damage) != BZIP2_DAMAGE:
-            raise
-        yield {"error": f"{type(damage).__name__}: {damage}", "_retracts": bool(held)}
+        yield from ({"_part": part, **row} for row in chain(held, rows))
+    except DamagedFileError as damage:
+        yield {"_part": part, "error": str(damage), "_retracts": bool(held)}
+
+
+def decode_or_refuse(content: bytes) -> str:
+    """``content`` as UTF-8; anything else means that its file is damaged."""
+    try:
+        return content.decode()
+    except UnicodeDecodeError as failure:
+        raise DamagedFileError(f"Not UTF-8: {failure}") from failure
+
+
+def _listing(entries: list[Entry]) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "file_path": pa.array([entry.name for entry in entries], pa.string()),
+            "file_size": pa.array([entry.size for entry in entries], pa.int64()),
+            "modified_ns": pa.array([entry.modified_ns for entry in entries], pa.int64()),
+        }
+    )
 
 
 def _read_ahead(rows: Iterator[dict], batch_rows: int) -> Iterator[list[dict]]:

@@ -3,13 +3,15 @@
 import posixpath
 from collections.abc import Iterator
 from functools import reduce
-from typing import Any, BinaryIO
-from xml.etree.ElementTree import Element, fromstring, iterparse
+from typing import Any, BinaryIO, NoReturn
+from xml.etree.ElementTree import Element, ParseError, iterparse
 from zipfile import ZipFile
 
 from pyspark.sql import DataFrame
 
+from tidewheel.errors import DamagedFileError
 from tidewheel.sources.files import FileSet
+from tidewheel.sources.zips import Member, open_zip
 
 SHEET_ROW_COLUMNS = "sheet_no int, sheet_name string, row_no bigint, cells array<string>"
 ROWS_PER_BATCH = 50_000
@@ -27,19 +29,26 @@ def sheet_rows(workbooks: FileSet) -> DataFrame:
     return workbooks.parse(_read_workbook, SHEET_ROW_COLUMNS, ROWS_PER_BATCH)
 
 
+class _Required(dict):
+    """Parts, attributes or strings of a workbook. One that is asked for and missing means damage."""
+
+    def __missing__(self, key: object) -> NoReturn:
+        raise DamagedFileError(f"The workbook lacks {key!r}")
+
+
 def _read_workbook(stream: BinaryIO) -> Iterator[dict[str, Any]]:
-    with ZipFile(stream) as package:
+    with open_zip(stream) as package:
         workbook = _linked_parts(package, "")["officeDocument"]
         parts = _linked_parts(package, workbook)
         shared = parts.get("sharedStrings")
-        strings = [_rich_text(item) for item in _elements(package, shared, "si")] if shared else []
-        for sheet_no, tab in enumerate(fromstring(package.read(workbook)).iterfind("{*}sheets/*"), start=1):
-            attributes = {_local_name(name): value for name, value in tab.items()}
+        strings = _Required(enumerate(map(_rich_text, _elements(package, shared, "si")) if shared else []))
+        for sheet_no, tab in enumerate(_elements(package, workbook, "sheet"), start=1):
+            attributes = _attributes(tab)
             sheet = {"sheet_no": sheet_no, "sheet_name": attributes["name"]}
             yield sheet
             row_no = 0
             for row in _elements(package, parts[attributes["id"]], "row"):
-                row_no = _within(int(row.get("r", row_no + 1)), MAX_ROWS)
+                row_no = _within(_number(row.get("r", str(row_no + 1))), MAX_ROWS)
                 if cells := _cells(row, strings):
                     yield {**sheet, "row_no": row_no, "cells": cells}
 
@@ -47,23 +56,26 @@ def _read_workbook(stream: BinaryIO) -> Iterator[dict[str, Any]]:
 def _linked_parts(package: ZipFile, part: str) -> dict[str, str]:
     """The parts that ``part`` links to, both by the link's id and by its type."""
     folder, name = posixpath.split(part)
-    linked = {}
-    for link in fromstring(package.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
-        target = posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/")
-        linked[link.attrib["Id"]] = linked[posixpath.basename(link.attrib["Type"])] = target
+    linked = _Required()
+    for link in map(_attributes, _elements(package, posixpath.join(folder, "_rels", f"{name}.rels"), "Relationship")):
+        target = posixpath.normpath(posixpath.join(folder, link["Target"])).lstrip("/")
+        linked[link["Id"]] = linked[posixpath.basename(link["Type"])] = target
     return linked
 
 
 def _elements(package: ZipFile, part: str, name: str) -> Iterator[Element]:
     """Stream the elements called ``name``, emptying each once it has been used."""
-    with package.open(part) as stream:
-        for _, element in iterparse(stream):
+    try:
+        for _, element in iterparse(Member(package, part)):
             if _local_name(element.tag) == name:
                 yield element
                 element.clear()
+    # The XML parser raises the last two for an encoding that it does not know or support.
+    except (ParseError, LookupError, ValueError) as failure:
+        raise DamagedFileError(f"{part} is not XML: {failure}") from failure
 
 
-def _cells(row: Element, strings: list[str]) -> list[str | None]:
+def _cells(row: Element, strings: dict[int, str]) -> list[str | None]:
     values, column_no = {}, 0
     for cell in row.iterfind("{*}c"):
         letters = cell.get("r", "").rstrip("0123456789")
@@ -74,7 +86,7 @@ def _cells(row: Element, strings: list[str]) -> list[str | None]:
         else:
             value = cell.findtext("{*}v")
             if value and cell.get("t") == "s":
-                value = strings[int(value)]
+                value = strings[_number(value)]
         if value:
             values[column_no] = value
     return [values.get(number) for number in range(1, max(values, default=0) + 1)]
@@ -85,9 +97,20 @@ def _rich_text(item: Element) -> str:
     return "".join(piece.text or "" for piece in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
 
 
+def _attributes(element: Element) -> dict[str, str]:
+    return _Required({_local_name(name): value for name, value in element.items()})
+
+
+def _number(text: str) -> int:
+    try:
+        return int(text)
+    except ValueError as failure:
+        raise DamagedFileError(str(failure)) from failure
+
+
 def _within(number: int, limit: int) -> int:
     if not 1 <= number <= limit:
-        raise ValueError(f"Row or column {number} lies outside a sheet")
+        raise DamagedFileError(f"Row or column {number} lies outside a sheet")
     return number
 
 

@@ -22,6 +22,7 @@ class Entry:
 
     name: str
     size: int | None
+    modified_ns: int | None
 
     @property
     def is_folder(self) -> bool:
@@ -52,7 +53,7 @@ class Folder:
         """What the subfolder ``name`` holds, without work in progress; nothing if it is missing."""
         selector = FileSelector(self.locate(name), allow_not_found=True, recursive=recursive)
         found = (
-            Entry(info.path[len(self.base) + 1 :], info.size)
+            Entry(info.path[len(self.base) + 1 :], info.size, info.mtime_ns)
             for info in self.filesystem.get_file_info(selector)
             if info.type in (FileType.File, FileType.Directory)
         )

@@ -4,20 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.plans.landing.drop_folder import ARCHIVE_FOLDER, is_archive, unreadable
-from tidewheel.plans.landing.loans import BUCKETS, LOAN_COLUMNS, loan_records, with_bucket
-from tidewheel.session import run_concurrently, scratch_scope
-from tidewheel.sinks.batches import append_once
-from tidewheel.sources.csv_blocks import archive_blocks
+from tidewheel.plans.landing.loans import BUCKETS, LOAN_COLUMNS, all_columns, loan_records, with_bucket
+from tidewheel.session import literal_table, run_concurrently, scratch_scope
+from tidewheel.sinks.batches import BATCH_ID, append_once
+from tidewheel.sources.csv_blocks import SURPLUS, archive_blocks
 from tidewheel.sources.files import FileSet
-from tidewheel.sources.tables import read_or_empty
 from tidewheel.storage import open_folder, qualified_path
 from tidewheel.streaming.runner import SOURCE_OPTIONS, catch_up
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 LOANS_SCHEMA = ", ".join(
     [
-        "file_path string, member_name string, record_no bigint",
-        *[f"{name} string" for name in LOAN_COLUMNS],
+        "file_path string, table_no int, member_name string, record_no bigint",
+        *[f"{name} string" for name in [*LOAN_COLUMNS, SURPLUS]],
         "partition_key int",
     ]
 )
@@ -26,7 +25,8 @@ LOANS_SCHEMA = ", ".join(
 def convert_arriving_archives(spark: SparkSession, drop_folder: str, root: str, buckets: int = BUCKETS) -> DataFrame:
     """Append the records of each new archive to ``loans``, by bucket. Unreadable ones go to ``quarantine``.
 
-    The stream supplies only the names of new files. Tasks read them, so an archive may be of any size.
+    The stream supplies only the names of new files. Tasks read them, so an archive may be of any size. Every column
+    that a header names is stored, and is null in the records of other archives.
     """
     folder, prefix = open_folder(spark, drop_folder), qualified_path(spark, drop_folder) + "/"
     folder.create(ARCHIVE_FOLDER)
@@ -37,7 +37,7 @@ def convert_arriving_archives(spark: SparkSession, drop_folder: str, root: str,
     def convert(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             blocks = archive_blocks(FileSet(batch, folder))
-            records = with_bucket(loan_records(blocks), buckets)
+            records = with_bucket(loan_records(blocks, all_columns(blocks)), buckets)
             run_concurrently(
                 spark,
                 [
@@ -47,4 +47,11 @@ def convert_arriving_archives(spark: SparkSession, drop_folder: str, root: str,
             )
 
     catch_up(root, loans=names.writeStream.foreachBatch(convert))
-    return read_or_empty(spark, f"{root}/loans", LOANS_SCHEMA)
+    return _read_loans(spark, f"{root}/loans")
+
+
+def _read_loans(spark: SparkSession, path: str) -> DataFrame:
+    if not any(entry.name.startswith("partition_key=") for entry in open_folder(spark, path).entries()):
+        return literal_table(spark, [], LOANS_SCHEMA)
+    loans = spark.read.parquet(path, mergeSchema=True).drop(BATCH_ID)
+    return loans.withColumn("partition_key", F.col("partition_key").cast("int"))
