@@ -1,14 +1,22 @@
 """The layers as a user runs them: on plain files, in another format, and resumed halfway."""
 
-from collections import defaultdict
+import csv
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql, table_rows, write_tree
-from tidewheel.plans.energy import sql
+from tests.odd_tables import fuel_line
+from tests.support import assert_same_rows, rows_of, run_sql, table_rows, tuples_of, write_tables, write_tree
+from tidewheel.plans.energy import queries, sql
+from tidewheel.plans.energy.conformance import conform_folder
 from tidewheel.plans.energy.deliveries import from_folder
+from tidewheel.plans.energy.layout import AS_WRITTEN, FIELDS
 from tidewheel.plans.energy.medallion import Medallion
 from tidewheel.plans.energy.reports import Band, share_of_selected_states
+from tidewheel.streaming.queries import stream_energy_ratio
+
+HEADER = ",".join(FIELDS)
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +48,7 @@ def test_a_restart_after_any_layer_gives_the_same_gold_table(spark, sample_dir,
 
 def test_bronze_has_the_exemplars_cleaned_names(spark, sample_dir, layers):
     names = [row["clean_name"] for row in run_sql(f"{sql.ENERGY_EXEMPLAR_SCHEMA} ORDER BY column_no", sample_dir)]
-    assert spark.read.orc(f"{layers.root}/bronze").columns == [*names, "file_name"]
+    assert spark.read.orc(f"{layers.root}/bronze").columns == [*names, AS_WRITTEN, "file_name"]
 
 
 def test_rejected_files_are_quarantined_with_the_reason(spark, layers):
@@ -52,3 +60,74 @@ def test_states_and_bounds_are_chosen_at_run_time(spark, sample_dir, layers):
     chosen = share_of_selected_states(spark.table("fuel.fuel_use"), ["A", "T"], Band(0.4, 0.6))
     narrowed = "state[1] NOT IN ('A', 'T') AND percent_electric_consumption BETWEEN 0.4 AND 0.6"
     assert_same_rows(chosen.drop("position"), run_sql(f"{sql.ENERGY_MEDALLION} WHERE {narrowed}", sample_dir))
+
+
+def test_files_lines_and_stream_agree_on_extreme_numbers_in_files_of_any_name(spark, tmp_path):
+    files = {
+        "fuel_2011.csv": [
+            fuel_line(state="BIG", total="2000000000000000000", electric="1000000000000000000"),
+            fuel_line(state="BIG", total="10", electric="2"),
+            fuel_line(state="TINY", total="0.0000000004", electric="0.0000000001", generated="0.0499999999"),
+        ],
+        "fuel_2013/a.csv": [fuel_line(state="DEEP", total="20000000000000000001", electric="2470000000000000000")],
+        "fuel_2014/.a/_b.csv": [fuel_line(state="HIDDEN", generated="-0.05")],
+        "_fuel_2012.csv": [fuel_line(year="2022")],
+    }
+    lines = [
+        {"file_name": name, "line_no": line_no, "line_text": text}
+        for name, records in files.items()
+        for line_no, text in enumerate([HEADER, *records], start=1)
+    ]
+    tables = write_tables(tmp_path / "tables", energy_lines=lines)
+    write_tree(tmp_path / "csv", {name: "\n".join([HEADER, *records]).encode() for name, records in files.items()})
+    layers = Medallion(spark, str(tmp_path / "layers"), database="extremes")
+    # DEEP's share lies just below 0.1235, which a double would not notice.
+    expected = [("BIG", 0.5, 2.0), ("TINY", 0.25, 0.0), ("DEEP", 0.123, 1.0), ("HIDDEN", 0.5, -0.1)]
+    share = ["state", "percent_electric_consumption"]
+    for gold in (
+        layers.run(from_folder(spark, str(tmp_path / "csv"))),
+        queries.energy_medallion(spark, tables),
+        queries.energy_ratio_selected_states(spark, tables),
+    ):
+        assert tuples_of(gold, *share, "net_generation") == Counter(expected)
+    assert tuples_of(stream_energy_ratio(spark, tables), *share) == Counter(row[:2] for row in expected)
+    for report in (layers.bronze_report(), queries.energy_bronze_load(spark, tables)):
+        assert tuples_of(report, "file_name", "n_rows") == Counter(zip(files, map(len, files.values())))
+
+
+def test_names_and_types_come_from_the_exemplar_and_misfits_are_quarantined(spark, tmp_path):
+    files = {
+        "model.csv": [HEADER.replace("plant_id", "Plant (No.)"), fuel_line(state="7", electric="0.5")],
+        "other.csv": [HEADER, "", fuel_line(state="9" * 19, total="1.5"), fuel_line(state=" 1"), fuel_line(state="-3")],
+        "narrow.csv": ["a,year", "1,2"],
+    }
+    write_tree(tmp_path / "in", {name: "\r\n".join(lines).encode() for name, lines in files.items()})
+    report = conform_folder(spark, str(tmp_path / "in"), "model.csv", str(tmp_path))
+    assert tuples_of(report.where("column_no IN (1, 7) AND file_name != 'model.csv'")) == Counter(
+        [
+            ("other.csv", 1, "plant_no_", "bigint", True, 3, 3, 0, None, 1.0, 1.0),
+            ("other.csv", 7, "state", "bigint", False, 3, 1, 2, "9" * 19, -3.0, -3.0),
+        ]
+    )
+    misfits = [("other.csv", 3, 7, "9" * 19), ("other.csv", 3, 92, "1.5"), ("other.csv", 4, 7, " 1")]
+    assert tuples_of(spark.read.parquet(str(tmp_path / "quarantine"))) == Counter(misfits)
+    assert ("plant_no_", "bigint") in spark.read.parquet(str(tmp_path / "typed")).dtypes
+    assert rows_of(conform_folder(spark, str(tmp_path / "in"), "narrow.csv", str(tmp_path))) == []
+
+
+def test_conformance_of_the_sample_matches_plain_parsing(spark, sample_dir):
+    columns = run_sql(f"{sql.ENERGY_EXEMPLAR_SCHEMA} ORDER BY column_no", sample_dir)
+    accepted = {row["file_name"]: [] for row in run_sql(sql.ENERGY_BRONZE_LOAD, sample_dir) if row["accepted"]}
+    for line in sorted(table_rows(sample_dir, "energy_lines"), key=lambda line: line["line_no"]):
+        if line["file_name"] in accepted and line["line_no"] > 1 and line["line_text"]:
+            accepted[line["file_name"]].append(next(csv.reader([line["line_text"]])) + [""] * len(FIELDS))
+    patterns, expected = {"bigint": "-?[0-9]+", "double": r"-?[0-9]+(\.[0-9]+)?", "string": "(?s).+"}, Counter()
+    for name, records in accepted.items():
+        for place, kind in enumerate(column["inferred_type"] for column in columns):
+            texts = [record[place] for record in records if record[place]]
+            misfits = [text for text in texts if not re.fullmatch(patterns[kind], text)]
+            numbers = [float(text) for text in texts if kind != "string" and text not in misfits] or [None]
+            counts = len(records), len(texts) - len(misfits), len(misfits)
+            expected[(name, place + 1, kind, *counts, next(iter(misfits), None), min(numbers), max(numbers))] += 1
+    report = queries.energy_schema_conformance(spark, sample_dir)
+    assert tuples_of(report.drop("clean_name", "heading_differs")) == expected != {}

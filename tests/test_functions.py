@@ -1,15 +1,16 @@
 import csv
 import re
 from datetime import datetime, timedelta, timezone
-from decimal import Decimal
 from xml.etree.ElementTree import fromstring
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tidewheel.functions.csv_fields import field_count, last_field, quote_field
+from tidewheel.functions.exact import exact_ratio, exact_sum, exact_value
 from tidewheel.functions.markup import leaves
-from tidewheel.functions.numbers import digit_bucket, floor_div, parse_number, rounded_ratio, split_packed_key
+from tidewheel.functions.numbers import digit_bucket, floor_div, parse_number, split_packed_key
 from tidewheel.functions.paths import base_name, parent_name, safe_file_name, stem
 from tidewheel.functions.records import drop_empty_fields, number_field, text_field
 from tidewheel.functions.text import fill_template
@@ -37,14 +38,23 @@ def test_floor_division_rounds_down_below_zero(evaluate):
     assert evaluate(lambda number: floor_div(number, 3), numbers, "bigint") == [number // 3 for number in numbers]
 
 
-def test_ratio_is_rounded_once_and_away_from_zero(evaluate):
-    pairs = [("1234999.6", "10000000"), ("1235", "10000"), ("1235", "-10000"), ("-1", "-3"), ("1", "0")]
-    ratios = evaluate(
-        lambda pair: rounded_ratio(pair[0], pair[1], 3),
-        [list(map(Decimal, pair)) for pair in pairs],
-        "array<decimal(32, 9)>",
-    )
-    assert ratios == [0.123, 0.124, -0.124, 0.333, None]
+def test_ratio_is_rounded_once_and_away_from_zero(spark):
+    pairs = [("1234999.6", "10000000"), ("1235", "10000"), ("1235", "-10000"), ("-1", "-3"), ("1", "0"), (".", "1")]
+    ratio = exact_ratio(exact_sum(F.col("a")), exact_sum(F.col("b")), 3)
+    rows = literal_table(spark, pairs, "a string, b string").groupBy("a", "b").agg(ratio).collect()
+    assert {row[:2]: row[2] for row in rows} == dict(zip(pairs, [0.123, 0.124, -0.124, 0.333, None, None]))
+
+
+def test_a_sum_loses_no_digit_and_refuses_what_it_cannot_hold(spark):
+    def total(*texts):
+        table = literal_table(spark, [(text,) for text in texts], "text string")
+        return table.agg(exact_value(exact_sum(F.col("text")))).first()[0]
+
+    large, tiny = "9" * 28, "0." + "0" * 27 + "1"
+    assert total(large, tiny + "0" * 50, f"-000{large}", "-0.5", "0.5", "1e3", None) == 1e-28
+    for too_long in (large + "9", tiny + "1"):
+        with pytest.raises(PySparkException, match="Too many digits"):
+            total("1", too_long)
 
 
 @pytest.mark.parametrize("buckets", [10, 16, 7])

@@ -1,4 +1,4 @@
-"""Strict number parsing and exact integer and decimal arithmetic."""
+"""Strict number parsing and exact integer arithmetic."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,19 +23,6 @@ def floor_div(value: Column, divisor: int) -> Column:
     return truncating_div(value - F.pmod(value, F.lit(divisor)), divisor)
 
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """The ratio of two decimals to ``places`` decimals, halves away from zero; null for a zero denominator.
-
-    Spark rounds a wide decimal quotient to six places first, which can push it over a half. Working from
-    the remainder rounds only once.
-    """
-    scaled, divisor = F.abs(numerator) * 10**places, F.abs(denominator)
-    remainder = F.try_mod(scaled, divisor)
-    units = F.try_divide(scaled - remainder, divisor) + (remainder * 2 >= divisor).cast("int")
-    signed = F.when((numerator < 0) != (denominator < 0), -units).otherwise(units)
-    return signed.cast("double") / 10**places
-
-
 def digit_bucket(text: Column, buckets: int = 10) -> Column:
     """The number formed by the digits of ``text``, however long, modulo ``buckets``; null without a digit."""
     digits = F.regexp_replace(text, "[^0-9]+", "")

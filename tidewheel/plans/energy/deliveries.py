@@ -4,16 +4,19 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.csv_fields import CSV_OPTIONS, field_count, last_field, split_fields
 from tidewheel.operators.columns import cast_text_columns
-from tidewheel.plans.energy.layout import FIELD_TYPES, FIELDS
+from tidewheel.plans.energy.layout import AS_WRITTEN, FIELD_TYPES, FIELDS, SUMMED_FIELDS
 from tidewheel.session import materialize, spread
-from tidewheel.sources.files import list_files
+from tidewheel.sources.files import FileSet, decode_or_refuse, list_files
+from tidewheel.sources.lines import line_blocks, read_lines
 
-MAX_HEADER_BYTES = 16 << 20
+# Spark's readers pass over these files; the markers and checksums that its writers leave are no data at all.
+HIDDEN_FILE = r"(?:^|/)[._]|\._COPYING_(?:/|\z)"
+WRITER_FILE = r"(?:^|/)(?:_SUCCESS|\.[^/]*\.crc)\z"
 
 
 @dataclass(frozen=True)
@@ -28,36 +31,57 @@ class Delivery:
     rows: DataFrame
 
 
-def from_folder(spark: SparkSession, source: str, line_end: str | None = None) -> Delivery:
-    """The CSV files directly inside ``source``. Without ``line_end``, any of LF, CR and CRLF ends a line."""
+def delivered_files(spark: SparkSession, source: str) -> FileSet:
+    """Every file in or below ``source``, whatever its name."""
+    return list_files(spark, source).where(~F.col("file_path").rlike(WRITER_FILE))
+
+
+def from_folder(
+    spark: SparkSession, source: str, line_end: str | None = None, names: DataFrame | None = None
+) -> Delivery:
+    """The CSV files in or below ``source``. Without ``line_end``, any of LF, CR and CRLF ends a line.
+
+    A file is called by its relative path, unless ``names`` gives each ``file_path`` another ``file_name``.
+    """
 
     def read_header(stream: BinaryIO) -> Iterator[dict[str, str | None]]:
-        ending, line = (line_end or "\n").encode(), b""
-        while ending not in line and (more := stream.readline(MAX_HEADER_BYTES - len(line))):
-            line += more
-        header = line.partition(ending)[0] if line_end else next(iter(line.splitlines()), b"")
-        yield {"header": header.decode("utf-8-sig") or None}
-
-    # Spark's reader passes over hidden files, such as markers and checksums, so they are not listed either.
-    files = list_files(spark, source, recursive=False).where("file_path NOT RLIKE '^[._]'")
-    headers = files.parse(read_header, "header string")
+        yield {"header": decode_or_refuse(next(line_blocks(stream, line_end))[0]) or None}
+
+    listed, is_hidden, seen = delivered_files(spark, source), F.col("file_path").rlike(HIDDEN_FILE), Observation()
+    headers = with_file_names(listed.parse(read_header, "header string"), names)
+    files = judge_headers(headers.observe(seen, F.count_if(is_hidden).alias("n_hidden")))
+
     reader = spark.read.schema(", ".join(f"{name} string" for name in FIELDS)).options(**CSV_OPTIONS)
-    # Spark reports file names URL-encoded, except for the plus sign.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    fields = reader.csv(source, header=True, lineSep=line_end).withColumn("file_name", file_name)
-    return _checked(headers.withColumnRenamed("file_path", "file_name"), fields)
+    # Spark reports paths URL-encoded, except for the plus sign.
+    location, base = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), f"{listed.folder.base}/"
+    fields = reader.csv(source, header=True, lineSep=line_end, recursiveFileLookup=True)
+    fields = fields.withColumn("file_path", F.substr(location, F.instr(location, base) + len(base)))
+    if seen.get["n_hidden"]:
+        hidden_lines = read_lines(FileSet(files.where(is_hidden), listed.folder), line_end)
+        fields = fields.where(~is_hidden).unionByName(_fields(hidden_lines, "file_path"))
+    return _delivery(files, fields, "file_path")
 
 
 def from_lines(lines: DataFrame) -> Delivery:
     """The files held as ``file_name``, ``line_no`` and ``line_text``, where line 1 is the header."""
+    fields = _fields(spread(lines, "file_name", "line_no"), "file_name")
+    return _delivery(judge_headers(first_lines(lines)), fields, "file_name")
+
+
+def with_file_names(rows: DataFrame, names: DataFrame | None) -> DataFrame:
+    """Add the ``file_name`` that ``names`` gives each ``file_path``, or without them that path itself."""
+    return rows.withColumn("file_name", F.col("file_path")) if names is None else rows.join(names, "file_path", "left")
+
+
+def first_lines(lines: DataFrame) -> DataFrame:
+    """Each file's ``header``; null if its line 1 is missing or empty."""
     header = F.expr("IF(line_no = 1, nullif(line_text, ''), NULL) AS header")
     headers = lines.select("file_name", header).distinct().groupBy("file_name").agg(F.max("header").alias("header"))
-    records = spread(lines.where("line_no > 1 AND line_text != ''"), "file_name", "line_no")
-    fields = records.select("file_name", split_fields(F.col("line_text"), FIELDS))
-    return _checked(headers.withColumn("error", F.lit(None).cast("string")), fields)
+    return headers.withColumn("error", F.lit(None).cast("string"))
 
 
-def _checked(headers: DataFrame, fields: DataFrame) -> Delivery:
+def judge_headers(headers: DataFrame) -> DataFrame:
+    """Store each file's shape, whether it is ``accepted``, and the ``reason`` if not."""
     header, width, last = F.col("header"), len(FIELDS), FIELDS[-1]
     shapes = headers.withColumns({"n_columns": field_count(header), "last_column": last_field(header)})
     reason = (
@@ -65,6 +89,14 @@ def _checked(headers: DataFrame, fields: DataFrame) -> Delivery:
         .when(F.col("n_columns") != width, F.concat("n_columns", F.lit(f" columns instead of {width}")))
         .when(~F.lower("last_column").eqNullSafe(last), f"the last column is not '{last}'")
     )
-    files = materialize(shapes.withColumns({"reason": reason, "accepted": reason.isNull()}).drop("error"), "headers")
-    accepted = fields.join(files.where("accepted"), "file_name", "left_semi")
+    return materialize(shapes.withColumns({"reason": reason, "accepted": reason.isNull()}).drop("error"), "headers")
+
+
+def _fields(lines: DataFrame, file: str) -> DataFrame:
+    return lines.where("line_no > 1 AND line_text != ''").select(file, split_fields(F.col("line_text"), FIELDS))
+
+
+def _delivery(files: DataFrame, fields: DataFrame, file: str) -> Delivery:
+    as_written = f"struct({', '.join(SUMMED_FIELDS)}) AS {AS_WRITTEN}"
+    accepted = fields.join(files.where("accepted"), file).selectExpr("file_name", *FIELDS, as_written)
     return Delivery(files, cast_text_columns(accepted, FIELD_TYPES))

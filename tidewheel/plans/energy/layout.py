@@ -42,6 +42,9 @@ FIELD_TYPES = {
     **dict.fromkeys(["plant_id", "nuclear_unit_id", "naics_code", "eia_sector_number", "year"], "int"),
     **dict.fromkeys([*MONTHLY_FIELDS, *YEARLY_FIELDS], "double"),
 }
+# A double cannot hold every decimal number, so the layers also keep the text of the fields that reports add up.
+SUMMED_FIELDS = [TOTAL_FUEL, ELECTRIC_FUEL, NET_GENERATION]
+AS_WRITTEN = "as_written"
 
 # The columns that silver leaves out, by name and by the start of the name.
 NOT_IN_SILVER = ["operator_id"]

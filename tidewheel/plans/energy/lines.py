@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tidewheel.functions.csv_fields import field_count, split_fields
 from tidewheel.functions.numbers import PLAIN_DECIMAL, parse_number
+from tidewheel.functions.paths import safe_file_name
 from tidewheel.operators.columns import clean_name, in_families
 from tidewheel.operators.type_inference import number_fits, type_mask, type_name
 from tidewheel.plans.energy import layout
-from tidewheel.session import literal_table
+from tidewheel.session import literal_table, materialize
 from tidewheel.sinks.files import write_documents
 
 # Restored files end their lines with CRLF, which leaves a bare LF free to appear inside a quoted field.
@@ -22,13 +23,19 @@ NOT_AVAILABLE = "."
 HEADING_SCHEMA = "column_no int, raw_name string, clean_name string, collides boolean, in_silver boolean"
 
 
-def restore_files(lines: DataFrame, path: str) -> None:
-    """Write the lines back to one CSV file per name. A file that lacks line 1 starts with an empty line."""
+def restore_files(lines: DataFrame, path: str) -> DataFrame:
+    """Write the lines back to one CSV file per name, and return each ``file_name`` beside its ``file_path``.
+
+    Names are data and may be anything, so files get safe ones. A file that lacks line 1 starts with an empty line.
+    """
+    names = lines.select("file_name").distinct().withColumn("file_path", safe_file_name(F.col("file_name")))
+    names = materialize(names, "file-names")
     text, is_header = F.col("line_text"), F.col("line_no") == 1
     # Spark's CSV reader passes over lines of white space; in quotes such a line stays the record it is.
     record = F.when(text.rlike(r"^[\x00- ]+\z"), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
     piece = F.when(is_header, text).otherwise(F.concat(F.lit(RESTORED_LINE_END), record))
-    write_documents(lines.withColumnRenamed("file_name", "file_path"), path, ["line_no"], piece)
+    write_documents(lines.join(names, "file_name", "left"), path, ["line_no"], piece)
+    return names
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
@@ -53,12 +60,13 @@ def find_bad_lines(lines: DataFrame) -> DataFrame:
     return judged.where("reason IS NOT NULL").select("file_name", "line_no", "n_fields", "reason", "line_text")
 
 
-def describe_exemplar(lines: DataFrame, prefix: str = f"{layout.FILE_PREFIX}{layout.EXEMPLAR_YEAR}") -> DataFrame:
-    """One row per column of the first file starting with ``prefix``: its names, its type and its fate in silver.
+def find_exemplar(lines: DataFrame, prefix: str = f"{layout.FILE_PREFIX}{layout.EXEMPLAR_YEAR}") -> str | None:
+    """The first file whose name starts with ``prefix``."""
+    return lines.where(F.col("file_name").startswith(prefix)).agg(F.min("file_name")).first()[0]
 
-    Types are judged on all plant lines of that file.
-    """
-    file_name = lines.where(F.col("file_name").startswith(prefix)).agg(F.min("file_name")).first()[0]
+
+def describe_file(lines: DataFrame, file_name: str | None) -> DataFrame:
+    """One row per column of one file: its names, its fate in silver, and the type that fits all its plant lines."""
     exemplar = lines.where(F.col("file_name") == F.lit(file_name))
     headings = _headings(exemplar.where("line_no = 1"))
     cleaned = [heading and clean_name(heading) for heading in headings]

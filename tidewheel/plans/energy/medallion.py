@@ -41,7 +41,7 @@ class Medallion:
 
         Returns the stored rows, as ``bronze`` does.
         """
-        named = delivery.rows.toDF("file_name", *self._bronze_names(delivery.files))
+        named = delivery.rows.toDF("file_name", *self._bronze_names(delivery.files), layout.AS_WRITTEN)
         rejected = delivery.files.where("NOT accepted").select("file_name", "reason", "header")
         stored, *_ = run_concurrently(
             self.spark,
@@ -51,14 +51,16 @@ class Medallion:
                 lambda: self._store(rejected, "quarantine"),
             ],
         )
-        return stored.toDF("file_name", *layout.FIELDS)
+        return stored.toDF(*delivery.rows.columns)
 
     def bronze(self) -> DataFrame:
         """The bronze rows with their ``file_name``, under the layout's field names."""
         names = self._bronze_names(self._read("files"))
         types = [layout.FIELD_TYPES.get(field, "string") for field in layout.FIELDS]
         schema = ", ".join(f"{quoted(name)} {data_type}" for name, data_type in zip(names, types))
-        return self._read("bronze", f"{schema}, file_name string").toDF(*layout.FIELDS, "file_name")
+        as_written = ", ".join(f"{name}: string" for name in layout.SUMMED_FIELDS)
+        stored = self._read("bronze", f"{schema}, {layout.AS_WRITTEN} struct<{as_written}>, file_name string")
+        return stored.toDF(*layout.FIELDS, layout.AS_WRITTEN, "file_name")
 
     def bronze_report(self) -> DataFrame:
         """Per file: its shape, whether it was accepted, and its rows as counted in the bronze layer."""
@@ -88,7 +90,7 @@ class Medallion:
         is_exemplar = F.col("file_name").startswith(f"{self.file_prefix}{layout.EXEMPLAR_YEAR}")
         exemplar = files.where("accepted").orderBy(is_exemplar.desc(), "file_name").limit(1)
         headings = exemplar.select(split_fields(F.col("header"), layout.FIELDS)).first() or layout.FIELDS
-        return distinct_names((clean_name(heading or "") for heading in headings), reserved=["file_name"])
+        return distinct_names((clean_name(heading or "") for heading in headings), ["file_name", layout.AS_WRITTEN])
 
     def _store(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
         return overwrite_table(rows, f"{self.root}/{folder}", partition_by, self.storage_format)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewheel.plans.energy.conformance import conform_lines
 from tidewheel.plans.energy.deliveries import Delivery, from_folder, from_lines
-from tidewheel.plans.energy.lines import RESTORED_LINE_END, describe_exemplar, find_bad_lines, restore_files
+from tidewheel.plans.energy.layout import AS_WRITTEN
+from tidewheel.plans.energy.lines import RESTORED_LINE_END, describe_file, find_bad_lines, find_exemplar, restore_files
 from tidewheel.plans.energy.medallion import Medallion
 from tidewheel.plans.energy.reports import count_by_year, share_of_selected_states
 from tidewheel.session import scratch_folder, scratch_name, spread
@@ -15,7 +17,14 @@ EXCLUDED_STATE_PREFIXES = ("M", "N")
 
 def energy_exemplar_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema that the 2011 file implies: cleaned names, inferred types and the columns silver keeps."""
-    return describe_exemplar(read_table(spark, data_dir, "energy_lines"))
+    lines = read_table(spark, data_dir, "energy_lines")
+    return describe_file(lines, find_exemplar(lines))
+
+
+def energy_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every accepted file under the 2011 file's names and types, and report per column what does not fit."""
+    lines = read_table(spark, data_dir, "energy_lines")
+    return conform_lines(spread(lines, "file_name", "line_no"), find_exemplar(lines), scratch_folder(spark, "typed"))
 
 
 def energy_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +43,7 @@ def energy_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def energy_silver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed plant rows of 2008 to 2021 from the bronze layer, without the monthly and reserved columns."""
     layers = _new_layers(spark)
-    return layers.build_silver(layers.load_bronze(_as_files(spark, data_dir)))
+    return layers.build_silver(layers.load_bronze(_as_files(spark, data_dir))).drop(AS_WRITTEN)
 
 
 def energy_rows_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +67,8 @@ def _new_layers(spark: SparkSession) -> Medallion:
 
 def _as_files(spark: SparkSession, data_dir: str) -> Delivery:
     source = scratch_folder(spark, "fuel-files")
-    restore_files(read_table(spark, data_dir, "energy_lines"), source)
-    return from_folder(spark, source, RESTORED_LINE_END)
+    names = restore_files(read_table(spark, data_dir, "energy_lines"), source)
+    return from_folder(spark, source, RESTORED_LINE_END, names)
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

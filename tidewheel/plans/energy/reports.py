@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.functions.numbers import rounded_ratio
+from tidewheel.functions.evaluation import evaluated_once
+from tidewheel.functions.exact import exact_ratio, exact_sum, exact_value
 from tidewheel.functions.text import starts_with_any
 from tidewheel.operators.ranking import with_position, with_running_total
-from tidewheel.plans.energy.layout import ELECTRIC_FUEL, NET_GENERATION, TOTAL_FUEL
+from tidewheel.plans.energy.layout import AS_WRITTEN, ELECTRIC_FUEL, NET_GENERATION, SUMMED_FIELDS, TOTAL_FUEL
 
 SHARE = "percent_electric_consumption"
 
@@ -25,21 +26,22 @@ class Band:
         return share.between(self.lower, self.upper)
 
 
-def exact_sum(column: str) -> Column:
-    """The sum as a decimal, so that it does not depend on the order in which Spark adds the rows."""
-    return F.sum(F.col(column).try_cast("decimal(27, 9)")).try_cast("decimal(32, 9)")
+def written_total(field: str) -> Column:
+    """The exact sum of a field of silver rows, from its text."""
+    return exact_sum(F.col(AS_WRITTEN)[field]).alias(field)
 
 
 def share_of_fuel() -> Column:
-    """Summed electric fuel over summed total fuel, to three decimals."""
-    return rounded_ratio(exact_sum(ELECTRIC_FUEL), exact_sum(TOTAL_FUEL), 3).alias(SHARE)
+    """Electric fuel over total fuel, to three decimals, where both columns hold exact sums."""
+    return exact_ratio(F.col(ELECTRIC_FUEL), F.col(TOTAL_FUEL), 3)
 
 
 def electric_share(silver: DataFrame, band: Band = Band()) -> DataFrame:
     """Net generation and electric fuel share per year and state, where the rounded share is within ``band``."""
-    net_generation = F.round(exact_sum(NET_GENERATION), 1).cast("double").alias("net_generation")
-    placed = silver.dropna(subset=["year", "state"])
-    return placed.groupBy("year", "state").agg(net_generation, share_of_fuel()).where(band.holds(F.col(SHARE)))
+    totals = silver.dropna(subset=["year", "state"]).groupBy("year", "state").agg(*map(written_total, SUMMED_FIELDS))
+    figures = F.struct(exact_value(F.col(NET_GENERATION), 1).alias("net_generation"), share_of_fuel().alias(SHARE))
+    shares = totals.select("year", "state", evaluated_once(figures).alias("figures"))
+    return shares.select("year", "state", "figures.*").where(band.holds(F.col(SHARE)))
 
 
 def share_of_selected_states(silver: DataFrame, excluded_prefixes: Sequence[str], band: Band = Band()) -> DataFrame:

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewheel.functions.exact import exact_sum, exact_value
 from tidewheel.operators.columns import cast_text_columns
-from tidewheel.plans.energy.layout import ELECTRIC_FUEL, FIELD_TYPES, FIELDS, SILVER_YEARS, TOTAL_FUEL
+from tidewheel.plans.energy.layout import ELECTRIC_FUEL, FIELDS, SILVER_YEARS, TOTAL_FUEL
 from tidewheel.plans.energy.lines import with_fields
-from tidewheel.plans.energy.reports import SHARE, Band, exact_sum, share_of_fuel
+from tidewheel.plans.energy.reports import SHARE, Band, share_of_fuel
 from tidewheel.sinks.batches import UpsertTable
 from tidewheel.streaming.runner import append_to, catch_up, read_inbox, upsert_into
 
@@ -25,7 +26,7 @@ def track_fuel_share(
     """
     lines = read_inbox(spark, inbox, LINE_SCHEMA)
     needed = ["n_fields", "plant_id", "state", "year", TOTAL_FUEL, ELECTRIC_FUEL]
-    rows = cast_text_columns(with_fields(lines).select(*lines.columns, *needed), FIELD_TYPES)
+    rows = cast_text_columns(with_fields(lines).select(*lines.columns, *needed), {"plant_id": "int", "year": "int"})
     reason = (
         F.when(F.col("n_fields") != len(FIELDS), "wrong_width")
         .when(F.isnull("plant_id"), "no_plant")
@@ -33,12 +34,15 @@ def track_fuel_share(
         .when(F.isnull("year") | ~F.col("year").isin(*years), "other_year")
     )
     judged = rows.withColumn("reason", reason)
-    totals = judged.where("reason IS NULL").groupBy("year", "state")
-    totals = totals.agg(
-        F.count("*").alias("n_lines"),
-        exact_sum(TOTAL_FUEL).cast("double").alias("total_fuel"),
-        exact_sum(ELECTRIC_FUEL).cast("double").alias("electric_fuel"),
-        share_of_fuel(),
+    sums = [exact_sum(F.col(field)).alias(field) for field in (TOTAL_FUEL, ELECTRIC_FUEL)]
+    totals = judged.where("reason IS NULL").groupBy("year", "state").agg(F.count("*").alias("n_lines"), *sums)
+    totals = totals.select(
+        "year",
+        "state",
+        "n_lines",
+        exact_value(F.col(TOTAL_FUEL)).alias("total_fuel"),
+        exact_value(F.col(ELECTRIC_FUEL)).alias("electric_fuel"),
+        share_of_fuel().alias(SHARE),
     ).withColumn("in_band", F.coalesce(band.holds(F.col(SHARE)), F.lit(False)))
     shares = UpsertTable(spark, f"{root}/shares", totals.schema, ["year", "state"])
     refused = judged.where("reason IS NOT NULL").select(*lines.columns, "reason")
