@@ -1,21 +1,29 @@
 """What the capture jobs leave in their store, and how they behave on reruns, stops and failing servers."""
 
 import json
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
 from tests.odd_tables import entry
-from tests.support import assert_same_rows, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, physical_plan, rows_of, run_sql, tuples_of
 from tidewheel.plans.capture import queries, sql
-from tidewheel.plans.capture.clients import RecordedClient, ServiceClient
+from tidewheel.plans.capture.clients import NO_KEY, RecordedClient, ServiceClient
 from tidewheel.plans.capture.history import HISTORY_COLUMNS, open_history
-from tidewheel.plans.capture.jobs import CaptureStore, capture_by_server, capture_strictly, run_capture_cycle
+from tidewheel.plans.capture.jobs import (
+    BROKEN_REPLY,
+    CaptureStore,
+    capture_by_server,
+    capture_strictly,
+    run_capture_cycle,
+)
 from tidewheel.plans.capture.queries import DAILY_RUN_AT, FINAL_RUN_AT, FIRST_START
 from tidewheel.plans.capture.replies import BatchLimits, audit_replies
 from tidewheel.plans.capture.upkeep import copy_without_repeats, merge_entries, refresh_months
 from tidewheel.sinks.datasets import PartitionedDataset
+from tidewheel.sources import web
 from tidewheel.sources.tables import read_table
 
 # Made up for the test.
@@ -68,7 +76,8 @@ def test_daily_capture_logs_warns_and_quarantines(store, replies, caplog):
     assert "odd answers" in caplog.text
     servers = {row["server_name"]: row for row in rows_of(store.read_log("server_log"))}
     assert (servers["future"]["status"], servers["future"]["n_requests"]) == ("future", 0)
-    assert servers["a"]["n_requests"] == 3 and servers["a"]["seconds"] > 0
+    assert servers["a"]["n_requests"] == 3 and servers["a"]["seconds"] > 0 and servers["a"]["seconds_shared"]
+    assert set(column(run.request_log, "error")) == {None, BROKEN_REPLY}
 
 
 def test_strict_capture_refuses_whole_replies(store, replies):
@@ -91,6 +100,27 @@ def test_a_failed_request_holds_back_newer_rows_until_the_next_run(spark, store)
     assert times_of_a(second) == [f"2023-07-{day} 06:00:00" for day in (28, 29, 30)]
 
 
+def test_a_request_that_cannot_be_sent_is_logged_as_failed(spark, store):
+    run = capture_by_server(store, replace(service(spark), api_keys={"a": API_KEYS["a"]}), DAILY_RUN_AT)
+    unsent = run.request_log.where("server_name = 'A'")
+    assert set(tuples_of(unsent, "outcome", "error", "seconds", "seconds_shared")) == {("failed", NO_KEY, 0, False)}
+
+
+@pytest.mark.parametrize(("attempts", "outcome"), [(1, "failed"), (2, "ok")])
+def test_a_cut_off_reply_is_asked_for_again_or_holds_the_mark_back(spark, store, monkeypatch, attempts, outcome):
+    whole, asked = service(spark).get, set()
+
+    def cut_off_at_first(url):
+        is_repeated = url in asked
+        asked.add(url)
+        return whole(url) if is_repeated else whole(url)[:-5]
+
+    monkeypatch.setattr(web, "PAUSE_SECONDS", 0)
+    run = capture_by_server(store, replace(service(spark), get=cut_off_at_first, attempts=attempts), DAILY_RUN_AT)
+    assert set(tuples_of(run.request_log, "outcome", "error LIKE '%cut off%'")) == {(outcome, attempts == 1 or None)}
+    assert run.appended.isEmpty() == (attempts == 1)
+
+
 def test_a_cycle_stopped_in_mid_append_resumes_without_gaps_or_repeats(store, replies, odd_dir, monkeypatch):
     append = PartitionedDataset.append
 

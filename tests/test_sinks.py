@@ -74,6 +74,27 @@ def test_a_large_partition_of_equal_rows_is_compacted_into_several_files(spark,
     assert dataset.read().count() == 12_000
 
 
+@pytest.mark.parametrize(("megabytes", "n_files"), [(10, 5), (47, 3)])
+def test_a_month_of_ordinary_size_becomes_one_file(spark, dataset, megabytes, n_files):
+    rows = spark.range(0, megabytes * 125_000, 1, n_files).selectExpr("xxhash64(id) AS value", "'a' AS month")
+    rows.write.partitionBy("month").parquet(dataset.path)
+    assert dataset.compact() == ["a"]
+    assert len(dataset.data_files()["a"]) == 1
+
+
+def test_rewriting_one_partition_lists_no_other(dataset, monkeypatch):
+    append_twice(dataset, [(1, "a"), (2, "b")])
+    entries = Folder.entries
+
+    def refuse_b(folder, name="", recursive=False):
+        assert name != "month=b"
+        return entries(folder, name, recursive)
+
+    monkeypatch.setattr(Folder, "entries", refuse_b)
+    dataset.deduplicate(["a"])
+    assert sorted(row["value"] for row in rows_of(dataset.read())) == [1, 2, 2]
+
+
 def test_a_rewrite_stopped_in_mid_swap_is_finished_by_the_next_writer(spark, dataset, monkeypatch):
     append_twice(dataset, [(1, "a"), (2, "b")])
     swap = datasets.overwrite_partitions

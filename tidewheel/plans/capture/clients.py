@@ -1,5 +1,6 @@
 """Where the capture gets its answers: the live history service, or a recording of it."""
 
+import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any, Protocol
@@ -8,11 +9,14 @@ from urllib.parse import quote_plus, urlencode
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewheel.functions.numbers import floor_div
 from tidewheel.functions.times import to_epoch
 from tidewheel.plans.capture.replies import unpack_replies
 from tidewheel.session import literal_table, spread
 from tidewheel.sources.web import fetch_each, http_text
 
+NO_KEY = "Not sent: there is no API key for this server"
+
 
 class HistoryClient(Protocol):
     """Answers a whole table of requests, so that an implementation can spread them over the cluster."""
@@ -30,7 +34,11 @@ class HistoryClient(Protocol):
 
 @dataclass(frozen=True)
 class ServiceClient:
-    """Asks live servers over HTTP. ``url`` has a ``{server}`` place, and ``api_keys`` names the servers."""
+    """Asks live servers over HTTP. ``url`` has a ``{server}`` place, and ``api_keys`` names the servers.
+
+    A body that is not whole JSON was cut off or replaced on its way, and counts as a failed attempt. A request for a
+    server without a key fails without being sent.
+    """
 
     spark: SparkSession
     url: str
@@ -49,14 +57,22 @@ class ServiceClient:
             key = api_keys[request["server_name"]]
             query = {"apikey": key, "starttime": request["_from"], "endtime": request["_to"], "format": "json"}
             try:
-                return get(f"{url.format(server=request['server_name'])}?{urlencode(query)}")
+                body = get(f"{url.format(server=request['server_name'])}?{urlencode(query)}")
             except Exception as failure:
                 # Errors end up in a log table, and some of them quote the address with the key in it.
                 raise ConnectionError(str(failure).replace(quote_plus(key), "***")) from None
+            try:
+                json.loads(body)
+            except json.JSONDecodeError as failure:
+                raise ConnectionError(f"The reply is cut off or not JSON: {failure}") from None
+            return body
 
-        known = requests.where(F.col("server_name").isin(list(api_keys)))
+        is_known = F.col("server_name").isin(list(api_keys))
         bounds = {"_from": to_epoch(F.col("window_start")), "_to": to_epoch(F.col("window_end"))}
-        replies = fetch_each(known.withColumns(bounds), call, self.attempts, self.max_connections)
+        requests = requests.withColumns(bounds)
+        unsent = requests.where(~is_known).withColumns({"seconds": F.lit(0.0), "error": F.lit(NO_KEY)})
+        replies = fetch_each(requests.where(is_known), call, self.attempts, self.max_connections)
+        replies = replies.unionByName(unsent, allowMissingColumns=True)
         return unpack_replies(replies.withColumn("reply_id", F.xxhash64("server_name", *bounds)).drop(*bounds))
 
 
@@ -74,18 +90,21 @@ class RecordedClient:
         return self.replies.select("server_name").distinct()
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        def day(time: Column) -> Column:
-            return F.unix_date(time.cast("date"))
-
         start, end = F.col("window_start"), F.col("window_end")
+        longest = requests.agg(F.max(to_epoch(end) - to_epoch(start))).first()[0] or 1
+
+        def slot(time: Column) -> Column:
+            return floor_div(to_epoch(time), longest)
+
         recorded = self.replies.select("reply_id", "server_name", "reply_body", end.alias("_recorded_end"))
         rows = unpack_replies(spread(recorded, "reply_id"))
         time = F.coalesce("state_ts", "_recorded_end")
-        # Matching on the day as well keeps each entry from being compared with all requests of its server.
+        # Matching on slots as long as a window lets an entry meet two or three requests, not all of its server.
+        slots = requests.withColumn("_slot", F.explode(F.sequence(slot(start), slot(end))))
         return (
-            rows.withColumn("_day", day(time))
-            .join(requests.withColumn("_day", F.explode(F.sequence(day(start), day(end)))), ["server_name", "_day"])
+            rows.withColumn("_slot", slot(time))
+            .join(slots, ["server_name", "_slot"])
             .where(time.between(start, end) & (F.isnotnull("state_ts") | (time > start)))
-            .drop("_day", "_recorded_end")
+            .drop("_slot", "_recorded_end")
             .selectExpr("*", "double(NULL) AS seconds", "string(NULL) AS error")
         )

@@ -3,6 +3,7 @@
 import hashlib
 import logging
 import time
+import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
@@ -27,12 +28,13 @@ from tidewheel.plans.capture.replies import BatchLimits, batch_width, defect, ra
 from tidewheel.session import literal_table, materialize, run_concurrently
 from tidewheel.sinks.batches import BATCH_ID, BatchTable
 from tidewheel.sinks.datasets import PartitionedDataset
-from tidewheel.sinks.formats import append_table
+from tidewheel.sinks.formats import overwrite_table
 
 logger = logging.getLogger(__name__)
 
 REQUEST = ["server_name", "window_no", "window_start", "window_end"]
 IS_USABLE = "reason IS NULL AND state_ts IS NOT NULL"
+BROKEN_REPLY = "A reply is cut off, not JSON or without its entries; see the quarantine"
 PARTITION_STATE_SCHEMA = f"{MONTH} string, n_files bigint, n_bytes bigint, fingerprint string"
 
 
@@ -52,11 +54,13 @@ class CaptureStore:
         self.history.recover()
         return self.history.read(self.history.newest(months))
 
-    def log(self, table: str, rows: DataFrame, now: datetime) -> None:
-        append_table(rows.withColumn("run_at", time_literal(now)), f"{self.root}/{table}")
+    def log(self, table: str, rows: DataFrame, now: datetime) -> DataFrame:
+        """Add ``rows`` to a log table, in a new partition, and return them as stored."""
+        path = f"{self.root}/{table}/entry=id-{uuid.uuid4().hex}"
+        return overwrite_table(rows.withColumn("run_at", time_literal(now)), path).drop("run_at")
 
     def read_log(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{table}")
+        return self.spark.read.parquet(f"{self.root}/{table}").drop("entry")
 
 
 @dataclass(frozen=True)
@@ -105,10 +109,10 @@ def run_capture_cycle(
     starts.write(marks.withColumn("mark", F.coalesce("mark", time_literal(first_start))), cycle_no)
     run = catch_up(store, client, starts.read([cycle_no]).drop(BATCH_ID), now, DAY, limits)
 
-    # A partition whose files are still those that the previous cycle left is known to be free of repeats.
+    # A partition whose files are still those that the previous cycle left is known to be compact and free of
+    # repeats. Deduplicating the others compacts them too.
     clean = {row.fingerprint for row in log.read(finished[-1:]).collect()} if finished else set()
     history.deduplicate([month for month, *_, files in _partition_states(history) if files not in clean])
-    history.compact()
     states = literal_table(store.spark, _partition_states(history), PARTITION_STATE_SCHEMA)
     log.write(states.withColumn("run_at", time_literal(now)), cycle_no)
     return run
@@ -167,8 +171,7 @@ def issue_requests(
 
     request_log = _audit_requests(requests, answers, limits, shared_seconds)
     n_odd = F.count_if(~F.col("outcome").isin("ok", "empty") | (F.col("n_quarantined") > 0))
-    request_log = materialize(request_log.observe(logged, n_odd.alias("n_odd")), "request-log")
-    store.log("request_log", request_log, now)
+    request_log = store.log("request_log", request_log.observe(logged, n_odd.alias("n_odd")), now)
     if logged.get["n_odd"]:
         logger.warning("%d requests had odd answers; see %s/request_log", logged.get["n_odd"], store.root)
     return answers, request_log
@@ -190,7 +193,10 @@ def _sort_out(answers: DataFrame, limits: BatchLimits, strict: bool) -> DataFram
 def _audit_requests(
     requests: DataFrame, answers: DataFrame, limits: BatchLimits, shared_seconds: float
 ) -> DataFrame:
-    """One row per request. Where the client does not time single calls, they share the time of the fetch."""
+    """One row per request, with an ``error`` if its call failed or brought a broken reply.
+
+    Where the client does not time single calls, they share the time of the whole fetch and have ``seconds_shared``.
+    """
     is_usable = F.expr(IS_USABLE)
     spellings = F.collect_set(F.when(is_usable, F.col("field_names")))
     names = F.array_distinct(F.flatten(F.transform(spellings, lambda text: F.from_json(text, "array<string>"))))
@@ -199,16 +205,22 @@ def _audit_requests(
         batch_width(F.count_if(is_usable), names).alias("n_columns"),
         F.count("reason").alias("n_quarantined"),
         F.max("seconds").alias("seconds"),
-        F.max("error").alias("error"),
+        F.coalesce(F.max("error"), F.when(F.bool_or(F.col("reason") == "broken"), BROKEN_REPLY)).alias("error"),
+        F.bool_or(F.isnotnull("error")).alias("has_failed"),
     )
     defaults = {"n_rows": 0, "n_columns": 0, "n_quarantined": 0, "seconds": shared_seconds}
-    outcome = F.when(F.isnotnull("error"), "failed").otherwise(limits.verdict(F.col("n_rows"), F.col("n_columns")))
-    return requests.join(shapes, ["server_name", "window_no"], "left").fillna(defaults).withColumn("outcome", outcome)
+    outcome = F.when(F.col("has_failed"), "failed").otherwise(limits.verdict(F.col("n_rows"), F.col("n_columns")))
+    audited = requests.join(shapes, ["server_name", "window_no"], "left")
+    timed = audited.withColumn("seconds_shared", F.isnull("seconds")).fillna(defaults)
+    return timed.withColumn("outcome", outcome).drop("has_failed")
 
 
 def _audit_servers(marks: DataFrame, request_log: DataFrame, now: datetime) -> DataFrame:
     totals = request_log.groupBy("server_name").agg(
-        F.count("*").alias("n_requests"), F.sum("n_rows").alias("n_rows"), F.sum("seconds").alias("seconds")
+        F.count("*").alias("n_requests"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("seconds").alias("seconds"),
+        F.bool_or("seconds_shared").alias("seconds_shared"),
     )
     return marks.withColumn("status", mark_status(now)).join(totals, "server_name", "left").fillna(0)
 

@@ -33,6 +33,7 @@ from tidewheel.plans.capture.jobs import (
     run_capture_cycle,
 )
 from tidewheel.plans.capture.replies import audit_replies, unpack_replies
+from tidewheel.plans.capture.timelines import measure_availability, publish_gaps
 from tidewheel.session import materialize, scratch_folder, spread
 from tidewheel.sinks.formats import append_table
 from tidewheel.sources.tables import read_table
@@ -40,7 +41,6 @@ from tidewheel.sources.tables import read_table
 DAILY_RUN_AT = datetime(2023, 7, 30, 6)
 FINAL_RUN_AT = datetime(2023, 8, 3)
 FIRST_START = datetime(2023, 7, 1)
-SINGLE_FILE_BYTES = 40 << 20
 ROWS_PER_APPEND = 250_000
 
 
@@ -120,7 +120,7 @@ def compact_state_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's rows and files after compacting a history that has separate files for every server."""
     path = scratch_folder(spark, "scattered-history")
     _write_by_server(read_table(spark, data_dir, "state_changes"), path)
-    return upkeep.compact_and_measure(open_history(spark, path, SINGLE_FILE_BYTES))
+    return upkeep.compact_and_measure(open_history(spark, path))
 
 
 def approx_partition_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +128,16 @@ def approx_partition_duplicates(spark: SparkSession, data_dir: str) -> DataFrame
     return upkeep.estimate_repeats(read_table(spark, data_dir, "state_changes"))
 
 
+def capture_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each server's stretches of history that were fetched, failed or never asked for; the gaps become a worklist."""
+    return publish_gaps(spread(_replies(spark, data_dir), "reply_id"), scratch_folder(spark, "gap-worklist"))
+
+
+def check_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitored check's time per state, its availability and its outages."""
+    return measure_availability(read_table(spark, data_dir, "state_changes"))
+
+
 def _recent_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "state_changes")
     return server_marks(changes.where(F.col(MONTH).isin(newest_months(changes, MARK_MONTHS))))

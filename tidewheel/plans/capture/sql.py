@@ -139,3 +139,52 @@ SELECT ym_state_time, bool_or(is_new) AS replaced, count(*) FILTER (NOT is_new)
 FROM both_sides GROUP BY 1"""
 
 DEDUP_STATE_PARTITIONS = f"WITH {HISTORY_TABLES} SELECT DISTINCT {COLUMNS} FROM stored"
+
+CAPTURE_COVERAGE_GAPS = f"""
+WITH asked AS (
+    SELECT reply_id, state_replies.server_name, window_start, window_end, verdict IN ('ok', 'empty') AS is_sound
+    FROM state_replies JOIN ({REPLY_BATCH_AUDIT}) USING (reply_id) WHERE window_end > window_start),
+cuts AS (
+    SELECT DISTINCT server_name,
+           unnest([window_start, window_end, min(window_start) OVER (), max(window_end) OVER ()]) AS cut
+    FROM asked),
+pieces AS (
+    SELECT server_name, cut, lead(cut) OVER (PARTITION BY server_name ORDER BY cut) AS until,
+           (SELECT CASE bool_or(is_sound) WHEN true THEN 'covered' WHEN false THEN 'failed' ELSE 'unasked' END
+            FROM asked WHERE server_name = cuts.server_name AND window_start <= cut AND cut < window_end) AS status
+    FROM cuts),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY server_name ORDER BY cut)
+              - row_number() OVER (PARTITION BY server_name, status ORDER BY cut) AS run
+    FROM pieces WHERE until IS NOT NULL),
+stretches AS (
+    SELECT server_name, min(cut) AS stretch_start, max(until) AS stretch_end, status
+    FROM runs GROUP BY server_name, status, run)
+SELECT stretches.*, count(reply_id) AS n_replies, count(*) FILTER (NOT is_sound) AS n_unsound
+FROM stretches LEFT JOIN asked
+    ON asked.server_name = stretches.server_name AND window_start < stretch_end AND stretch_start < window_end
+GROUP BY ALL"""
+
+CHECK_AVAILABILITY = f"""
+WITH readings AS (
+    SELECT server_name, host_name, service_description, {VALID_TIME} AS state_ts, max(state) AS state
+    FROM state_changes WHERE state IN ('0', '1', '2', '3') AND state_ts IS NOT NULL GROUP BY ALL),
+spells AS (
+    SELECT *, count(*) FILTER (state = '0') OVER in_turn AS fine_so_far,
+           date_diff('second', state_ts, coalesce(lead(state_ts) OVER in_turn, max(state_ts) OVER server)) AS seconds
+    FROM readings
+    WINDOW in_turn AS (PARTITION BY server_name, host_name, service_description ORDER BY state_ts),
+           server AS (PARTITION BY server_name)),
+outages AS (
+    SELECT *, sum(seconds) FILTER (state != '0')
+              OVER (PARTITION BY server_name, host_name, service_description, fine_so_far) AS outage_seconds
+    FROM spells)
+SELECT server_name, host_name, service_description, min(state_ts) AS first_time,
+       sum(if(state = '0', seconds, 0))::BIGINT AS seconds_fine,
+       sum(if(state = '1', seconds, 0))::BIGINT AS seconds_warning,
+       sum(if(state = '2', seconds, 0))::BIGINT AS seconds_critical,
+       sum(if(state = '3', seconds, 0))::BIGINT AS seconds_unknown,
+       seconds_fine / nullif(sum(seconds), 0) AS availability,
+       count(DISTINCT fine_so_far) FILTER (state != '0') AS n_outages,
+       max(outage_seconds)::BIGINT AS longest_outage_seconds
+FROM outages GROUP BY 1, 2, 3"""

@@ -23,11 +23,8 @@ from tidewheel.storage import Entry, Folder, open_folder
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 STREAM_LOG = "_spark_metadata"
 
-# A partition is written as large files. One that would then have few is cut finer, so that several tasks share
-# it, as long as the files do not get small.
-LARGE_FILE_BYTES = 256 << 20
-SMALL_FILE_BYTES = 4 << 20
-FEW_FILES = 16
+# A rewritten partition gets one file, written by one task, for each of this many bytes that it held.
+FILE_BYTES = 64 << 20
 
 # A rewrite keeps its input below this folder, which Spark's readers pass over, with these marker files.
 REWRITES = "_rewrites"
@@ -47,7 +44,7 @@ class PartitionedDataset:
     path: str
     schema: StructType
     key: str
-    small_file_bytes: int = SMALL_FILE_BYTES
+    file_bytes: int = FILE_BYTES
 
     @cached_property
     def _folder(self) -> Folder:
@@ -63,22 +60,31 @@ class PartitionedDataset:
         """Do both name the same folder, however their paths are spelt?"""
         return self._folder == other._folder
 
-    def data_files(self) -> dict[str | None, list[Entry]]:
-        """The data files of each partition, from the folder listing alone."""
-        return {
+    def data_files(self, partitions: Collection[str | None] | None = None) -> dict[str | None, list[Entry]]:
+        """The data files of each partition, or of the given ones; the folders of others are not listed."""
+        found = {
             value: [entry for entry in self._folder.entries(name) if entry.name[len(name) + 1] not in "._"]
             for value, name in self._partition_folders().items()
+            if partitions is None or value in partitions
         }
+        if any(entry.is_folder for entries in found.values() for entry in entries):
+            raise ValueError(f"The partitions of {self.path} have subfolders, as the batches of a streaming job do")
+        return found
 
     def newest(self, count: int) -> list[str]:
         """The ``count`` greatest partition values, greatest first, from the folder listing alone."""
         return sorted(filter(None, self._partition_folders()), reverse=True)[:count]
 
     def read(self, partitions: Collection[str | None] | None = None) -> DataFrame:
-        """All rows, or those of the given partitions; the files of other partitions are not opened."""
-        rows = read_or_empty(self.spark, self.path, self.schema)
+        """All rows, or those of the given partitions; the folders of other partitions are not even listed."""
         if partitions is None:
-            return rows
+            return read_or_empty(self.spark, self.path, self.schema)
+        paths = [f"{self.path}/{name}" for value, name in self._partition_folders().items() if value in partitions]
+        if not paths:
+            return literal_table(self.spark, [], self.schema)
+        # A streaming sink's log says which of its files count, and is only heeded when the whole folder is read.
+        paths = [self.path] if self._folder.exists(STREAM_LOG) else paths
+        rows = self.spark.read.load(paths, "parquet", self.schema, basePath=self.path).selectExpr(*self.schema.names)
         wanted = F.col(self.key).isin([value for value in partitions if value is not None])
         return rows.where(wanted | F.isnull(self.key) if None in partitions else wanted)
 
@@ -93,9 +99,9 @@ class PartitionedDataset:
         overwrite_partitions(self._clustered(rows), self.path, [self.key])
 
     def compact(self) -> list[str | None]:
-        """Rewrite the partitions that hold at least twice the files their size calls for, and return their values."""
+        """Rewrite the partitions that hold more than one file, and return their values."""
         self.recover()
-        scattered = [value for value, files in self.data_files().items() if len(files) >= 2 * self._files_needed(files)]
+        scattered = [value for value, files in self.data_files().items() if len(files) > 1]
         if scattered:
             self._rewrite(scattered)
         return scattered
@@ -131,8 +137,8 @@ class PartitionedDataset:
         counted too. After a stop, ``recover`` repeats the swap from it.
         """
         rewrite = f"{REWRITES}/{uuid.uuid4().hex}"
-        staged, files = self._staged(rewrite), self.data_files()
-        copy_files(self.spark, self.path, [file.name for value in partitions for file in files.get(value, [])], rewrite)
+        staged, files = self._staged(rewrite), self.data_files(partitions)
+        copy_files(self.spark, self.path, [file.name for entries in files.values() for file in entries], rewrite)
         _require_count(staged.read(), self.read(partitions).count())
         if added is not None:
             staged.append(added)
@@ -174,8 +180,7 @@ class PartitionedDataset:
         )
 
     def _files_needed(self, files: list[Entry]) -> int:
-        n_bytes = sum(file.size for file in files)
-        return max(1, min(math.ceil(n_bytes / self.small_file_bytes), FEW_FILES), math.ceil(n_bytes / LARGE_FILE_BYTES))
+        return max(1, min(math.ceil(sum(file.size for file in files) / self.file_bytes), len(files)))
 
     def _staged(self, rewrite: str) -> "PartitionedDataset":
         return replace(self, path=f"{self.path}/{rewrite}")

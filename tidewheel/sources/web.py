@@ -3,7 +3,8 @@
 import time
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from tidewheel.session import task_count
 
+T = TypeVar("T")
+
 TIMEOUT_SECONDS = 120
 PAUSE_SECONDS = 1.0
 REPLY_COLUMNS = "reply_body string, seconds double, error string"
@@ -23,6 +26,16 @@ def http_text(url: str, data: bytes | None = None, headers: Mapping[str, str] |
         return response.read().decode(response.headers.get_content_charset() or "utf-8")
 
 
+def with_retries(call: Callable[[], T], attempts: int) -> T:
+    """The result of ``call``, which is tried again after a growing pause. The last failure is raised."""
+    for failures in range(1, attempts):
+        try:
+            return call()
+        except Exception:
+            time.sleep(PAUSE_SECONDS * (2**failures - 1))
+    return call()
+
+
 def fetch_each(
     requests: DataFrame, call: Callable[[dict[str, Any]], str], attempts: int, max_connections: int
 ) -> DataFrame:
@@ -34,14 +47,10 @@ def fetch_each(
     """
 
     def attempt(request: dict[str, Any]) -> tuple[str | None, str | None]:
-        error = None
-        for failures in range(attempts):
-            time.sleep(PAUSE_SECONDS * (2**failures - 1))
-            try:
-                return call(request), None
-            except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
-        return None, error
+        try:
+            return with_retries(partial(call, request), attempts), None
+        except Exception as failure:
+            return None, f"{type(failure).__name__}: {failure}"
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
