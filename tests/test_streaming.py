@@ -1,20 +1,25 @@
 """The streaming jobs under other batch borders, other arrival orders and stops."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.odd_tables import entry, reply
-from tests.support import assert_same_rows, rows_of, run_sql, write_tables
-from tidewheel.sinks.batches import UpsertTable
+from tests.odd_tables import entry, order_tables, reply, zipped
+from tests.support import assert_same_rows, rows_of, run_sql, tuples_of, write_tables, write_tree
+from tidewheel.errors import DataQualityError
+from tidewheel.session import literal_table
+from tidewheel.sinks.batches import UpsertTable, append_once
 from tidewheel.sinks.formats import append_table
 from tidewheel.sources.tables import read_table
-from tidewheel.streaming import sql
+from tidewheel.streaming import archives, capture, runner, sql
 from tidewheel.streaming.capture import drop_refetched, ingest_replies, track_marks
 from tidewheel.streaming.energy import track_fuel_share
 from tidewheel.streaming.orders import track_changed_orders
+from tidewheel.streaming.queries import STAND_IN_MODEL
 from tidewheel.streaming.runner import arrivals
-from tidewheel.streaming.storms import label_storms
+from tidewheel.streaming.storms import label_storms, score_storms
 
 
 @pytest.fixture
@@ -22,14 +27,30 @@ def folders(tmp_path):
     return str(tmp_path / "inbox"), str(tmp_path / "job")
 
 
+def score_with_stand_in(spark, inbox, root):
+    return score_storms(spark, inbox, root, STAND_IN_MODEL.pipeline())
+
+
+def track_odd_orders(spark, inbox, root):
+    orders = [(order["order_id"], order["order_no"]) for order in order_tables()["work_orders"]]
+    return track_changed_orders(literal_table(spark, orders, "order_id bigint, order_no string"), inbox, root)
+
+
+def append_and_stop(*arguments):
+    append_once(*arguments)
+    raise InterruptedError
+
+
 @pytest.mark.parametrize(
     ("job", "table", "expected"),
     [
         (label_storms, "incidents", sql.STREAM_STORM_LABELS),
         (track_marks, "state_replies", sql.STREAM_SERVER_MARKS),
         (track_fuel_share, "energy_lines", sql.STREAM_ENERGY_RATIO),
+        (score_with_stand_in, "incidents", sql.STREAM_STORM_SCORING),
+        (track_odd_orders, "order_records", sql.STREAM_ORDER_REFRESH),
     ],
-    ids=["storms", "marks", "fuel"],
+    ids=["storms", "marks", "fuel", "scores", "orders"],
 )
 def test_shuffled_arrival_and_a_replay_change_nothing(spark, odd_dir, folders, monkeypatch, job, table, expected):
     rows, upsert = read_table(spark, odd_dir, table), UpsertTable.upsert
@@ -60,8 +81,11 @@ def test_a_late_ticket_revises_only_its_neighbours(spark, odd_dir, folders):
     assert spark.read.parquet(f"{root}/quarantine").count() == 3
 
 
-def test_ingestion_quarantines_defects_and_a_rerun_adds_nothing(spark, odd_dir, folders):
+def test_ingestion_quarantines_defects_and_a_rerun_adds_nothing(spark, odd_dir, folders, monkeypatch):
     append_table(read_table(spark, odd_dir, "state_replies"), folders[0])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(capture, "append_once", append_and_stop)
+        ingest_replies(spark, *folders)
     for _ in range(2):
         assert_same_rows(ingest_replies(spark, *folders), run_sql(sql.STREAM_CAPTURE_INGEST, odd_dir))
     reasons = spark.read.parquet(f"{folders[1]}/quarantine").groupBy("reason").count()
@@ -86,3 +110,30 @@ def test_records_without_a_header_are_set_aside(spark, odd_dir, folders):
     append_table(records, folders[0])
     track_changed_orders(read_table(spark, odd_dir, "work_orders"), *folders)
     assert_same_rows(spark.read.parquet(f"{folders[1]}/orphans").drop("batch_id"), records.where("order_id = 99"))
+
+
+def test_a_delivery_of_many_files_loses_no_row_and_one_out_of_order_raises(spark, folders, tmp_path, monkeypatch):
+    def deliver(day):
+        replies = [reply(day, "a", f"2023-07-{day}", [entry(f"2023-07-{day} 00:00:00")] * 2)]
+        tables = write_tables(tmp_path / str(day), state_replies=replies)
+        append_table(read_table(spark, tables, "state_replies"), folders[0])
+
+    monkeypatch.setitem(runner.SOURCE_OPTIONS, "maxFilesPerTrigger", "1")
+    for day in (28, 24, 20, 16):
+        deliver(day)
+    assert tuples_of(drop_refetched(spark, *folders), "day(state_time)") == Counter([(16,), (20,), (24,), (28,)])
+    deliver(10)
+    with pytest.raises(DataQualityError, match="behind the watermark"):
+        drop_refetched(spark, *folders)
+
+
+def test_streamed_archives_keep_every_column_and_survive_a_stop(spark, folders, tmp_path, monkeypatch):
+    write_tree(tmp_path / "inbox", {"archives/a.zip": zipped({"a.csv": "respondent_id\n1\n"})})
+    archives.convert_arriving_archives(spark, *folders)
+    write_tree(tmp_path / "inbox", {"archives/b.zip": zipped({"b.csv": "census_tract,respondent_id\n07,1,more\n"})})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(archives, "append_once", append_and_stop)
+        archives.convert_arriving_archives(spark, *folders)
+    loans = archives.convert_arriving_archives(spark, *folders)
+    expected = [("archives/a.zip", None, None), ("archives/b.zip", "07", "more")]
+    assert tuples_of(loans, "file_path", "census_tract", "surplus_fields") == Counter(expected)

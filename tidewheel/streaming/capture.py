@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tidewheel.functions.times import parse_exact_time, to_epoch
 from tidewheel.plans.capture.history import HISTORY_COLUMNS, HISTORY_SCHEMA, MONTH
 from tidewheel.plans.capture.replies import REPLY_SCHEMA, defect, parse_replies, raw_content, unpack_replies
-from tidewheel.sinks.batches import UpsertTable
+from tidewheel.session import run_concurrently
+from tidewheel.sinks.batches import UpsertTable, append_once
 from tidewheel.sources.tables import read_or_empty
 from tidewheel.streaming.runner import append_to, catch_up, read_inbox, upsert_into
 
@@ -20,13 +21,24 @@ ORIGIN = ["reply_id", "server_name", "fetched_at", "entry_no"]
 
 def ingest_replies(spark: SparkSession, inbox: str, root: str) -> DataFrame:
     """Append every validly timed entry to the monthly ``history``, and what is broken to ``quarantine``."""
-    rows = unpack_replies(read_inbox(spark, inbox, REPLY_SCHEMA))
-    defective = rows.select(*ORIGIN, defect().alias("reason"), raw_content().alias("content"))
-    catch_up(
-        root,
-        history=append_to(rows.where("state_ts IS NOT NULL").selectExpr(*HISTORY_COLUMNS), f"{root}/history", MONTH),
-        quarantine=append_to(defective.where("reason IS NOT NULL"), f"{root}/quarantine"),
-    )
+
+    def store(replies: DataFrame, batch_id: int) -> None:
+        parsed = unpack_replies(replies).withColumn("reason", defect())
+        content = F.when(F.isnotnull("reason"), raw_content()).alias("content")
+        # Kept for the batch, so that each reply is parsed once for both tables.
+        rows = parsed.select(*dict.fromkeys([*HISTORY_COLUMNS, *ORIGIN]), "reason", content).persist()
+        timed = rows.where(F.isnotnull(MONTH)).select(*HISTORY_COLUMNS)
+        defective = rows.where("reason IS NOT NULL").select(*ORIGIN, "reason", "content")
+        writes = [
+            lambda: append_once(timed, f"{root}/history", batch_id, [MONTH]),
+            lambda: append_once(defective, f"{root}/quarantine", batch_id),
+        ]
+        try:
+            run_concurrently(spark, writes)
+        finally:
+            rows.unpersist()
+
+    catch_up(root, ingest=read_inbox(spark, inbox, REPLY_SCHEMA).writeStream.foreachBatch(store))
     return read_or_empty(spark, f"{root}/history", HISTORY_SCHEMA)
 
 
@@ -34,10 +46,11 @@ def drop_refetched(spark: SparkSession, inbox: str, root: str, memory: timedelta
     """Append each state change to ``history`` when it first arrives, and drop its later copies.
 
     An entry is timely if its time lies in the ``memory`` up to its reply's ``fetched_at``; the others go to
-    ``untimely``. Replies must arrive in ``fetched_at`` order. No timely copy of a row can then follow once a
-    row more than ``memory`` newer has been seen, and that is when the watermark lets Spark forget it.
+    ``untimely``. Deliveries must arrive in ``fetched_at`` order, and a run fails if one that does not loses rows. No
+    timely copy of a row can then follow once a row more than ``memory`` newer has been seen, and that is when the
+    watermark lets Spark forget it.
     """
-    entries = unpack_replies(read_inbox(spark, inbox, REPLY_SCHEMA)).where("entry_no IS NOT NULL")
+    entries = unpack_replies(read_inbox(spark, inbox, REPLY_SCHEMA, all_at_once=True)).where("entry_no IS NOT NULL")
     fetched_at = F.col("fetched_at")
     is_timely = F.coalesce(F.col("state_ts").between(fetched_at - F.lit(memory), fetched_at), F.lit(False))
     event_time = F.timestamp_seconds(to_epoch(F.col("state_ts"))).alias("event_time")

@@ -8,20 +8,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tidewheel.errors import DataQualityError
 from tidewheel.sinks.batches import UpsertTable
 
 REPLAY_BATCHES = 3
-SOURCE_OPTIONS = {
-    # By default Spark ignores a file that is a week older than the newest it has seen, however recently it arrived.
-    "maxFileAge": "36500d",
-    # A long backlog is worked off in several batches, so that a stop does not undo all of it.
-    "maxFilesPerTrigger": "10000",
-}
+# By default Spark ignores a file that is a week older than the newest it has seen, however recently it arrived.
+ANY_AGE = {"maxFileAge": "36500d"}
+# A long backlog is worked off in several batches, so that a stop does not undo all of it.
+SOURCE_OPTIONS = {**ANY_AGE, "maxFilesPerTrigger": "10000"}
 
 
-def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, each exactly once."""
-    return spark.readStream.schema(schema).options(**SOURCE_OPTIONS).parquet(inbox)
+def read_inbox(spark: SparkSession, inbox: str, schema: str | StructType, all_at_once: bool = False) -> DataFrame:
+    """The Parquet files that arrive in ``inbox``, each exactly once.
+
+    The files of a delivery are in no order of time. A stream with a watermark must therefore take all that have
+    arrived ``all_at_once``, or the first batch would move the watermark past the rows of the second.
+    """
+    return spark.readStream.schema(schema).options(**ANY_AGE if all_at_once else SOURCE_OPTIONS).parquet(inbox)
 
 
 def append_to(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:
@@ -37,7 +40,8 @@ def upsert_into(totals: DataFrame, table: UpsertTable) -> DataStreamWriter:
 def catch_up(root: str, **writers: DataStreamWriter) -> None:
     """Run the writers side by side over everything that has arrived, then stop.
 
-    Each keeps its progress and state under its name in ``root/checkpoints``, and resumes from there.
+    Each keeps its progress and state under its name in ``root/checkpoints``, and resumes from there. If a watermark
+    made one of them drop rows, the run ends with an error.
     """
     queries = []
     try:
@@ -46,6 +50,9 @@ def catch_up(root: str, **writers: DataStreamWriter) -> None:
             queries.append(resumable.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
+        states = [state for query in queries for batch in query.recentProgress for state in batch.stateOperators]
+        if n_dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            raise DataQualityError(f"{n_dropped} rows arrived behind the watermark and are missing below {root}")
     finally:
         for query in queries:
             query.stop()
