@@ -1,4 +1,3 @@
-import ast
 import json
 
 import pytest
@@ -8,8 +7,9 @@ from tests.odd_tables import diff_section
 from tests.support import assert_same_rows, files_below, rows_of, run_sql, table_rows, write_tables, write_tree
 from tidewheel.plans.diffs import queries, referrers, sql
 from tidewheel.plans.diffs.checkouts import import_sources, read_checkouts
-from tidewheel.plans.diffs.prompts import build_prompts, publish_reports
-from tidewheel.plans.diffs.text_models import HostedModel, echo_model
+from tidewheel.plans.diffs.prompts import build_prompts, draft_unit_tests, publish_reports
+from tidewheel.plans.diffs.text_models import HostedModel
+from tidewheel.sources import web
 from tidewheel.sources.tables import read_table
 
 
@@ -26,9 +26,9 @@ def test_a_folder_tree_is_read_like_the_table_and_skips_are_counted(spark, odd_d
     assert n_skipped == 1
 
 
-def test_a_repository_too_large_for_a_task_is_searched_by_joins(files, odd_dir):
-    reached = referrers.trace_impact(files, max_mentions_in_task=3)
-    assert_same_rows(reached, run_sql(sql.DIFF_TRANSITIVE_REFERRERS, odd_dir))
+def test_a_repository_too_large_for_a_task_is_searched_in_several_blocks(spark, data_dir):
+    reached = referrers.trace_impact(read_table(spark, data_dir, "repo_files"), mentions_per_block=3)
+    assert_same_rows(reached, run_sql(sql.DIFF_TRANSITIVE_REFERRERS, data_dir))
 
 
 def test_the_diffs_of_a_busy_repository_can_be_dealt_to_several_tasks(spark, sample_dir, monkeypatch):
@@ -53,7 +53,7 @@ def test_the_template_is_a_parameter(files):
 
 
 def test_a_restart_repeats_no_finished_call(files, tmp_path):
-    publish_reports(files, echo_model, str(tmp_path), passes=4)
+    publish_reports(files, lambda prompt, pass_no: prompt[: 60 * pass_no] or None, str(tmp_path), passes=4)
     finished = files_below(tmp_path / "reports")
     publish_reports(files, lambda prompt, pass_no: "asked anew " * 20, str(tmp_path), passes=5)
     reports = files_below(tmp_path / "reports")
@@ -61,14 +61,37 @@ def test_a_restart_repeats_no_finished_call(files, tmp_path):
     assert {name[-10:] for name, text in reports.items() if b"asked anew" in text} == {"pass-5.txt"}
 
 
-def test_every_change_gets_five_different_candidate_tests(spark, data_dir):
-    candidates = queries.generated_unit_tests(spark, data_dir)
+def busy_service(n_refusals, attempts):
+    """A made-up endpoint that refuses each request a few times, and then answers with its seed and prompt length."""
+    seen = []
+
+    def post(url, body, headers):
+        seen.append(body)
+        if seen.count(body) <= n_refusals:
+            raise OSError("too many requests")
+        request = json.loads(body)
+        return json.dumps({"choices": [{"text": f"{request['seed']} {len(request['prompt'])}"}]})
+
+    return HostedModel("https://model.invalid", post=post, attempts=attempts)
+
+
+def test_every_change_gets_five_different_candidate_tests(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(web, "PAUSE_SECONDS", 0)
+    candidates = draft_unit_tests(read_table(spark, data_dir, "repo_files"), busy_service(2, 3), str(tmp_path))
     change = ["repo", "diff_path", "section_no", "changed_path"]
     assert_same_rows(
         candidates.groupBy(*change).agg(F.count("*").alias("n"), F.count_distinct("unit_test").alias("n_different")),
         run_sql(f"SELECT {', '.join(change)}, 5 AS n, 5 AS n_different FROM ({sql.DIFF_CHUNKS})", data_dir),
     )
-    assert all(ast.parse(row["unit_test"]).body[0].name.startswith("test_") for row in rows_of(candidates))
+
+
+def test_a_rerun_repeats_the_failed_calls_with_whole_contexts(files, tmp_path):
+    failed = rows_of(draft_unit_tests(files, busy_service(99, 1), str(tmp_path)))
+    assert {(row["unit_test"], row["error"]) for row in failed} == {(None, "OSError: too many requests")}
+    healed = rows_of(draft_unit_tests(files, busy_service(0, 1), str(tmp_path)))
+    assert [row["error"] for row in healed] == [None] * len(failed)
+    # The longest source, of over 7,000 characters, is its own context.
+    assert max(int(row["unit_test"].split()[1]) for row in healed) > 14_110
 
 
 def test_the_hosted_model_posts_the_prompt_and_returns_the_first_choice():

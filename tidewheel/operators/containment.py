@@ -1,6 +1,5 @@
 """Finding which texts contain which names, without trying every pair."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 
 import ahocorasick
@@ -8,13 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.operators.joins import never_broadcast
 from tidewheel.operators.tiling import TILE, assign_tiles, key_sizes
-from tidewheel.session import materialize, task_count
+from tidewheel.session import task_count
 
-TEXT_BYTES_PER_TILE = 8 << 20
-NEEDLES_PER_TILE = 100_000
-ENDING_CHARS = 4
+TEXT_BYTES_PER_TILE = 32 << 20
+NEEDLES_PER_TILE = 250_000
 
 
 def join_contains(
@@ -29,77 +26,62 @@ def join_contains(
 ) -> DataFrame:
     """One row ``(by, text_id, needle)`` for each text and each distinct needle of its group that it contains.
 
-    Matches are literal. A group's texts are dealt to tasks, each of which builds one Aho-Corasick automaton from
-    the group's needles and streams its texts through it, so a text is read once for all of them.
-
-    A group with more needles than a task should hold is searched for their endings instead, of which there are
-    few. Where a text has an ending, it proposes the substrings as long as the needles that end that way, and an
-    ordinary join keeps the real ones. The work thus stays linear in the text, however many needles there are.
+    Matches are literal. A group's texts and needles are dealt into bands of bounded size, and each pair of bands is a
+    tile. A task builds one Aho-Corasick automaton from a tile's needles and streams its texts through it, so a text is
+    read once per band of needles, not once per needle.
     """
     texts = texts.select(by, text_id, F.col(text).alias("_value")).dropna(subset=[by, "_value"])
-    needles = needles.select(by, needle).dropna()
-    patterns = needles.select(by, F.col(needle).alias("_value"), F.length(needle).alias("_length"))
-    crowded = needles.groupBy(by).agg((F.count("*") > needles_per_tile).alias("_is_crowded")).where("_is_crowded")
-    if crowded.isEmpty():
-        return _propose(texts, patterns, text_bytes_per_tile, needles_per_tile).toDF(by, text_id, needle)
-
-    ending = F.expr(f"IF(_is_crowded, right(_value, {ENDING_CHARS}), _value) AS _value")
-    endings = patterns.join(materialize(crowded, "crowded-groups"), by, "left").select(by, ending, "_length").distinct()
-    proposals = _propose(texts, endings, text_bytes_per_tile, needles_per_tile).toDF(by, text_id, needle)
-    return proposals.join(never_broadcast(needles), [by, needle], "left_semi").select(by, text_id, needle)
-
-
-def _propose(texts: DataFrame, patterns: DataFrame, text_bytes_per_tile: int, patterns_per_tile: int) -> DataFrame:
-    """Each text's distinct substrings that end in a pattern of its group and have that pattern's ``_length``."""
-    by, text_id, _ = texts.columns
-    schema = texts.schema
+    needles = needles.select(by, F.col(needle).alias("_value")).dropna()
     bands = {
         "_left_tiles": F.expr(f"greatest(ceil(n_left / {text_bytes_per_tile}), 1)"),
-        "_right_tiles": F.expr(f"greatest(ceil(n_right / {patterns_per_tile}), 1)"),
+        "_right_tiles": F.expr(f"greatest(ceil(n_right / {needles_per_tile}), 1)"),
     }
-    sizes = key_sizes(texts, patterns, [by], F.octet_length("_value"))
+    sizes = key_sizes(texts, needles, [by], F.octet_length("_value"))
     grid = sizes.withColumns(bands).where("_left_tiles > 1 OR _right_tiles > 1")
-    texts, patterns = assign_tiles(texts, patterns, [by], grid, text_id, "_value")
+    dealt_texts, dealt_needles = assign_tiles(texts, needles, [by], grid, text_id, "_value")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current_tile, matcher = None, None
         for batch in batches:
             rows, found = [], []
-            columns = [batch[name].to_pylist() for name in ("_value", "_length", by, *TILE)]
-            for row, (value, length, *tile) in enumerate(zip(*columns)):
+            columns = [batch[name].to_pylist() for name in ("_value", "_is_text", by, *TILE)]
+            for row, (value, is_text, *tile) in enumerate(zip(*columns)):
                 if tile != current_tile:
                     current_tile, matcher = tile, _Matcher()
-                if length is None:
+                if is_text:
                     matches = matcher.find(value)
                     rows += [row] * len(matches)
                     found += matches
                 else:
-                    matcher.lengths[value].add(length)
+                    matcher.add(value)
             matched = batch.select([by, text_id]).take(pa.array(rows, pa.int32()))
             yield matched.append_column("_value", pa.array(found, pa.string()))
 
-    # Texts have no length, so within a tile they sort after all its patterns.
     return (
-        texts.unionByName(patterns, allowMissingColumns=True)
+        dealt_texts.withColumn("_is_text", F.lit(True))
+        .unionByName(dealt_needles.withColumn("_is_text", F.lit(False)), allowMissingColumns=True)
         .repartition(task_count(texts.sparkSession), by, *TILE)
-        .sortWithinPartitions(by, *TILE, F.isnull("_length"))
-        .mapInArrow(search, schema)
+        .sortWithinPartitions(by, *TILE, "_is_text")
+        .mapInArrow(search, texts.schema)
+        .toDF(by, text_id, needle)
     )
 
 
 class _Matcher:
-    """The patterns of one tile: for each ending, the ``lengths`` of the substrings to report."""
+    """The needles of one tile. All are added before the first text is searched."""
 
     def __init__(self) -> None:
-        self.lengths: dict[str, set[int]] = defaultdict(set)
-        self.automaton: ahocorasick.Automaton | None = None
+        self._automaton = ahocorasick.Automaton()
+        self._in_every_text: set[str] = set()
+
+    def add(self, needle: str) -> None:
+        if needle:
+            self._automaton.add_word(needle, needle)
+        else:
+            self._in_every_text.add(needle)
 
     def find(self, text: str) -> set[str]:
-        if self.automaton is None:
-            self.automaton = ahocorasick.Automaton()
-            for ending, lengths in self.lengths.items():
-                self.automaton.add_word(ending, lengths)
-            self.automaton.make_automaton()
-        hits = self.automaton.iter(text) if len(self.automaton) else ()
-        found = {text[last + 1 - n : last + 1] for last, lengths in hits for n in lengths if n <= last + 1}
-        return found | {""} if "" in self.lengths else found
+        if self._automaton.kind == ahocorasick.TRIE:
+            self._automaton.make_automaton()
+        hits = self._automaton.iter(text) if len(self._automaton) else ()
+        return {needle for _, needle in hits} | self._in_every_text

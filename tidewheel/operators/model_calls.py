@@ -56,7 +56,7 @@ def generate_text(
     """Ask ``model`` for each row's ``prompt`` once per pass, replacing it by ``pass_no``, ``reply`` and ``error``.
 
     A failed call gives a null reply and does not stop the job. Calls are slow and cost money, so tasks save
-    their replies to the folder ``store`` as they go, and a rerun makes only the calls that are missing there.
+    their replies to the folder ``store`` as they go, and a rerun makes only the calls that have not succeeded.
     A call is identified by ``keys``, the prompt and the pass.
     """
     spark = prompts.sparkSession
@@ -78,20 +78,20 @@ def generate_text(
             _save_replies(folder, unsaved)
         return iter(())
 
-    finished = read_or_empty(spark, store, REPLY_SCHEMA).groupBy("prompt_id")
+    finished = read_or_empty(spark, store, REPLY_SCHEMA).where("error IS NULL").groupBy("prompt_id")
     finished = finished.agg(F.collect_set("pass_no").alias("finished"))
     missing = F.array_except(F.lit(list(range(1, passes + 1))), F.coalesce("finished", F.array()))
     calls = prompts.join(finished, "prompt_id", "left").select("prompt_id", "prompt", missing.alias("missing"))
     calls = calls.where("array_size(missing) > 0").repartition(task_count(spark), "prompt_id")
     run_for_effect(calls.mapInArrow(call_model, "prompt_id string"))
 
-    # A retried task may have saved a call twice, with different replies; the same one is always chosen.
+    # A call may have been saved several times. A success beats a failure, and the same one is always chosen.
     replies = (
         read_or_empty(spark, store, REPLY_SCHEMA)
         .where(F.col("pass_no") <= passes)
         .groupBy("prompt_id", "pass_no")
-        .agg(F.max(F.struct("reply", "error")).alias("answer"))
-        .select("prompt_id", "pass_no", "answer.*")
+        .agg(F.max(F.struct(F.isnull("error"), "reply", "error")).alias("answer"))
+        .select("prompt_id", "pass_no", "answer.reply", "answer.error")
     )
     return prompts.join(never_broadcast(replies), "prompt_id").drop("prompt_id", "prompt")
 

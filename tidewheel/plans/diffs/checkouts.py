@@ -70,12 +70,10 @@ def strip_noise(text: Column) -> Column:
     return F.regexp_replace(F.array_join(kept, "\n"), MARKUP_COMMENT, "$1")
 
 
-def contexts(sources: DataFrame, max_chars: int = CONTEXT_CHARS) -> DataFrame:
-    """Each whole source stripped of noise, then cut to what a prompt has room for; ``was_cut`` tells."""
+def contexts(sources: DataFrame, max_chars: int | None = CONTEXT_CHARS) -> DataFrame:
+    """Each whole source stripped of noise, then cut to ``max_chars`` unless that is None; ``was_cut`` tells."""
     stripped = sources.withColumn("stripped", strip_noise(F.col("file_text")))
+    room = F.length("stripped") if max_chars is None else F.lit(max_chars)
     return stripped.select(
-        "repo",
-        "file_path",
-        F.substring("stripped", 1, max_chars).alias("context"),
-        (F.length("stripped") > max_chars).alias("was_cut"),
+        "repo", "file_path", F.left("stripped", room).alias("context"), (F.length("stripped") > room).alias("was_cut")
     )

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from tidewheel.functions.paths import base_name, safe_file_name
 from tidewheel.functions.text import fill_template
-from tidewheel.operators.joins import never_broadcast
 from tidewheel.operators.model_calls import TextModel, generate_text
+from tidewheel.operators.tiling import tiled_join
 from tidewheel.plans.diffs.changes import CHANGE, changes_with_sources
-from tidewheel.plans.diffs.checkouts import contexts, texts_of
+from tidewheel.plans.diffs.checkouts import CONTEXT_CHARS, contexts, texts_of
 from tidewheel.plans.diffs.referrers import NAME, choose_referrers
 from tidewheel.session import materialize
 from tidewheel.sinks.files import write_documents, write_manifest
+from tidewheel.sinks.formats import overwrite_table
 
 TEMPLATE = "Write a unit test for this change:\n{chunk}\nChanged file:\n{source}\nReferenced in:\n{context}"
 PASSES = 5
@@ -24,19 +25,20 @@ RULE = "=" * 80
 REPORT = ["repo", "diff_path", "pass_no"]
 
 
-def build_prompts(files: DataFrame, template: str = TEMPLATE, require_context: bool = True) -> DataFrame:
+def build_prompts(
+    files: DataFrame, template: str = TEMPLATE, require_context: bool = True, context_chars: int | None = CONTEXT_CHARS
+) -> DataFrame:
     """One ``prompt`` per change, from its ``{chunk}``, its file's ``{source}`` and a referrer's ``{context}``.
 
     A change that lacks the source or a context is dropped, or without ``require_context`` gets them empty.
+    A context is cut to ``context_chars``, or stays whole if that is None.
     """
     referrers = materialize(choose_referrers(files).select(*NAME, "referrer_path"), "referrers")
-    cleaned = contexts(texts_of(files, "source")).withColumnRenamed("file_path", "referrer_path")
-    changes = (
-        changes_with_sources(files)
-        .withColumn("base_name", base_name("changed_path"))
-        .join(referrers, NAME, "left")
-        .join(never_broadcast(cleaned), ["repo", "referrer_path"], "left")
-    )
+    cleaned = contexts(texts_of(files, "source"), context_chars).withColumnRenamed("file_path", "referrer_path")
+    changes = changes_with_sources(files).withColumn("base_name", base_name("changed_path"))
+    changes = materialize(changes.join(referrers, NAME, "left").withColumn("lot", F.xxhash64(*CHANGE)), "changes")
+    # The greatest path wins, so one file can be the context of most of its repository's changes.
+    changes = tiled_join(changes, cleaned, ["repo", "referrer_path"], "left", "lot", "referrer_path")
     if require_context:
         changes = changes.where("source_text IS NOT NULL AND context != ''")
     prompt = fill_template(template, chunk=F.col("chunk"), source=F.col("source_text"), context=F.col("context"))
@@ -49,6 +51,16 @@ def ask_model(prompts: DataFrame, model: TextModel, target: str, passes: int = P
     return generate_text(prompts, CHANGE, model, passes, f"{target}/replies")
 
 
+def draft_unit_tests(
+    files: DataFrame, model: TextModel, target: str, candidates: int = PASSES, context_chars: int | None = None
+) -> DataFrame:
+    """Have ``model`` write several candidate unit tests for every change, and replace ``unit_tests`` in ``target``."""
+    prompts = build_prompts(files, require_context=False, context_chars=context_chars)
+    replies = ask_model(prompts, model, target, candidates)
+    drafts = replies.selectExpr(*CHANGE, "changed_path", "pass_no AS candidate_no", "reply AS unit_test", "error")
+    return overwrite_table(drafts, f"{target}/unit_tests")
+
+
 def publish_reports(
     files: DataFrame, model: TextModel, target: str, template: str = TEMPLATE, passes: int = PASSES
 ) -> DataFrame:

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewheel.plans.diffs.changes import CHANGE, changes_with_sources
+from tidewheel.plans.diffs.changes import changes_with_sources
 from tidewheel.plans.diffs.checkouts import contexts, import_sources, summarize_files, texts_of
-from tidewheel.plans.diffs.prompts import REPORT, ask_model, build_prompts, publish_reports
+from tidewheel.plans.diffs.prompts import REPORT, build_prompts, publish_reports
 from tidewheel.plans.diffs.referrers import choose_referrers, trace_impact
-from tidewheel.plans.diffs.text_models import echo_model, skeleton_model
+from tidewheel.plans.diffs.text_models import echo_model
 from tidewheel.session import scratch_folder, spread
 from tidewheel.sources.files import with_file_text
 from tidewheel.sources.tables import read_table
@@ -55,12 +55,5 @@ def diff_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_file_text(reports, target, "report").select(*REPORT, "n_entries", "n_no_result", "report")
 
 
-def generated_unit_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five candidate unit tests for every changed file, drafted by the offline stand-in for a hosted model."""
-    prompts = build_prompts(_files(spark, data_dir), require_context=False)
-    replies = ask_model(prompts, skeleton_model, scratch_folder(spark, "unit-tests"))
-    return replies.selectExpr(*CHANGE, "changed_path", "pass_no AS candidate_no", "reply AS unit_test", "error")
-
-
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "repo_files")

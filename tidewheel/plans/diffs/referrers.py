@@ -6,17 +6,18 @@ A source *refers* to a file if its text contains that file's base name, and both
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, groupby
+from itertools import chain, count, groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewheel.functions.paths import base_name
 from tidewheel.operators.containment import join_contains
 from tidewheel.operators.joins import never_broadcast
-from tidewheel.operators.tiling import assign_tiles, key_sizes, tiled_join
+from tidewheel.operators.tiling import key_sizes, tiled_join
 from tidewheel.plans.diffs.changes import split_changes
 from tidewheel.plans.diffs.checkouts import texts_of
 from tidewheel.session import materialize, scratch_folder, task_count
@@ -26,10 +27,21 @@ from tidewheel.sources.tables import read_or_empty
 NAME = ["repo", "base_name"]
 REACHED = ["repo", "diff_path", "file_path"]
 IMPACT_SCHEMA = "repo string, diff_path string, file_path string, hops int"
-
-# A task holds at most this many mentions of one repository, and follows about this many in all.
-MAX_MENTIONS_IN_TASK = 1_000_000
+TILE = ["repo", "block", "lane"]
+RING_SCHEMA = pa.schema(
+    {
+        "repo": pa.string(),
+        "diff_path": pa.string(),
+        "ring": pa.list_(pa.string()),
+        "hops": pa.int32(),
+        "found_in": pa.int64(),
+    }
+)
+
+# A task holds about this many mentions at a time, and follows about this many in all.
+MENTIONS_PER_BLOCK = 500_000
 STEPS_PER_TILE = 5_000_000
+LANES_PER_TASK = 4
 PATHS_PER_BATCH = 100_000
 
 
@@ -48,85 +60,91 @@ def choose_referrers(files: DataFrame) -> DataFrame:
     )
 
 
-def trace_impact(files: DataFrame, max_mentions_in_task: int = MAX_MENTIONS_IN_TASK) -> DataFrame:
+def trace_impact(files: DataFrame, mentions_per_block: int = MENTIONS_PER_BLOCK) -> DataFrame:
     """Every file that each diff reaches by following referrers, with the least number of ``hops``.
 
-    Mentions never cross repositories, and most repositories are small. Those are searched inside tasks, which
-    takes one shuffle at any depth. One with too many mentions for a task is searched by one join per hop.
+    The mentions of a repository are dealt evenly into blocks of bounded size. In each round, every newly reached file
+    is sent to the blocks that mention it, and a block follows its own mentions as far as they lead. Files that are
+    new or nearer than before start the next round, until there are none. A round thus covers at least one hop, and
+    usually many.
     """
+    spark = files.sparkSession
     changed = split_changes(files).selectExpr("repo", "diff_path", "changed_path AS file_path").distinct()
-    changed = materialize(changed, "changed-files")
-    paths = files.where("kind = 'source'").select("repo", "file_path").union(changed.drop("diff_path"))
+    path = scratch_folder(spark, "reached")
+    frontier = overwrite_table(changed.selectExpr("*", "0 AS hops", "-1L AS found_in"), f"{path}/round=0")
+    blocks = materialize(_mention_blocks(files, frontier, mentions_per_block), "mention-blocks")
+    routes = blocks.select(*NAME, "block", "n_lanes").distinct()
+
+    for round_no in count(1):
+        named = frontier.withColumn("base_name", base_name("file_path"))
+        starts = tiled_join(named, routes, NAME, "inner", "diff_path", "block").where("block != found_in")
+        if starts.isEmpty():
+            break
+        known = read_or_empty(spark, path, IMPACT_SCHEMA).withColumn("found_in", F.lit(-1))
+        nearest = F.min(F.struct("hops", "found_in")).alias("nearest")
+        reached = known.union(_follow_in_blocks(starts, blocks)).groupBy(*REACHED).agg(nearest)
+        nearer = reached.select(*REACHED, "nearest.*").where("found_in >= 0")
+        frontier = overwrite_table(nearer, f"{path}/round={round_no}")
+    return read_or_empty(spark, path, IMPACT_SCHEMA).groupBy(*REACHED).agg(F.min("hops").alias("hops"))
+
+
+def _mention_blocks(files: DataFrame, changed: DataFrame, mentions_per_block: int) -> DataFrame:
+    """Each mention with its ``block``, and the ``n_lanes`` tasks that share out the diffs of a busy repository."""
+    paths = files.where("kind = 'source'").select("repo", "file_path").union(changed.select("repo", "file_path"))
     names = paths.select("repo", base_name("file_path").alias("base_name")).distinct()
     mentions = materialize(find_mentions(files, names), "mentions")
-
-    sizes = materialize(key_sizes(changed, mentions, ["repo"]), "repo-sizes")
-    large = sizes.where(F.col("n_right") > max_mentions_in_task)
-    if large.isEmpty():
-        return _search_in_tasks(changed, mentions, sizes)
-    small_part, large_part = (
-        [rows.join(large, "repo", how) for rows in (changed, mentions)] for how in ("left_anti", "left_semi")
+    steps = f"double(n_left) * least(n_right, {mentions_per_block})"
+    sizes = key_sizes(changed, mentions, ["repo"]).where("n_left > 0 AND n_right > 0").selectExpr(
+        "repo",
+        f"ceil(n_right / {mentions_per_block}) AS n_blocks",
+        f"least(ceil({steps} / {STEPS_PER_TILE}), {LANES_PER_TASK * task_count(files.sparkSession)}) AS n_lanes",
     )
-    return _search_in_tasks(*small_part, sizes).unionByName(_search_by_joins(*large_part))
+    return mentions.join(sizes, "repo").withColumn("block", F.expr("pmod(xxhash64(base_name, file_path), n_blocks)"))
 
 
-def _search_in_tasks(changed: DataFrame, mentions: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The diffs of a busy repository are dealt to several tasks, each with a copy of its mentions."""
-    tasks = task_count(changed.sparkSession)
-    n_tiles = f"least(ceil(double(n_left) * n_right / {STEPS_PER_TILE}), {4 * tasks})"
-    grid = sizes.selectExpr("repo", f"{n_tiles} AS _left_tiles", "1L AS _right_tiles").where("_left_tiles > 1")
-    starts, links = assign_tiles(changed, mentions, ["repo"], grid, "diff_path", "file_path")
+def _follow_in_blocks(starts: DataFrame, blocks: DataFrame) -> DataFrame:
+    lanes = blocks.withColumn("lane", F.explode(F.expr("sequence(0L, n_lanes - 1)")))
+    starts = starts.withColumn("lane", F.expr("pmod(xxhash64(diff_path), n_lanes)"))
     return (
-        starts.unionByName(links, allowMissingColumns=True)
-        .select("repo", "_left_tile", "diff_path", "base_name", "file_path")
-        .repartition(tasks, "repo", "_left_tile")
-        .sortWithinPartitions("repo", "_left_tile", F.asc_nulls_first("diff_path"))
-        .mapInArrow(_search_tiles, "repo string, diff_path string, rings array<array<string>>")
-        .select("repo", "diff_path", F.posexplode("rings").alias("hops", "ring"))
-        .select("repo", "diff_path", F.explode("ring").alias("file_path"), "hops")
+        starts.unionByName(lanes, allowMissingColumns=True)
+        .select(*TILE, "diff_path", "base_name", "file_path", "hops")
+        .repartition(task_count(blocks.sparkSession), *TILE)
+        .sortWithinPartitions(*TILE, F.asc_nulls_first("diff_path"))
+        .mapInArrow(_search_tiles, from_arrow_schema(RING_SCHEMA))
+        .select("repo", "diff_path", F.explode("ring").alias("file_path"), "hops", "found_in")
     )
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each tile brings its mentions first, as rows without a diff, and then the changed files of each diff."""
+    """Each tile brings its mentions first, as rows without a diff, and then the files that each diff has reached."""
     rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
     results, n_paths = [], 0
-    for (repo, _), tile in groupby(rows, key=itemgetter(0, 1)):
+    for (repo, block, _), tile in groupby(rows, key=itemgetter(0, 1, 2)):
         referrers = defaultdict(list)
-        for diff_path, group in groupby(tile, key=itemgetter(2)):
+        for diff_path, group in groupby(tile, key=itemgetter(3)):
             if diff_path is None:
-                for *_, name, path in group:
+                for *_, name, path, _ in group:
                     referrers[name].append(sys.intern(path))
                 continue
-            rings = list(_rings(map(itemgetter(-1), group), referrers))
-            results.append({"repo": repo, "diff_path": diff_path, "rings": rings})
-            n_paths += sum(map(len, rings))
+            for hops, ring in _rings(map(itemgetter(-2, -1), group), referrers):
+                results.append({"repo": repo, "diff_path": diff_path, "ring": ring, "hops": hops, "found_in": block})
+                n_paths += len(ring)
             if n_paths >= PATHS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(results)
+                yield pa.RecordBatch.from_pylist(results, RING_SCHEMA)
                 results, n_paths = [], 0
-    if results:
-        yield pa.RecordBatch.from_pylist(results)
+    yield pa.RecordBatch.from_pylist(results, RING_SCHEMA)
 
 
-def _rings(starts: Iterable[str], referrers: dict[str, list[str]]) -> Iterator[list[str]]:
-    """The paths first reached at 0 hops, 1 hop, and so on."""
-    seen, ring = set(), set(starts)
-    while ring:
-        yield list(ring)
+def _rings(starts: Iterable[tuple[str, int]], referrers: dict[str, list[str]]) -> Iterator[tuple[int, list[str]]]:
+    """The paths that the mentions lead to from ``starts``, each with its hops so far, grouped by their least hops."""
+    waiting, seen = defaultdict(set), set()
+    for path, hops in starts:
+        waiting[hops].add(path)
+    while waiting:
+        hops = min(waiting)
+        ring = waiting.pop(hops) - seen
         seen |= ring
         names = {path.rpartition("/")[2] for path in ring}
-        ring = set(chain.from_iterable(referrers.get(name, ()) for name in names)) - seen
-
-
-def _search_by_joins(changed: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Each hop's new files are written to their own folder, so no plan grows with the depth."""
-    spark = changed.sparkSession
-    path, mentions = scratch_folder(spark, "reached"), materialize(mentions, "large-mentions")
-    ring, hops = overwrite_table(changed, f"{path}/hops=0"), 0
-    while not ring.isEmpty():
-        hops += 1
-        names = ring.select("repo", "diff_path", base_name("file_path").alias("base_name")).distinct()
-        found = tiled_join(names, mentions, NAME, "inner", "diff_path", "file_path").select(*REACHED).distinct()
-        unseen = found.join(never_broadcast(read_or_empty(spark, path, IMPACT_SCHEMA)), REACHED, "left_anti")
-        ring = overwrite_table(unseen, f"{path}/hops={hops}")
-    return read_or_empty(spark, path, IMPACT_SCHEMA)
+        if found := set(chain.from_iterable(referrers.get(name, ()) for name in names)) - seen:
+            waiting[hops + 1] |= found
+            yield hops + 1, list(found)

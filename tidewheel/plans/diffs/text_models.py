@@ -1,26 +1,30 @@
-"""Text models to send prompts to: a hosted one, and two that need no network."""
+"""Text models to send prompts to: a hosted one, and an echo for dry runs."""
 
 import json
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
-from itertools import dropwhile, takewhile
 
-from tidewheel.sources.web import http_text
+from tidewheel.sources.web import http_text, with_retries
 
 
 @dataclass(frozen=True)
 class HostedModel:
-    """A completion endpoint that takes ``prompt`` and ``max_tokens`` as JSON and answers with ``choices``."""
+    """A completion endpoint that takes ``prompt`` and ``max_tokens`` as JSON and answers with ``choices``.
+
+    A failed call, such as one that meets a rate limit, is tried again after a growing pause.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_tokens: int = 2_000
     post: Callable[[str, bytes, Mapping[str, str]], str] = http_text
+    attempts: int = 4
 
     def __call__(self, prompt: str, pass_no: int) -> str:
         request = json.dumps({"prompt": prompt, "max_tokens": self.max_tokens, "seed": pass_no})
-        answer = self.post(self.url, request.encode(), {"Content-Type": "application/json", **self.headers})
-        return json.loads(answer)["choices"][0]["text"]
+        headers = {"Content-Type": "application/json", **self.headers}
+        answer = with_retries(lambda: json.loads(self.post(self.url, request.encode(), headers)), self.attempts)
+        return answer["choices"][0]["text"]
 
 
 def echo_model(prompt: str, pass_no: int) -> str:
@@ -29,20 +33,3 @@ def echo_model(prompt: str, pass_no: int) -> str:
     if length >= 190:
         raise RuntimeError("The stand-in model failed on purpose")
     return prompt[max(len(prompt) - length, 0) :]
-
-
-def skeleton_model(prompt: str, pass_no: int) -> str:
-    """A stand-in that drafts a pytest function from the prompt's hunks, with another check in each pass."""
-    from_first_hunk = dropwhile(lambda line: not line.startswith("@@"), prompt.split("\n"))
-    hunks = list(takewhile(lambda line: line[:1] in "@+- \\", from_first_hunk))
-    added, removed, kept = ([line[1:] for line in hunks if line.startswith(sign)] for sign in "+- ")
-    gone = [line for line in removed if line not in {*added, *kept}]
-    checks = {
-        "added_lines_are_present": f"set({added!r}) <= set(lines)",
-        "removed_lines_are_gone": f"not set({gone!r}) & set(lines)",
-        "surrounding_lines_are_kept": f"set({kept!r}) <= set(lines)",
-        "added_lines_are_in_order": f"(rest := iter(lines)) and all(line in rest for line in {added!r})",
-        "file_is_long_enough": f"len(lines) >= {len(added) + len(kept)}",
-    }
-    name, check = list(checks.items())[(pass_no - 1) % len(checks)]
-    return f"def test_{name}(changed_file):\n    lines = changed_file.split('\\n')\n    assert {check}\n"
