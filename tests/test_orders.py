@@ -2,11 +2,12 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 from xml.etree.ElementTree import fromstring
 
 import pytest
 
-from tests.support import assert_same_rows, files_below, rows_of, run_sql
+from tests.support import assert_same_rows, files_below, physical_plan, rows_of, run_sql, tuples_of, write_tables
 from tidewheel.operators.nesting import merge_pages
 from tidewheel.plans.orders import queries, sql
 from tidewheel.plans.orders.daily import SHOWN, publish_daily_batch
@@ -62,9 +63,11 @@ def test_a_rerun_leaves_one_file_per_order_and_accounts_for_every_number(spark,
 
 def test_print_layout_has_a_running_header_on_every_section(spark, data_dir):
     layouts = queries.order_print_layout(spark, data_dir)
-    assert_same_rows(layouts.drop("document", "file_path"), run_sql(sql.ORDER_DOCUMENT_COUNTS, data_dir))
+    assert_same_rows(layouts.drop("file_path", "file_size"), run_sql(sql.ORDER_DOCUMENT_COUNTS, data_dir))
     for row in rows_of(layouts):
-        cover, *sections = fromstring(row["document"]).findall("{*}page-sequence")
+        document = Path(row["file_path"].removeprefix("file:")).read_bytes()
+        assert len(document) == row["file_size"]
+        cover, *sections = fromstring(document).findall("{*}page-sequence")
         for pages in (cover, *sections):
             assert row["order_no"] in pages.findtext("{*}static-content[@flow-name='xsl-region-before']/{*}block")
             assert pages.find(".//{*}page-number") is not None
@@ -96,3 +99,41 @@ def test_small_orders_take_one_page_and_large_ones_several(spark, odd_dir):
     pages = nested_pages(tables.orders, tables.specs, tables.records, max_page_rows=3)
     assert pages.where("order_id = 2").count() > 5
     assert_same_rows(merge_pages(pages, ["order_id", "order_no"]), expected)
+
+
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """One order with 1,500 items, tools and texts, two records for all but the first of each, and one stray."""
+    kinds = {"ITEM": "USAGE", "TOOL": "TOOL", "ORDER_TEXT": None}
+    planned = list(enumerate(kind for _ in range(1500) for kind in kinds))
+    done = [(no, kinds[kind]) for no, kind in planned[3:] if kinds[kind]] * 2 + [(None, "USAGE"), (-1, "TOOL")]
+    return write_tables(
+        tmp_path_factory.mktemp("hot"),
+        order_specs=[{"spec_id": no, "order_id": 1, "kind": kind, "note_text": f"<{no}>"} for no, kind in planned],
+        order_records=[
+            {"record_id": no, "order_id": 1, "spec_id": spec, "kind": kind} for no, (spec, kind) in enumerate(done)
+        ],
+        work_orders=[{"order_id": no, "order_no": "A", "plan_id": 1} for no in range(600)],
+        plan_catalog=[{"kind": "PLAN", "plan_id": 1, "plan_no": str(no)} for no in range(600)],
+    )
+
+
+@pytest.mark.parametrize("query", [queries.order_items_by_spec, queries.order_tools_by_spec])
+def test_matching_on_the_spec_keeps_a_hot_order_linear(spark, hot_dir, query):
+    pairs = tuples_of(query(spark, hot_dir), "is_planned", "record_id IS NOT NULL")
+    assert pairs == {(True, True): 2 * 1499, (True, False): 1, (False, True): 1}
+
+
+def test_the_texts_of_a_hot_order_come_in_bounded_pages(spark, hot_dir):
+    texts = [f"<text>&lt;{no}&gt;</text>" for no in range(2, 4500, 3)]
+    expected = [
+        (1, "ORDER_TEXT", page_no, len(page), f"<section>{''.join(page)}</section>")
+        for page_no, page in [(1, texts[:1000]), (2, texts[1000:])]
+    ]
+    assert tuples_of(queries.order_text_pages(spark, hot_dir)) == Counter(expected)
+
+
+def test_a_hot_lookup_key_is_split(spark, hot_dir):
+    headers = queries.order_headers(spark, hot_dir)
+    assert "_left_tile" in physical_plan(headers)
+    assert headers.select("order_id", "plan_no").distinct().count() == headers.count() == 600 * 600

@@ -134,7 +134,8 @@ def write_sections(
     """
     files = data.headers.withColumn("file_path", file_path)
     between = files.select("file_path", F.posexplode(F.array(*frames)).alias("section_no", "text"))
-    entries = data.entries.join(files.select("order_id", "file_path"), "order_id")
+    lots = data.entries.withColumn("lot", F.xxhash64(*ENTRY_ORDER))
+    entries = tiled_join(lots, files.select("order_id", "file_path"), ["order_id"], "inner", "lot", "order_id")
     pieces = between.unionByName(entries, allowMissingColumns=True)
     write_documents(pieces, target, ENTRY_ORDER, F.coalesce("text", entry))
 

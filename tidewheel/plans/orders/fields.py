@@ -16,6 +16,8 @@ from tidewheel.operators.columns import with_iso_times
 from tidewheel.operators.nesting import MAX_PAGE_ROWS, merge_pages, nest_in_pages
 from tidewheel.plans.orders.sections import first_operations
 
+TEXT_SECTION = ["order_id", "kind"]
+
 # The columns that each part of a document shows, in order, with their labels. None means the column's own name.
 HEADER_LABELS = {
     "order_no": None,
@@ -123,12 +125,20 @@ def nested_pages(
 
 def text_sections(specs: DataFrame) -> DataFrame:
     """The instructions of each order and kind as one XML section, with markup characters escaped."""
-    section = ["order_id", "kind"]
+    return _as_sections(merge_pages(_paged_texts(specs, MAX_PAGE_ROWS), TEXT_SECTION))
+
+
+def text_pages(specs: DataFrame, max_page_rows: int = MAX_PAGE_ROWS) -> DataFrame:
+    """The same sections in pages of bounded size, for orders with more text than one value should hold."""
+    return _as_sections(_paged_texts(specs, max_page_rows))
+
+
+def _paged_texts(specs: DataFrame, max_page_rows: int) -> DataFrame:
     texts = specs.where("kind IN ('ORDER_TEXT', 'OPER_TEXT') AND note_text != ''")
-    texts = texts.select(*section, "spec_id", element("text", escape_markup(F.col("note_text"))).alias("xml"))
-    nested = merge_pages(nest_in_pages(texts, section, ["spec_id"], {"texts": F.col("xml")}), section)
-    return nested.select(
-        *section,
-        F.array_size("texts").cast("bigint").alias("n_texts"),
-        element("section", F.col("texts")).alias("section_xml"),
-    )
+    texts = texts.select(*TEXT_SECTION, "spec_id", element("text", escape_markup(F.col("note_text"))).alias("xml"))
+    return nest_in_pages(texts, TEXT_SECTION, ["spec_id"], {"texts": F.col("xml")}, max_page_rows)
+
+
+def _as_sections(nested: DataFrame) -> DataFrame:
+    rendered = {"n_texts": F.array_size("texts").cast("bigint"), "section_xml": element("section", F.col("texts"))}
+    return nested.withColumns(rendered).drop("texts")

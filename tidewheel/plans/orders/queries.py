@@ -3,6 +3,7 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewheel.operators.nesting import merge_pages
 from tidewheel.plans.orders import fields, sections
@@ -20,9 +21,10 @@ from tidewheel.plans.orders.printing import publish_print_layouts
 from tidewheel.session import materialize, scratch_folder
 from tidewheel.sinks.formats import overwrite_json_lines
 from tidewheel.sources.databases import embedded_database, load_table, read_query
-from tidewheel.sources.files import with_file_text
+from tidewheel.sources.files import with_file_size, with_file_text
 from tidewheel.sources.tables import read_json, read_table
 
+DOCUMENT_COLUMNS = ["order_no", "order_id", *(f"n_{section}" for section in SECTIONS)]
 PRINTED_AT = datetime(2024, 7, 1)
 DATABASE_READERS = 4
 HEADER_QUERY = (
@@ -56,6 +58,11 @@ def order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.items(*_read(spark, data_dir, ORDERS, SPECS, RECORDS))
 
 
+def order_items_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each planned item with the components drawn for that item, and the components that were not planned."""
+    return sections.items_by_spec(*_read(spark, data_dir, SPECS, RECORDS))
+
+
 def order_item_serials(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fitted component traced to its as-built lot and serial number."""
     return sections.item_serials(*_read(spark, data_dir, RECORDS))
@@ -66,6 +73,11 @@ def order_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     return sections.tools(*_read(spark, data_dir, SPECS, RECORDS))
 
 
+def order_tools_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each planned tool with the tools assigned for that plan, and the tools that were not planned."""
+    return sections.tools_by_spec(*_read(spark, data_dir, SPECS, RECORDS))
+
+
 def order_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measured value beside its specification and limits."""
     return sections.measurements(*_read(spark, data_dir, SPECS, RECORDS))
@@ -101,6 +113,11 @@ def order_text_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.text_sections(*_read(spark, data_dir, SPECS))
 
 
+def order_text_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's instructions as escaped XML sections of bounded size; a huge order takes several."""
+    return fields.text_pages(*_read(spark, data_dir, SPECS))
+
+
 def order_nested_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their child rows as nested JSON records of bounded size; a huge order takes several."""
     pages = fields.nested_pages(*_read(spark, data_dir, ORDERS, SPECS, RECORDS))
@@ -117,15 +134,16 @@ def order_nested_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one XML document per measured order number, and show each beside its entry counts."""
     target = scratch_folder(spark, "order-documents")
-    tables = OrderTables.read(spark, data_dir)
-    return _with_documents(publish_documents(tables, target), target)
+    manifest = publish_documents(OrderTables.read(spark, data_dir), target)
+    return with_file_text(manifest, target, "document").select(*DOCUMENT_COLUMNS, "document", "file_path")
 
 
 def order_print_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the same documents as paged XSL-FO with a running header, and show each beside its entry counts."""
+    """Write the same documents as paged XSL-FO with a running header, and list each file's entries and size."""
     target = scratch_folder(spark, "order-prints")
-    tables = OrderTables.read(spark, data_dir)
-    return _with_documents(publish_print_layouts(tables, target, PRINTED_AT), target)
+    manifest = with_file_size(publish_print_layouts(OrderTables.read(spark, data_dir), target, PRINTED_AT), target)
+    location = F.concat(F.lit(f"{target}/"), "file_path").alias("file_path")
+    return manifest.select(*DOCUMENT_COLUMNS, location, "file_size")
 
 
 def order_documents_daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,8 +166,3 @@ def order_database_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def _with_documents(manifest: DataFrame, target: str) -> DataFrame:
-    counts = [f"n_{section}" for section in SECTIONS]
-    return with_file_text(manifest, target, "document").select("order_no", "order_id", *counts, "document", "file_path")

@@ -35,8 +35,9 @@ def first_operations(specs: DataFrame) -> DataFrame:
 
 def headers(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each order with its plan number and configuration, once per matching lookup row, and ISO dates."""
-    planned = orders.join(of_kind(catalog, "PLAN", "plan_id", "plan_no"), "plan_id", "left")
-    configured = planned.join(of_kind(catalog, "BOM", *BOM, "bom_config"), BOM, "left")
+    plans, configurations = of_kind(catalog, "PLAN", "plan_id", "plan_no"), of_kind(catalog, "BOM", *BOM, "bom_config")
+    planned = tiled_join(orders, plans, ["plan_id"], "left", "order_id", "plan_no")
+    configured = tiled_join(planned, configurations, BOM, "left", "order_id", "bom_config")
     return with_iso_times(configured).selectExpr(
         "order_id",
         "order_no",
@@ -89,6 +90,16 @@ def items(orders: DataFrame, specs: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def items_by_spec(specs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each planned item beside the components drawn for that very item, so an order's rows grow only linearly.
+
+    Items for which nothing was drawn stay, and so do components that answer no planned item.
+    """
+    planned = of_kind(specs, "ITEM", *SPEC, "code AS planned_part_no", "title AS part_title", "qty AS planned_qty")
+    drawn = of_kind(records, "USAGE", *SPEC, "record_id", "code AS used_part_no", "status AS part_action")
+    return _matched_on_spec(planned, drawn)
+
+
 def item_serials(records: DataFrame) -> DataFrame:
     """Each fitted component with the lot and serial number recorded for it as built."""
     fitting = [*STEP, "lot_id", "serial_id", "spec_id"]
@@ -129,6 +140,13 @@ def tools(specs: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def tools_by_spec(specs: DataFrame, records: DataFrame) -> DataFrame:
+    """Each planned tool beside the tools assigned for that very plan, keeping the unmatched of both."""
+    planned = of_kind(specs, "TOOL", *STEP, "spec_id", "code AS tool_no", "title AS tool_title", "qty")
+    assigned = of_kind(records, "TOOL", *SPEC, "record_id", "code AS assigned_tool_no", "qty AS assigned_qty", "status")
+    return _matched_on_spec(planned, assigned)
+
+
 def measurements(specs: DataFrame, records: DataFrame) -> DataFrame:
     """Every measured value beside its specification and limits. A specification without values stays."""
     limits = ["lower_limit", "target_value", "upper_limit"]
@@ -184,3 +202,8 @@ def order_numbers(orders: DataFrame, records: DataFrame) -> DataFrame:
 def unmeasured(numbers: DataFrame) -> DataFrame:
     """The rows of ``order_numbers`` that get no document, each with its first order."""
     return numbers.where("measured_order_id IS NULL").select("order_no", "n_orders", "first_order.*")
+
+
+def _matched_on_spec(planned: DataFrame, done: DataFrame) -> DataFrame:
+    paired = tiled_join(planned.withColumn("is_planned", F.lit(True)), done, SPEC, "full", "spec_id", "record_id")
+    return paired.fillna({"is_planned": False})
