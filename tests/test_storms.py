@@ -90,6 +90,28 @@ def test_history_is_rescored_with_the_training_scale(spark, data_dir, splits):
         assert (row["probability_before"], row["predicted_label"]) == (row["probability"], row["probability"] > 0.5)
 
 
+def test_alerts_are_counted_at_every_threshold(spark, data_dir, splits):
+    inputs, labels = design(splits["eval"])
+    chance = 1 / (1 + np.exp(-inputs @ optimum(*design(splits["train"]), 1)))
+    rows = rows_of(queries.storm_model_evaluation(spark, data_dir))
+    assert sorted(row["threshold_pct"] for row in rows) == list(range(5, 100, 5))
+    for threshold, n_eval, n_storm, hits, false_alarms, misses, quiet, precision, recall in map(dict.values, rows):
+        surely, maybe = (chance > threshold / 100 + slack for slack in (0.002, -0.002))
+        assert labels[surely].sum() <= hits <= labels[maybe].sum()
+        assert surely.sum() <= hits + false_alarms <= maybe.sum()
+        assert (n_eval, n_storm) == (hits + false_alarms + misses + quiet, hits + misses) == (len(labels), labels.sum())
+        assert (precision, recall) == (hits / (hits + false_alarms) if hits + false_alarms else None, hits / n_storm)
+
+
+def test_tuning_takes_few_spark_jobs(spark, sample_dir):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "tuning")
+    try:
+        queries.storm_model_predictions(spark, sample_dir).collect()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("tuning")) <= 116
+
+
 def test_recent_predictions_rank_storms_as_well_as_the_raw_count(spark, sample_dir):
     features = run_sql(sql.INCIDENT_FEATURES, sample_dir)
     since = max(row["time_opened"] for row in features) - timedelta(hours=72)
@@ -108,6 +130,7 @@ def test_recent_predictions_rank_storms_as_well_as_the_raw_count(spark, sample_d
         queries.storm_l2_search,
         queries.storm_model_predictions,
         queries.storm_history_rescoring,
+        queries.storm_model_evaluation,
     ],
 )
 def test_nothing_is_learnt_without_storms(spark, tmp_path, query):

@@ -1,5 +1,6 @@
 """The storm classifier: its inputs, its formula and its storage."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -29,6 +30,13 @@ class Scaling:
         mean, deviation = features.agg(F.avg(log_count), F.when(varies, F.stddev_pop(log_count))).first()
         return cls(mean or 0.0, deviation or 0.0)
 
+    @classmethod
+    def fit_weighted(cls, cells: DataFrame) -> "Scaling":
+        """The same for rows that each stand for ``n_rows`` incidents."""
+        moments = [F.sum(F.log1p("avg_count") ** power * F.col("n_rows")) / F.sum("n_rows") for power in (1, 2)]
+        mean, square, varies = cells.agg(*moments, F.min("avg_count") < F.max("avg_count")).first()
+        return cls(mean or 0.0, math.sqrt(max(square - mean**2, 0)) if varies else 0.0)
+
     def transformer(self) -> SQLTransformer:
         """Adds the scaled count, and its product with each flag."""
         scaled = f"(log1p(avg_count) - {_double(self.mean)}) / {_double(self.deviation)}"

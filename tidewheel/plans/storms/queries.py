@@ -15,7 +15,12 @@ from tidewheel.plans.storms.features import (
 )
 from tidewheel.plans.storms.model import MODEL_INPUTS, Scaling, load_model, save_model
 from tidewheel.plans.storms.scorers import ThresholdScorer
-from tidewheel.plans.storms.scoring import export_month_features, publish_recent_predictions, score_json_lines
+from tidewheel.plans.storms.scoring import (
+    evaluate_alerts,
+    export_month_features,
+    publish_recent_predictions,
+    score_json_lines,
+)
 from tidewheel.plans.storms.training import (
     TrainingSet,
     describe_weights,
@@ -45,6 +50,10 @@ PREDICTIONS_SCHEMA = (
     "number string, time_opened timestamp_ntz, predicted_label boolean, probability double, label boolean, "
     "avg_count bigint, network_incident boolean, nagios_incident boolean, autosys_incident boolean"
 )
+ALERTS_SCHEMA = (
+    "threshold_pct int, n_eval bigint, n_storm bigint, true_positives bigint, false_positives bigint, "
+    "false_negatives bigint, true_negatives bigint, precision double, recall double"
+)
 SCORES_SCHEMA = (
     "number string, time_opened timestamp_ntz, avg_count bigint, label boolean, probability double, "
     "probability_before double, predicted_label boolean"
@@ -141,6 +150,17 @@ def storm_history_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return overwrite_table(scores, scratch_folder(spark, "storm-scores"))
 
 
+def storm_model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hits, misses and false alarms of a stored model on the held-out incidents, at each alert threshold."""
+    rows = _split(_feature_view(spark, data_dir))
+    data = TrainingSet.of(rows)
+    if not data.has_both_labels("train"):
+        return literal_table(spark, [], ALERTS_SCHEMA)
+    registry, target = scratch_folder(spark, "models"), scratch_folder(spark, "held-out-scores")
+    save_model(fit_model(data, DEFAULT_L2), registry, MODEL_NAME)
+    return evaluate_alerts(rows.where("split = 'eval'"), load_model(registry, MODEL_NAME), target)
+
+
 def storm_month_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand one month of incidents to an external scorer as JSON Lines, and return its predictions."""
     folder = scratch_folder(spark, "month-scoring")

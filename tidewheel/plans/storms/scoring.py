@@ -1,5 +1,6 @@
 """Putting storm predictions beside incidents, with a stored model or an external scorer."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.ml import Transformer
@@ -18,11 +19,12 @@ from tidewheel.plans.storms.features import (
 )
 from tidewheel.plans.storms.model import MODEL_INPUTS, SCALED_COUNT, STORM_INPUTS, Scaling
 from tidewheel.session import materialize
-from tidewheel.sinks.formats import overwrite_json_lines
+from tidewheel.sinks.formats import overwrite_json_lines, overwrite_table
 from tidewheel.sources.tables import read_json
 
 NO_DESCRIPTION = "no description"
 RECENT = timedelta(days=3)
+THRESHOLD_PERCENTS = range(5, 100, 5)
 
 # A line handed to an external scorer; opened_at is in epoch milliseconds.
 SCORER_LINE = {
@@ -48,6 +50,37 @@ def publish_recent_predictions(
     return features.sparkSession.table(view)
 
 
+def evaluate_alerts(
+    features: DataFrame, model: Transformer, target: str, percents: Sequence[int] = THRESHOLD_PERCENTS
+) -> DataFrame:
+    """Replace the table ``target`` by each incident's prediction and label, and count the outcomes per threshold.
+
+    An incident is flagged if its probability is above the threshold. Without incidents no rows return.
+    """
+    scored = model.transform(features).select("number", "time_opened", "probability", "predicted_label", "label")
+    # Few probabilities differ, so they are counted before each is held against all thresholds.
+    cells = overwrite_table(scored, target).groupBy("probability", "label").count()
+    judged = cells.withColumn("threshold_pct", F.explode(F.lit(list(percents))))
+    counted = {
+        "n_eval": "true",
+        "n_storm": "label",
+        "true_positives": "flagged AND label",
+        "false_positives": "flagged AND NOT label",
+        "false_negatives": "NOT flagged AND label",
+        "true_negatives": "NOT flagged AND NOT label",
+    }
+    return (
+        judged.withColumn("flagged", F.expr("probability > threshold_pct / 100"))
+        .groupBy("threshold_pct")
+        .agg(*(F.expr(f"sum(IF({condition}, count, 0)) AS {name}") for name, condition in counted.items()))
+        .selectExpr(
+            "*",
+            "try_divide(true_positives, true_positives + false_positives) AS precision",
+            "try_divide(true_positives, n_storm) AS recall",
+        )
+    )
+
+
 def export_month_features(incidents: DataFrame, month: str, path: str) -> None:
     """Write one month's scorer inputs as JSON Lines.
 

@@ -8,11 +8,10 @@ optimum while reading the incidents once instead of once per iteration and trial
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +27,7 @@ TRAIN_FRACTION = 0.75
 L2_STRENGTHS = tuple(np.geomspace(0.1, 100, 10).tolist())
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-7
+INTERCEPT_SCALE = 10_000
 # The estimated cut is off by at most one row in this many.
 CUT_ACCURACY = 10_000
 
@@ -66,11 +66,14 @@ class TrainingSet:
     @classmethod
     def of(cls, split_features: DataFrame) -> "TrainingSet":
         counts = split_features.groupBy("split", "label", *FLAGS, "avg_count").agg(F.count("*").alias("n_rows"))
-        cells, scaling = run_concurrently(
-            split_features.sparkSession,
-            [lambda: materialize(counts, "cells"), lambda: Scaling.fit(split_features.where("split = 'train'"))],
+        cells = materialize(counts, "cells")
+        scaling, totals = run_concurrently(
+            cells.sparkSession,
+            [
+                lambda: Scaling.fit_weighted(cells.where("split = 'train'")),
+                lambda: cells.groupBy("split", "label").sum("n_rows").collect(),
+            ],
         )
-        totals = cells.groupBy("split", "label").sum("n_rows").collect()
         return cls(scaling.transformer().transform(cells), scaling, {row[:2]: row[2] for row in totals})
 
     def size(self, split: str) -> int:
@@ -85,18 +88,40 @@ class TrainingSet:
 
 def fit_model(data: TrainingSet, l2: float) -> StormModel:
     """Minimise the summed log loss of the training rows plus ``l2 / 2`` times the squared weights."""
+    return fit_models(data, [l2])[0]
+
+
+def fit_models(data: TrainingSet, strengths: Sequence[float]) -> list[StormModel]:
+    """``fit_model`` for several strengths in one MLlib fit, so that all trials share each pass over the cells.
+
+    Every trial gets a copy of the cells and a block of inputs that is zero in all other copies, which makes the
+    objective a sum of independent parts. Dividing a block by the root of its strength turns one common penalty into
+    that strength, and a huge constant in the block is the trial's own intercept, with next to no penalty. Inputs are
+    also turned to their principal axes; that leaves the penalty as it is and takes far fewer iterations.
+    """
     if not data.has_both_labels("train"):
         raise DataQualityError("The training rows must hold both storm and other incidents")
-    train = data.part("train").withColumn("label", F.col("label").cast("double"))
+    train, n_trials, width = data.part("train"), len(strengths), len(MODEL_INPUTS) + 1
+    axes, shrink = _principal_axes(train), 1 / np.sqrt(strengths)
+    turned = ", ".join(StormModel(data.scaling, 0, dict(zip(MODEL_INPUTS, axis))).log_odds_sql() for axis in axes)
+    block = f"transform(array({turned}), input -> input * shrink) || array({INTERCEPT_SCALE}D)"
+    inputs = f"array_repeat(0D, trial * {width}) || {block} || array_repeat(0D, ({n_trials - 1} - trial) * {width})"
+    copies = train.select("*", F.posexplode(F.lit(shrink.tolist())).alias("trial", "shrink"))
     estimator = LogisticRegression(
         weightCol="n_rows",
-        regParam=l2 / data.size("train"),
+        regParam=1 / (n_trials * data.size("train")),
         standardization=False,
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     )
-    fitted = estimator.fit(VectorAssembler(inputCols=MODEL_INPUTS, outputCol="features").transform(train))
-    return StormModel(data.scaling, fitted.intercept, dict(zip(MODEL_INPUTS, fitted.coefficients.tolist())))
+    features = array_to_vector(F.expr(inputs)).alias("features")
+    fitted = estimator.fit(copies.select(F.col("label").cast("double"), "n_rows", features))
+    blocks = fitted.coefficients.toArray().reshape(n_trials, width)
+    intercepts, weights = fitted.intercept + INTERCEPT_SCALE * blocks[:, -1], shrink[:, None] * blocks[:, :-1] @ axes
+    return [
+        StormModel(data.scaling, intercept, dict(zip(MODEL_INPUTS, own)))
+        for intercept, own in zip(intercepts.tolist(), weights.tolist())
+    ]
 
 
 def describe_weights(data: TrainingSet, model: StormModel, l2: float) -> DataFrame:
@@ -149,7 +174,7 @@ class Tuning:
 
 def tune_l2(data: TrainingSet, strengths: Sequence[float] = L2_STRENGTHS) -> Tuning:
     """Fit one model per L2 strength. The greatest held-out AUC is best, and ties go to the earlier trial."""
-    models = run_concurrently(data.cells.sparkSession, [partial(fit_model, data, l2) for l2 in strengths])
+    models = fit_models(data, strengths)
     metrics = materialize(evaluate_models(data.part("eval"), models), "trials")
     best = metrics.orderBy(F.desc("eval_auc"), "trial_no").select("trial_no").limit(1).scalar()
     trials = metrics.select(
@@ -164,6 +189,15 @@ def tune_l2(data: TrainingSet, strengths: Sequence[float] = L2_STRENGTHS) -> Tun
     return Tuning(models, trials)
 
 
+def _principal_axes(cells: DataFrame) -> np.ndarray:
+    """Orthonormal directions, one to a row, along which the weighted model inputs are uncorrelated."""
+    terms = ["1D", *(f"double({name})" for name in MODEL_INPUTS)]
+    products = ", ".join(f"{one} * {other}" for one in terms for other in terms)
+    sums = cells.selectExpr("n_rows", f"posexplode(array({products}))").groupBy("pos").agg(F.expr("sum(col * n_rows)"))
+    moments = np.array([total for _, total in sorted(sums.collect())]).reshape(len(terms), -1)
+    return np.linalg.eigh(moments[1:, 1:] - np.outer(moments[0, 1:], moments[0, 1:]) / moments[0, 0]).eigenvectors.T
+
+
 def _log_loss(log_odds: Column, label: Column) -> Column:
     """``ln(1 + exp(x))`` of the log odds against the label, in a form that cannot overflow."""
     against = F.when(label, -log_odds).otherwise(log_odds)
