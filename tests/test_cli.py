@@ -1,8 +1,10 @@
 import pytest
 
-from tests.support import files_below, table_rows, write_tree
+from tests.odd_tables import fuel_line, workbook, zipped
+from tests.support import files_below, table_rows, tuples_of, write_tree
 from tidewheel.cli import STREAM_JOBS, main, named_queries
 from tidewheel.plans.capture.history import open_history
+from tidewheel.plans.energy.layout import FIELDS
 from tidewheel.plans.storms.model import load_model
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -25,14 +27,51 @@ def test_a_first_capture_cycle_starts_an_empty_store(spark, odd_dir, tmp_path):
     assert open_history(spark, str(tmp_path / "copy")).read().count() == 3
 
 
-def test_budget_extract_for_a_run_date(odd_dir, tmp_path):
-    main(["budget", odd_dir, str(tmp_path), "--run-date", "2024-01-16", "--indicator", "FOR", "--format", "json"])
+def test_budget_extract_for_a_run_date_in_several_formats(spark, odd_dir, tmp_path):
+    main(["budget", odd_dir, str(tmp_path), "--run-date", "2024-01-16", "--indicator", "FOR", "--format", "json", "orc"])
+    first, second = spark.read.json(str(tmp_path / "extract")), spark.read.orc(str(tmp_path / "extract_orc"))
+    assert tuples_of(first, "line_text") == tuples_of(second, "line_text")
     assert "001,2345,678,00000007,202401\n" in (tmp_path / "extract.txt").read_text()
 
 
-def test_training_stores_a_model(odd_dir, tmp_path):
+def test_a_trained_model_is_stored_applied_and_evaluated(spark, odd_dir, tmp_path):
     main(["train", f"{odd_dir}/incidents.parquet", str(tmp_path), "storms", "--anchor", "2023-07-01"])
     assert len(load_model(str(tmp_path), "storms").stages) == 2
+    stored = [f"{odd_dir}/incidents.parquet", str(tmp_path), "storms"]
+    main(["predict", *stored, str(tmp_path / "recent"), "--days", "0.5"])
+    assert tuples_of(spark.read.parquet(str(tmp_path / "recent")), "day(time_opened)") == {(4,): 19}
+    main(["evaluate", *stored, str(tmp_path)])
+    n_scored = spark.read.parquet(str(tmp_path / "predictions")).count()
+    assert tuples_of(spark.read.parquet(str(tmp_path / "thresholds")), "n_eval") == {(n_scored,): 19}
+
+
+def test_an_exported_month_can_be_scored(spark, odd_dir, tmp_path):
+    main(["export-month", f"{odd_dir}/incidents.parquet", "2023-05", str(tmp_path / "may")])
+    main(["score", str(tmp_path / "may"), str(tmp_path / "scored")])
+    scored = spark.read.json(str(tmp_path / "scored"))
+    assert tuples_of(scored, "close_notes", "predicted_values IS NULL") == {("gaps", False): 45}
+
+
+def test_archives_workbooks_and_yearly_files_are_converted_from_any_folder(spark, tmp_path):
+    sheet = '<row r="1"><c r="A1" t="str"><v>n</v></c></row><row r="2"><c r="A2"><v>5</v></c></row>'
+    files = {
+        "deep/a.zip": zipped({"a.csv": "respondent_id\n7\n8\n"}),
+        "b.xlsx": workbook({"counts": sheet}),
+        "c.csv": f"{','.join(FIELDS)}\n{fuel_line()}".encode(),
+    }
+    write_tree(tmp_path / "in", files)
+    source, target = str(tmp_path / "in"), str(tmp_path / "out")
+    main(["buckets", source, target, "--buckets", "3"])
+    assert set(tuples_of(spark.read.parquet(f"{target}/loans"), "partition_key")) == {(1,), (2,)}
+    main(["workbooks", source, target])
+    assert tuples_of(spark.read.parquet(f"{target}/tables/counts"), "n") == {(5,): 1}
+    main(["conform", source, "c.csv", target])
+    assert tuples_of(spark.read.parquet(f"{target}/report"), "file_name", "n_rows") == {("c.csv", 1): len(FIELDS)}
+
+
+def test_gaps_become_a_worklist(spark, odd_dir, tmp_path):
+    main(["gaps", f"{odd_dir}/state_replies.parquet", str(tmp_path)])
+    assert set(tuples_of(spark.read.parquet(str(tmp_path)), "status")) == {("failed",), ("unasked",)}
 
 
 def test_diff_reports_from_a_folder_tree(odd_dir, tmp_path):

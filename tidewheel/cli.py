@@ -5,7 +5,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from pkgutil import resolve_name
 
@@ -18,27 +18,39 @@ from tidewheel.plans.capture import queries as capture_queries
 from tidewheel.plans.capture.clients import RecordedClient, ServiceClient
 from tidewheel.plans.capture.history import open_history
 from tidewheel.plans.capture.jobs import CaptureStore, capture_by_server, capture_strictly, run_capture_cycle
+from tidewheel.plans.capture.timelines import publish_gaps
 from tidewheel.plans.capture.upkeep import copy_without_repeats
 from tidewheel.plans.diffs import queries as diff_queries
 from tidewheel.plans.diffs.checkouts import read_checkouts
-from tidewheel.plans.diffs.prompts import PASSES, TEMPLATE, publish_reports
+from tidewheel.plans.diffs.prompts import PASSES, TEMPLATE, draft_unit_tests, publish_reports
 from tidewheel.plans.diffs.text_models import HostedModel, echo_model
 from tidewheel.plans.energy import queries as energy_queries
+from tidewheel.plans.energy.conformance import conform_folder
 from tidewheel.plans.energy.deliveries import from_folder
 from tidewheel.plans.energy.medallion import Medallion
 from tidewheel.plans.landing import queries as landing_queries
 from tidewheel.plans.landing.ledger import Conversion
+from tidewheel.plans.landing.loans import BUCKETS, convert_to_buckets
+from tidewheel.plans.landing.sheet_tables import convert_workbooks
 from tidewheel.plans.orders import queries as order_queries
 from tidewheel.plans.orders.daily import BATCH_SIZE, publish_daily_batch
 from tidewheel.plans.orders.documents import OrderTables, publish_documents
 from tidewheel.plans.orders.printing import publish_print_layouts
 from tidewheel.plans.storms import queries as storm_queries
 from tidewheel.plans.storms.features import model_features
-from tidewheel.plans.storms.model import save_model
+from tidewheel.plans.storms.model import load_model, save_model
 from tidewheel.plans.storms.scorers import HostedScorer, ThresholdScorer
-from tidewheel.plans.storms.scoring import score_json_lines
+from tidewheel.plans.storms.scoring import (
+    RECENT,
+    evaluate_alerts,
+    export_month_features,
+    publish_recent_predictions,
+    score_json_lines,
+)
 from tidewheel.plans.storms.training import TrainingSet, since_anchor, split_by_time, tune_l2
 from tidewheel.session import build_session, materialize, scratch_scope
+from tidewheel.sinks.formats import overwrite_table
+from tidewheel.sources.files import list_files
 from tidewheel.sources.tables import read_table
 from tidewheel.streaming import queries as streaming_queries
 from tidewheel.streaming.archives import convert_arriving_archives
@@ -110,6 +122,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     open_history(spark, args.history).compact()
 
 
+def gaps(spark: SparkSession, args: Namespace) -> None:
+    """Replace WORKLIST by the stretches of history that a Parquet table of REPLIES shows as failed or unasked."""
+    publish_gaps(spark.read.parquet(args.replies), args.worklist)
+
+
 def train(spark: SparkSession, args: Namespace) -> None:
     """Tune the storm classifier on a Parquet export of incidents, and store it in REGISTRY under NAME."""
     features = materialize(model_features(spark.read.parquet(args.incidents)), "model-features")
@@ -117,6 +134,24 @@ def train(spark: SparkSession, args: Namespace) -> None:
     save_model(tune_l2(data).best_model(), args.registry, args.name)
 
 
+def predict(spark: SparkSession, args: Namespace) -> None:
+    """Replace TARGET by the predictions of the stored model NAME for the last days of INCIDENTS."""
+    features = materialize(model_features(spark.read.parquet(args.incidents)), "model-features")
+    model = load_model(args.registry, args.name)
+    overwrite_table(publish_recent_predictions(features, model, span=timedelta(days=args.days)), args.target)
+
+
+def evaluate(spark: SparkSession, args: Namespace) -> None:
+    """Score INCIDENTS with the stored model NAME, and write the predictions and the outcomes per threshold."""
+    features, model = model_features(spark.read.parquet(args.incidents)), load_model(args.registry, args.name)
+    overwrite_table(evaluate_alerts(features, model, f"{args.target}/predictions"), f"{args.target}/thresholds")
+
+
+def export_month(spark: SparkSession, args: Namespace) -> None:
+    """Write the storm features of one MONTH, such as 2023-07, as the JSON Lines that the score command reads."""
+    export_month_features(spark.read.parquet(args.incidents), args.month, args.target)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Add a scorer's prediction to JSON Lines of storm features. Without a scorer, this is a dry run."""
     score_json_lines(spark, args.source, args.target, HostedScorer(**args.endpoint) if args.endpoint else args.scorer)
@@ -127,10 +162,15 @@ def energy(spark: SparkSession, args: Namespace) -> None:
     Medallion(spark, args.root, args.format, args.database).run(from_folder(spark, args.source))
 
 
+def conform(spark: SparkSession, args: Namespace) -> None:
+    """Store the yearly CSV files of SOURCE under the types of its file EXEMPLAR, and report what does not fit."""
+    overwrite_table(conform_folder(spark, args.source, args.exemplar, args.target), f"{args.target}/report")
+
+
 def budget(spark: SparkSession, args: Namespace) -> None:
     """Export the average weekly budget or forecast of the run date's fiscal period."""
     plans, calendar = (read_table(spark, args.data_dir, name) for name in ("category_budget", "fiscal_days"))
-    export_extract(plans, calendar, args.target, args.run_date, args.indicator, args.format, args.strict)
+    export_extract(plans, calendar, args.target, args.run_date, args.indicator, args.formats, args.strict)
 
 
 def documents(spark: SparkSession, args: Namespace) -> None:
@@ -149,6 +189,22 @@ def convert(spark: SparkSession, args: Namespace) -> None:
     Conversion(spark, args.target).run(args.source)
 
 
+def buckets(spark: SparkSession, args: Namespace) -> None:
+    """Convert the zipped loan files below SOURCE to an all-text Parquet dataset, in buckets by lender."""
+    convert_to_buckets(list_files(spark, args.source).where("file_path LIKE '%.zip'"), args.target, args.buckets)
+
+
+def workbooks(spark: SparkSession, args: Namespace) -> None:
+    """Convert the workbooks below SOURCE to typed Parquet tables with named columns, one per sheet name."""
+    convert_workbooks(list_files(spark, args.source).where("file_path LIKE '%.xlsx'"), args.target)
+
+
+def unit_tests(spark: SparkSession, args: Namespace) -> None:
+    """Have a hosted text model draft unit tests for every change in a tree of checkouts and their diffs."""
+    model = HostedModel(**args.model)
+    draft_unit_tests(read_checkouts(spark, args.checkouts), model, args.target, args.candidates, args.context_chars)
+
+
 def diff_reports(spark: SparkSession, args: Namespace) -> None:
     """Ask a text model for tests of every change in a tree of <repo>/source and <repo>/diff folders."""
     model = HostedModel(**args.model) if args.model else echo_model
@@ -190,10 +246,17 @@ def build_parser() -> ArgumentParser:
 
     add(dedup, "source", "target")
     add(compact, "history")
+    add(gaps, "replies", "worklist")
 
     command = add(train, "incidents", "registry", "name")
     command.add_argument("--anchor", type=datetime.fromisoformat, default=now, help="train from 120 days before")
 
+    command = add(predict, "incidents", "registry", "name", "target")
+    command.add_argument("--days", type=float, default=RECENT.days, help="how far back from the latest incident")
+
+    add(evaluate, "incidents", "registry", "name", "target")
+    add(export_month, "incidents", "month", "target")
+
     command = add(score, "source", "target")
     scorer = command.add_mutually_exclusive_group()
     scorer.add_argument("--scorer", type=resolve_name, default=ThresholdScorer(), help="a module:callable")
@@ -203,10 +266,12 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--format", default="parquet")
     command.add_argument("--database", default="energy")
 
+    add(conform, "source", "exemplar", "target")
+
     command = add(budget, "data_dir", "target")
     command.add_argument("--run-date", type=date.fromisoformat, default=now.date())
     command.add_argument("--indicator", choices=[BUDGET, FORECAST], default=BUDGET)
-    command.add_argument("--format", default="parquet")
+    command.add_argument("--format", dest="formats", nargs="+", default=["parquet"], help="one or more table formats")
     command.add_argument("--strict", action="store_true", help="fail on a null or overflowing field")
 
     command = add(documents, "data_dir", "target")
@@ -214,6 +279,13 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--batch-size", type=int, default=BATCH_SIZE, help="for the daily layout; 0 means all")
 
     add(convert, "source", "target")
+    add(buckets, "source", "target").add_argument("--buckets", type=int, default=BUCKETS)
+    add(workbooks, "source", "target")
+
+    command = add(unit_tests, "checkouts", "target")
+    command.add_argument("--model", type=_json_file, required=True, help='a JSON file with "url" and "headers"')
+    command.add_argument("--candidates", type=int, default=PASSES)
+    command.add_argument("--context-chars", type=int, help="cut each context to this length; default: whole")
 
     command = add(diff_reports, "checkouts", "target")
     command.add_argument("--model", type=_json_file, help='a JSON file with "url" and "headers"; default: dry run')

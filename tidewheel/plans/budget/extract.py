@@ -1,6 +1,8 @@
 """The fixed-width extract of each department's average weekly plan for one fiscal period."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,18 +71,23 @@ def export_extract(
     target: str,
     run_date: date,
     indicator: str = BUDGET,
-    storage_format: str = "parquet",
+    formats: Sequence[str] = ("parquet",),
     strict: bool = False,
 ) -> DataFrame:
-    """Replace the extract in ``target``: the table ``extract``, and the sorted ``extract.csv`` and ``.txt``."""
+    """Replace the extract in ``target``: the table ``extract``, and the sorted ``extract.csv`` and ``.txt``.
+
+    The table is stored in the first of ``formats``, and once more as ``extract_<format>`` in each of the others.
+    """
+    first, *others = formats
     with scratch_scope(plans.sparkSession):
         extract = build_extract(plans, calendar, run_date, indicator, strict)
-        stored = overwrite_table(extract, f"{target}/extract", storage_format=storage_format)
+        stored = overwrite_table(extract, f"{target}/extract", storage_format=first)
     run_concurrently(
         plans.sparkSession,
         [
             lambda: write_csv_file(stored, f"{target}/extract.csv", ["line_no"], EXTRACT_FIELDS),
             lambda: write_lines(stored, f"{target}/extract.txt", ["line_no"], F.col("line_text")),
+            *(partial(overwrite_table, stored, f"{target}/extract_{other}", storage_format=other) for other in others),
         ],
     )
     return stored

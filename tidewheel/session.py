@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch space, and small helpers for running jobs on it."""
 
+import atexit
 import re
 import tempfile
 import uuid
@@ -56,7 +57,8 @@ def is_single_machine(spark: SparkSession) -> bool:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path below ``spark.checkpoint.dir``, which every executor can reach and none takes with it.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then gets a temporary folder, which goes when
+    the process ends.
     """
     name = f"{label}-{uuid.uuid4().hex[:12]}"
     if scope := _scope.get():
@@ -66,7 +68,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     if not root:
         if not is_single_machine(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tidewheel-"))
+        own_folder = tempfile.TemporaryDirectory(prefix="tidewheel-", ignore_cleanup_errors=True)
+        atexit.register(own_folder.cleanup)
+        context.setCheckpointDir(own_folder.name)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/tidewheel-{context.applicationId}/{name}"
 
