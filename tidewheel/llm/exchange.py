@@ -10,6 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,13 +92,16 @@ def in_chunks(parts: Iterable[Records]) -> Iterator[Records]:
 
 
 def _deal(parts: Iterable[Records], n_shards: int, stride: int) -> Iterator[Columns]:
-    """Address each record to some shard among the ``stride`` neighbours that its own is one of."""
+    """Address each record to some shard among the ``stride`` neighbours that its own is one of.
+
+    Which one depends only on the task's number, so a task that is run again sends every record the same way.
+    """
+    salt = TaskContext.get().partitionId()
     for chunk in in_chunks(parts):
         chunk = chunk.take(chunk[0].argsort(), axis=1)
-        hashes = scramble(chunk[0])
-        group = (hashes % n_shards // stride).astype(np.uint16)
-        order = group.argsort(kind="stable")
-        chunk, group, salt = chunk.take(order, axis=1), group[order], int(hashes.sum())
+        group = scramble(chunk[0]) % n_shards // stride
+        order = (group - group.min()).astype(np.uint16).argsort(kind="stable")
+        chunk, group = chunk.take(order, axis=1), group[order]
         starts = run_starts(group).tolist()
         firsts = (int(group[start]) * stride for start in starts)
         shards = [first + salt % min(stride, n_shards - first) for first in firsts]

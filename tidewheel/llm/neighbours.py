@@ -28,6 +28,8 @@ from tidewheel.session import materialize
 SHARD_VECTORS = 8192
 BLOCK_QUERIES = 4096
 SEARCH_BEAM = 160
+# Beyond this many, each task works through several shards in turn.
+MAX_TASKS = 100_000
 INDEX_SCHEMA = "dims int, shard bigint, node int, ids array<bigint>, vector array<double>, edges array<int>"
 FOUND_SCHEMA = "query_id bigint, vec_id bigint, score double"
 
@@ -109,7 +111,8 @@ def _in_parts(vectors: DataFrame, most: int, name: str) -> tuple[DataFrame, int]
     return vectors.withColumn(name, F.pmod(F.xxhash64("id", "vector"), n_parts)), n_parts
 
 
-def _by_task(rows: DataFrame, n_tasks: int) -> DataFrame:
+def _by_task(rows: DataFrame, n_groups: int) -> DataFrame:
+    n_tasks = min(n_groups, MAX_TASKS)
     return rows.repartitionById(n_tasks, (F.col("task") % n_tasks).cast("int")).sortWithinPartitions("task")
 
 
