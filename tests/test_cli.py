@@ -28,7 +28,8 @@ def test_a_first_capture_cycle_starts_an_empty_store(spark, odd_dir, tmp_path):
 
 
 def test_budget_extract_for_a_run_date_in_several_formats(spark, odd_dir, tmp_path):
-    main(["budget", odd_dir, str(tmp_path), "--run-date", "2024-01-16", "--indicator", "FOR", "--format", "json", "orc"])
+    options = ["--run-date", "2024-01-16", "--indicator", "FOR", "--format", "json", "orc"]
+    main(["budget", odd_dir, str(tmp_path), *options])
     first, second = spark.read.json(str(tmp_path / "extract")), spark.read.orc(str(tmp_path / "extract_orc"))
     assert tuples_of(first, "line_text") == tuples_of(second, "line_text")
     assert "001,2345,678,00000007,202401\n" in (tmp_path / "extract.txt").read_text()

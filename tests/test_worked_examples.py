@@ -152,8 +152,9 @@ def test_diff_chunks(expect):
         "diff --git a/gone b/gone\n+++ /dev/null\n",
         diff_section("missing", "@@\n+++ b/second"),
     ]
-    chunks = [("r", "diff", 1, "a", "@@\n+x diff --git y\r", "A"), ("r", "diff", 4, "missing", "@@\n+++ b/second", None)]
-    expect("diff_chunks", chunks, repo_files=repo_files(diff="".join(sections).encode(), a=b"A"))
+    chunks = [(1, "a", "@@\n+x diff --git y\r", "A"), (4, "missing", "@@\n+++ b/second", None)]
+    files = repo_files(diff="".join(sections).encode(), a=b"A")
+    expect("diff_chunks", [("r", "diff", *chunk) for chunk in chunks], repo_files=files)
 
 
 # The sections of order 2 of the odd tables, whose rows are numbered from 1 as they are listed there.
