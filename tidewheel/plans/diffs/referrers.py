@@ -16,7 +16,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewheel.functions.paths import base_name
 from tidewheel.operators.containment import join_contains
-from tidewheel.operators.joins import never_broadcast
 from tidewheel.operators.tiling import key_sizes, tiled_join
 from tidewheel.plans.diffs.changes import split_changes
 from tidewheel.plans.diffs.checkouts import texts_of

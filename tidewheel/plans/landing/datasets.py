@@ -16,7 +16,7 @@ DatasetWriter = Callable[[str, list[Row]], DataFrame]
 
 
 def dataset_layouts(columns: DataFrame) -> DataFrame:
-    """One row per ``folder`` with its ordered ``columns``, from a ``name``, ``place`` and ``mask`` per source column."""
+    """One row per ``folder`` with its ordered ``columns``, from the ``name``, ``place`` and ``mask`` of each."""
     typed = columns.groupBy("folder", "name").agg(
         F.min("place").alias("place"), type_name(F.bit_and("mask")).alias("data_type")
     )
