@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.operators.joins import never_broadcast
 
-MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 500_000
 KEYS_SAMPLED_PER_SLICE = 64
 
 

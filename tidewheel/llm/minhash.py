@@ -1,7 +1,7 @@
 """What near-duplicate detection does inside a task: shingles, signatures, collision counts and exact checks."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, pairwise
@@ -15,6 +15,7 @@ from tidewheel.llm.words import split_words
 
 COORDINATE_BITS = 8
 COORDINATES_PER_STEP = 32
+NOT_POSTED, ELSEWHERE, HERE = range(3)
 
 
 @dataclass(frozen=True)
@@ -80,38 +81,43 @@ def signatures(shingles: np.ndarray, borders: np.ndarray, settings: MinHashSetti
 
 
 def colliding_pairs(
-    values: np.ndarray, posted_earlier: np.ndarray, one: np.ndarray, other: np.ndarray, min_matches: int
+    values: np.ndarray, posted: np.ndarray, one: np.ndarray, other: np.ndarray, min_matches: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Those of the pairs of rows that collide in at least ``min_matches`` columns of ``values``.
 
-    The coordinates are merged a stretch at a time. A pair skips the rest as soon as it cannot reach the threshold,
-    or collides where both are ``posted_earlier``, since that posting list counts the pair instead.
+    ``posted`` marks each row's prefix lists as ``HERE`` or ``ELSEWHERE``. A pair is counted only where the first
+    prefix list that it shares is joined, and so only once. The coordinates are merged a stretch at a time, and a pair
+    skips the rest as soon as it belongs elsewhere or cannot reach the threshold.
     """
     n_coordinates = values.shape[1]
-    spare = np.full(len(one), n_coordinates - min_matches)
+    spare, owner = np.full(len(one), n_coordinates - min_matches), np.full(len(one), NOT_POSTED, np.int8)
     for start in range(0, n_coordinates, COORDINATES_PER_STEP):
         stretch = slice(start, start + COORDINATES_PER_STEP)
         collides = values[one, stretch] == values[other, stretch]
         spare -= collides.shape[1] - np.count_nonzero(collides, axis=1)
-        goes_on = spare >= 0
-        if posted_earlier[:, stretch].any():
-            goes_on &= ~(collides & posted_earlier[one, stretch] & posted_earlier[other, stretch]).any(axis=1)
-        one, other, spare = one[goes_on], other[goes_on], spare[goes_on]
-    return one, other
+        shared = collides * np.minimum(posted[one, stretch], posted[other, stretch])
+        first = shared[np.arange(len(one)), (shared != NOT_POSTED).argmax(axis=1)]
+        owner = np.where(owner == NOT_POSTED, first, owner)
+        goes_on = (spare >= 0) & (owner != ELSEWHERE)
+        one, other, spare, owner = one[goes_on], other[goes_on], spare[goes_on], owner[goes_on]
+    return one[owner == HERE], other[owner == HERE]
 
 
 def confirmed_links(
-    sets: list[np.ndarray], partners: list[np.ndarray], groups: np.ndarray, similarity: float
+    shingles: np.ndarray, borders: np.ndarray, partners: Iterable[np.ndarray], groups: np.ndarray, similarity: float
 ) -> Iterator[tuple[int, int]]:
     """Pairs of ``groups`` that a set and one of its ``partners`` link. Groups joined already are not compared again."""
-    needed = Fraction(str(similarity))
-    joined = groups.copy()
-    for member, waiting in enumerate(partners):
-        while len(waiting := waiting[joined[waiting] != joined[member]]):
-            partner, waiting = waiting[0], waiting[1:]
-            both = np.sort(np.concatenate([sets[member], sets[partner]]))
-            n_common = int(np.count_nonzero(both[1:] == both[:-1]))
-            if n_common * needed.denominator >= (len(both) - n_common) * needed.numerator:
-                smaller, larger = sorted((int(joined[member]), int(joined[partner])))
-                joined[joined == larger] = smaller
-                yield larger, smaller
+    numerator, denominator = Fraction(similarity).limit_denominator().as_integer_ratio()
+    distinct, codes = np.unique(shingles, return_inverse=True)
+    sizes, joined, is_own = np.diff(borders).astype(np.int64), groups.copy(), np.zeros(len(distinct), bool)
+    for member, others in enumerate(partners):
+        if not len(others := others[joined[others] != joined[member]]):
+            continue
+        own = codes[borders[member] : borders[member + 1]]
+        is_own[own] = True
+        common = np.add.reduceat(is_own.take(codes), borders[:-1], dtype=np.int64)[others]
+        is_own[own] = False
+        similar = others[common * denominator >= (sizes[member] + sizes[others] - common) * numerator]
+        smallest, *rest = np.unique(joined[[member, *similar]]).tolist()
+        joined[np.isin(joined, rest)] = smallest
+        yield from ((group, smallest) for group in rest)

@@ -5,9 +5,11 @@
 3. Two nodes that collide in ``T`` lists must share one of the ``K - T + 1`` shortest lists of each, their prefixes.
    Only prefix lists are merged. The long ones, which boilerplate makes, are skipped and merely probed.
 4. Pairs with at least ``T`` collisions are confirmed on their full shingle sets.
-5. A prefix list too long for one task is cut into blocks, which are first joined each within itself. That connects
-   a large group of near copies in linear time. Then only members that are still apart are compared across blocks,
-   so no list is capped and no link is lost.
+
+Near copies meet in dozens of lists, so lists that overlap heavily are joined as one *family*. A family too large for
+one task is cut into blocks, which are first joined each within itself. That connects a large group of near copies in
+linear time. Then only members that are still apart are compared across blocks, so nothing is capped and no link is
+lost.
 """
 
 from collections.abc import Iterator
@@ -27,6 +29,7 @@ from tidewheel.llm.batches import (
     map_batches,
     offsets_of,
     owners_of,
+    raw_bytes,
     sorted_groups,
     text_of,
     with_computed,
@@ -35,6 +38,9 @@ from tidewheel.llm.components import connected_components
 from tidewheel.llm.layout import broadcast_if_small
 from tidewheel.llm.minhash import (
     COORDINATE_BITS,
+    ELSEWHERE,
+    HERE,
+    NOT_POSTED,
     MinHashSettings,
     colliding_pairs,
     confirmed_links,
@@ -130,16 +136,17 @@ def _with_group(rows: DataFrame, groups: list[DataFrame]) -> DataFrame:
 
 
 class _InvertedJoin:
-    """Joins the nodes of each prefix list, a tile at a time.
+    """Joins the nodes of each family of prefix lists, a tile at a time.
 
-    A tile is a bounded set of members of one list. In it, every member that ``probes`` is compared with every
+    A tile is a bounded set of members of one family. In it, every member that ``probes`` is compared with every
     member that is a ``target`` and has a lower ``rank``.
     """
 
     def __init__(self, nodes: DataFrame, texts: DataFrame, settings: MinHashSettings, block_nodes: int) -> None:
         self._settings, self._block_nodes = settings, block_nodes
-        self._postings = materialize(self._distinct_lists(self._prefixes(nodes)), "postings")
-        posted = self._postings.groupBy("node").agg(F.collect_list(_coordinate("entry")).alias("posted"))
+        postings = self._families(self._prefixes(nodes))
+        self._postings = self._with_blocks(postings)
+        posted = postings.groupBy("node").agg(F.flatten(F.collect_list("here")).alias("posted"))
         active = nodes.join(broadcast_if_small(materialize(posted, "posted")), "node")
         values = F.transform("signature", lambda entry: F.hash(entry)).alias("values")
         members = active.select("node", "doc_id", "row_hash", "n_shingles", "posted", values)
@@ -174,20 +181,30 @@ class _InvertedJoin:
         prefixes = shared.groupBy("node", "n_shingles").agg(shortest_first)
         return materialize(prefixes.select("node", "n_shingles", F.explode(prefix).alias("entry")), "prefixes")
 
-    def _distinct_lists(self, postings: DataFrame) -> DataFrame:
-        """The postings of one list for each set of two or more members, with its ``n_blocks`` and ``anchor``."""
-        lists = postings.groupBy("entry").agg(
-            F.count("*").alias("n_nodes"),
-            F.sum("n_shingles").alias("n_shingles"),
-            F.min("node").alias("anchor"),
-            F.bit_xor(F.xxhash64("node")).alias("members"),
-        )
-        distinct = (
-            lists.where("n_nodes > 1")
-            .groupBy("anchor", "members", self._blocks_for(F.col("n_nodes"), F.col("n_shingles")).alias("n_blocks"))
-            .agg(F.min("entry").alias("entry"))
+    def _families(self, postings: DataFrame) -> DataFrame:
+        """One row per ``family`` and member, with the coordinates of the lists that bring the member ``here``.
+
+        The lists that have the same smallest member, their ``anchor``, become one family if their union holds no more
+        pairs than they do. Any other list of two or more members is a family of its own.
+        """
+        lists = postings.groupBy("entry").agg(F.count("*").alias("n"), F.min("node").alias("anchor")).where("n > 1")
+        anchored = materialize(
+            postings.join(broadcast_if_small(materialize(lists, "lists")), "entry")
+            .groupBy("anchor", "node", "n_shingles")
+            .agg(F.collect_list("entry").alias("entries"), F.sum("n").alias("n_met")),
+            "anchored",
         )
-        return postings.join(broadcast_if_small(materialize(distinct.drop("members"), "lists")), "entry")
+        unions = anchored.groupBy("anchor").agg(F.expr("pow(count(*), 2) <= sum(double(n_met)) AS unites"))
+        one_by_one = F.transform("entries", lambda entry: F.array(entry))
+        parts = F.explode(F.when(F.col("unites"), F.array("entries")).otherwise(one_by_one))
+        members = anchored.join(broadcast_if_small(materialize(unions, "unions")), "anchor").withColumn("part", parts)
+        family, here = F.expr("IF(unites, anchor, part[0]) AS family"), F.transform("part", _coordinate).alias("here")
+        return materialize(members.select(family, "anchor", "node", "n_shingles", here), "families")
+
+    def _with_blocks(self, postings: DataFrame) -> DataFrame:
+        sizes = postings.groupBy("family").agg(self._blocks_for(F.count("*"), F.sum("n_shingles")).alias("n_blocks"))
+        large = broadcast_if_small(materialize(sizes.where("n_blocks > 1"), "large-families"))
+        return postings.join(large, "family", "left").fillna({"n_blocks": 1})
 
     def _blocks_for(self, n_nodes: Column, n_shingles: Column) -> Column:
         return F.ceil(F.greatest(n_nodes / self._block_nodes, n_shingles / BLOCK_SHINGLES))
@@ -205,12 +222,12 @@ class _InvertedJoin:
         ).drop("text")
 
     def _tiles_within_blocks(self) -> DataFrame:
-        """One tile per block. The list's anchor is in all of them, and so ties the blocks of near copies together."""
+        """One tile per block. The family's anchor is in all of them, and so ties the blocks of near copies together."""
         all_blocks = F.sequence(F.lit(0), F.col("n_blocks") - 1)
         blocks = F.when(F.col("node") == F.col("anchor"), all_blocks).otherwise(F.array(_block_of("n_blocks")))
         return self._postings.withColumn("block", F.explode(blocks)).selectExpr(
-            "xxhash64(entry, block) AS tile",
-            "entry",
+            "xxhash64(family, block) AS tile",
+            "here",
             "node",
             "node AS group",
             "node AS rank",
@@ -219,20 +236,20 @@ class _InvertedJoin:
         )
 
     def _tiles_across_blocks(self, postings: DataFrame) -> DataFrame:
-        """Tiles in which each member outside its list's largest group meets all the other members."""
-        sizes = postings.groupBy("entry", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"))
+        """Tiles in which each member outside its family's largest group meets all the other members."""
+        sizes = postings.groupBy("family", "group").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("weight"))
         largest = F.max(F.struct("n", "weight", "group"))
         n_bands = self._blocks_for(F.sum("n") - largest["n"], F.sum("weight") - largest["weight"])
-        divided = sizes.groupBy("entry").agg(largest["group"].alias("largest"), n_bands.alias("n_bands"))
-        divided = broadcast_if_small(materialize(divided.where("n_bands > 0"), "divided-lists"))
-        members = postings.join(divided, "entry").withColumn("rank", F.expr("IF(group = largest, -1, group)"))
+        divided = sizes.groupBy("family").agg(largest["group"].alias("largest"), n_bands.alias("n_bands"))
+        divided = broadcast_if_small(materialize(divided.where("n_bands > 0"), "divided-families"))
+        members = postings.join(divided, "family").withColumn("rank", F.expr("IF(group = largest, -1, group)"))
 
         def deal(rows: DataFrame, own: str, every: str, probes: bool) -> DataFrame:
             rows = rows.withColumn(own, _block_of(f"n_{own}s"))
             rows = rows.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
             roles = F.lit(probes).alias("probes"), F.lit(not probes).alias("target")
-            tile = F.xxhash64("entry", "band", "block").alias("tile")
-            return rows.select(tile, "entry", "node", "group", "rank", *roles)
+            tile = F.xxhash64("family", "band", "block").alias("tile")
+            return rows.select(tile, "here", "node", "group", "rank", *roles)
 
         probes = deal(members.where("group != largest"), "band", "block", probes=True)
         return probes.unionByName(deal(members, "block", "band", probes=False))
@@ -249,12 +266,12 @@ class _InvertedJoin:
         return map_batches(with_sets, lambda batches: _confirm(batches, settings), "one bigint, other bigint")
 
 
-def _coordinate(entry: str) -> Column:
-    return F.col(entry).bitwiseAND(COORDINATE_MASK).cast("smallint")
+def _coordinate(entry: Column) -> Column:
+    return entry.bitwiseAND(COORDINATE_MASK).cast("smallint")
 
 
 def _block_of(n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64("entry", "node"), F.col(n_blocks))
+    return F.pmod(F.xxhash64("family", "node"), F.col(n_blocks))
 
 
 def _by_tile(rows: DataFrame) -> DataFrame:
@@ -273,9 +290,9 @@ def _count_collisions(batches: Batches, settings: MinHashSettings) -> Iterator[C
         sizes_allow = np.minimum.outer(size, size) + 1 > settings.similarity * np.maximum.outer(size, size)
         pairs = np.nonzero(np.outer(probes, target) & np.greater.outer(rank, rank) & sizes_allow)
         values = tile["values"].flatten().to_numpy().reshape(len(tile), -1)
-        posted = np.zeros(values.shape, bool)
-        posted[owners_of(tile["posted"].offsets.to_numpy()), tile["posted"].flatten().to_numpy()] = True
-        posted[:, tile["entry"][0].as_py() & COORDINATE_MASK :] = False
+        posted = np.full(values.shape, NOT_POSTED, np.int8)
+        for coordinates, mark in ((tile["posted"], ELSEWHERE), (tile["here"], HERE)):
+            posted[owners_of(coordinates.offsets.to_numpy()), coordinates.flatten().to_numpy()] = mark
         one, other = colliding_pairs(values, posted, *pairs, min_matches)
         if len(one):
             involved = np.union1d(node[one], node[other])
@@ -288,8 +305,8 @@ def _count_collisions(batches: Batches, settings: MinHashSettings) -> Iterator[C
 def _confirm(batches: Batches, settings: MinHashSettings) -> Iterator[Columns]:
     links = []
     for tile in sorted_groups(batches, "tile"):
-        sets = [np.frombuffer(shingles.as_buffer(), np.uint64) for shingles in tile["shingles"]]
-        partners = list(tile["partners"].to_numpy(zero_copy_only=False))
-        links += confirmed_links(sets, partners, tile["group"].to_numpy(), settings.similarity)
+        shingles, borders = raw_bytes(tile["shingles"])
+        partners, groups = tile["partners"].to_numpy(zero_copy_only=False), tile["group"].to_numpy()
+        links += confirmed_links(shingles.view(np.uint64), borders // 8, partners, groups, settings.similarity)
     if links:
         yield list(zip(*links))
