@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpora import with_clashing_columns
 from tests.support import rows_of, table_rows
 from tidewheel.llm import queries
-from tidewheel.llm.neighbours import SEARCH_BEAM, build_index, search_index
+from tidewheel.llm.neighbours import SEARCH_BEAM, build_index, measure_recall, search_index
 from tidewheel.llm.proximity_graph import (
     NO_NODE,
     GraphSettings,
@@ -73,6 +73,15 @@ def test_shards_and_blocks_are_merged_with_ties_to_the_smaller_id(spark):
     ]
 
 
+def test_measured_recall_is_the_share_of_true_neighbours_found(spark):
+    vectors = unit_vectors(np.random.default_rng(2), 1500)
+    table = literal_table(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    sparse, asking = build_index(table, GraphSettings(degree=4)), table.where("vec_id < 40")
+    found = rows_of(search_index(sparse, asking, 5, beam=6, skip_own_id=True))
+    n_hits = sum(row["vec_id"] in true_neighbours(vectors, row["query_id"], 5) for row in found)
+    assert 0 < measure_recall(sparse, asking, 5, beam=6, skip_own_id=True) == n_hits / 200 < 1
+
+
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     usable = [(1, [1.0, 0.0]), (2, [-3.0, 1.0]), (3, [2.0, 5.0]), (3, [2.0, 5.0]), (4, [1e100, 0.0]), (5, [1.0])]

@@ -6,6 +6,7 @@ makes one shard large. Every vector is indexed. A block of queries searches each
 
 import math
 from collections.abc import Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +61,7 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int,
-    beam: int = SEARCH_BEAM,
+    beam: int | None = SEARCH_BEAM,
     skip_own_id: bool = False,
     block_queries: int = BLOCK_QUERIES,
     id_col: str = "vec_id",
@@ -70,7 +71,8 @@ def search_index(
 
     The score is the inner product of the original vectors in double precision, and ties go to the smaller id. A query
     meets only vectors of its own length, and an unusable one, as in ``build_index``, finds nothing. An id that is
-    repeated, among the queries or in the index, counts once with its best score.
+    repeated, among the queries or in the index, counts once with its best score. Without a ``beam``, each shard is
+    scanned in full instead of searched.
     """
     blocks, n_blocks = _in_parts(_usable(queries, id_col, vector_col), block_queries, "block")
     n_shards = index.agg(F.coalesce(F.max("shard") + 1, F.lit(1))).first()[0]
@@ -85,7 +87,7 @@ def search_index(
         for rows in sorted_groups(batches, "task"):
             nodes, asking = rows.filter(rows["id"].is_null()).sort_by("node"), rows.filter(rows["id"].is_valid())
             if len(nodes):
-                yield from _search_shard(nodes, asking, k, max(beam, k + 1), skip_own_id)
+                yield from _search_shard(nodes, asking, k, beam, skip_own_id)
 
     found = map_batches(_by_task(met.drop("dims", "shard", "block"), n_blocks * n_shards), search, FOUND_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
@@ -98,6 +100,15 @@ def search_index(
     )
 
 
+def measure_recall(
+    index: DataFrame, queries: DataFrame, k: int, beam: int = SEARCH_BEAM, **options: Any
+) -> float | None:
+    """The share of the queries' true ``k`` nearest that ``search_index`` finds; None if there are none."""
+    exact, found = (search_index(index, queries, k, width, **options) for width in (None, beam))
+    compared = exact.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
+    return compared.agg(F.try_divide(F.count("hit"), F.count("*"))).first()[0]
+
+
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(F.col(id_col).cast("bigint"), F.col(vector_col).cast("array<double>")).toDF("id", "vector")
     is_finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
@@ -135,7 +146,7 @@ def _index_shard(rows: pa.RecordBatch, settings: GraphSettings) -> Columns:
 
 
 def _search_shard(
-    nodes: pa.RecordBatch, queries: pa.RecordBatch, k: int, beam: int, skip_own_id: bool
+    nodes: pa.RecordBatch, queries: pa.RecordBatch, k: int, beam: int | None, skip_own_id: bool
 ) -> Iterator[Columns]:
     vectors = _matrix(nodes["vector"])
     points, ids = scaled_down(vectors), pc.list_slice(nodes["ids"], 0, k + 1)
@@ -144,7 +155,10 @@ def _search_shard(
     for start in range(0, len(queries), SEARCHES_AT_ONCE):
         some = queries.slice(start, SEARCHES_AT_ONCE)
         asked, asked_ids = _matrix(some["vector"]), some["id"].to_numpy()
-        found = beam_search(points, edges, scaled_down(asked, axis=1), beam)
+        if beam is None:
+            found = np.argsort(-asked @ vectors.T)[:, : k + SEARCH_BEAM]
+        else:
+            found = beam_search(points, edges, scaled_down(asked, axis=1), max(beam, k + 1))
         query, node = np.nonzero(found != NO_NODE)[0], found[found != NO_NODE]
         # Summed from left to right, so that equal vectors get exactly equal scores in every shard.
         score = sum(asked[query, dim] * vectors[node, dim] for dim in range(vectors.shape[1]))
