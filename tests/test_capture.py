@@ -94,7 +94,7 @@ def test_a_failed_request_holds_back_newer_rows_until_the_next_run(spark, store)
     first = capture_by_server(store, service(spark, down_at=datetime(2023, 7, 29, 6)), now)
     assert times_of_a(first) == ["2023-07-28 06:00:00"]
     assert first.appended.where("server_name = 'A'").count() == 31
-    [error] = column(first.request_log.where("outcome = 'failed'"), "error")
+    [error] = [text for text in column(first.request_log.where("outcome = 'failed'"), "error") if text != NO_KEY]
     assert "cannot open" in error and "key+for" not in error
     second = capture_by_server(store, service(spark), now)
     assert times_of_a(second) == [f"2023-07-{day} 06:00:00" for day in (28, 29, 30)]

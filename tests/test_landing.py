@@ -360,7 +360,7 @@ def expected_ledger(files):
     for path, content in files.items():
         if re.fullmatch(ARCHIVES, path):
             kind, tables = "archive", read_archive(content)
-            sizes = tables and [len(records) for _, records in tables.values()]
+            sizes = tables and [len(table[1]) if table else 0 for table in tables.values()]
         elif re.fullmatch(WORKBOOKS, path):
             kind, tables = "workbook", read_workbook(content)
             sizes = tables and [len({row_no for row_no, _ in grid} - {1}) for grid in tables.values()]

@@ -12,7 +12,7 @@ from tests.odd_tables import workbook, zipped
 from tests.support import files_below, rows_of, tuples_of, write_tree
 from tidewheel.plans.landing.extracts import convert_extracts
 from tidewheel.plans.landing.ledger import Conversion
-from tidewheel.plans.landing.loans import convert_to_buckets, cut_trial_extract
+from tidewheel.plans.landing.loans import convert_to_buckets, cut_trial_extract, leading_blocks
 from tidewheel.plans.landing.sheet_tables import convert_workbooks
 from tidewheel.plans.landing.sheets import export_sheets
 from tidewheel.sources import csv_blocks
@@ -63,6 +63,13 @@ def test_the_trial_file_continues_a_record_with_its_surplus(land, tmp_path):
     assert (tmp_path / "trial.csv").read_text().splitlines()[1:] == ['2,1,,,,,,,,,KEPT,"x,y"', "2,2,,,,,,,,"]
 
 
+@pytest.mark.parametrize(("size", "n_unpacked"), [(3, 4), (99, 6)])
+def test_a_trial_unpacks_only_the_archives_that_it_needs(land, size, n_unpacked):
+    archives = land({f"{no}.zip": zipped({"a.csv": "id\n1\n"}) for no in range(6)})
+    unpacked = tuples_of(leading_blocks(archives, size, n_archives=1), "file_path")
+    assert set(unpacked) == {(f"{no}.zip",) for no in range(n_unpacked)}
+
+
 def test_extracts_keep_surplus_fields_in_any_number_of_datasets(spark, land, tmp_path):
     report = convert_extracts(land({f"set{no}.csv": f"a,b\n{no},2,KEPT".encode() for no in range(11)}), str(tmp_path))
     assert tuples_of(report, "n_rows", "n_values") == {(1, 2): 11}

@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, files_below, rows_of
+from tests.support import assert_same_rows, files_below, physical_plan, rows_of
 from tidewheel.errors import ReconciliationError
 from tidewheel.session import literal_table, materialize, scratch_folder, scratch_scope
 from tidewheel.sinks import datasets
@@ -82,6 +82,15 @@ def test_a_month_of_ordinary_size_becomes_one_file(spark, dataset, megabytes, n_
     assert len(dataset.data_files()["a"]) == 1
 
 
+def test_a_distinct_copy_takes_one_shuffle(dataset, monkeypatch):
+    append_twice(dataset, [(1, "a"), (2, None)])
+    written = []
+    monkeypatch.setattr(datasets, "overwrite_partitions", lambda rows, *target: written.append(rows))
+    dataset.copy_distinct(dataset)
+    assert physical_plan(written[0]).count("- Exchange") == 1
+    assert_same_rows(written[0], dataset.read().distinct())
+
+
 def test_rewriting_one_partition_lists_no_other(dataset, monkeypatch):
     append_twice(dataset, [(1, "a"), (2, "b")])
     entries = Folder.entries

@@ -80,7 +80,7 @@ def copy_without_repeats(source: PartitionedDataset, target: PartitionedDataset)
     if source.is_same(target):
         source.deduplicate()
     else:
-        target.overwrite_partitions(source.read().distinct())
+        target.copy_distinct(source)
     return target.read()
 
 

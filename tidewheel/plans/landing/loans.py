@@ -37,6 +37,7 @@ ADDED_COLUMNS = [*MEMBER, "table_no", "table_name", "record_no", SURPLUS, "parti
 MAX_COLUMNS = 10_000
 BUCKETS = 10
 TRIAL_RECORDS = 1_000_000
+FIRST_TRIAL_ARCHIVES = 128
 # The sketch's counts are off by less than one record in a thousand with this many counters.
 SKETCH_COUNTERS = 10_000
 
@@ -88,6 +89,23 @@ def count_buckets(loans: DataFrame) -> DataFrame:
     return sizes.withColumn("total_rows", loans.agg(F.count("*")).scalar())
 
 
+def leading_blocks(archives: FileSet, size: int = TRIAL_RECORDS, n_archives: int = FIRST_TRIAL_ARCHIVES) -> DataFrame:
+    """The blocks of enough of the first archives to hold ``size`` records, or of all if that is 0.
+
+    It begins with ``n_archives``, and takes four times as many whenever they fall short.
+    """
+    while size > 0:
+        first = archives.files.select("file_path").orderBy("file_path").limit(n_archives)
+        last, n_found = first.agg(F.max("file_path"), F.count("*")).first()
+        if n_found < n_archives:
+            break
+        blocks = archive_blocks(archives.where(F.col("file_path") <= last))
+        if (records_read(blocks, []).first().n_rows or 0) >= size:
+            return blocks
+        n_archives *= 4
+    return archive_blocks(archives)
+
+
 def cut_trial_extract(blocks: DataFrame, file: str, size: int = TRIAL_RECORDS) -> DataFrame:
     """Write the first ``size`` records, or all if that is 0, to one CSV file; return each member's share.
 

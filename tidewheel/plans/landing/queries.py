@@ -34,7 +34,7 @@ def archive_to_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_trial_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the first million loan records into a trial file, and show what each member contributed."""
-    blocks = archive_blocks(_in_table(spark, data_dir, is_archive()))
+    blocks = loans.leading_blocks(_in_table(spark, data_dir, is_archive()))
     return loans.cut_trial_extract(blocks, f"{scratch_folder(spark, 'trial')}/loans.csv")
 
 

@@ -98,6 +98,12 @@ class PartitionedDataset:
         self.recover()
         overwrite_partitions(self._clustered(rows), self.path, [self.key])
 
+    def copy_distinct(self, source: "PartitionedDataset") -> None:
+        """Replace the partitions that ``source`` has by its distinct rows."""
+        self.recover()
+        if partitions := source.data_files():
+            overwrite_partitions(source._one_task_per_file(partitions, drop_repeats=True), self.path, [self.key])
+
     def compact(self) -> list[str | None]:
         """Rewrite the partitions that hold more than one file, and return their values."""
         self.recover()
@@ -153,31 +159,34 @@ class PartitionedDataset:
     def _publish(self, rewrite: str) -> None:
         staged = self._staged(rewrite)
         if partitions := staged.data_files():
-            rows = self.spark.read.schema(self.schema).parquet(staged.path)
-            # Either hash deals the rows evenly whatever they hold, and in the same way on a retry.
-            if drop_repeats := self._folder.exists(f"{rewrite}/{DROP_REPEATS}"):
-                rows = rows.distinct().withColumn("_lot", row_hash(self.schema.names))
-            else:
-                rows = rows.withColumn("_lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-            computed = Observation()
-            rows = self._one_task_per_file(rows, partitions).observe(computed, F.count("*").alias("n_rows"))
+            drop_repeats, computed = self._folder.exists(f"{rewrite}/{DROP_REPEATS}"), Observation()
+            rows = staged._one_task_per_file(partitions, drop_repeats).observe(computed, F.count("*").alias("n_rows"))
             overwrite_partitions(rows, self.path, [self.key])
             _require_count(self.read(partitions), computed.get["n_rows"] if drop_repeats else staged.read().count())
         self._folder.write(f"{rewrite}/{PUBLISHED}", [])
 
-    def _one_task_per_file(self, rows: DataFrame, partitions: dict[str | None, list[Entry]]) -> DataFrame:
-        """Deal the rows of each partition, by their ``_lot``, to as many tasks as it should have files."""
+    def _one_task_per_file(self, partitions: dict[str | None, list[Entry]], drop_repeats: bool) -> DataFrame:
+        """The rows of each partition, dealt to as many tasks as it should have files, in the same way on a retry.
+
+        To ``drop_repeats``, rows are dealt by their content. Copies then meet, and one shuffle serves both ends.
+        """
         layout, n_tasks = [], 0
         for value, files in partitions.items():
             n_files = self._files_needed(files)
             layout.append((value, n_tasks, n_files))
             n_tasks += n_files
         tasks = literal_table(self.spark, layout, "_value string, _first_task int, _n_tasks int")
-        return (
-            rows.join(tasks, F.col(self.key).eqNullSafe(F.col("_value")), "left")
-            .repartitionById(n_tasks, F.expr("int(_first_task + pmod(_lot, _n_tasks))"))
-            .selectExpr(*self.schema.names)
+        lot = row_hash(self.schema.names) if drop_repeats else F.xxhash64("_metadata.file_name", "_metadata.row_index")
+        dealt = (
+            self.spark.read.schema(self.schema)
+            .parquet(self.path)
+            .withColumn("_lot", lot)
+            # The layout has one row per partition, and was made in this process.
+            .join(F.broadcast(tasks), F.col(self.key).eqNullSafe(F.col("_value")), "left")
+            .selectExpr(*self.schema.names, "int(_first_task + pmod(_lot, _n_tasks)) AS _task")
+            .repartitionById(n_tasks, F.col("_task"))
         )
+        return (dealt.distinct() if drop_repeats else dealt).drop("_task")
 
     def _files_needed(self, files: list[Entry]) -> int:
         return max(1, min(math.ceil(sum(file.size for file in files) / self.file_bytes), len(files)))
