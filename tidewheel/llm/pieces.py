@@ -21,13 +21,15 @@ from tidewheel.llm.words import Words
 T = TypeVar("T")
 Spec = Mapping[str, Any]
 
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 800_000
 MAX_CACHED_CHARS = 48
 ASCII_SPACES = b"\t\n\v\f\r "
 PUNCTUATION = b"!,.:;?"
 # The white space beyond ASCII, and the Latin, Greek and Cyrillic code points that take at most two bytes.
 WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 ALPHABETS = [*range(0x41, 0x250), *range(0x391, 0x482)]
+# Those that are letters in either case; the dotted capital I, for one, is lowered to a letter and a mark.
+COMMON_LETTERS = [point for point in ALPHABETS if chr(point).lower().isalpha()]
 # Steps of a tokenizer file that never look across the end of a word.
 WORD_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 SPLITTING_STEPS = [
@@ -56,10 +58,10 @@ class PieceCutter:
     def __init__(self, spec: Spec) -> None:
         in_added_tokens = "".join(token["content"] for token in spec["added_tokens"]).encode()
         self._may_start = np.zeros(256, bool)
-        self._may_start[list(ASCII_SPACES + PUNCTUATION)] = _breaks_between_words(spec)
+        self._may_start[list(ASCII_SPACES + PUNCTUATION)] = breaks_between_words(spec)
         self._may_start[list(in_added_tokens)] = False
         self._ends_space = _ending_table([*ASCII_SPACES, *WIDE_SPACES])
-        self._ends_letter = _ending_table(point for point in ALPHABETS if chr(point).isalpha())
+        self._ends_letter = _ending_table(COMMON_LETTERS)
 
     def cut(self, texts: pa.Array) -> Words:
         data, text_borders = raw_bytes(texts)
@@ -124,7 +126,9 @@ def ids_as_bytes(token_ids: Column | str) -> Column:
     return as_bytes(token_ids)
 
 
-def _breaks_between_words(spec: Spec) -> bool:
+def breaks_between_words(spec: Spec) -> bool:
+    """Is the tokenizer made only of steps that are known to treat every word on its own?"""
+
     def is_among(step: Spec, known: Sequence[Spec]) -> bool:
         return any(all(step.get(name) == value for name, value in form.items()) for form in known)
 

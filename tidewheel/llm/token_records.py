@@ -39,7 +39,8 @@ from tidewheel.llm.batches import (
     text_of,
 )
 from tidewheel.llm.layout import slice_borders, slice_number, split_count
-from tidewheel.llm.pieces import CachedEncoder, read_tokenizer
+from tidewheel.llm.library_encoder import library_encoder
+from tidewheel.llm.pieces import read_tokenizer
 from tidewheel.storage import Folder, open_folder
 
 LENGTH_BYTES = 8
@@ -49,7 +50,6 @@ MASK_ROTATION = 15
 MASK_DELTA = 0xA282EAD8
 MANIFEST = "manifest.json"
 INDEX_SCHEMA = "doc_id bigint, shard int, byte_offset bigint, token_offset bigint, n_tokens bigint"
-PIECES_PER_CALL = 4096
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,7 @@ def write_token_records(
         raise FileExistsError(f"{path} already holds a record set")
     largest_id = max(end_id, *tokenizers.Tokenizer.from_str(source).get_vocab().values())
     id_bytes = 2 if largest_id < 2**16 else 4
-    encoder = PerWorker(spark, lambda: _library_encoder(source))
+    encoder = PerWorker(spark, lambda: library_encoder(source))
 
     def serialize(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
@@ -152,21 +152,6 @@ def _masked_checksum(data: bytes) -> bytes:
     return ((rotated + MASK_DELTA) % 2**32).to_bytes(CHECKSUM_BYTES, "little")
 
 
-def _library_encoder(source: str) -> CachedEncoder:
-    # Spark gives each task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = tokenizers.Tokenizer.from_str(source)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-
-    def encode(pieces: list[str]) -> Iterator[list[int]]:
-        for start in range(0, len(pieces), PIECES_PER_CALL):
-            some = pieces[start : start + PIECES_PER_CALL]
-            yield from (encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False))
-
-    return CachedEncoder(json.loads(source), encode)
-
-
 def _write_shard(batches: Batches, folder: Folder, id_bytes: int) -> Iterator[Columns]:
     """Stream the task's payloads into its shard, and return their index entries."""
     written = []
