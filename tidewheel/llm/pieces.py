@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewheel.llm.batches import binary_array, raw_bytes
+from tidewheel.llm.batches import binary_array, list_array, raw_bytes
 from tidewheel.llm.words import Words
 
 T = TypeVar("T")
@@ -116,6 +116,15 @@ class CachedEncoder:
         return data.view("<i4"), borders[pieces.offsets] // 4
 
 
+def ids_field(packed: bool) -> str:
+    """The ``token_ids`` column: an array, or if ``packed``, little-endian unsigned 32-bit integers as one value."""
+    return "token_ids binary" if packed else "token_ids array<int>"
+
+
+def ids_column(ids: np.ndarray, borders: np.ndarray, packed: bool) -> pa.Array:
+    return (binary_array if packed else list_array)(ids.astype("<i4", copy=False), borders)
+
+
 def ids_as_bytes(token_ids: Column | str) -> Column:
     """An array of token ids as little-endian unsigned 32-bit integers, ready for ``sha2`` or ``crc32``."""
 

@@ -37,9 +37,8 @@ def token_record_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write all documents as framed token records, read them back, and give each one's place, size and checksum."""
     path = scratch_folder(spark, "token-records")
     write_token_records(read_table(spark, sf_dir, "documents"), path, WORD_TOKENIZER, END_ID)
-    return read_token_records(spark, path).select(
-        "doc_id", "start", _n_tokens(), F.crc32(ids_as_bytes("token_ids")).alias("ids_crc32")
-    )
+    records = read_token_records(spark, path, packed=True)
+    return records.select("doc_id", "start", _n_packed_ids(), F.crc32("token_ids").alias("ids_crc32"))
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -113,3 +112,7 @@ def _is_held_out(folds: int) -> Column:
 
 def _n_tokens() -> Column:
     return F.size("token_ids").cast("bigint").alias("n_tokens")
+
+
+def _n_packed_ids() -> Column:
+    return F.expr("length(token_ids) div 4 AS n_tokens")

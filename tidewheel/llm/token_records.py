@@ -32,7 +32,6 @@ from tidewheel.llm.batches import (
     Columns,
     PerWorker,
     binary_array,
-    list_array,
     map_batches,
     offsets_of,
     run_starts,
@@ -40,7 +39,7 @@ from tidewheel.llm.batches import (
 )
 from tidewheel.llm.layout import slice_borders, slice_number, split_count
 from tidewheel.llm.library_encoder import library_encoder
-from tidewheel.llm.pieces import read_tokenizer
+from tidewheel.llm.pieces import ids_column, ids_field, read_tokenizer
 from tidewheel.storage import Folder, open_folder
 
 LENGTH_BYTES = 8
@@ -110,11 +109,14 @@ def write_token_records(
     return manifest
 
 
-def read_token_records(spark: SparkSession, path: str, shuffle_seed: int | None = None) -> DataFrame:
+def read_token_records(
+    spark: SparkSession, path: str, shuffle_seed: int | None = None, packed: bool = False
+) -> DataFrame:
     """Every record as ``doc_id``, ``token_ids`` and ``start``, the number of ids in all records before it.
 
     Records come in stored order. With a ``shuffle_seed`` they come in a random order that the seed fixes; only the
-    index is shuffled for that. A record that fails a checksum raises ``DataQualityError``.
+    index is shuffled for that. A record that fails a checksum raises ``DataQualityError``. The ids are an array, or
+    if ``packed``, little-endian unsigned 32-bit integers in one binary value.
     """
     folder = open_folder(spark, path)
     manifest = Manifest(**json.loads(folder.read(MANIFEST)))
@@ -129,11 +131,11 @@ def read_token_records(spark: SparkSession, path: str, shuffle_seed: int | None
     def read(batches: Batches) -> Iterator[Columns]:
         for entries in _in_bounded_runs(batches):
             payloads = b"".join(_read_payloads(entries, folder, manifest.id_bytes))
-            ids = np.frombuffer(payloads, f"<u{manifest.id_bytes}").astype(np.int32)
+            ids = np.frombuffer(payloads, f"<u{manifest.id_bytes}")
             starts = shard_starts[entries["shard"].to_numpy()] + entries["token_offset"].to_numpy()
-            yield entries["doc_id"], starts, list_array(ids, offsets_of(entries["n_tokens"].to_numpy()))
+            yield entries["doc_id"], starts, ids_column(ids, offsets_of(entries["n_tokens"].to_numpy()), packed)
 
-    return map_batches(index, read, "doc_id bigint, start bigint, token_ids array<int>")
+    return map_batches(index, read, f"doc_id bigint, start bigint, {ids_field(packed)}")
 
 
 def frame(payload: bytes) -> bytes:
