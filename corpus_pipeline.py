@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.llm.batches import text_of
-from tidewheel.llm.bpe import decode_documents, encode_documents
+from tidewheel.llm.bpe import encode_and_decode
 from tidewheel.llm.language_id import fit_languages, keep_identified
 from tidewheel.llm.mixing import mix_sources
 from tidewheel.llm.near_dedup import drop_near_duplicates
@@ -37,7 +37,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of token ids per row, with whether they decode to its text again. A null text has no ids."""
-    return decode_documents(encode_documents(docs, BYTE_TOKENIZER), BYTE_TOKENIZER).select(
+    return encode_and_decode(docs, BYTE_TOKENIZER).select(
         "doc_id",
         "lang",
         "source",

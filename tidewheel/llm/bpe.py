@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from tidewheel.llm.batches import Columns, PerWorker, binary_array, list_array, raw_bytes, text_of, with_computed
-from tidewheel.llm.pieces import CachedEncoder, Spec, read_tokenizer
+from tidewheel.llm.pieces import CachedEncoder, Spec, ids_column, ids_field, read_tokenizer
 
+DECODED_FIELD = "decoded_text string"
 NO_MERGE = sys.maxsize
 # Scanning costs the square of a word's length, so longer words keep their ranks in a heap. The result is the same.
 MAX_SCANNED_BYTES = 256
@@ -31,15 +32,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | os.PathLike, text_co
     empty text has no ids, repeated rows stay repeated, and an existing ``token_ids`` column is replaced.
     """
     source = read_byte_bpe(tokenizer_file)
-
-    def build() -> CachedEncoder:
-        spec = json.loads(source)
-        merger = Merger(spec)
-        return CachedEncoder(spec, lambda pieces: map(merger.encode, pieces))
-
-    encoder = PerWorker(docs.sparkSession, build)
+    encoder = PerWorker(docs.sparkSession, lambda: _encoder(json.loads(source)))
     return with_computed(
-        docs, text_of(text_col), lambda texts: [list_array(*encoder.get().encode(texts))], "token_ids array<int>"
+        docs, text_of(text_col), lambda texts: [list_array(*encoder.get().encode(texts))], ids_field(packed=False)
     )
 
 
@@ -53,13 +48,27 @@ def decode_documents(docs: DataFrame, tokenizer_file: str | os.PathLike, ids_col
     spellings = PerWorker(docs.sparkSession, lambda: _bytes_by_id(json.loads(source)))
 
     def decode(lists: pa.Array) -> Columns:
-        table = spellings.get()
-        ids = pc.fill_null(lists.values, -1).to_numpy()
-        data, borders = raw_bytes(table.take(np.where((ids >= 0) & (ids < len(table)), ids, len(table) - 1)))
-        joined = binary_array(data, borders[lists.offsets.to_numpy()])
-        return [[raw.decode(errors="replace") for raw in joined.to_pylist()]]
+        return [_decode(pc.fill_null(lists.values, -1).to_numpy(), lists.offsets.to_numpy(), spellings.get())]
+
+    return with_computed(docs, F.col(ids_col), decode, DECODED_FIELD)
+
 
-    return with_computed(docs, F.col(ids_col), decode, "decoded_text string")
+def encode_and_decode(
+    docs: DataFrame, tokenizer_file: str | os.PathLike, text_col: str = "text", packed: bool = False
+) -> DataFrame:
+    """``encode_documents`` and then ``decode_documents``, in one Python worker per task instead of two.
+
+    If ``packed``, the ids come as little-endian unsigned 32-bit integers in one binary value.
+    """
+    source = read_byte_bpe(tokenizer_file)
+    codec = PerWorker(docs.sparkSession, lambda: [build(json.loads(source)) for build in (_encoder, _bytes_by_id)])
+
+    def both_ways(texts: pa.Array) -> Columns:
+        encoder, spellings = codec.get()
+        ids, borders = encoder.encode(texts)
+        return ids_column(ids, borders, packed), _decode(ids, borders, spellings)
+
+    return with_computed(docs, text_of(text_col), both_ways, f"{ids_field(packed)}, {DECODED_FIELD}")
 
 
 def read_byte_bpe(tokenizer_file: str | os.PathLike) -> str:
@@ -142,6 +151,16 @@ class Merger:
         return [*sorted(after), len(word)]
 
 
+def _encoder(spec: Spec) -> CachedEncoder:
+    merger = Merger(spec)
+    return CachedEncoder(spec, lambda pieces: map(merger.encode, pieces))
+
+
+def _decode(ids: np.ndarray, borders: np.ndarray, spellings: pa.Array) -> list[str]:
+    data, ends = raw_bytes(spellings.take(np.where((ids >= 0) & (ids < len(spellings)), ids, len(spellings) - 1)))
+    return [raw.decode(errors="replace") for raw in binary_array(data, ends[borders]).to_pylist()]
+
+
 def _bytes_by_id(spec: Spec) -> pa.Array:
     """The bytes that each id stands for, and one empty value after them for the ids that stand for nothing."""
     others = sorted(set(range(256)) - set(PRINTABLE_BYTES))

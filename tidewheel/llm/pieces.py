@@ -12,8 +12,6 @@ from typing import Any, Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tidewheel.llm.batches import binary_array, list_array, raw_bytes
 from tidewheel.llm.words import Words
@@ -125,16 +123,6 @@ def ids_column(ids: np.ndarray, borders: np.ndarray, packed: bool) -> pa.Array:
     return (binary_array if packed else list_array)(ids.astype("<i4", copy=False), borders)
 
 
-def ids_as_bytes(token_ids: Column | str) -> Column:
-    """An array of token ids as little-endian unsigned 32-bit integers, ready for ``sha2`` or ``crc32``."""
-
-    @F.arrow_udf("binary")
-    def as_bytes(lists: pa.Array) -> pa.Array:
-        return binary_array(lists.values.to_numpy().astype("<u4"), lists.offsets.to_numpy())
-
-    return as_bytes(token_ids)
-
-
 def breaks_between_words(spec: Spec) -> bool:
     """Is the tokenizer made only of steps that are known to treat every word on its own?"""
 

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.llm.batches import text_of
-from tidewheel.llm.bpe import decode_documents, encode_documents
+from tidewheel.llm.bpe import encode_and_decode
 from tidewheel.llm.language_id import fit_languages, identify_languages
 from tidewheel.llm.minhash import MinHashSettings
 from tidewheel.llm.mixing import Mixture, plan_mix
 from tidewheel.llm.near_dedup import find_near_duplicates
 from tidewheel.llm.neighbours import build_index, search_index
-from tidewheel.llm.pieces import ids_as_bytes
 from tidewheel.llm.pitman_yor import PitmanYorModel
 from tidewheel.llm.token_counts import build_length_table, count_tokens
 from tidewheel.llm.token_records import read_token_records, write_token_records
@@ -61,11 +60,10 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded text."""
-    encoded = encode_documents(read_table(spark, sf_dir, "documents"), BYTE_TOKENIZER)
-    return decode_documents(encoded, BYTE_TOKENIZER).select(
+    return encode_and_decode(read_table(spark, sf_dir, "documents"), BYTE_TOKENIZER, packed=True).select(
         "doc_id",
-        _n_tokens(),
-        F.sha2(ids_as_bytes("token_ids"), 256).alias("ids_sha256"),
+        _n_packed_ids(),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
@@ -110,9 +108,5 @@ def _is_held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 
 
-def _n_tokens() -> Column:
-    return F.size("token_ids").cast("bigint").alias("n_tokens")
-
-
 def _n_packed_ids() -> Column:
     return F.expr("length(token_ids) div 4 AS n_tokens")
