@@ -1,4 +1,4 @@
-"""Connected components by joins, with every round stored in the shared folder."""
+"""Connected components by joins, with every step stored in the shared folder."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +10,9 @@ from tidewheel.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it reaches, for the nodes that are not that node themselves.
 
-    ``links`` has two integer columns. In each round a node takes its smallest neighbour as its parent. The link to
+    ``links`` has two integer columns. In each step a node takes its smallest neighbour as its parent. The link to
     the parent then jumps to the grandparent, and every other link moves to the parents of its ends, until only stars
-    are left. Links never become more, chains halve with each round, and no node's neighbours are gathered.
+    are left. Links never become more, chains halve with each step, and no node's neighbours are gathered.
     """
     one, other = map(F.col, links.columns)
     links = _stored_links(links, one, other, moved=F.lit(True))
