@@ -59,8 +59,7 @@ def test_an_overlong_record_is_set_aside_whole_and_costs_no_other(body, block_by
 def test_lines_are_the_same_wherever_blocks_are_cut(content, block_bytes):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(lines, "BLOCK_BYTES", block_bytes)
-        any_end, crlf = (sum(lines.line_blocks(io.BytesIO(content), end), []) for end in (None, "\r\n"))
-    assert (any_end, crlf) == (content.splitlines() or [b""], content.removesuffix(b"\r\n").split(b"\r\n"))
+        assert sum(lines.line_blocks(io.BytesIO(content)), []) == (content.splitlines() or [b""])
 
 
 def test_a_large_member_is_parsed_by_several_tasks_in_order(spark, tmp_path):

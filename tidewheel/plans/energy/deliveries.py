@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.csv_fields import CSV_OPTIONS, field_count, last_field, split_fields
+from tidewheel.functions.paths import safe_file_name
 from tidewheel.operators.columns import cast_text_columns
 from tidewheel.plans.energy.layout import AS_WRITTEN, FIELD_TYPES, FIELDS, SUMMED_FIELDS
 from tidewheel.session import materialize, spread
@@ -17,6 +18,9 @@ from tidewheel.sources.lines import line_blocks, read_lines
 # Spark's readers pass over these files; the markers and checksums that its writers leave are no data at all.
 HIDDEN_FILE = r"(?:^|/)[._]|\._COPYING_(?:/|\z)"
 WRITER_FILE = r"(?:^|/)(?:_SUCCESS|\.[^/]*\.crc)\z"
+# Restored files end their lines with CRLF, which leaves a bare LF free to appear inside a quoted field.
+RESTORED_LINE_END = "\r\n"
+TEXT_FIELDS = ", ".join(f"{name} string" for name in FIELDS)
 
 
 @dataclass(frozen=True)
@@ -36,28 +40,23 @@ def delivered_files(spark: SparkSession, source: str) -> FileSet:
     return list_files(spark, source).where(~F.col("file_path").rlike(WRITER_FILE))
 
 
-def from_folder(
-    spark: SparkSession, source: str, line_end: str | None = None, names: DataFrame | None = None
-) -> Delivery:
-    """The CSV files in or below ``source``. Without ``line_end``, any of LF, CR and CRLF ends a line.
-
-    A file is called by its relative path, unless ``names`` gives each ``file_path`` another ``file_name``.
-    """
+def from_folder(spark: SparkSession, source: str) -> Delivery:
+    """The CSV files in or below ``source``, each called by its relative path. LF, CR or CRLF ends a line."""
 
     def read_header(stream: BinaryIO) -> Iterator[dict[str, str | None]]:
-        yield {"header": decode_or_refuse(next(line_blocks(stream, line_end))[0]) or None}
+        yield {"header": decode_or_refuse(next(line_blocks(stream))[0]) or None}
 
     listed, is_hidden, seen = delivered_files(spark, source), F.col("file_path").rlike(HIDDEN_FILE), Observation()
-    headers = with_file_names(listed.parse(read_header, "header string"), names)
+    headers = listed.parse(read_header, "header string").withColumn("file_name", F.col("file_path"))
     files = judge_headers(headers.observe(seen, F.count_if(is_hidden).alias("n_hidden")))
 
-    reader = spark.read.schema(", ".join(f"{name} string" for name in FIELDS)).options(**CSV_OPTIONS)
+    reader = spark.read.schema(TEXT_FIELDS).options(**CSV_OPTIONS)
     # Spark reports paths URL-encoded, except for the plus sign.
     location, base = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))), f"{listed.folder.base}/"
-    fields = reader.csv(source, header=True, lineSep=line_end, recursiveFileLookup=True)
+    fields = reader.csv(source, header=True, recursiveFileLookup=True)
     fields = fields.withColumn("file_path", F.substr(location, F.instr(location, base) + len(base)))
     if seen.get["n_hidden"]:
-        hidden_lines = read_lines(FileSet(files.where(is_hidden), listed.folder), line_end)
+        hidden_lines = read_lines(FileSet(files.where(is_hidden), listed.folder))
         fields = fields.where(~is_hidden).unionByName(_fields(hidden_lines, "file_path"))
     return _delivery(files, fields, "file_path")
 
@@ -68,9 +67,27 @@ def from_lines(lines: DataFrame) -> Delivery:
     return _delivery(judge_headers(first_lines(lines)), fields, "file_name")
 
 
-def with_file_names(rows: DataFrame, names: DataFrame | None) -> DataFrame:
-    """Add the ``file_name`` that ``names`` gives each ``file_path``, or without them that path itself."""
-    return rows.withColumn("file_name", F.col("file_path")) if names is None else rows.join(names, "file_path", "left")
+def from_restored_files(lines: DataFrame, path: str) -> Delivery:
+    """Write such lines back as CSV files into the new folder ``path``, and read them from there.
+
+    Each file becomes a folder of parts, so no task sorts or copies a whole one. Names are data and may be anything,
+    so the folders get safe ones.
+    """
+    reader, text, is_header = lines.sparkSession.read, F.col("line_text"), F.col("line_no") == 1
+    names = lines.select("file_name").distinct().withColumn("file", safe_file_name(F.col("file_name")))
+    # Spark's CSV reader passes over lines of white space; in quotes such a line stays the record it is.
+    line = F.when(~is_header & text.rlike(r"^[\x00- ]+\z"), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(text)
+    parts = lines.where("line_no > 0 AND line_text != ''").join(names, "file_name", "left")
+    parts = parts.select("file", is_header.alias("is_header"), line.alias("line"))
+    parts.write.partitionBy("file", "is_header").text(path, lineSep=RESTORED_LINE_END)
+
+    def read(storage_format: str, columns: str) -> DataFrame:
+        schema = f"{columns}, file string, is_header boolean"
+        return reader.load(path, storage_format, schema, lineSep=RESTORED_LINE_END, **CSV_OPTIONS)
+
+    headers = names.join(read("text", "header string").where("is_header"), "file", "left")
+    files = judge_headers(headers.selectExpr("file", "file_name", "header", "string(NULL) AS error"))
+    return _delivery(files, read("csv", TEXT_FIELDS).where("NOT is_header"), "file")
 
 
 def first_lines(lines: DataFrame) -> DataFrame:

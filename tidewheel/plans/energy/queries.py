@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewheel.plans.energy.conformance import conform_lines
-from tidewheel.plans.energy.deliveries import Delivery, from_folder, from_lines
+from tidewheel.plans.energy.deliveries import Delivery, from_lines, from_restored_files
 from tidewheel.plans.energy.layout import AS_WRITTEN
-from tidewheel.plans.energy.lines import RESTORED_LINE_END, describe_file, find_bad_lines, find_exemplar, restore_files
+from tidewheel.plans.energy.lines import describe_file, find_bad_lines, find_exemplar
 from tidewheel.plans.energy.medallion import Medallion
 from tidewheel.plans.energy.reports import count_by_year, share_of_selected_states
 from tidewheel.session import scratch_folder, scratch_name, spread
@@ -66,9 +66,7 @@ def _new_layers(spark: SparkSession) -> Medallion:
 
 
 def _as_files(spark: SparkSession, data_dir: str) -> Delivery:
-    source = scratch_folder(spark, "fuel-files")
-    names = restore_files(read_table(spark, data_dir, "energy_lines"), source)
-    return from_folder(spark, source, RESTORED_LINE_END, names)
+    return from_restored_files(read_table(spark, data_dir, "energy_lines"), scratch_folder(spark, "fuel-files"))
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ BLOCK_BYTES = 64 << 10
 BLOCKS_PER_BATCH = 128
 
 
-def read_lines(files: FileSet, line_end: str | None = None) -> DataFrame:
+def read_lines(files: FileSet) -> DataFrame:
     """``file_path``, ``line_no`` from 1 and ``line_text``. An empty file has one empty line.
 
     A file is cut into blocks of lines by one task, and any task goes on from there. As in Spark's own readers, bytes
@@ -22,7 +22,7 @@ def read_lines(files: FileSet, line_end: str | None = None) -> DataFrame:
 
     def blocks(stream: BinaryIO) -> Iterator[dict[str, Any]]:
         line_no = 1
-        for lines in line_blocks(stream, line_end):
+        for lines in line_blocks(stream):
             yield {"first_line_no": line_no, "lines": lines}
             line_no += len(lines)
 
@@ -34,22 +34,12 @@ def read_lines(files: FileSet, line_end: str | None = None) -> DataFrame:
     )
 
 
-def line_blocks(stream: BinaryIO, line_end: str | None = None) -> Iterator[list[bytes]]:
-    """The stream's lines, at least one at a time. Without ``line_end``, any of LF, CR and CRLF ends a line."""
-    ending = (line_end or "\n").encode()
-
-    def split(text: bytes) -> list[bytes]:
-        return text.removesuffix(ending).split(ending) if line_end else text.splitlines() or [b""]
-
-    rest, is_first = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8), True
+def line_blocks(stream: BinaryIO) -> Iterator[list[bytes]]:
+    """The stream's lines, at least one at a time. Any of LF, CR and CRLF ends a line."""
+    text = stream.read(len(codecs.BOM_UTF8)).removeprefix(codecs.BOM_UTF8)
     # Reading at least as much as is left over keeps the work linear in the length of a very long line.
-    while more := stream.read(max(BLOCK_BYTES, len(rest))):
-        text = rest + more
-        whole, end, rest = text.rpartition(ending)
-        if not line_end and not end and not text.endswith(b"\r"):
-            whole, end, rest = text.rpartition(b"\r")
-        if end:
-            yield split(whole + end)
-            is_first = False
-    if rest or is_first:
-        yield split(rest)
+    while more := stream.read(max(BLOCK_BYTES, len(text))):
+        *whole, text = (text + more).splitlines(keepends=True)
+        if whole:
+            yield b"".join(whole).splitlines()
+    yield text.splitlines() or [b""]
