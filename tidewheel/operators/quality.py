@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.errors import DataQualityError, ReconciliationError
 from tidewheel.functions.hashing import row_hash
+from tidewheel.session import materialize
 
 EXAMPLES_SHOWN = 5
 
@@ -17,15 +18,17 @@ def require_none(offenders: DataFrame, problem: str, error: type[Exception] = Da
         raise error(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
-def require_key(df: DataFrame, key: str) -> None:
-    """Raise unless ``key`` is never null and the rows that share it are exact copies.
+def require_key(df: DataFrame, key: str) -> DataFrame:
+    """One stored row per ``key``. Raises unless it is never null and the rows that share it are exact copies.
 
-    Only the key and two row hashes are shuffled.
+    One aggregation both drops the copies and compares them, by their hashes.
     """
-    hashed = df.select(key, row_hash(df.columns).alias("content"))
-    versions = hashed.groupBy(key).agg((F.min("content") != F.max("content")).alias("differs"))
-    offenders = versions.where(F.isnull(key) | F.col("differs")).select(key)
+    content, row = row_hash(df.columns), F.any_value(F.struct(*df.columns)).alias("_row")
+    rows = df.groupBy(key).agg(row, (F.min(content) != F.max(content)).alias("_differs"))
+    stored = materialize(rows.select("_row.*", "_differs"), "keyed")
+    offenders = stored.where(F.isnull(key) | F.col("_differs")).select(key)
     require_none(offenders, f"{key} must be filled and must identify one row")
+    return stored.drop("_differs")
 
 
 def reconcile(read: DataFrame, written: DataFrame, by: Sequence[str]) -> None:

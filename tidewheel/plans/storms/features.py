@@ -116,8 +116,7 @@ def with_peak_count(incidents: DataFrame, rule: StormRule = StormRule()) -> Data
 
 def build_features(incidents: DataFrame, rule: StormRule = StormRule()) -> DataFrame:
     """The feature rows of a raw incident export. ``avg_count`` is the busiest burst in storm reach."""
-    labelled = with_storm_label(timed_incidents(incidents), rule)
-    return with_flags(labelled).withColumnRenamed("opened_at", "time_opened").select(*FEATURE_COLUMNS)
+    return _features(timed_incidents(incidents), rule)
 
 
 def model_features(incidents: DataFrame, rule: StormRule = StormRule()) -> DataFrame:
@@ -131,17 +130,22 @@ def publish_features(
 ) -> DataFrame:
     """Check the export, set aside rows without an opening time, and create or replace the feature view."""
     spark = incidents.sparkSession
-    run_concurrently(
+    distinct, _ = run_concurrently(
         spark,
         [
             lambda: require_key(incidents.select(*INCIDENT_COLUMNS), "number"),
             lambda: overwrite_table(incidents.where("opened_at IS NULL"), quarantine_path),
         ],
     )
-    build_features(incidents, rule).createOrReplaceTempView(view)
+    _features(distinct.where("opened_at IS NOT NULL"), rule).createOrReplaceTempView(view)
     return spark.table(view)
 
 
+def _features(distinct_incidents: DataFrame, rule: StormRule) -> DataFrame:
+    labelled = with_flags(with_storm_label(distinct_incidents, rule))
+    return labelled.withColumnRenamed("opened_at", "time_opened").select(*FEATURE_COLUMNS)
+
+
 def _with_note_and_tick(incidents: DataFrame, rule: StormRule) -> DataFrame:
     return with_tick(incidents, rule).withColumn("note", F.coalesce("close_notes", F.lit(NO_NOTES)))
 
