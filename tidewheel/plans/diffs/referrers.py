@@ -62,28 +62,30 @@ def choose_referrers(files: DataFrame) -> DataFrame:
 def trace_impact(files: DataFrame, mentions_per_block: int = MENTIONS_PER_BLOCK) -> DataFrame:
     """Every file that each diff reaches by following referrers, with the least number of ``hops``.
 
-    The mentions of a repository are dealt evenly into blocks of bounded size. In each round, every newly reached file
+    The mentions of a repository are dealt evenly into blocks of bounded size. In each step, every newly reached file
     is sent to the blocks that mention it, and a block follows its own mentions as far as they lead. Files that are
-    new or nearer than before start the next round, until there are none. A round thus covers at least one hop, and
+    new or nearer than before start the next step, until there are none. A step thus covers at least one hop, and
     usually many.
     """
     spark = files.sparkSession
     changed = split_changes(files).selectExpr("repo", "diff_path", "changed_path AS file_path").distinct()
     path = scratch_folder(spark, "reached")
-    frontier = overwrite_table(changed.selectExpr("*", "0 AS hops", "-1L AS found_in"), f"{path}/round=0")
+    frontier = overwrite_table(changed.selectExpr("*", "0 AS hops", "-1L AS found_in"), f"{path}/step=0")
     blocks = materialize(_mention_blocks(files, frontier, mentions_per_block), "mention-blocks")
     routes = blocks.select(*NAME, "block", "n_lanes").distinct()
+    divided = blocks.where("n_blocks > 1").select("repo").distinct()
 
-    for round_no in count(1):
+    for step in count(1):
         named = frontier.withColumn("base_name", base_name("file_path"))
         starts = tiled_join(named, routes, NAME, "inner", "diff_path", "block").where("block != found_in")
-        if starts.isEmpty():
-            break
         known = read_or_empty(spark, path, IMPACT_SCHEMA).withColumn("found_in", F.lit(-1))
         nearest = F.min(F.struct("hops", "found_in")).alias("nearest")
         reached = known.union(_follow_in_blocks(starts, blocks)).groupBy(*REACHED).agg(nearest)
         nearer = reached.select(*REACHED, "nearest.*").where("found_in >= 0")
-        frontier = overwrite_table(nearer, f"{path}/round={round_no}")
+        # A block has done all it can with its own finds, so they go on only where there are other blocks.
+        frontier = overwrite_table(nearer, f"{path}/step={step}").join(divided, "repo", "left_semi")
+        if frontier.isEmpty():
+            break
     return read_or_empty(spark, path, IMPACT_SCHEMA).groupBy(*REACHED).agg(F.min("hops").alias("hops"))
 
 
