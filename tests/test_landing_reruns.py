@@ -85,6 +85,8 @@ def test_a_replaced_file_is_converted_again_and_supersedes_its_old_rows(spark, l
     assert tuples_of(ledger, "status", "n_tables", "n_rows") == {("converted", 3, 3): 1, ("converted", 1, 1): 2}
     cells = [["1", "2", "KEPT", "x,y"], ["2", "2"], ["4", "2"], ["mended"], ["new"]]
     assert sorted(row["cells"] for row in rows_of(conversion.read("rows"))) == cells
+    named = [("1", None), ("2", None), ("4", None), (None, "mended"), (None, "new")]
+    assert tuples_of(conversion.read_columns(["respondent_id", "a"]), "respondent_id", "a") == Counter(named)
     assert set(tuples_of(conversion.read("quarantine"), "file_path")) == {("archives/a.zip",)}
     assert spark.read.parquet(str(tmp_path / "out/ledger/batch_id=1")).count() == 2
 

@@ -26,7 +26,7 @@ def dataset_layouts(columns: DataFrame) -> DataFrame:
 def write_each(layouts: DataFrame, write: DatasetWriter, result_schema: str) -> DataFrame:
     """Write every dataset, and return all that was read back as one table.
 
-    A Spark job has one schema, so each dataset needs its own. The driver holds the layouts of only a few at a time,
+    A Spark job has one schema, so each dataset needs its own. Only the layouts of a few are held at a time,
     and the results meet in a scratch folder, so no plan grows with the number of datasets.
     """
     spark = layouts.sparkSession

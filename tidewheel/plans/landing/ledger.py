@@ -1,11 +1,13 @@
 """Converting a whole drop folder to Parquet in one resumable run."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewheel.operators.columns import distinct_names
 from tidewheel.operators.quality import reconcile
 from tidewheel.operators.ranking import first_per_key
 from tidewheel.plans.landing.drop_folder import file_kind, unreadable
@@ -17,6 +19,7 @@ from tidewheel.sources.files import FileSet, list_files
 from tidewheel.sources.workbooks import sheet_rows
 
 FILES_PER_COMMIT = 200_000
+TABLE = ["file_path", "table_no"]
 # A file counts as converted only while these are unchanged.
 FILE_STAMP = ["file_size", "modified_ns"]
 
@@ -43,6 +46,15 @@ class Conversion:
             rows = rows.join(materialize(superseded, "superseded-files"), versions.columns, "left_anti")
         return rows.drop(BATCH_ID)
 
+    def read_columns(self, headings: Sequence[str]) -> DataFrame:
+        """The rows of all tables that have one of ``headings``, with a text column for each of those."""
+        places = F.transform(F.lit(list(headings)), lambda heading: F.array_position("header", heading))
+        tables = self.read("tables").where(F.array_max(places) > 0)
+        rows = self.read("rows").join(tables.select("file_path", "table_no", places.alias("places")), TABLE)
+        origin = [*TABLE, "table_name", "record_no"]
+        cells = [f"get(cells, int(places[{number}]) - 1)" for number in range(len(headings))]
+        return rows.selectExpr(*origin, *cells).toDF(*origin, *distinct_names(headings, origin))
+
     def run(self, source: str, files_per_commit: int = FILES_PER_COMMIT) -> DataFrame:
         """Convert the files below ``source`` that are new or have changed, and return the ledger."""
         done = self._table("ledger").committed()
@@ -97,7 +109,7 @@ class Conversion:
 
 def _tables_found(blocks: DataFrame, sheets: DataFrame) -> DataFrame:
     """One row per table with its ``header`` and the ``n_rows`` read, and one per unreadable table or file."""
-    table = ["file_path", "table_no", "table_name", "error"]
+    table = [*TABLE, "table_name", "error"]
     blocks = blocks.where("error IS NULL OR records IS NULL")
     pieces = blocks.selectExpr(*table, "header", "n_records AS n_rows").union(
         sheets.selectExpr(*table, "IF(record_no = 0, cells, NULL)", "bigint(record_no > 0)")
