@@ -20,7 +20,7 @@ Columns = Sequence[Any]
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # The arrays derived from a batch of text are some twenty times its size.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 class PerWorker(Generic[T]):

@@ -19,7 +19,8 @@ from tidewheel.llm.words import Words
 T = TypeVar("T")
 Spec = Mapping[str, Any]
 
-CACHE_ENTRIES = 800_000
+# About 50 MB in each Python worker.
+CACHE_ENTRIES = 300_000
 MAX_CACHED_CHARS = 48
 ASCII_SPACES = b"\t\n\v\f\r "
 PUNCTUATION = b"!,.:;?"
