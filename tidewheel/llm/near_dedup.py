@@ -179,15 +179,18 @@ class _InvertedJoin:
         shortest_first = F.sort_array(F.collect_list(F.struct("n", "entry")))["entry"].alias("entries")
         prefix = F.slice("entries", 1, F.size("entries") - min_matches + 1)
         prefixes = shared.groupBy("node", "n_shingles").agg(shortest_first)
-        return materialize(prefixes.select("node", "n_shingles", F.explode(prefix).alias("entry")), "prefixes")
+        n_shared, entry = F.size("entries").alias("n_shared"), F.explode(prefix).alias("entry")
+        return materialize(prefixes.select("node", "n_shingles", n_shared, entry), "prefixes")
 
     def _families(self, postings: DataFrame) -> DataFrame:
         """One row per ``family`` and member, with the coordinates of the lists that bring the member ``here``.
 
-        The lists that have the same smallest member, their ``anchor``, become one family if their union holds no more
-        pairs than they do. Any other list of two or more members is a family of its own.
+        A list's ``anchor`` is its member with the most shared coordinates, which is likely to be in related lists too.
+        The lists of one anchor become one family if their union holds no more pairs than they do. Any other list of
+        two or more members is a family of its own.
         """
-        lists = postings.groupBy("entry").agg(F.count("*").alias("n"), F.min("node").alias("anchor")).where("n > 1")
+        anchor = F.max(F.struct("n_shared", "node"))["node"].alias("anchor")
+        lists = postings.groupBy("entry").agg(F.count("*").alias("n"), anchor).where("n > 1")
         anchored = materialize(
             postings.join(broadcast_if_small(materialize(lists, "lists")), "entry")
             .groupBy("anchor", "node", "n_shingles")
