@@ -408,7 +408,9 @@ def test_a_stopped_conversion_resumes_after_its_finished_files(spark, odd_dir, d
     finished = files_below(tmp_path / "out/rows/batch_id=0")
     expected = expected_ledger(landed(odd_dir))
     for _ in range(2):
-        assert_same_rows(conversion.run(drop_folder), expected)
+        assert_same_rows(conversion.run(drop_folder).drop(*ledger.FILE_STAMP), expected)
         assert conversion.read("rows").count() == sum(row["n_rows"] for row in expected)
-    assert conversion.read("quarantine").count() == sum(row["status"] == "unreadable" for row in expected)
+    whole_files = [(row["file_path"], None) for row in expected if row["status"] == "unreadable"]
+    quarantined = tuples_of(conversion.read("quarantine"), "file_path", "table_name")
+    assert quarantined == Counter([*whole_files, ("archives/bad_checksum.zip", "b.csv")])
     assert files_below(tmp_path / "out/rows/batch_id=0") == finished != {}
