@@ -60,6 +60,12 @@ def test_odd_rows_are_emitted_whole(spark):
     assert Counter((row["doc_id"], row["source"], row["text"]) for row in rows_of(mixed)) == Counter(rows[:-1] * 2)
 
 
+def test_a_hot_null_source_gets_its_target_when_nothing_may_be_broadcast(spark, salted_joins):
+    docs = spark.range(90).selectExpr("id AS doc_id", "IF(id < 30, NULL, string(id div 2)) AS source", "'x y' AS text")
+    mixed = rows_of(mix_sources(docs, Mixture({None: 15, "20": 1}, total_share=32 / 90)))
+    assert Counter(row["source"] for row in mixed) == {None: 30, "20": 2}
+
+
 @pytest.mark.parametrize("weights", [[], [1, -1], {"a": math.nan}])
 def test_senseless_weights_are_refused(weights):
     with pytest.raises(ValueError):

@@ -57,6 +57,14 @@ def test_groups_match_brute_force_however_lists_are_cut(spark, block_nodes):
     assert_same_rows(found.drop("row_hash"), brute_force(texts, 5))
 
 
+def test_groups_match_brute_force_when_nothing_may_be_broadcast(spark, salted_joins):
+    chance = random.Random(1)
+    texts = [" ".join(edited(prose(1, 150), chance.randint(1, 3), chance)) for _ in range(30)]
+    texts += [texts[-1]] * 30 + [" ".join(prose(seed, 40)) for seed in range(10, 40)] + [None]
+    found = find_near_duplicates(documents(spark, texts), block_nodes=4)
+    assert_same_rows(found.drop("row_hash"), brute_force(texts, 5))
+
+
 def test_sample_documents_agree_with_sql(spark, sample_dir):
     expected = run_sql(sql.NEAR_DUPLICATE_GROUPS, sample_dir)
     assert not all(row["kept"] for row in expected)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.llm.layout import broadcast_if_small
+from tidewheel.llm.lookups import look_up
 from tidewheel.session import materialize
 
 
@@ -17,9 +17,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     one, other = map(F.col, links.columns)
     links = _stored_links(links, one, other, moved=F.lit(True))
     while not links.where("moved").isEmpty():
-        parents = materialize(links.groupBy("node").agg(F.min("smaller").alias("parent")), "parents")
-        parents = broadcast_if_small(parents)
-        ends = links.join(parents, "node", "left").join(parents.toDF("smaller", "above"), "smaller", "left")
+        parents = links.groupBy("node").agg(F.min("smaller").alias("parent"), F.count("*").alias("n_links"))
+        parents = materialize(parents, "parents")
+        ends = look_up(links, parents.selectExpr("node AS smaller", "parent AS above"), "smaller", "node", "left")
+        ends = look_up(ends, parents, "node", "smaller", size_col="n_links")
         to_parent = F.col("smaller") == F.col("parent")
         one = F.when(to_parent, F.col("node")).otherwise(F.col("parent"))
         links = _stored_links(ends, one, F.coalesce("above", "smaller"), ~to_parent | F.isnotnull("above"))

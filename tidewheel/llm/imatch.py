@@ -31,8 +31,8 @@ from tidewheel.llm.batches import (
     with_computed,
 )
 from tidewheel.llm.hashing import ABSENT, HashIndex, hash_strings, uniform_of
+from tidewheel.llm.lookups import Salts
 from tidewheel.llm.words import split_words
-from tidewheel.operators.joins import never_broadcast
 from tidewheel.session import materialize
 
 MAX_BROADCAST_TERMS = 4_000_000
@@ -106,15 +106,16 @@ class IMatch:
         rows = docs.select(text_of(text_col).alias("text"), F.struct("*").alias("row"))
         rows = rows.withColumn("key", F.unhex(F.md5("text")))
         sets = with_computed(rows, F.col("text"), lambda texts: [list_array(*_term_sets(texts))], "terms array<bigint>")
-        terms = sets.select("key", F.explode("terms").alias("term"))
-        marked = terms.join(never_broadcast(self.lexicon), "term", "left")
+        terms = materialize(sets.select("key", F.explode("terms").alias("term")).distinct(), "text-terms")
+        marked = Salts(terms.groupBy("term").count()).join(terms, self.lexicon, "key", "left")
         marks = F.sort_array(F.collect_set(F.struct("term", F.isnotnull("idf").alias("in_lexicon"))))
 
         def compute(lists: pa.Array) -> Columns:
             term, in_lexicon = (field.to_numpy(zero_copy_only=False) for field in lists.values.flatten())
             return [_fingerprints(term, lists.offsets.to_numpy(), in_lexicon, settings)]
 
-        rows = rows.join(never_broadcast(marked.groupBy("key").agg(marks.alias("marks"))), "key", "left")
+        by_text = marked.groupBy("key").agg(marks.alias("marks"))
+        rows = Salts(rows.groupBy("key").count()).join(rows, by_text, F.col("row").cast("string"), "left")
         printed = with_computed(rows, F.col("marks"), compute, "fingerprint string")
         return printed.select(F.col("row").withField(output_col, F.col("fingerprint")).alias("row")).select("row.*")
 

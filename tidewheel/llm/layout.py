@@ -11,9 +11,14 @@ MAX_BROADCAST_ROWS = 500_000
 KEYS_SAMPLED_PER_SLICE = 64
 
 
+def is_small(stored: DataFrame) -> bool:
+    """May this stored table of narrow rows be broadcast?"""
+    return stored.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for its next join: broadcast if it has few rows, sort-merge if not."""
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else never_broadcast(stored)
+    return F.broadcast(stored) if is_small(stored) else never_broadcast(stored)
 
 
 def split_count(df: DataFrame) -> int:

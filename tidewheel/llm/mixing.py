@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidewheel.functions.hashing import row_hash
 from tidewheel.llm.batches import text_of
 from tidewheel.llm.layout import broadcast_if_small
+from tidewheel.llm.lookups import look_up
 from tidewheel.llm.words import WORD_PATTERN
 from tidewheel.operators.ranking import nulls_last, with_position, with_running_total
 from tidewheel.session import literal_table, materialize
@@ -64,10 +65,11 @@ def plan_mix(
     )
     sizes = materialize(sized.groupBy("doc_id", "source", "row_hash").agg(F.sum("size").alias("size")), "mix-sizes")
     targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), mixture)
-    targets = broadcast_if_small(targets.withColumnRenamed("source", "of_source"))
+    # Inside a struct, the null source matches itself.
+    sizes, targets = (table.withColumn("key", F.struct("source")) for table in (sizes, targets))
     unit = 1 << FRACTION_BITS
     expected = F.coalesce(F.round(F.try_divide("target", "source_size") * unit).cast("bigint"), F.lit(0))
-    rated = sizes.join(targets, F.expr("source <=> of_source"), "left").withColumn("expected", expected)
+    rated = look_up(sizes, targets.drop("source"), "key", "row_hash", "left").withColumn("expected", expected)
 
     order = ["size", F.xxhash64(F.lit(mixture.seed), "row_hash"), "doc_id"]
     # No source is assumed to fit one task.

@@ -36,6 +36,7 @@ from tidewheel.llm.batches import (
 )
 from tidewheel.llm.components import connected_components
 from tidewheel.llm.layout import broadcast_if_small
+from tidewheel.llm.lookups import Salts, look_up
 from tidewheel.llm.minhash import (
     COORDINATE_BITS,
     ELSEWHERE,
@@ -78,10 +79,10 @@ def find_near_duplicates(
     groups = _InvertedJoin(nodes, texts, settings, block_nodes).groups()
 
     rows = sketches.join(copies, "row", "left").withColumn("node", F.coalesce("node", "row"))
-    rows = _with_group(rows, groups).select("doc_id", "n_shingles", "row_hash", "group")
+    rows = _with_group(rows, groups, "row").select("row", "doc_id", "n_shingles", "row_hash", "group")
     names = rows.groupBy("group").agg(F.min("doc_id").alias("smallest"), F.count("*").alias("size")).where("size > 1")
     component = F.coalesce("smallest", "doc_id")
-    return rows.join(broadcast_if_small(materialize(names, "group-names")), "group", "left").select(
+    return look_up(rows, materialize(names, "group-names"), "group", "row", "left", size_col="size").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -122,15 +123,15 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
     """Each ``row`` whose shingle set an earlier row has, with the first such row as its ``node``."""
     digests = sketches.where("n_shingles > 0").select("digest", "row")
     firsts = digests.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("size")).where("size > 1")
-    firsts = broadcast_if_small(materialize(firsts, "repeated-sets"))
-    return materialize(digests.join(firsts, "digest").where("row != node").select("row", "node"), "exact-copies")
+    repeated = look_up(digests, materialize(firsts, "repeated-sets"), "digest", "row", size_col="size")
+    return materialize(repeated.where("row != node").select("row", "node"), "exact-copies")
 
 
-def _with_group(rows: DataFrame, groups: list[DataFrame]) -> DataFrame:
+def _with_group(rows: DataFrame, groups: list[DataFrame], salt_by: str) -> DataFrame:
     """Add ``group``: the row's node, renamed by each table of components in turn."""
     rows = rows.withColumn("group", F.col("node"))
     for components in groups:
-        renamed = rows.join(broadcast_if_small(components.toDF("group", "component")), "group", "left")
+        renamed = look_up(rows, components.toDF("group", "component"), "group", salt_by, "left")
         rows = renamed.withColumn("group", F.coalesce("component", "group")).drop("component")
     return rows
 
@@ -159,7 +160,7 @@ class _InvertedJoin:
         cut = self._postings.where("n_blocks > 1")
         if cut.isEmpty():
             return [within]
-        tiles = materialize(self._tiles_across_blocks(_with_group(cut, [within])), "tiles")
+        tiles = materialize(self._tiles_across_blocks(_with_group(cut, [within], "family")), "tiles")
         return [within] if tiles.isEmpty() else [within, connected_components(self._links(tiles))]
 
     def _prefixes(self, nodes: DataFrame) -> DataFrame:
@@ -175,7 +176,8 @@ class _InvertedJoin:
         lengths = tallies.where("is_shared").select(F.col("key").alias("entry"), "n")
 
         hopeful = nodes.join(broadcast_if_small(loners), "node", "left_anti")
-        shared = hopeful.select("node", "n_shingles", F.explode("signature").alias("entry")).join(lengths, "entry")
+        hopeful = hopeful.select("node", "n_shingles", F.explode("signature").alias("entry"))
+        shared = look_up(hopeful, lengths, "entry", "node", size_col="n")
         shortest_first = F.sort_array(F.collect_list(F.struct("n", "entry")))["entry"].alias("entries")
         prefix = F.slice("entries", 1, F.size("entries") - min_matches + 1)
         prefixes = shared.groupBy("node", "n_shingles").agg(shortest_first)
@@ -192,22 +194,24 @@ class _InvertedJoin:
         anchor = F.max(F.struct("n_shared", "node"))["node"].alias("anchor")
         lists = postings.groupBy("entry").agg(F.count("*").alias("n"), anchor).where("n > 1")
         anchored = materialize(
-            postings.join(broadcast_if_small(materialize(lists, "lists")), "entry")
+            look_up(postings, materialize(lists, "lists"), "entry", "node", size_col="n")
             .groupBy("anchor", "node", "n_shingles")
             .agg(F.collect_list("entry").alias("entries"), F.sum("n").alias("n_met")),
             "anchored",
         )
-        unions = anchored.groupBy("anchor").agg(F.expr("pow(count(*), 2) <= sum(double(n_met)) AS unites"))
+        unites = F.expr("pow(count(*), 2) <= sum(double(n_met)) AS unites")
+        unions = materialize(anchored.groupBy("anchor").agg(unites, F.count("*").alias("n")), "unions")
         one_by_one = F.transform("entries", lambda entry: F.array(entry))
         parts = F.explode(F.when(F.col("unites"), F.array("entries")).otherwise(one_by_one))
-        members = anchored.join(broadcast_if_small(materialize(unions, "unions")), "anchor").withColumn("part", parts)
+        members = look_up(anchored, unions, "anchor", "node", size_col="n").withColumn("part", parts)
         family, here = F.expr("IF(unites, anchor, part[0]) AS family"), F.transform("part", _coordinate).alias("here")
         return materialize(members.select(family, "anchor", "node", "n_shingles", here), "families")
 
     def _with_blocks(self, postings: DataFrame) -> DataFrame:
-        sizes = postings.groupBy("family").agg(self._blocks_for(F.count("*"), F.sum("n_shingles")).alias("n_blocks"))
-        large = broadcast_if_small(materialize(sizes.where("n_blocks > 1"), "large-families"))
-        return postings.join(large, "family", "left").fillna({"n_blocks": 1})
+        n_blocks = self._blocks_for(F.count("*"), F.sum("n_shingles")).alias("n_blocks")
+        sizes = postings.groupBy("family").agg(n_blocks, F.count("*").alias("n"))
+        large = materialize(sizes.where("n_blocks > 1"), "large-families")
+        return look_up(postings, large, "family", "node", "left", size_col="n").drop("n").fillna({"n_blocks": 1})
 
     def _blocks_for(self, n_nodes: Column, n_shingles: Column) -> Column:
         return F.ceil(F.greatest(n_nodes / self._block_nodes, n_shingles / BLOCK_SHINGLES))
@@ -244,8 +248,8 @@ class _InvertedJoin:
         largest = F.max(F.struct("n", "weight", "group"))
         n_bands = self._blocks_for(F.sum("n") - largest["n"], F.sum("weight") - largest["weight"])
         divided = sizes.groupBy("family").agg(largest["group"].alias("largest"), n_bands.alias("n_bands"))
-        divided = broadcast_if_small(materialize(divided.where("n_bands > 0"), "divided-families"))
-        members = postings.join(divided, "family").withColumn("rank", F.expr("IF(group = largest, -1, group)"))
+        members = look_up(postings, materialize(divided.where("n_bands > 0"), "divided-families"), "family", "node")
+        members = members.withColumn("rank", F.expr("IF(group = largest, -1, group)"))
 
         def deal(rows: DataFrame, own: str, every: str, probes: bool) -> DataFrame:
             rows = rows.withColumn(own, _block_of(f"n_{own}s"))
@@ -259,13 +263,13 @@ class _InvertedJoin:
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Confirmed links between groups. A shingle set travels once to a tile, however many partners it has there."""
-        settings = self._settings
+        settings, salts = self._settings, Salts(tiles.groupBy("node").count())
         candidates = map_batches(
-            _by_tile(tiles.join(self._members.drop("doc_id", "row_hash"), "node")),
+            _by_tile(salts.join(tiles, self._members.drop("doc_id", "row_hash"), "tile")),
             lambda batches: _count_collisions(batches, settings),
             "tile bigint, node bigint, group bigint, partners array<int>",
         )
-        with_sets = _by_tile(candidates.join(self._sets, "node"))
+        with_sets = _by_tile(salts.join(candidates, self._sets, "tile"))
         return map_batches(with_sets, lambda batches: _confirm(batches, settings), "one bigint, other bigint")
 
 
