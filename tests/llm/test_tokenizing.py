@@ -17,6 +17,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, library_tokenizer, pr
 from tests.support import assert_same_rows, files_below, physical_plan, rows_of, table_rows
 from tidewheel.llm import queries, token_counts
 from tidewheel.llm.bpe import Merger, decode_documents, encode_documents
+from tidewheel.llm.checksums import crc32c
 from tidewheel.llm.library_encoder import library_encoder
 from tidewheel.llm.pieces import ALPHABETS, PieceCache, PieceCutter, read_tokenizer
 from tidewheel.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -151,8 +152,28 @@ def test_sample_counts_need_no_shuffle(spark, sample_dir, sample_texts, byte_lib
     assert_same_rows(counts, expected)
 
 
+def bitwise_crc32c(data):
+    crc = 0xFFFFFFFF
+    for byte in data:
+        crc ^= byte
+        for _ in range(8):
+            crc = crc >> 1 ^ (crc & 1) * 0x82F63B78
+    return crc ^ 0xFFFFFFFF
+
+
+def test_checksums_of_the_published_examples():
+    messages = [b"", b"123456789", bytes(32), b"\xff" * 32, bytes(range(32))]
+    assert crc32c(messages).tolist() == [0, 0xE3069283, 0x8A9136AA, 0x62A8AB43, 0x46DD794E]
+
+
+@settings(deadline=None)
+@given(st.lists(st.binary(max_size=300)))
+def test_checksums_of_a_batch_equal_those_taken_bit_by_bit(messages):
+    assert crc32c(messages).tolist() == list(map(bitwise_crc32c, messages))
+
+
 def masked_crc(data):
-    crc = zlib.crc32(data)
+    crc = bitwise_crc32c(data)
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 

@@ -8,13 +8,13 @@ A record set is a folder::
 
 A record is the length of its payload (8 bytes), a checksum of those bytes (4), the payload, and a checksum of the
 payload (4). The payload is the ids as unsigned integers of 2 or 4 bytes. All numbers are little-endian. A checksum
-is the CRC-32 of zlib, masked by a rotation and an addition so that data which holds checksums is protected as well.
+is the CRC-32C, masked by a rotation and an addition so that data which holds checksums is protected as well. This is
+the framing of TFRecord files.
 """
 
 import json
 import os
-import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
@@ -37,6 +37,7 @@ from tidewheel.llm.batches import (
     run_starts,
     text_of,
 )
+from tidewheel.llm.checksums import crc32c
 from tidewheel.llm.layout import slice_borders, slice_number, split_count
 from tidewheel.llm.library_encoder import library_encoder
 from tidewheel.llm.pieces import ids_column, ids_field, read_tokenizer
@@ -138,20 +139,20 @@ def read_token_records(
     return map_batches(index, read, f"doc_id bigint, start bigint, {ids_field(packed)}")
 
 
-def frame(payload: bytes) -> bytes:
-    """The record that holds ``payload``."""
-    length = len(payload).to_bytes(LENGTH_BYTES, "little")
-    return b"".join([length, _masked_checksum(length), payload, _masked_checksum(payload)])
+def frames(payloads: Sequence[bytes]) -> list[bytes]:
+    """The record that holds each of ``payloads``."""
+    lengths = [len(payload).to_bytes(LENGTH_BYTES, "little") for payload in payloads]
+    return list(map(b"".join, zip(lengths, _masked_checksums(lengths), payloads, _masked_checksums(payloads))))
 
 
 def shard_name(shard: int) -> str:
     return f"records/shard-{shard:05d}.rec"
 
 
-def _masked_checksum(data: bytes) -> bytes:
-    crc = zlib.crc32(data)
-    rotated = crc >> MASK_ROTATION | crc << (32 - MASK_ROTATION)
-    return ((rotated + MASK_DELTA) % 2**32).to_bytes(CHECKSUM_BYTES, "little")
+def _masked_checksums(messages: Sequence[bytes]) -> list[bytes]:
+    crcs = crc32c(messages)
+    masked = (crcs >> MASK_ROTATION | crcs << (32 - MASK_ROTATION)) + MASK_DELTA
+    return [checksum.to_bytes(CHECKSUM_BYTES, "little") for checksum in masked.tolist()]
 
 
 def _write_shard(batches: Batches, folder: Folder, id_bytes: int) -> Iterator[Columns]:
@@ -162,7 +163,7 @@ def _write_shard(batches: Batches, folder: Folder, id_bytes: int) -> Iterator[Co
         for batch in batches:
             payloads = batch["payload"].to_pylist()
             written.append(batch.drop_columns("payload").append_column("size", [len(data) for data in payloads]))
-            yield b"".join(map(frame, payloads))
+            yield b"".join(frames(payloads))
 
     chunks = records()
     if first := next(chunks, None):
@@ -185,13 +186,15 @@ def _in_bounded_runs(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, end - start)
 
 
-def _read_payloads(entries: pa.RecordBatch, folder: Folder, id_bytes: int) -> Iterator[bytes]:
-    places = zip(*(entries[name].to_numpy().tolist() for name in ("shard", "byte_offset", "n_tokens")))
+def _read_payloads(entries: pa.RecordBatch, folder: Folder, id_bytes: int) -> list[bytes]:
+    places = list(zip(*(entries[name].to_numpy().tolist() for name in ("shard", "byte_offset", "n_tokens"))))
+    records = []
     for shard, wanted in groupby(places, itemgetter(0)):
         with folder.open(shard_name(shard)) as file:
             for _, offset, n_tokens in wanted:
-                record = file.read_at(HEADER_BYTES + n_tokens * id_bytes + CHECKSUM_BYTES, offset)
-                payload = record[HEADER_BYTES : -CHECKSUM_BYTES]
-                if record != frame(payload):
-                    raise DataQualityError(f"Damaged record at byte {offset} of {folder.locate(shard_name(shard))}")
-                yield payload
+                records.append(file.read_at(HEADER_BYTES + n_tokens * id_bytes + CHECKSUM_BYTES, offset))
+    payloads = [record[HEADER_BYTES:-CHECKSUM_BYTES] for record in records]
+    for (shard, offset, n_tokens), record, payload, sound in zip(places, records, payloads, frames(payloads)):
+        if record != sound or len(payload) != n_tokens * id_bytes:
+            raise DataQualityError(f"Damaged record at byte {offset} of {folder.locate(shard_name(shard))}")
+    return payloads
