@@ -73,6 +73,18 @@ def test_shards_and_blocks_are_merged_with_ties_to_the_smaller_id(spark):
     ]
 
 
+def test_queries_stream_past_their_own_graph_only(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    vectors = unit_vectors(np.random.default_rng(3), 60)
+    rows = list(enumerate(vectors.tolist()))
+    of_other_lengths = [(100, [1.0] * 63), (101, [1.0] * 65)]
+    index = build_index(literal_table(spark, rows, SCHEMA), shard_vectors=30)
+    found = search_index(index, literal_table(spark, rows + of_other_lengths, SCHEMA), 3, skip_own_id=True)
+    assert sorted((row["query_id"], row["rank"], row["vec_id"]) for row in rows_of(found)) == [
+        (query, rank, other) for query in range(60) for rank, other in enumerate(true_neighbours(vectors, query, 3), 1)
+    ]
+
+
 def test_measured_recall_is_the_share_of_true_neighbours_found(spark):
     vectors = unit_vectors(np.random.default_rng(2), 1500)
     table = literal_table(spark, list(enumerate(vectors.tolist())), SCHEMA)

@@ -67,6 +67,13 @@ def sorted_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
 
     This costs far less per group than ``applyInArrow``, which matters where most groups have a few rows.
     """
+    for _, group in streamed_groups(batches, key):
+        parts = list(group)
+        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
+def streamed_groups(batches: Batches, key: str) -> Iterator[tuple[int, Batches]]:
+    """Each value of the sorted integer column ``key`` with its rows, which pass through a batch at a time."""
 
     def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
@@ -74,9 +81,7 @@ def sorted_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
             for start, end in pairwise([*run_starts(keys), len(keys)]):
                 yield keys[start], batch.slice(start, end - start)
 
-    for _, group in groupby(runs(), itemgetter(0)):
-        parts = [part for _, part in group]
-        yield parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+    return ((value, map(itemgetter(1), group)) for value, group in groupby(runs(), itemgetter(0)))
 
 
 def run_starts(values: np.ndarray) -> np.ndarray:

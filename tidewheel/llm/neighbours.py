@@ -1,7 +1,8 @@
 """Approximate search for the largest inner products, over one robust-pruned graph per shard of the vectors.
 
 Vectors are dealt to shards of bounded size by a hash of their id, so neither a dense cluster nor a common vector
-makes one shard large. Every vector is indexed. A block of queries searches each shard, and the best are merged.
+makes one shard large. Every vector is indexed. A block of queries streams past each shard, and the best are
+merged. A task holds one graph and one batch of queries, so blocks can be large and a graph is seldom copied.
 """
 
 import math
@@ -14,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewheel.llm.batches import Batches, Columns, list_array, map_batches, owners_of, sorted_groups
+from tidewheel.llm.batches import Batches, Columns, list_array, map_batches, owners_of, sorted_groups, streamed_groups
 from tidewheel.llm.proximity_graph import (
     NO_NODE,
     SEARCHES_AT_ONCE,
@@ -27,7 +28,7 @@ from tidewheel.llm.proximity_graph import (
 from tidewheel.session import materialize
 
 SHARD_VECTORS = 8192
-BLOCK_QUERIES = 4096
+BLOCK_QUERIES = 32_768
 SEARCH_BEAM = 160
 # Beyond this many, each task works through several shards in turn.
 MAX_TASKS = 100_000
@@ -84,12 +85,17 @@ def search_index(
     met = copies(index, "block", n_blocks).unionByName(copies(blocks, "shard", n_shards), allowMissingColumns=True)
 
     def search(batches: Batches) -> Iterator[Columns]:
-        for rows in sorted_groups(batches, "task"):
-            nodes, asking = rows.filter(rows["id"].is_null()).sort_by("node"), rows.filter(rows["id"].is_valid())
-            if len(nodes):
-                yield from _search_shard(nodes, asking, k, beam, skip_own_id)
-
-    found = map_batches(_by_task(met.drop("dims", "shard", "block"), n_blocks * n_shards), search, FOUND_SCHEMA)
+        nodes, their_turn = None, None
+        for turn, parts in streamed_groups(batches, "turn"):
+            if turn % 2 == 0:
+                nodes, their_turn = pa.concat_batches(list(parts)).sort_by("node"), turn
+            elif turn - 1 == their_turn:
+                for asking in parts:
+                    yield from _search_shard(nodes, asking, k, beam, skip_own_id)
+
+    # A graph has an even turn, and its queries the next.
+    met = met.withColumn("turn", F.expr("2 * task + int(id IS NOT NULL)")).drop("dims", "shard", "block")
+    found = map_batches(_by_task(met, n_blocks * n_shards, "turn"), search, FOUND_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return (
         found.repartition("query_id")
@@ -122,9 +128,9 @@ def _in_parts(vectors: DataFrame, most: int, name: str) -> tuple[DataFrame, int]
     return vectors.withColumn(name, F.pmod(F.xxhash64("id", "vector"), n_parts)), n_parts
 
 
-def _by_task(rows: DataFrame, n_groups: int) -> DataFrame:
+def _by_task(rows: DataFrame, n_groups: int, order: str = "task") -> DataFrame:
     n_tasks = min(n_groups, MAX_TASKS)
-    return rows.repartitionById(n_tasks, (F.col("task") % n_tasks).cast("int")).sortWithinPartitions("task")
+    return rows.repartitionById(n_tasks, (F.col("task") % n_tasks).cast("int")).sortWithinPartitions(order)
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
