@@ -4,6 +4,8 @@ import math
 import random
 import zlib
 from collections import Counter
+from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_
 from tests.support import rows_of, table_rows
 from tidewheel.llm import queries, seating
 from tidewheel.llm.batches import map_batches
-from tidewheel.llm.exchange import deliver, send, sum_by_key, unpack, unpack_all
+from tidewheel.llm.exchange import deliver, send, sum_by_key, unpack_all
 from tidewheel.llm.pitman_yor import PitmanYorModel, PitmanYorSettings
 from tidewheel.llm.seating import TableSampler, draw_strength
 from tidewheel.session import literal_table
@@ -39,12 +41,42 @@ def model(spark):
     return PitmanYorModel.fit(with_clashing_columns(documents(spark, TRAINING)), SETTINGS)
 
 
+def pairs_of(text):
+    """Each token with its context. The empty word stands for the start and the end."""
+    return list(pairwise(["", *words_of(text), ""]))
+
+
+def id_of(model, word):
+    return int(model.menu.read(pa.array([word]))[1][0])
+
+
 @pytest.fixture(scope="module")
-def cell_scores(model):
-    """The log10 probability of a visit to any cells, from all shards at once."""
-    keys, customers = np.hstack([unpack(row["records"]) for row in rows_of(model.cells)])
-    gains = dict(zip(keys.tolist(), model.predictor.gain(keys, customers)[2]))
-    return lambda asked: model.predictor.if_unseen(asked)[2] + [gains.get(key, 0) for key in asked.tolist()]
+def chance_of(model):
+    """The probability of a word after a context, by the textbook formula on the stored cells and parent tables."""
+    cells = {(row["context"], row["dish"]): row for row in rows_of(model.cells)}
+    words, discount, ids = rows_of(model.words), SETTINGS.discount, {}
+
+    def restaurant(seated, strength, base):
+        customers, tables = (sum(counts[place] for counts in seated.values()) for place in (0, 1))
+        kept = {dish: n - discount * own for dish, (n, own) in seated.items()}
+        return lambda dish: (kept.get(dish, 0) + (strength + discount * tables) * base(dish)) / (strength + customers)
+
+    def franchise(sample):
+        contexts, served = {}, Counter()
+        for (context, dish), cell in cells.items():
+            contexts.setdefault(context, {})[dish] = cell["customers"], cell[f"tables_{sample.number}"]
+            served[dish] += cell[f"tables_{sample.number}"]
+        seated = {row["word"]: (served[row["word"]], row[f"parent_tables_{sample.number}"]) for row in words}
+        parent = restaurant(seated, SETTINGS.parent_strength, lambda _: 1 / (len(words) + 1))
+        return {context: restaurant(own, sample.strength, parent) for context, own in contexts.items()}, parent
+
+    samples = [franchise(sample) for sample in model.predictor.samples]
+
+    def chance(context, word):
+        ids.update({new: id_of(model, new) for new in (context, word) if new not in ids})
+        return sum(own.get(ids[context], parent)(ids[word]) for own, parent in samples) / len(samples)
+
+    return chance
 
 
 def seatings(customers):
@@ -88,22 +120,59 @@ def test_the_strength_of_simulated_restaurants_is_recovered():
     rng, tables = np.random.default_rng(0), np.zeros(3000, int)
     for seated in range(100):
         tables += rng.random(3000) < (30 + 0.5 * tables) / (30 + seated)
-    assert draw_strength(np.full(3000, 100), tables, 0.5, rng) == pytest.approx(30, rel=0.15)
+    histograms = (np.unique(totals, return_counts=True) for totals in (np.full(3000, 100), tables))
+    assert draw_strength(*histograms, 0.5, rng) == pytest.approx(30, rel=0.15)
+
 
+@pytest.mark.parametrize("shape", [0.2, 1, 3.5, 4000])
+def test_keyed_gamma_variables_follow_their_distribution(shape):
+    keys, levels = np.arange(100_000), np.linspace(0.01, 0.99, 50)
+    drawn = seating.gamma_of(keys, np.full(len(keys), shape), 5)
+    borders = np.quantile(np.random.default_rng(0).gamma(shape, size=400_000), levels)
+    assert np.searchsorted(np.sort(drawn), borders) / len(keys) == pytest.approx(levels, abs=0.007)
+    assert seating.gamma_of(keys[7:10], np.full(3, shape), 5).tolist() == drawn[7:10].tolist()
 
-def test_every_restaurant_predicts_a_distribution(model, cell_scores):
-    size = model.predictor.menu.size
-    assert (10 ** cell_scores(np.arange(size * size))).reshape(size, size).sum(axis=1) == pytest.approx(1)
-    visited = model.predictor.menu.read(pa.array([*filter(None, TRAINING), "unheard"]))[0]
-    assert (10 ** cell_scores(np.unique(visited[visited < 0]))).sum() == pytest.approx(1)
 
+def test_every_restaurant_predicts_a_distribution(chance_of):
+    words = {"unheard", *(word for text in TRAINING for _, word in pairs_of(text))}
+    assert [sum(chance_of(context, word) for word in words) for context in words] == pytest.approx([1] * len(words))
 
-def test_scores_add_up_over_all_shards(spark, model, cell_scores):
+
+def test_every_pair_of_training_words_has_its_own_cell(model):
+    pairs = Counter(pair for text in TRAINING for pair in pairs_of(text))
+    expected = sorted((id_of(model, context), id_of(model, word), n) for (context, word), n in pairs.items())
+    assert sorted((row["context"], row["dish"], row["customers"]) for row in rows_of(model.cells)) == expected
+
+
+def test_scores_add_up_over_all_cells(spark, model, chance_of):
     texts = [*ODD_TEXTS, *TRAINING[:5], " ".join(chained(99, 30_000)), " ".join(prose(0, 50))]
-    expected = [cell_scores(model.predictor.menu.read(pa.array([text or ""]))[0]).sum() for text in texts]
+    expected = [sum(math.log10(chance_of(*pair)) for pair in pairs_of(text)) for text in texts]
     assert by_id(model.score(with_clashing_columns(documents(spark, texts))), "score") == pytest.approx(expected)
 
 
+def test_phrases_of_words_off_the_menu_are_learnt(spark):
+    training = documents(spark, [*["amber heron", "copper finch"] * 20, "la " * 2000])
+    model = PitmanYorModel.fit(training, replace(SETTINGS, menu_share=0.1))
+    phrase, mixed, swapped = by_id(model.score(documents(spark, ["amber heron", "amber finch", "heron amber"])), "score")
+    assert phrase > mixed + 1 > swapped + 2
+
+
+def test_scores_do_not_depend_on_what_is_broadcast(spark, model):
+    joined = PitmanYorModel.fit(documents(spark, TRAINING), replace(SETTINGS, menu_share=1))
+    docs = documents(spark, [*TRAINING, " ".join(chained(99, 500))])
+    assert joined.menu.size == 1 < model.menu.size
+    assert sorted(joined.score(docs).collect()) == sorted(model.score(docs).collect())
+
+
+@pytest.mark.parametrize("training", [[], ["once"]])
+def test_the_smallest_corpora_leave_the_parent_whole(spark, training):
+    model = PitmanYorModel.fit(documents(spark, training), replace(SETTINGS, burn_in=0, samples=1))
+    unknown = (1 + 2 * 0.8) / 3 / 3 if training else 1 / 2
+    end = (1 - unknown) / (1 + len(training))
+    short, long = by_id(model.score(documents(spark, ["unheard", "unheard unheard"])), "score")
+    assert long - short == pytest.approx(math.log10(unknown)) and short <= math.log10(unknown * end) + 1e-9
+
+
 def test_held_out_text_beats_unigrams_and_its_own_words_out_of_order(spark, model):
     words = chained(1000, 400)
     text, shuffled = " ".join(words), " ".join(random.Random(0).sample(words, len(words)))
@@ -116,8 +185,11 @@ def test_held_out_text_beats_unigrams_and_its_own_words_out_of_order(spark, mode
 
 def test_training_does_not_depend_on_the_layout(spark, model):
     again = PitmanYorModel.fit(documents(spark, TRAINING[::-1]).repartition(5), SETTINGS)
-    first, second = model.predictor.samples
-    assert again.predictor.samples[-1].parent.tolist() == second.parent.tolist() != first.parent.tolist()
+    assert again.predictor == model.predictor
+    assert sorted(again.words.collect()) == sorted(model.words.collect())
+    assert sorted(again.cells.collect()) == sorted(model.cells.collect())
+    first, second = model.predictor.columns("by_dish")
+    assert any(row[first] != row[second] for row in rows_of(model.words))
 
 
 def test_counts_and_base_scores_of_the_sample(spark, sample_dir):

@@ -4,14 +4,12 @@ Every context word has a Chinese restaurant whose dishes are the words that foll
 customer to one parent restaurant that all contexts share, and the parent's tables draw from a uniform base. The
 seating is sampled by blocked Gibbs sweeps, and the predictive probabilities of the last sweeps are averaged.
 
-Words too rare for the menu are one dish and one context there, and are then told apart by a restaurant of their own,
-which holds the exact count of each. That bounds what is broadcast, while the cells, one per restaurant and dish,
-grow with the corpus and stay in shards on the cluster. A shard is chosen by the hash of a cell, so a common context
-is spread over all of them, and the most common cells are answered without a shuffle.
+Every training word is a context and a dish of its own, however rare. The words, and the cells, one per restaurant and
+dish, grow with the corpus and stay in tables on the cluster. The most common ones are broadcast, which spares the
+joins their heavy keys, and the others are joined. Which way a word takes has no bearing on any result.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,30 +18,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.llm.batches import Batches, Columns, PerWorker, map_batches, owners_of, text_of
-from tidewheel.llm.exchange import Records, deliver, in_chunks, pack, send, sum_by_key, unpack, unpack_all
-from tidewheel.llm.hashing import ABSENT, HashIndex, hash_strings
+from tidewheel.llm.exchange import Records, deliver, send, sum_by_key, unpack_all
+from tidewheel.llm.hashing import ABSENT, HashIndex, hash_strings, scramble
 from tidewheel.llm.layout import split_count
-from tidewheel.llm.seating import TableSampler, draw_strength
+from tidewheel.llm.seating import TableSampler, draw_strength, gamma_of
 from tidewheel.llm.words import split_words
-from tidewheel.session import materialize
+from tidewheel.operators.joins import never_broadcast
+from tidewheel.session import literal_table, materialize
 
-TableCounter = Callable[[np.ndarray, np.ndarray], np.ndarray]
+PairFunction = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns]
 
-# The first two dishes. As a context, the end of a text also stands for the start of one.
-END, RARE = 0, 1
-# A word's key is its hash with the sign bit set, which keeps it apart from the keys of context and dish.
+# The first dish. As a context, the end of a text also stands for the start of one.
+END = 0
+# A word's key is its hash with the sign bit set, which keeps it apart from the places on the menu.
 SIGN_BIT = np.iinfo(np.int64).min
 NULL_ID = SIGN_BIT
-TOKENS_PER_SHARD = 2_000_000
-# A cell with at least this share of the tokens is broadcast, so there are at most twice its inverse.
+ON_MENU, OFF_MENU = "context >= 0 AND dish >= 0", "context < 0 OR dish < 0"
+# A cell of two menu words with at least this share of the tokens is broadcast, so there are at most its inverse.
 HOT_SHARE = 2e-7
-# Partial scores travel as integers in this unit, so their sum does not depend on its order.
+# Partial scores and weights travel as integers in these units, so their sums do not depend on their order.
 SCORE_UNIT = 2.0**-32
+WEIGHT_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
 class PitmanYorSettings:
-    """The menu holds the words that occur twice and make up ``menu_share`` of the tokens, so at most its inverse.
+    """The words that occur twice and make up ``menu_share`` of the tokens are broadcast, so at most its inverse.
 
     The strength of the context restaurants is sampled along with the seating; ``parent_strength`` is fixed.
     """
@@ -58,115 +58,128 @@ class PitmanYorSettings:
 
 @dataclass(frozen=True)
 class Menu:
-    """The dishes with their training counts, and how many different words ``RARE`` stands for."""
+    """The keys of ``END`` and the common words. Such a word's id is its place here, and any other's id is its key."""
 
     words: HashIndex
-    counts: np.ndarray
-    n_rare_words: int
 
     @property
     def size(self) -> int:
-        return len(self.counts)
+        return len(self.words.keys)
 
-    @property
-    def n_tokens(self) -> int:
-        return int(self.counts.sum())
+    def ids_of(self, keys: np.ndarray) -> np.ndarray:
+        places = self.words.find(keys)
+        return np.where(places == ABSENT, keys, places)
 
-    @property
-    def n_types(self) -> int:
-        return len(self.words.keys) + self.n_rare_words + int(self.counts[END] > 0)
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token of ``texts``: the id of its context, its own id, and the number of its text."""
+        ids, tokens, offsets = self._tokenize(texts)
+        dish = ids[tokens]
+        return np.roll(dish, 1), dish, owners_of(offsets)
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the cells that the tokens of ``texts`` visit, and the text of each visit.
+    def count_pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of each distinct context and dish in ``texts``, and how often they meet."""
+        ids, tokens, _ = self._tokenize(texts)
+        pairs, counts = np.unique(np.roll(tokens, 1) * len(ids) + tokens, return_counts=True)
+        return ids[pairs // len(ids)], ids[pairs % len(ids)], counts
 
-        Every token visits the cell of its context and dish. A rare word also visits its own.
-        """
+    def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = split_words(texts)
-        keys, owners = _word_keys(words.distinct), words.owners()
-        listed = self.words.find(keys)
-        dishes = np.where(listed == ABSENT, RARE, listed + RARE + 1)[words.index]
-        rare = np.flatnonzero(dishes == RARE)
-        dishes = np.insert(dishes, words.offsets[1:], END)
-        visits = np.concatenate([np.roll(dishes, 1) * self.size + dishes, keys[words.index[rare]]])
-        return visits, np.concatenate([owners_of(words.offsets + np.arange(len(texts) + 1)), owners[rare]])
+        ids = np.append(self.ids_of(_word_keys(words.distinct)), END)
+        tokens = np.insert(words.index.astype(np.int64), words.offsets[1:], len(ids) - 1)
+        return ids, tokens, words.offsets + np.arange(len(texts) + 1)
 
 
 @dataclass(frozen=True)
-class Sweep:
-    """All that a task needs to draw, or to draw again, the tables of any cells in one Gibbs sweep."""
-
-    seed: int
-    appetite: np.ndarray
-    parent: np.ndarray
+class Seating:
+    """The totals after one sweep: the contexts' strength and tables, and the parent's tables."""
 
-    def tables(self, sampler: TableSampler, keys: np.ndarray, customers: np.ndarray) -> np.ndarray:
-        context, dish = np.divmod(keys, len(self.parent))
-        return sampler.draw(keys, customers, self.appetite[context] * self.parent[dish], self.seed)
+    number: int
+    strength: float
+    n_tables: int
+    n_parent_tables: int
 
 
 @dataclass(frozen=True)
-class Sample:
-    """A sampled seating: how to repeat it, and the chances of a new table by context and of its dish by the parent."""
+class Predictor:
+    """The model's formulas and totals. The dishes are the training words, ``END``, and one for unknown words."""
 
-    sweep: Sweep
-    strength: float
-    new_table: np.ndarray
-    parent: np.ndarray
+    settings: PitmanYorSettings
+    n_tokens: int
+    n_dishes: int
+    samples: Sequence[Seating] = ()
 
+    def columns(self, *names: str) -> list[str]:
+        """The columns that hold these counts for each sample."""
+        return [f"{name}_{sample.number}" for name in names for sample in self.samples]
 
-@dataclass(frozen=True)
-class Predictor:
-    """The bounded part of the model. Its methods return, per cell: is the word known, base score, and model score."""
+    def parent_weight(self, seating: Seating, by_dish: np.ndarray, parent_tables: np.ndarray) -> np.ndarray:
+        """The parent's weight for dishes with so many customers, the tables of the contexts, and tables of its own."""
+        discount = self.settings.discount
+        new_table = self.settings.parent_strength + discount * seating.n_parent_tables
+        return by_dish - discount * parent_tables + new_table / self.n_dishes
 
-    menu: Menu
-    sampler: TableSampler
-    samples: list[Sample]
-    parent_strength: float
-
-    def if_unseen(self, keys: np.ndarray) -> np.ndarray:
-        """What a visit to each cell scores if no training token has been there."""
-        menu, is_pair = self.menu, keys >= 0
-        context, dish = np.divmod(keys[is_pair], menu.size)
-        count = np.where(dish == RARE, 0, menu.counts[dish])
-        scores = np.zeros((3, len(keys)))
-        base = np.log10((count + 1) / (menu.n_tokens + menu.n_types + 1))
-        scores[:, is_pair] = count > 0, base, np.log10(self._by_new_table(context, dish))
-        scores[2, ~is_pair] = math.log10(self._unseen_rare_weight() / (self.parent_strength + menu.counts[RARE]))
-        return scores
-
-    def gain(self, keys: np.ndarray, customers: np.ndarray) -> np.ndarray:
-        """What the customers of each cell add to that."""
-        discount, is_pair = self.sampler.discount, keys >= 0
-        gains = np.zeros((3, len(keys)))
-        count, unseen = customers[~is_pair], self._unseen_rare_weight()
-        gains[:, ~is_pair] = count > 0, np.log10(count + 1), np.log10(1 + (count - discount) / unseen)
-
-        keys, customers = keys[is_pair], customers[is_pair]
-        context, dish = np.divmod(keys, self.menu.size)
-        by_old_table = sum(
-            (customers - discount * sample.sweep.tables(self.sampler, keys, customers))
-            / (sample.strength + self.menu.counts[context])
-            for sample in self.samples
-        ) / len(self.samples)
-        gains[2, is_pair] = np.log10(1 + by_old_table / self._by_new_table(context, dish))
-        return gains
-
-    def _by_new_table(self, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
-        return sum(sample.new_table[context] * sample.parent[dish] for sample in self.samples) / len(self.samples)
-
-    def _unseen_rare_weight(self) -> float:
-        """Each rare word has one table, and a new table serves any of them, or the unknown word, alike."""
-        n_words = self.menu.n_rare_words
-        return (self.parent_strength + self.sampler.discount * n_words) / (n_words + 1)
+    def base_score(self, counts: np.ndarray) -> np.ndarray:
+        n_types = self.n_dishes - 1 if self.n_tokens else 0
+        return _in_units(np.log10((counts + 1) / (self.n_tokens + n_types + 1)), SCORE_UNIT)
+
+    def score(self, cells: pa.RecordBatch, context: np.ndarray, dish: np.ndarray) -> np.ndarray:
+        """What a visit to each cell scores, given the ``n`` and then the sampled counts of its context and dish."""
+        discount, chance = self.settings.discount, np.zeros(len(cells))
+        customers, *tables = _arrays(cells, ["customers", *self.columns("tables")])
+        for sample, own, by_context, *served in zip(self.samples, tables, context[1:], *np.split(dish[1:], 2)):
+            parent = self.parent_weight(sample, *served) / (self.settings.parent_strength + sample.n_tables)
+            new_table = sample.strength + discount * by_context
+            chance += (customers - discount * own + new_table * parent) / (sample.strength + context[0])
+        return _in_units(np.log10(chance / len(self.samples)), SCORE_UNIT)
+
+
+class WordLookup:
+    """Brings columns of a stored table of words to pairs of them: by broadcast for the menu, by joins for the rest."""
+
+    def __init__(self, words: DataFrame, of_context: Sequence[str], of_dish: Sequence[str]) -> None:
+        self._unlisted, self._columns = words.where("word < 0"), {"context": of_context, "dish": of_dish}
+        listed = words.where("word >= 0").select("word", *{*of_context, *of_dish}).toArrow().sort_by("word")
+        values = {side: np.array(_arrays(listed, names)) for side, names in self._columns.items()}
+        self.listed = PerWorker(words.sparkSession, lambda: values)
+
+    def on_menu(self, pairs: DataFrame, compute: PairFunction, names: Sequence[str]) -> DataFrame:
+        """The integer columns that ``compute`` makes of each batch and the values of its contexts and dishes."""
+        listed = self.listed
+
+        def values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            return (table.take(batch[side].to_numpy(), axis=1) for side, table in listed.get().items())
+
+        return _map_integers(pairs, lambda batch: compute(batch, *values(batch)), names)
+
+    def off_menu(self, pairs: DataFrame, compute: PairFunction, names: Sequence[str]) -> DataFrame:
+        """The same for pairs with a word that is not on the menu. All values of an unknown word are 0."""
+        listed, joined = self.listed, {side: [f"{side}_{name}" for name in own] for side, own in self._columns.items()}
+        for side, other in (("context", "dish"), ("dish", "context")):
+            table = self._unlisted.select("word", *self._columns[side]).toDF(f"{side}_id", *joined[side])
+            # A menu word matches nothing here, so its rows go by their other word instead of piling up.
+            key = F.when(F.col(side) < 0, F.col(side)).otherwise(F.bitwise_not(other))
+            pairs = pairs.join(never_broadcast(table), key == F.col(f"{side}_id"), "left").drop(f"{side}_id")
+
+        def values(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+            for side, table in listed.get().items():
+                ids = batch[side].to_numpy()
+                yield np.where(ids < 0, _arrays(batch, joined[side]), table.take(ids.clip(0), axis=1))
+
+        return _map_integers(pairs, lambda batch: compute(batch, *values(batch)), names)
 
 
 @dataclass(frozen=True)
 class PitmanYorModel:
-    """A ``Predictor``, and the stored ``cells``: per shard, one packed row of their keys and customers."""
+    """A ``Predictor`` and two stored tables, whose table counts have one column per sample.
+
+    ``words`` has each ``word`` with its count ``n``, the tables of its restaurant (``by_context``), the tables that
+    serve it (``by_dish``) and its ``parent_tables``. ``cells`` has ``context``, ``dish``, ``customers`` and ``tables``.
+    """
 
     predictor: Predictor
+    menu: Menu
+    words: DataFrame
     cells: DataFrame
-    n_shards: int
 
     @classmethod
     def fit(
@@ -177,13 +190,23 @@ class PitmanYorModel:
         A null text is just the end token, and repeated rows count each time. Without rows the model is uniform.
         The result depends on the texts and the seed, not on their order or partitioning.
         """
-        spark, texts = docs.sparkSession, docs.select(text_of(text_col).alias("text"))
-        menu = _build_menu(texts, settings.menu_share)
-        n_shards = max(spark.sparkContext.defaultParallelism, math.ceil(menu.n_tokens / TOKENS_PER_SHARD))
-        cells = materialize(_count_cells(texts, menu, n_shards), "cells")
-        sampler = TableSampler(settings.discount)
-        samples = list(_gibbs_sweeps(cells, menu, sampler, settings))
-        return cls(Predictor(menu, sampler, samples, settings.parent_strength), cells, n_shards)
+        texts = docs.select(text_of(text_col).alias("text"))
+        counts = materialize(_count_words(texts), "word-counts")
+        n_types, n_tokens = counts.agg(F.count("*"), F.sum("n")).first()
+        menu = _build_menu(counts, max(2, n_tokens * settings.menu_share))
+        loaded = PerWorker(docs.sparkSession, lambda: menu)
+
+        def identify(batch: pa.RecordBatch) -> Columns:
+            return loaded.get().ids_of(batch["key"].to_numpy()), batch["key"], batch["n"]
+
+        pairs = _map_integers(texts, lambda batch: loaded.get().count_pairs(batch["text"]), ["context", "dish", "n"])
+        cells = materialize(pairs.groupBy("context", "dish").agg(F.sum("n").alias("customers")), "cells")
+        words = _map_integers(counts, identify, ["word", "key", "n"])
+        words = _add_tables(words, cells.withColumn("added", F.lit(1)), "followers", "forerunners")
+        samples, words, cells = _gibbs_sweeps(
+            materialize(words, "words"), cells, Predictor(settings, n_tokens, n_types + 1)
+        )
+        return cls(Predictor(settings, n_tokens, n_types + 1, samples), menu, words, cells)
 
     def score(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Per integer id: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
@@ -192,58 +215,92 @@ class PitmanYorModel:
         A null text is just the end token. Rows that share an id, null being one, are parts of one document, and their
         figures add up. An empty table gives no rows, and other columns are ignored.
         """
-        spark, predictor, n_shards = docs.sparkSession, self.predictor, self.n_shards
+        predictor, menu, size = self.predictor, self.menu, self.menu.size
         doc_id = F.coalesce(F.col(id_col).cast("bigint"), F.lit(NULL_ID))
         rows = docs.select(doc_id.alias("doc_id"), text_of(text_col).alias("text"))
-        hot_keys, hot_gains = self._hot_cells()
-        loaded = PerWorker(spark, lambda: (predictor, HashIndex(hot_keys), hot_gains))
-
-        def score_locally(batches: Batches) -> Iterator[Columns]:
-            model, hot, gains = loaded.get()
-            for batch in batches:
-                keys, owners = model.menu.read(batch["text"])
-                scores = model.if_unseen(keys) + gains.take(hot.find(keys), axis=1)
-                yield batch["doc_id"], *(np.bincount(owners, values, len(batch)) for values in (keys >= 0, *scores))
-
-        def ask(batches: Batches) -> Iterator[Records]:
-            model, hot, _ = loaded.get()
-            for batch in batches:
-                keys, owners = model.menu.read(batch["text"])
-                is_open = hot.find(keys) == ABSENT
-                yield np.array([keys[is_open], batch["doc_id"].to_numpy()[owners[is_open]]])
-
-        questions = send(rows, ask, n_shards).withColumn("asks", F.lit(True))
-        met = deliver(self.cells.withColumn("asks", F.lit(False)).unionByName(questions), n_shards)
-        n_tasks = split_count(rows)
-        answers = send(met.sortWithinPartitions("asks"), lambda batches: _answer(batches, loaded.get()[0]), n_tasks)
-        schema = "doc_id bigint, n_tokens double, n_known double, base_score double, score double"
-        parts = map_batches(rows, score_locally, schema).union(map_batches(deliver(answers, n_tasks), _add_up, schema))
-        return parts.groupBy(F.nullif("doc_id", F.lit(NULL_ID)).alias("doc_id")).agg(
-            *(F.sum(name).cast("bigint").alias(name) for name in ("n_tokens", "n_known")),
-            *(F.sum(name).alias(name) for name in ("base_score", "score")),
-            F.pow(F.lit(10), -F.sum("score") / F.sum("n_tokens")).alias("perplexity"),
+        lookup = WordLookup(
+            self.words, ["n", *predictor.columns("by_context")], ["n", *predictor.columns("by_dish", "parent_tables")]
+        )
+        # One number for two menu words is cheaper to shuffle and to sort.
+        menu_cells = self.cells.where(ON_MENU).withColumn("pair", F.col("context") * size + F.col("dish"))
+        hot_pairs, hot_scores = _hot_cells(menu_cells, lookup, predictor)
+        loaded, listed = PerWorker(docs.sparkSession, lambda: (menu, HashIndex(hot_pairs), hot_scores)), lookup.listed
+
+        def find_hot(context: np.ndarray, dish: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            pairs = np.where((context >= 0) & (dish >= 0), context * size + dish, ABSENT)
+            return pairs, loaded.get()[1].find(pairs)
+
+        def score_locally(batch: pa.RecordBatch) -> Columns:
+            """All tokens, the base scores of the menu's words, and the scores of the hot cells."""
+            context, dish, owners = loaded.get()[0].read(batch["text"])
+            counts, is_listed = listed.get()["dish"][0, dish.clip(0)], dish >= 0
+            base, scores = predictor.base_score(counts) * is_listed, loaded.get()[2][find_hot(context, dish)[1]]
+            starts = np.searchsorted(owners, np.arange(len(batch)))
+            figures = np.ones_like(dish), is_listed & (counts > 0), base, scores
+            return batch["doc_id"], *(np.add.reduceat(values, starts, dtype=np.int64) for values in figures)
+
+        def ask_on_menu(batch: pa.RecordBatch) -> Columns:
+            context, dish, owners = loaded.get()[0].read(batch["text"])
+            pairs, hot = find_hot(context, dish)
+            is_open = (pairs != ABSENT) & (hot == ABSENT)
+            return batch["doc_id"].to_numpy()[owners[is_open]], pairs[is_open]
+
+        def ask_off_menu(batch: pa.RecordBatch) -> Columns:
+            context, dish, owners = loaded.get()[0].read(batch["text"])
+            is_open = (context < 0) | (dish < 0)
+            return batch["doc_id"].to_numpy()[owners[is_open]], context[is_open], dish[is_open]
+
+        def answer(batch: pa.RecordBatch, context: np.ndarray, dish: np.ndarray) -> Columns:
+            """What ``score_locally`` has left open."""
+            is_unlisted = batch["dish"].to_numpy() < 0
+            known, base = np.minimum(dish[0], 1) * is_unlisted, predictor.base_score(dish[0]) * is_unlisted
+            return batch["doc_id"], np.zeros_like(known), known, base, predictor.score(batch, context, dish)
+
+        on_menu = (
+            _map_integers(rows, ask_on_menu, ["doc_id", "pair"])
+            .join(never_broadcast(menu_cells.drop("context", "dish")), "pair", "left")
+            .withColumns({"context": F.expr(f"pair div {size}"), "dish": F.col("pair") % size})
+            .drop("pair")
+        )
+        off_menu = _map_integers(rows, ask_off_menu, ["doc_id", "context", "dish"]).join(
+            never_broadcast(self.cells.where(OFF_MENU)), ["context", "dish"], "left"
+        )
+        names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
+        parts = (
+            _map_integers(rows, score_locally, names)
+            .union(lookup.on_menu(on_menu, answer, names))
+            .union(lookup.off_menu(off_menu, answer, names))
+        )
+        totals = parts.groupBy(F.nullif("doc_id", F.lit(NULL_ID)).alias("doc_id")).agg(
+            *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
+            *((F.sum(name) * SCORE_UNIT).alias(name) for name in ("base_score", "score")),
         )
+        return totals.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
-    def _hot_cells(self) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of the most visited cells, and their gains with a last column of zeros for all other cells."""
-        least = max(2, self.predictor.menu.n_tokens * HOT_SHARE)
 
-        def select(batches: Batches) -> Iterator[Columns]:
-            return (list(cells[:, cells[1] >= least]) for cells in unpack_all(batches))
+def _word_keys(words: pa.Array) -> np.ndarray:
+    return hash_strings(words) | SIGN_BIT
 
-        keys, customers = _collect(map_batches(self.cells, select, "key bigint, customers bigint"))
-        return keys, np.pad(self.predictor.gain(keys, customers), [(0, 0), (0, 1)])
 
+def _in_units(values: np.ndarray, unit: float) -> np.ndarray:
+    return np.rint(values / unit).astype(np.int64)
 
-def _word_keys(words: pa.Array) -> np.ndarray:
-    return hash_strings(words) | SIGN_BIT
+
+def _arrays(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> list[np.ndarray]:
+    return [rows[name].fill_null(0).to_numpy() for name in names]
 
 
 def _collect(bounded: DataFrame) -> list[np.ndarray]:
     return [column.to_numpy() for column in bounded.toArrow().columns]
 
 
-def _build_menu(texts: DataFrame, menu_share: float) -> Menu:
+def _map_integers(df: DataFrame, compute: Callable[[pa.RecordBatch], Columns], names: Sequence[str]) -> DataFrame:
+    return map_batches(df, lambda batches: map(compute, batches), ", ".join(f"{name} bigint" for name in names))
+
+
+def _count_words(texts: DataFrame) -> DataFrame:
+    """The ``key`` and count ``n`` of every word, and of ``END``."""
+
     def count(batches: Batches) -> Iterator[Records]:
         split = (split_words(batch["text"]) for batch in batches)
         return sum_by_key(np.array([_word_keys(words.distinct), words.counts()]) for words in split)
@@ -251,87 +308,125 @@ def _build_menu(texts: DataFrame, menu_share: float) -> Menu:
     n_shards = split_count(texts)
     received = deliver(send(texts, count, n_shards), n_shards)
     words = map_batches(received, lambda batches: map(list, sum_by_key(unpack_all(batches))), "key bigint, n bigint")
-    words = materialize(words, "word-counts")
-    n_distinct, n_words = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    n_ends = texts.count()
-    keys, counts = _collect(words.where(F.col("n") >= max(2, (n_words + n_ends) * menu_share)))
-    # Common words get small numbers, which pack well.
-    order = np.lexsort([keys, -counts])
-    counts = np.concatenate([[n_ends, n_words - counts.sum()], counts[order]])
-    return Menu(HashIndex(keys[order]), counts, n_distinct - len(keys))
+    return words.union(literal_table(texts.sparkSession, [(END, texts.count())], words.schema))
 
 
-def _count_cells(texts: DataFrame, menu: Menu, n_shards: int) -> DataFrame:
-    loaded = PerWorker(texts.sparkSession, lambda: menu)
+def _build_menu(counts: DataFrame, least: float) -> Menu:
+    keys, n = _collect(counts.where((F.col("n") >= least) & (F.col("key") != END)))
+    # Common words get small numbers, which compress well.
+    return Menu(HashIndex(np.append(END, keys[np.lexsort([keys, -n])])))
 
-    def count(batches: Batches) -> Iterator[Records]:
-        return (np.array(np.unique(loaded.get().read(batch["text"])[0], return_counts=True)) for batch in batches)
-
-    def merge(batches: Batches) -> Iterator[Columns]:
-        return ([[pack(cells)]] for cells in sum_by_key(unpack_all(batches)))
-
-    merged = map_batches(deliver(send(texts, count, n_shards), n_shards), merge, "records binary")
-    return merged.select(F.spark_partition_id().alias("shard"), "records")
-
-
-def _gibbs_sweeps(cells: DataFrame, menu: Menu, sampler: TableSampler, settings: PitmanYorSettings) -> Iterator[Sample]:
-    """Alternate between the context restaurants, on the cluster, and their parent, which has one cell per dish."""
-    rng, discount, dishes = np.random.default_rng(settings.seed), settings.discount, np.arange(menu.size)
-    first_tables = _tally_tables(cells, menu.size, lambda keys, customers: np.ones(len(keys)))
-    parent_tables = np.minimum(first_tables[1], 1)
-
-    def reseat_parent(customers: np.ndarray) -> np.ndarray:
-        """The parent's weight for each dish, after its customers, the tables of the contexts, are seated anew."""
-        appetite = rng.gamma(settings.parent_strength / discount + parent_tables.sum())
-        demand = np.full(menu.size, appetite / menu.size)
-        parent_tables[:] = sampler.draw(dishes, customers, demand, int(rng.integers(2**32)))
-        new_table = settings.parent_strength + discount * parent_tables.sum()
-        return customers - discount * parent_tables + new_table / menu.size
-
-    by_context, by_dish = first_tables
-    strength, weights = draw_strength(menu.counts, by_context, discount, rng), reseat_parent(by_dish)
-    for number in range(settings.burn_in + settings.samples):
-        sweep = Sweep(int(rng.integers(2**32)), rng.gamma(strength / discount + by_context), rng.dirichlet(weights))
-        further = _tally_tables(cells, menu.size, lambda *cell, sweep=sweep: sweep.tables(sampler, *cell) - 1, least=2)
-        by_context, by_dish = first_tables + further
-        strength, weights = draw_strength(menu.counts, by_context, discount, rng), reseat_parent(by_dish)
-        if number >= settings.burn_in:
-            new_table = (strength + discount * by_context) / (strength + menu.counts)
-            yield Sample(sweep, strength, new_table, weights / weights.sum())
-
-
-def _tally_tables(cells: DataFrame, menu_size: int, tables_of: TableCounter, least: int = 1) -> np.ndarray:
-    """The sums of ``tables_of`` by context and by dish, over the cells with at least ``least`` customers."""
-    loaded = PerWorker(cells.sparkSession, lambda: tables_of)
-
-    def tally(batches: Batches) -> Iterator[Columns]:
-        sums = np.zeros((2, menu_size))
-        for shard in unpack_all(batches):
-            keys, customers = shard[:, (shard[0] >= 0) & (shard[1] >= least)]
-            tables = loaded.get()(keys, customers)
-            sums += [np.bincount(word, tables, menu_size) for word in np.divmod(keys, menu_size)]
-        places = np.flatnonzero(sums)
-        yield places, sums.flat[places].astype(np.int64)
-
-    places, tables = _collect(map_batches(cells, tally, "place int, n bigint").groupBy("place").sum("n"))
-    sums = np.zeros((2, menu_size), np.int64)
-    sums.flat[places] = tables
-    return sums
-
-
-def _answer(batches: Batches, predictor: Predictor) -> Iterator[Records]:
-    """The gains by document for one shard, whose cells come before the stream of questions about them."""
-    rows = (row for batch in batches for row in zip(batch["asks"].to_pylist(), batch["records"]))
-    asks, packed = next(rows, (True, None))
-    keys, customers = np.zeros((2, 0), np.int64) if asks else unpack(packed.as_py())
-    index = HashIndex(keys)
-    gains = np.rint(predictor.gain(keys, customers) / [[1], [SCORE_UNIT], [SCORE_UNIT]]).astype(np.int64)
-    for asked, doc_ids in in_chunks(unpack(packed.as_py()) for _, packed in rows):
-        cell = index.find(asked)
-        is_seen = cell != ABSENT
-        yield from sum_by_key([np.vstack([doc_ids[is_seen], gains.take(cell[is_seen], axis=1)])])
-
-
-def _add_up(batches: Batches) -> Iterator[Columns]:
-    for doc_ids, n_known, base, score in sum_by_key(unpack_all(batches)):
-        yield doc_ids, np.zeros(len(doc_ids)), n_known.astype(float), base * SCORE_UNIT, score * SCORE_UNIT
+
+def _hot_cells(menu_cells: DataFrame, lookup: WordLookup, predictor: Predictor) -> tuple[np.ndarray, np.ndarray]:
+    """The most visited pairs, and their scores with a last one of zero for all other pairs."""
+    hot = menu_cells.where(F.col("customers") >= max(2, predictor.n_tokens * HOT_SHARE))
+    scored = lookup.on_menu(hot, lambda rows, *words: (rows["pair"], predictor.score(rows, *words)), ["pair", "score"])
+    pairs, scores = _collect(scored)
+    return pairs, np.append(scores, 0)
+
+
+def _add_tables(words: DataFrame, cells: DataFrame, by_context: str, by_dish: str) -> DataFrame:
+    """``words`` with the tables ``added`` in ``cells`` counted into two columns, by context and by dish."""
+    sides = cells.where("added > 0").selectExpr(
+        f"stack(2, context, bigint(added), 0L, dish, 0L, bigint(added)) AS (word, {by_context}, {by_dish})"
+    )
+    rows = words.unionByName(sides, allowMissingColumns=True)
+    return rows.groupBy("word").agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in rows.columns[1:]))
+
+
+def _word_columns(number: int) -> list[str]:
+    return [f"{name}_{number}" for name in ("by_context", "by_dish", "parent_tables")]
+
+
+def _gibbs_sweeps(words: DataFrame, cells: DataFrame, model: Predictor) -> tuple[list[Seating], DataFrame, DataFrame]:
+    """The sampled seatings, and all words and cells with their tables in each.
+
+    Sweep 0 gives every cell one table. The others alternate between the context restaurants and their parent. A lone
+    customer always has one table, so the cells and words that occur once need no draws.
+    """
+    settings, samples = model.settings, []
+    rng, sampler = np.random.default_rng(settings.seed), TableSampler(settings.discount)
+    sizes, n_of_size = _collect(words.groupBy("n").count())
+    n_lone, n_parent_tables = int(n_of_size[sizes == 1].sum()), int(n_of_size[sizes > 0].sum())
+    lone_words, lone_cells = words.where("n = 1"), cells.where("customers = 1")
+    words, cells = words.where("n != 1 OR word >= 0"), materialize(cells.where("customers > 1"), "shared-cells")
+    if not lone_words.where("word >= 0").isEmpty():
+        # After a single text, END occurs once and is still on the menu.
+        lone_words, n_lone = lone_words.where("word < 0"), n_lone - 1
+
+    seating = None
+    for number in range(settings.burn_in + settings.samples + 1):
+        by_context, by_dish, parent_tables = _word_columns(number)
+        counted = words.withColumns({by_context: F.col("followers"), by_dish: F.col("forerunners")})
+        if seating:
+            seated = _reseat_contexts(cells, words, n_lone, model, seating, sampler, rng)
+            if number > settings.burn_in:
+                cells = seated = materialize(seated, "seated-cells")
+            if seating not in samples:
+                counted = counted.drop(*_word_columns(seating.number))
+            further = seated.withColumn("added", F.col(f"tables_{number}") - 1)
+            counted = _add_tables(counted, further, by_context, by_dish)
+        demand = rng.gamma(settings.parent_strength / settings.discount + n_parent_tables) / model.n_dishes
+        words = materialize(_reseat_parent(counted, number, demand, sampler, int(rng.integers(2**32))), "seated-words")
+
+        tables, n_with, in_parent = _collect(words.groupBy(by_context).agg(F.count("*"), F.sum(parent_tables)))
+        strength = draw_strength((sizes, n_of_size), (tables, n_with), settings.discount, rng)
+        n_parent_tables = n_lone + int(in_parent.sum())
+        seating = Seating(number, strength, n_lone + int(tables @ n_with), n_parent_tables)
+        if number > settings.burn_in:
+            samples.append(seating)
+
+    def with_lone(seated: DataFrame, lone: DataFrame) -> DataFrame:
+        ones = {name: F.lit(1).cast("bigint") for name in seated.columns if name not in lone.columns}
+        return seated.unionByName(lone.withColumns(ones))
+
+    return samples, with_lone(words, lone_words), with_lone(cells, lone_cells)
+
+
+def _reseat_contexts(
+    cells: DataFrame,
+    words: DataFrame,
+    n_lone: int,
+    model: Predictor,
+    last: Seating,
+    sampler: TableSampler,
+    rng: np.random.Generator,
+) -> DataFrame:
+    """``cells`` with their tables in the sweep after ``last``.
+
+    The parent's distribution is a Dirichlet draw: a gamma variable per dish, over the sum of them all. The ``n_lone``
+    words that ``words`` lacks, and the unknown word, matter only in that sum, so they are drawn as one.
+    """
+    appetite_seed, parent_seed, table_seed = rng.integers(2**32, size=3).tolist()
+    by_context, *served = _word_columns(last.number)
+
+    def weights(keys: np.ndarray, *counts: np.ndarray) -> np.ndarray:
+        return gamma_of(keys, model.parent_weight(last, *counts), parent_seed)
+
+    def add_weights(batches: Batches) -> Iterator[Columns]:
+        yield [[sum(_in_units(weights(*_arrays(batch, ["key", *served])), WEIGHT_UNIT).sum() for batch in batches)]]
+
+    (sums,) = _collect(map_batches(words.select("key", *served), add_weights, "weight bigint"))
+    rest = n_lone * model.parent_weight(last, 1, 1) + model.parent_weight(last, 0, 0)
+    total = sum(sums.tolist()) * WEIGHT_UNIT + rng.gamma(rest)
+
+    def reseat(batch: pa.RecordBatch, context: np.ndarray, dish: np.ndarray) -> Columns:
+        appetite = gamma_of(context[0], last.strength / sampler.discount + context[1], appetite_seed)
+        keys, demand = scramble(context[0]) ^ dish[0].view(np.uint64), appetite * weights(*dish) / total
+        return *_arrays(batch, kept), sampler.draw(keys, batch["customers"].to_numpy(), demand, table_seed)
+
+    lookup, kept = WordLookup(words, ["key", by_context], ["key", *served]), cells.columns
+    names = [*kept, f"tables_{last.number + 1}"]
+    on_menu = lookup.on_menu(cells.where(ON_MENU), reseat, names)
+    return on_menu.union(lookup.off_menu(cells.where(OFF_MENU), reseat, names))
+
+
+def _reseat_parent(words: DataFrame, number: int, demand: float, sampler: TableSampler, seed: int) -> DataFrame:
+    """``words`` with their tables in the parent, after its customers, the tables of the contexts, are seated anew."""
+    _, by_dish, parent_tables = _word_columns(number)
+
+    def reseat(batch: pa.RecordBatch) -> Columns:
+        keys, customers = _arrays(batch, ["key", by_dish])
+        return *batch.columns, sampler.draw(keys.view(np.uint64), customers, np.full(len(keys), demand), seed)
+
+    return _map_integers(words, reseat, [*words.columns, parent_tables])

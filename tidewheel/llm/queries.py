@@ -90,7 +90,7 @@ def document_perplexities(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train the Pitman-Yor model on six sevenths of the documents, and score all of them."""
     docs, held_out = read_table(spark, sf_dir, "documents"), _is_held_out(folds=7)
     model = PitmanYorModel.fit(docs.where(~held_out))
-    train_tokens = F.lit(model.predictor.menu.n_tokens).cast("bigint").alias("train_tokens")
+    train_tokens = F.lit(model.predictor.n_tokens).cast("bigint").alias("train_tokens")
     return model.score(docs).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )

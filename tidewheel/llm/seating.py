@@ -12,7 +12,10 @@ from itertools import pairwise
 import numpy as np
 
 from tidewheel.llm.batches import run_starts
-from tidewheel.llm.hashing import uniform_of
+from tidewheel.llm.hashing import scramble, uniform_of
+
+# Distinct values, and how often each occurs.
+Histogram = tuple[np.ndarray, np.ndarray]
 
 # Beyond this many customers the distribution of the tables is narrow, and a binomial of the same mean stands for it.
 MAX_TABULATED = 512
@@ -70,12 +73,30 @@ class TableSampler:
         return -demand * np.expm1(discount * low)
 
 
-def draw_strength(customers: np.ndarray, tables: np.ndarray, discount: float, rng: np.random.Generator) -> float:
-    """The strength that restaurants share, given each one's total customers and tables."""
+def gamma_of(keys: np.ndarray, shapes: np.ndarray, seed: int) -> np.ndarray:
+    """A gamma variable for each key that depends only on the key, its shape and the seed (Marsaglia and Tsang)."""
+    keys, is_small = scramble(keys, seed), shapes < 1
+    centres, drawn = shapes + is_small - 1 / 3, np.empty(len(keys))
+    waiting, stream = np.arange(len(keys)), 1
+    while len(waiting):
+        radius, angle, test = (1 - uniform_of(keys[waiting], stream + step) for step in range(3))
+        normal, centre = np.sqrt(-2 * np.log(radius)) * np.cos(2 * np.pi * angle), centres[waiting]
+        root = 1 + normal / np.sqrt(9 * centre)
+        factor = np.where(root > 0, root * root * root, 1)
+        drawn[waiting] = centre * factor
+        is_accepted = (root > 0) & (np.log(test) <= normal**2 / 2 + centre * (1 - factor + np.log(factor)))
+        waiting, stream = waiting[~is_accepted], stream + 3
+    drawn[is_small] *= (1 - uniform_of(keys[is_small], 0)) ** (1 / shapes[is_small])
+    return drawn
+
+
+def draw_strength(customers: Histogram, tables: Histogram, discount: float, rng: np.random.Generator) -> float:
+    """The strength that restaurants share, given how many of them have each total of customers and of tables."""
 
-    def log_rising(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log_rising(starts: np.ndarray, lengths: Histogram) -> np.ndarray:
         """The log of ``(start + 1) ... (start + length - 1)``, summed over the restaurants."""
-        length, n = np.unique(lengths[lengths > 1], return_counts=True)
+        ordered = np.array(lengths)[:, lengths[0].argsort()]
+        length, n = ordered[:, ordered[0] > 1]
         log_gamma = np.vectorize(math.lgamma, otypes=[float])
         return (log_gamma(starts[:, None] + length) - log_gamma(starts[:, None] + 1)) @ n
 
