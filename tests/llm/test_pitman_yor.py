@@ -10,16 +10,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, with_clashing_columns, words_of
-from tests.support import rows_of, table_rows
-from tidewheel.llm import queries, seating
-from tidewheel.llm.batches import map_batches
-from tidewheel.llm.exchange import deliver, send, sum_by_key, unpack_all
+from tests.support import physical_plan, rows_of, table_rows
+from tidewheel.llm import pitman_yor, queries, seating
 from tidewheel.llm.pitman_yor import PitmanYorModel, PitmanYorSettings
 from tidewheel.llm.seating import TableSampler, draw_strength
-from tidewheel.session import literal_table
+from tidewheel.session import literal_table, materialize
 
 SETTINGS = PitmanYorSettings(burn_in=1, samples=2)
 
@@ -153,7 +150,8 @@ def test_scores_add_up_over_all_cells(spark, model, chance_of):
 def test_phrases_of_words_off_the_menu_are_learnt(spark):
     training = documents(spark, [*["amber heron", "copper finch"] * 20, "la " * 2000])
     model = PitmanYorModel.fit(training, replace(SETTINGS, menu_share=0.1))
-    phrase, mixed, swapped = by_id(model.score(documents(spark, ["amber heron", "amber finch", "heron amber"])), "score")
+    scored = model.score(documents(spark, ["amber heron", "amber finch", "heron amber"]))
+    phrase, mixed, swapped = by_id(scored, "score")
     assert phrase > mixed + 1 > swapped + 2
 
 
@@ -206,15 +204,25 @@ def test_counts_and_base_scores_of_the_sample(spark, sample_dir):
         assert row["base_score"] == pytest.approx(base, rel=1e-9) and row["score"] < 0
 
 
-def test_records_reach_one_shard_per_key_in_several_hops(spark):
-    def emit(batches):
-        for batch in batches:
-            ids = batch["id"].to_numpy()
-            yield np.array([(ids % 50 - 25) * 2**58, np.ones_like(ids), -ids])
+def test_words_and_pairs_are_added_up_by_spark(spark, monkeypatch):
+    plans = {}
 
-    received = deliver(send(spark.range(1000), emit, n_shards=7, fan_out=2), 7)
-    sums = map_batches(received, lambda rows: map(list, sum_by_key(unpack_all(rows))), "key long, n long, total long")
-    rows = rows_of(sums.withColumn("task", F.spark_partition_id()))
-    expected = [((rest - 25) * 2**58, 20, -sum(range(rest, 1000, 50))) for rest in range(50)]
-    assert sorted((row["key"], row["n"], row["total"]) for row in rows) == expected
-    assert len({row["task"] for row in rows}) == 7
+    def record(df, label):
+        plans[label] = physical_plan(df)
+        return materialize(df, label)
+
+    monkeypatch.setattr(pitman_yor, "materialize", record)
+    model = PitmanYorModel.fit(documents(spark, ["a b a"] * 50).repartition(7), replace(SETTINGS, burn_in=0, samples=1))
+    assert "partial_sum" in plans["word-counts"] and "partial_sum" in plans["cells"]
+    assert sorted(row["n"] for row in rows_of(model.words)) == [50, 50, 100]
+    assert [row["customers"] for row in rows_of(model.cells)] == [50] * 4
+
+
+def test_a_flood_of_one_unknown_word_is_split_over_tasks(spark, model, chance_of, configure):
+    sizes = ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes")
+    configure({f"spark.sql.adaptive.{size}": "4k" for size in sizes})
+    text = "unheard " * 20_000
+    scored = model.score(documents(spark, [text] * 8).repartition(8))
+    expected = sum(math.log10(chance_of(*pair)) for pair in pairs_of(text))
+    assert [row["score"] for row in scored.collect()] == pytest.approx([expected] * 8)
+    assert physical_plan(scored).count("SortMergeJoin(skew=true)") == 3

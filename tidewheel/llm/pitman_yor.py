@@ -14,13 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.llm.batches import Batches, Columns, PerWorker, map_batches, owners_of, text_of
-from tidewheel.llm.exchange import Records, deliver, send, sum_by_key, unpack_all
 from tidewheel.llm.hashing import ABSENT, HashIndex, hash_strings, scramble
-from tidewheel.llm.layout import split_count
 from tidewheel.llm.seating import TableSampler, draw_strength, gamma_of
 from tidewheel.llm.words import split_words
 from tidewheel.operators.joins import never_broadcast
@@ -273,7 +271,7 @@ class PitmanYorModel:
         )
         totals = parts.groupBy(F.nullif("doc_id", F.lit(NULL_ID)).alias("doc_id")).agg(
             *(F.sum(name).alias(name) for name in ("n_tokens", "n_known")),
-            *((F.sum(name) * SCORE_UNIT).alias(name) for name in ("base_score", "score")),
+            *((_wide_sum(name) * SCORE_UNIT).alias(name) for name in ("base_score", "score")),
         )
         return totals.withColumn("perplexity", F.pow(F.lit(10), -F.col("score") / F.col("n_tokens")))
 
@@ -286,6 +284,11 @@ def _in_units(values: np.ndarray, unit: float) -> np.ndarray:
     return np.rint(values / unit).astype(np.int64)
 
 
+def _wide_sum(name: str) -> Column:
+    """The sum of an integer column as a double, added up in two parts so that a huge document cannot overflow it."""
+    return F.sum(F.shiftright(name, 20)) * 2.0**20 + F.sum(F.pmod(name, F.lit(2**20)))
+
+
 def _arrays(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> list[np.ndarray]:
     return [rows[name].fill_null(0).to_numpy() for name in names]
 
@@ -301,14 +304,13 @@ def _map_integers(df: DataFrame, compute: Callable[[pa.RecordBatch], Columns], n
 def _count_words(texts: DataFrame) -> DataFrame:
     """The ``key`` and count ``n`` of every word, and of ``END``."""
 
-    def count(batches: Batches) -> Iterator[Records]:
-        split = (split_words(batch["text"]) for batch in batches)
-        return sum_by_key(np.array([_word_keys(words.distinct), words.counts()]) for words in split)
+    def count(batch: pa.RecordBatch) -> Columns:
+        words = split_words(batch["text"])
+        return np.append(_word_keys(words.distinct), END), np.append(words.counts(), len(batch))
 
-    n_shards = split_count(texts)
-    received = deliver(send(texts, count, n_shards), n_shards)
-    words = map_batches(received, lambda batches: map(list, sum_by_key(unpack_all(batches))), "key bigint, n bigint")
-    return words.union(literal_table(texts.sparkSession, [(END, texts.count())], words.schema))
+    counts = _map_integers(texts, count, ["key", "n"])
+    counts = counts.union(literal_table(texts.sparkSession, [(END, 0)], counts.schema))
+    return counts.groupBy("key").agg(F.sum("n").alias("n"))
 
 
 def _build_menu(counts: DataFrame, least: float) -> Menu:
