@@ -1,14 +1,26 @@
 import json
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import diff_section
-from tests.support import assert_same_rows, files_below, rows_of, run_sql, table_rows, write_tables, write_tree
+from tests.support import (
+    assert_same_rows,
+    files_below,
+    physical_plan,
+    rows_of,
+    run_sql,
+    table_rows,
+    write_tables,
+    write_tree,
+)
+from tidewheel.operators.tiling import tiled_join
 from tidewheel.plans.diffs import queries, referrers, sql
 from tidewheel.plans.diffs.checkouts import import_sources, read_checkouts
 from tidewheel.plans.diffs.prompts import build_prompts, draft_unit_tests, publish_reports
 from tidewheel.plans.diffs.text_models import HostedModel
+from tidewheel.sinks.formats import overwrite_table
 from tidewheel.sources import web
 from tidewheel.sources.tables import read_table
 
@@ -26,13 +38,21 @@ def test_a_folder_tree_is_read_like_the_table_and_skips_are_counted(spark, odd_d
     assert n_skipped == 1
 
 
-def test_a_repository_too_large_for_a_task_is_searched_in_several_blocks(spark, data_dir):
-    reached = referrers.trace_impact(read_table(spark, data_dir, "repo_files"), mentions_per_block=3)
+def test_every_hop_is_a_join_so_no_task_holds_a_repository(spark, data_dir, monkeypatch):
+    plans = []
+
+    def record(rows, path):
+        plans.append(physical_plan(rows))
+        return overwrite_table(rows, path)
+
+    monkeypatch.setattr(referrers, "overwrite_table", record)
+    reached = referrers.trace_impact(read_table(spark, data_dir, "repo_files"))
     assert_same_rows(reached, run_sql(sql.DIFF_TRANSITIVE_REFERRERS, data_dir))
+    assert plans[1:] and all("Join" in plan and "MapInArrow" not in plan for plan in plans[1:])
 
 
 def test_the_diffs_of_a_busy_repository_can_be_dealt_to_several_tasks(spark, sample_dir, monkeypatch):
-    monkeypatch.setattr(referrers, "STEPS_PER_TILE", 20)
+    monkeypatch.setattr(referrers, "tiled_join", partial(tiled_join, rows_per_band=2))
     reached = queries.diff_transitive_referrers(spark, sample_dir)
     assert_same_rows(reached, run_sql(sql.DIFF_TRANSITIVE_REFERRERS, sample_dir))
 

@@ -3,45 +3,25 @@
 A source *refers* to a file if its text contains that file's base name, and both are in the same repository.
 """
 
-import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import chain, count, groupby
-from operator import itemgetter
+from collections.abc import Iterator
+from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tidewheel.functions.paths import base_name
 from tidewheel.operators.containment import join_contains
-from tidewheel.operators.tiling import key_sizes, tiled_join
+from tidewheel.operators.joins import never_broadcast
+from tidewheel.operators.tiling import tiled_join
 from tidewheel.plans.diffs.changes import split_changes
 from tidewheel.plans.diffs.checkouts import texts_of
-from tidewheel.session import materialize, scratch_folder, task_count
+from tidewheel.session import materialize, scratch_folder
 from tidewheel.sinks.formats import overwrite_table
 from tidewheel.sources.tables import read_or_empty
 
 NAME = ["repo", "base_name"]
 REACHED = ["repo", "diff_path", "file_path"]
 IMPACT_SCHEMA = "repo string, diff_path string, file_path string, hops int"
-TILE = ["repo", "block", "lane"]
-RING_SCHEMA = pa.schema(
-    {
-        "repo": pa.string(),
-        "diff_path": pa.string(),
-        "ring": pa.list_(pa.string()),
-        "hops": pa.int32(),
-        "found_in": pa.int64(),
-    }
-)
-
-# A task holds about this many mentions at a time, and follows about this many in all.
-MENTIONS_PER_BLOCK = 500_000
-STEPS_PER_TILE = 5_000_000
-LANES_PER_TASK = 4
-PATHS_PER_BATCH = 100_000
 
 
 def find_mentions(files: DataFrame, names: DataFrame) -> DataFrame:
@@ -59,93 +39,50 @@ def choose_referrers(files: DataFrame) -> DataFrame:
     )
 
 
-def trace_impact(files: DataFrame, mentions_per_block: int = MENTIONS_PER_BLOCK) -> DataFrame:
+def trace_impact(files: DataFrame) -> DataFrame:
     """Every file that each diff reaches by following referrers, with the least number of ``hops``.
 
-    The mentions of a repository are dealt evenly into blocks of bounded size. In each step, every newly reached file
-    is sent to the blocks that mention it, and a block follows its own mentions as far as they lead. Files that are
-    new or nearer than before start the next step, until there are none. A step thus covers at least one hop, and
-    usually many.
+    Each step joins the newly reached files to the sources that mention them. Files that are new or nearer than before
+    start the next step, until there are none. A step covers one hop, and ever more along a chain without branches.
     """
     spark = files.sparkSession
     changed = split_changes(files).selectExpr("repo", "diff_path", "changed_path AS file_path").distinct()
     path = scratch_folder(spark, "reached")
-    frontier = overwrite_table(changed.selectExpr("*", "0 AS hops", "-1L AS found_in"), f"{path}/step=0")
-    blocks = materialize(_mention_blocks(files, frontier, mentions_per_block), "mention-blocks")
-    routes = blocks.select(*NAME, "block", "n_lanes").distinct()
-    divided = blocks.where("n_blocks > 1").select("repo").distinct()
+    frontier = overwrite_table(changed.selectExpr("*", "0 AS hops"), f"{path}/step=0")
+    links = materialize(_mention_links(files, frontier), "mentions")
+    shortcuts = _shortcuts(links)
 
     for step in count(1):
-        named = frontier.withColumn("base_name", base_name("file_path"))
-        starts = tiled_join(named, routes, NAME, "inner", "diff_path", "block").where("block != found_in")
-        known = read_or_empty(spark, path, IMPACT_SCHEMA).withColumn("found_in", F.lit(-1))
-        nearest = F.min(F.struct("hops", "found_in")).alias("nearest")
-        reached = known.union(_follow_in_blocks(starts, blocks)).groupBy(*REACHED).agg(nearest)
-        nearer = reached.select(*REACHED, "nearest.*").where("found_in >= 0")
-        # A block has done all it can with its own finds, so they go on only where there are other blocks.
-        frontier = overwrite_table(nearer, f"{path}/step={step}").join(divided, "repo", "left_semi")
+        named = frontier.select("repo", "diff_path", "hops", base_name("file_path").alias("base_name"))
+        found = tiled_join(named, links, NAME, "inner", "diff_path", "file_path")
+        known = read_or_empty(spark, path, IMPACT_SCHEMA).selectExpr(*REACHED, "hops", "hops AS known_hops")
+        reached = known.union(found.selectExpr(*REACHED, "hops + length", "NULL"))
+        nearest = reached.groupBy(*REACHED).agg(*(F.min(name).alias(name) for name in ("hops", "known_hops")))
+        nearer = nearest.where("known_hops IS NULL OR hops < known_hops").drop("known_hops")
+        frontier = overwrite_table(nearer, f"{path}/step={step}")
         if frontier.isEmpty():
             break
+        if (longer := next(shortcuts, None)) is not None:
+            links = links.unionByName(longer)
     return read_or_empty(spark, path, IMPACT_SCHEMA).groupBy(*REACHED).agg(F.min("hops").alias("hops"))
 
 
-def _mention_blocks(files: DataFrame, changed: DataFrame, mentions_per_block: int) -> DataFrame:
-    """Each mention with its ``block``, and the ``n_lanes`` tasks that share out the diffs of a busy repository."""
+def _mention_links(files: DataFrame, changed: DataFrame) -> DataFrame:
+    """Each mention of a source or a changed file, as a link of ``length`` 1 from its name to the referrer."""
     paths = files.where("kind = 'source'").select("repo", "file_path").union(changed.select("repo", "file_path"))
     names = paths.select("repo", base_name("file_path").alias("base_name")).distinct()
-    mentions = materialize(find_mentions(files, names), "mentions")
-    steps = f"double(n_left) * least(n_right, {mentions_per_block})"
-    sizes = key_sizes(changed, mentions, ["repo"]).where("n_left > 0 AND n_right > 0").selectExpr(
-        "repo",
-        f"ceil(n_right / {mentions_per_block}) AS n_blocks",
-        f"least(ceil({steps} / {STEPS_PER_TILE}), {LANES_PER_TASK * task_count(files.sparkSession)}) AS n_lanes",
-    )
-    return mentions.join(sizes, "repo").withColumn("block", F.expr("pmod(xxhash64(base_name, file_path), n_blocks)"))
-
-
-def _follow_in_blocks(starts: DataFrame, blocks: DataFrame) -> DataFrame:
-    lanes = blocks.withColumn("lane", F.explode(F.expr("sequence(0L, n_lanes - 1)")))
-    starts = starts.withColumn("lane", F.expr("pmod(xxhash64(diff_path), n_lanes)"))
-    return (
-        starts.unionByName(lanes, allowMissingColumns=True)
-        .select(*TILE, "diff_path", "base_name", "file_path", "hops")
-        .repartition(task_count(blocks.sparkSession), *TILE)
-        .sortWithinPartitions(*TILE, F.asc_nulls_first("diff_path"))
-        .mapInArrow(_search_tiles, from_arrow_schema(RING_SCHEMA))
-        .select("repo", "diff_path", F.explode("ring").alias("file_path"), "hops", "found_in")
-    )
-
-
-def _search_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each tile brings its mentions first, as rows without a diff, and then the files that each diff has reached."""
-    rows = chain.from_iterable(zip(*batch.to_pydict().values()) for batch in batches)
-    results, n_paths = [], 0
-    for (repo, block, _), tile in groupby(rows, key=itemgetter(0, 1, 2)):
-        referrers = defaultdict(list)
-        for diff_path, group in groupby(tile, key=itemgetter(3)):
-            if diff_path is None:
-                for *_, name, path, _ in group:
-                    referrers[name].append(sys.intern(path))
-                continue
-            for hops, ring in _rings(map(itemgetter(-2, -1), group), referrers):
-                results.append({"repo": repo, "diff_path": diff_path, "ring": ring, "hops": hops, "found_in": block})
-                n_paths += len(ring)
-            if n_paths >= PATHS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(results, RING_SCHEMA)
-                results, n_paths = [], 0
-    yield pa.RecordBatch.from_pylist(results, RING_SCHEMA)
-
-
-def _rings(starts: Iterable[tuple[str, int]], referrers: dict[str, list[str]]) -> Iterator[tuple[int, list[str]]]:
-    """The paths that the mentions lead to from ``starts``, each with its hops so far, grouped by their least hops."""
-    waiting, seen = defaultdict(set), set()
-    for path, hops in starts:
-        waiting[hops].add(path)
-    while waiting:
-        hops = min(waiting)
-        ring = waiting.pop(hops) - seen
-        seen |= ring
-        names = {path.rpartition("/")[2] for path in ring}
-        if found := set(chain.from_iterable(referrers.get(name, ()) for name in names)) - seen:
-            waiting[hops + 1] |= found
-            yield hops + 1, list(found)
+    return find_mentions(files, names).withColumn("length", F.lit(1))
+
+
+def _shortcuts(mentions: DataFrame) -> Iterator[DataFrame]:
+    """Links of length 2, then 4, 8 and so on, through names with a sole referrer. Each has at most one row per name."""
+    onward = mentions.where(base_name("file_path") != F.col("base_name"))
+    counted = onward.groupBy(*NAME).agg(F.count("*").alias("n"), F.max("file_path").alias("file_path"))
+    links, length = materialize(counted.where("n = 1").drop("n"), "shortcuts"), 1
+    n_names = links.count()
+    # No chain is longer than that, though links around a cycle could be doubled for ever.
+    while 2 * length <= n_names and not links.isEmpty():
+        first = links.select("repo", F.col("base_name").alias("origin"), base_name("file_path").alias("base_name"))
+        both = first.join(never_broadcast(links), NAME).selectExpr("repo", "origin AS base_name", "file_path")
+        links, length = materialize(both, "shortcuts"), 2 * length
+        yield links.withColumn("length", F.lit(length))
