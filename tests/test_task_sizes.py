@@ -1,13 +1,17 @@
 """What one task keeps in memory does not grow with the history. All state changes here are made up for the test."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql, table_rows, write_tables
+from tests.support import assert_same_rows, physical_plan, run_sql, table_rows, write_tables
 from tidewheel import session
 from tidewheel.plans.capture import queries, sql
+from tidewheel.plans.capture.upkeep import unseen_rows
+from tidewheel.sinks import datasets
+from tidewheel.sources.tables import read_table
 
 ROWS_PER_TASK = 100
 START = datetime(2023, 7, 28)
@@ -28,6 +32,25 @@ def busy_dir(odd_dir, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("busy"), state_changes=changes + others, **tables)
 
 
+@pytest.fixture
+def rewritten(monkeypatch):
+    """The plans of the rows with which partitions are replaced. They must be written without a sort."""
+    written, overwrite = [], datasets.overwrite_partitions
+
+    def record(rows, *target):
+        written.append(physical_plan(rows))
+        assert int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > 1
+        overwrite(rows, *target)
+
+    monkeypatch.setattr(datasets, "overwrite_partitions", record)
+    return written
+
+
+def shuffle_widths(plan):
+    """The number of tasks after each shuffle of a plan, last shuffle first."""
+    return [int(width) for width in re.findall(r"- Exchange .*, (\d+)\), [A-Z]", plan)]
+
+
 def largest(rows, group):
     return rows.groupBy(group).count().agg(F.max("count")).first()[0]
 
@@ -36,3 +59,24 @@ def test_a_busy_month_is_copied_without_repeats_by_many_tasks(spark, busy_dir):
     copy = queries.dedup_state_partitions(spark, busy_dir)
     assert_same_rows(copy, run_sql(sql.DEDUP_STATE_PARTITIONS, busy_dir))
     assert largest(copy, F.input_file_name()) <= ROWS_PER_TASK
+
+
+def test_a_cycle_compares_a_busy_month_in_many_tasks_and_compacts_it_in_one(spark, busy_dir, rewritten):
+    summary = queries.capture_and_upkeep(spark, busy_dir)
+    assert_same_rows(summary, run_sql(sql.CAPTURE_AND_UPKEEP, busy_dir))
+    writers, comparers = shuffle_widths(*rewritten)
+    assert writers == summary.select("ym_state_time").distinct().count() and comparers > 20
+    assert spark.conf.get(datasets.OPEN_FILES_SETTING) == "0"
+
+
+def test_unseen_rows_are_found_by_more_tasks_the_more_there_are(spark, busy_dir):
+    changes = read_table(spark, busy_dir, "state_changes").where("state_time IS NOT NULL")
+    unseen = unseen_rows(changes, changes.where("state_time LIKE '%0'"))
+    assert unseen.count() == 900
+    assert largest(unseen, F.spark_partition_id()) <= ROWS_PER_TASK
+
+
+def test_a_second_session_keeps_the_settings_of_the_first(spark, configure):
+    configure({"spark.sql.parquet.compression.codec": "gzip"})
+    second = session.session_with(spark, {"spark.sql.shuffle.partitions": "3"})
+    assert second.conf.getAll == {**spark.conf.getAll, "spark.sql.shuffle.partitions": "3"} != spark.conf.getAll

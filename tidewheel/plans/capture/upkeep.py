@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewheel.functions.hashing import row_fingerprint, row_hash
 from tidewheel.plans.capture.history import HISTORY_COLUMNS, MONTH, PAYLOAD_FIELDS, server_marks, state_ts
 from tidewheel.plans.capture.replies import unpack_replies
-from tidewheel.session import literal_table, materialize, spread
+from tidewheel.session import in_bounded_tasks, literal_table, materialize, spread
 from tidewheel.sinks.datasets import PartitionedDataset
 
 LOOKBACK = timedelta(hours=48)
@@ -26,13 +26,14 @@ def unseen_rows(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct validly timed ``candidates`` that ``stored`` lacks; nulls compare equal.
 
     Only the stored months and times that a candidate could equal are read. One aggregation replaces the
-    anti-join, so copies on either side are merged before they are shuffled.
+    anti-join, in as many tasks as the number of rows calls for.
     """
     months, earliest = candidates.agg(F.collect_set(MONTH), F.min("state_time")).first()
     nearby = stored.where(F.col(MONTH).isin(months) & (F.col("state_time") >= F.lit(earliest)))
+    rows = candidates.selectExpr(*HISTORY_COLUMNS, "false AS is_stored")
+    rows = rows.unionByName(nearby.selectExpr(*HISTORY_COLUMNS, "true AS is_stored"))
     return (
-        candidates.selectExpr(*HISTORY_COLUMNS, "false AS is_stored")
-        .unionByName(nearby.selectExpr(*HISTORY_COLUMNS, "true AS is_stored"))
+        in_bounded_tasks(rows, rows.count(), *HISTORY_COLUMNS)
         .groupBy(*HISTORY_COLUMNS)
         .agg(F.bool_or("is_stored").alias("is_stored"))
         .where("NOT is_stored")
