@@ -80,3 +80,10 @@ def test_a_second_session_keeps_the_settings_of_the_first(spark, configure):
     configure({"spark.sql.parquet.compression.codec": "gzip"})
     second = session.session_with(spark, {"spark.sql.shuffle.partitions": "3"})
     assert second.conf.getAll == {**spark.conf.getAll, "spark.sql.shuffle.partitions": "3"} != spark.conf.getAll
+
+
+def test_a_refresh_compares_a_busy_month_in_many_tasks_and_writes_it_in_one(spark, busy_dir, rewritten):
+    months = queries.refresh_touched_months(spark, busy_dir)
+    assert_same_rows(months, run_sql(sql.REFRESH_TOUCHED_MONTHS, busy_dir))
+    writers, comparers = shuffle_widths(*rewritten)
+    assert writers == months.where("replaced").count() and comparers > 20
