@@ -10,6 +10,8 @@ from tests.support import assert_same_rows, physical_plan, run_sql, table_rows,
 from tidewheel import session
 from tidewheel.plans.capture import queries, sql
 from tidewheel.plans.capture.upkeep import unseen_rows
+from tidewheel.plans.storms.queries import alerts_around_incidents
+from tidewheel.plans.storms.sql import ALERTS_AROUND_INCIDENTS
 from tidewheel.sinks import datasets
 from tidewheel.sources.tables import read_table
 
@@ -87,3 +89,14 @@ def test_a_refresh_compares_a_busy_month_in_many_tasks_and_writes_it_in_one(spar
     assert_same_rows(months, run_sql(sql.REFRESH_TOUCHED_MONTHS, busy_dir))
     writers, comparers = shuffle_widths(*rewritten)
     assert writers == months.where("replaced").count() and comparers > 20
+
+
+def test_incidents_and_changes_lose_their_repeats_in_tasks_sized_by_rows(spark, tmp_path):
+    n_tasks = spark.sparkContext.defaultParallelism + 9
+    times = [START + timedelta(seconds=number) for number in range(n_tasks * ROWS_PER_TASK)]
+    changes = [{"state_time": str(time), "server_name": "a", "state": str(time.second % 3)} for time in times]
+    incidents = [{"number": str(time), "opened_at": time} for time in times]
+    tables = write_tables(tmp_path, state_changes=changes * 3, incidents=incidents * 2)
+    alerts = alerts_around_incidents(spark, tables)
+    assert {3 * n_tasks, 2 * n_tasks} <= set(shuffle_widths(physical_plan(alerts)))
+    assert_same_rows(alerts, run_sql(ALERTS_AROUND_INCIDENTS, tables))

@@ -19,6 +19,7 @@ from tidewheel.plans.storms.features import (
     with_close_count,
     with_tick,
 )
+from tidewheel.session import in_bounded_tasks
 
 CRITICAL_STATE = "2"
 
@@ -92,7 +93,7 @@ def count_nearby_changes(
 
     Incident times join the series of changes as ticks of weight zero, so no incident is paired with a change.
     """
-    opened = with_tick(timed_incidents(incidents, []), rule)
+    opened = with_tick(timed_incidents(in_bounded_tasks(incidents, incidents.count(), "number"), []), rule)
     is_critical = (F.col("state") == CRITICAL_STATE).alias("is_critical")
     changes = _distinct_changes(state_changes, rule, is_critical).withColumn("is_change", F.lit(True))
     series = (
@@ -113,4 +114,5 @@ def _distinct_changes(state_changes: DataFrame, rule: StormRule, kept: Column) -
     """``tick`` and ``kept`` of each distinct validly timed row. A fingerprint is shuffled in place of the row."""
     timed = state_changes.withColumn("state_ts", evaluated_once(state_ts())).where("state_ts IS NOT NULL")
     tick = to_epoch(F.col("state_ts"), rule.unit).alias("tick")
-    return timed.select(tick, kept, *row_fingerprint(state_changes.columns)).distinct()
+    rows = timed.select(tick, kept, *row_fingerprint(state_changes.columns))
+    return in_bounded_tasks(rows, state_changes.count(), *rows.columns).distinct()
