@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, physical_plan, run_sql, table_rows, write_tables
 from tidewheel import session
 from tidewheel.plans.capture import queries, sql
+from tidewheel.plans.capture.history import open_history
 from tidewheel.plans.capture.upkeep import unseen_rows
 from tidewheel.plans.storms.queries import alerts_around_incidents
 from tidewheel.plans.storms.sql import ALERTS_AROUND_INCIDENTS
@@ -48,6 +49,21 @@ def rewritten(monkeypatch):
     return written
 
 
+@pytest.fixture
+def streamed(monkeypatch):
+    """The sizes of the tables that are added to a dataset with neither a shuffle nor a sort."""
+    sizes, append = [], datasets.append_table
+
+    def record(rows, path, partition_by):
+        open_files = int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        if "Exchange" not in physical_plan(rows) and rows.select(*partition_by).distinct().count() < open_files:
+            sizes.append(rows.count())
+        append(rows, path, partition_by)
+
+    monkeypatch.setattr(datasets, "append_table", record)
+    return sizes
+
+
 def shuffle_widths(plan):
     """The number of tasks after each shuffle of a plan, last shuffle first."""
     return [int(width) for width in re.findall(r"- Exchange .*, (\d+)\), [A-Z]", plan)]
@@ -100,3 +116,18 @@ def test_incidents_and_changes_lose_their_repeats_in_tasks_sized_by_rows(spark,
     alerts = alerts_around_incidents(spark, tables)
     assert {3 * n_tasks, 2 * n_tasks} <= set(shuffle_widths(physical_plan(alerts)))
     assert_same_rows(alerts, run_sql(ALERTS_AROUND_INCIDENTS, tables))
+
+
+def test_a_table_of_more_months_than_open_files_is_loaded_month_by_month(spark, tmp_path):
+    changes = [{"server_name": name, "ym_state_time": f"{year}-01"} for year in range(1980, 2020) for name in "abcd"]
+    table = read_table(spark, write_tables(tmp_path, state_changes=changes), "state_changes")
+    table.repartition(4, "server_name").write.parquet(str(tmp_path / "table"))
+    history = open_history(spark, str(tmp_path / "history"))
+    history.load(str(tmp_path / "table"))
+    assert_same_rows(history.read(), table)
+    assert [len(files) for files in history.data_files().values()] == [1] * 40
+
+
+def test_the_daily_capture_lays_out_its_history_without_a_sort(spark, busy_dir, streamed):
+    assert_same_rows(queries.capture_daily_by_server(spark, busy_dir), run_sql(sql.CAPTURE_DAILY_BY_SERVER, busy_dir))
+    assert streamed == [2_004]
