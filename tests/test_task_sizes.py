@@ -131,3 +131,9 @@ def test_a_table_of_more_months_than_open_files_is_loaded_month_by_month(spark,
 def test_the_daily_capture_lays_out_its_history_without_a_sort(spark, busy_dir, streamed):
     assert_same_rows(queries.capture_daily_by_server(spark, busy_dir), run_sql(sql.CAPTURE_DAILY_BY_SERVER, busy_dir))
     assert streamed == [2_004]
+
+
+def test_the_hourly_capture_lays_out_its_history_without_a_sort(spark, busy_dir, streamed):
+    expected = run_sql(sql.CAPTURE_HOURLY_STRICT, busy_dir)
+    assert_same_rows(queries.capture_hourly_strict(spark, busy_dir), expected)
+    assert streamed == [2_004]
