@@ -137,3 +137,9 @@ def test_the_hourly_capture_lays_out_its_history_without_a_sort(spark, busy_dir,
     expected = run_sql(sql.CAPTURE_HOURLY_STRICT, busy_dir)
     assert_same_rows(queries.capture_hourly_strict(spark, busy_dir), expected)
     assert streamed == [2_004]
+
+
+def test_the_rejection_report_lays_out_its_history_without_a_sort(spark, busy_dir, streamed):
+    expected = run_sql(sql.CAPTURE_REJECTIONS, busy_dir)
+    assert_same_rows(queries.capture_rejections(spark, busy_dir), expected)
+    assert streamed == [2_004]
