@@ -143,3 +143,9 @@ def test_the_rejection_report_lays_out_its_history_without_a_sort(spark, busy_di
     expected = run_sql(sql.CAPTURE_REJECTIONS, busy_dir)
     assert_same_rows(queries.capture_rejections(spark, busy_dir), expected)
     assert streamed == [2_004]
+
+
+def test_the_lookback_merge_lays_out_its_history_without_a_sort(spark, busy_dir, streamed):
+    expected = run_sql(sql.INCREMENTAL_MERGE_LOOKBACK, busy_dir)
+    assert_same_rows(queries.incremental_merge_lookback(spark, busy_dir), expected)
+    assert streamed == [2_004]
