@@ -6,6 +6,8 @@ import zlib
 from collections import Counter
 from dataclasses import replace
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -226,3 +228,22 @@ def test_a_flood_of_one_unknown_word_is_split_over_tasks(spark, model, chance_of
     expected = sum(math.log10(chance_of(*pair)) for pair in pairs_of(text))
     assert [row["score"] for row in scored.collect()] == pytest.approx([expected] * 8)
     assert physical_plan(scored).count("SortMergeJoin(skew=true)") == 3
+
+
+def test_only_the_files_that_are_still_needed_stay_on_disk(spark, monkeypatch):
+    written, before = set(), spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+
+    def record(df, label, **options):
+        assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "true"
+        stored = materialize(df, label, **options)
+        written.update(stored.inputFiles())
+        return stored
+
+    monkeypatch.setattr(pitman_yor, "materialize", record)
+    docs = documents(spark, TRAINING[:10])
+    model = PitmanYorModel.fit(docs, replace(SETTINGS, samples=1))
+    scored = model.score(docs)
+    needed = {file for table in (model.words, model.cells, scored) for file in table.inputFiles()}
+    assert {file for file in written if Path(urlparse(file).path).exists()} == needed < written
+    assert by_id(scored, "n_known") == [81] * 10
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
