@@ -64,6 +64,20 @@ def streamed(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def sorted_appends(monkeypatch):
+    """For each table that is added to a dataset, whether its tasks have to sort their rows before writing them."""
+    sorts, append = [], datasets.append_table
+
+    def record(rows, path, partition_by):
+        open_files = int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+        sorts.append(rows.select(*partition_by).distinct().count() >= open_files)
+        append(rows, path, partition_by)
+
+    monkeypatch.setattr(datasets, "append_table", record)
+    return sorts
+
+
 def shuffle_widths(plan):
     """The number of tasks after each shuffle of a plan, last shuffle first."""
     return [int(width) for width in re.findall(r"- Exchange .*, (\d+)\), [A-Z]", plan)]
@@ -149,3 +163,17 @@ def test_the_lookback_merge_lays_out_its_history_without_a_sort(spark, busy_dir,
     expected = run_sql(sql.INCREMENTAL_MERGE_LOOKBACK, busy_dir)
     assert_same_rows(queries.incremental_merge_lookback(spark, busy_dir), expected)
     assert streamed == [2_004]
+
+
+def test_the_settings_of_a_block_end_with_it_even_if_it_fails(spark):
+    before = spark.conf.getAll
+    settings = {"spark.sql.shuffle.partitions": "3", "parquet.enable.dictionary": "false"}
+    with pytest.raises(InterruptedError), session.configured(spark, settings):
+        assert spark.conf.getAll == before | settings
+        raise InterruptedError
+    assert spark.conf.getAll == before
+
+
+def test_a_refresh_stages_its_fetched_rows_without_a_sort(spark, busy_dir, sorted_appends):
+    assert_same_rows(queries.refresh_touched_months(spark, busy_dir), run_sql(sql.REFRESH_TOUCHED_MONTHS, busy_dir))
+    assert sorted_appends == [False, False]
