@@ -177,3 +177,8 @@ def test_the_settings_of_a_block_end_with_it_even_if_it_fails(spark):
 def test_a_refresh_stages_its_fetched_rows_without_a_sort(spark, busy_dir, sorted_appends):
     assert_same_rows(queries.refresh_touched_months(spark, busy_dir), run_sql(sql.REFRESH_TOUCHED_MONTHS, busy_dir))
     assert sorted_appends == [False, False]
+
+
+def test_the_hourly_capture_appends_its_fetched_rows_without_a_sort(spark, busy_dir, sorted_appends):
+    assert_same_rows(queries.capture_hourly_strict(spark, busy_dir), run_sql(sql.CAPTURE_HOURLY_STRICT, busy_dir))
+    assert sorted_appends == [False, False]
