@@ -182,3 +182,8 @@ def test_a_refresh_stages_its_fetched_rows_without_a_sort(spark, busy_dir, sorte
 def test_the_hourly_capture_appends_its_fetched_rows_without_a_sort(spark, busy_dir, sorted_appends):
     assert_same_rows(queries.capture_hourly_strict(spark, busy_dir), run_sql(sql.CAPTURE_HOURLY_STRICT, busy_dir))
     assert sorted_appends == [False, False]
+
+
+def test_the_rejection_report_appends_the_accepted_rows_without_a_sort(spark, busy_dir, sorted_appends):
+    assert_same_rows(queries.capture_rejections(spark, busy_dir), run_sql(sql.CAPTURE_REJECTIONS, busy_dir))
+    assert sorted_appends == [False, False]
