@@ -187,3 +187,9 @@ def test_the_hourly_capture_appends_its_fetched_rows_without_a_sort(spark, busy_
 def test_the_rejection_report_appends_the_accepted_rows_without_a_sort(spark, busy_dir, sorted_appends):
     assert_same_rows(queries.capture_rejections(spark, busy_dir), run_sql(sql.CAPTURE_REJECTIONS, busy_dir))
     assert sorted_appends == [False, False]
+
+
+def test_the_lookback_merge_appends_its_unseen_rows_without_a_sort(spark, busy_dir, sorted_appends):
+    expected = run_sql(sql.INCREMENTAL_MERGE_LOOKBACK, busy_dir)
+    assert_same_rows(queries.incremental_merge_lookback(spark, busy_dir), expected)
+    assert sorted_appends == [False, False]
