@@ -247,3 +247,28 @@ def test_only_the_files_that_are_still_needed_stay_on_disk(spark, monkeypatch):
     assert {file for file in written if Path(urlparse(file).path).exists()} == needed < written
     assert by_id(scored, "n_known") == [81] * 10
     assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+
+
+def test_pairs_are_shuffled_once_in_blocks_and_added_up_afterwards(spark, monkeypatch):
+    plans = {}
+
+    def record(df, label):
+        plans[label] = physical_plan(df)
+        return materialize(df, label)
+
+    monkeypatch.setattr(pitman_yor, "materialize", record)
+    PitmanYorModel.fit(documents(spark, ["a b a"]), replace(SETTINGS, burn_in=0, samples=1))
+    after, before = plans["cells"].split("Exchange shufflepartitionidpassthrough")
+    assert "partial_sum" in after and "Exchange" not in after and "Aggregate" not in before
+
+
+def test_stored_cells_are_not_converted_number_by_number(model):
+    assert {kind for _, kind in model.blocks.dtypes} == {"boolean", "bigint", "binary"}
+    assert sum(row["size"] for row in rows_of(model.blocks)) == model.cells.count() > model.blocks.count()
+
+
+@pytest.mark.parametrize("count", [1, 2, 7, 30])
+def test_every_shard_is_read_in_the_wave_of_its_requests(spark, count):
+    sharding, shards = pitman_yor.Sharding(count), spark.range(2 * count + 1).toDF("shard")
+    for wave in range(1, pitman_yor.LAST_WAVE + 1):
+        assert shards.where(sharding.in_wave(wave) != (sharding.wave() == wave)).isEmpty()

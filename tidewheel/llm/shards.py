@@ -1,7 +1,8 @@
 """Querying a model that is too large to broadcast: a task holds one shard of it, and the requests stream past.
 
 Model entries and requests are a few integers each, so they are kept in blocks: rows with a ``shard``, a ``size``, and
-one array of that size per column.
+one array of that size per column. Spark reads, converts and writes an array element by element, so arrays that only
+tasks look into are binary values of 64-bit integers.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -11,43 +12,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.llm.batches import Batches, Columns, list_array, map_batches, run_starts, streamed_groups
+from tidewheel.llm.batches import Batches, Columns, binary_array, map_batches, raw_bytes, run_starts, streamed_groups
 from tidewheel.session import literal_table
 
 Entries = dict[str, np.ndarray]
 Responder = Callable[[pa.RecordBatch], Columns]
+Cutter = Callable[[np.ndarray, np.ndarray], pa.Array]
 
 REQUESTS_PER_TASK = 4_000_000
+ARRAY, BINARY = "array<bigint>", "binary"
 
 
-def array_fields(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} array<bigint>" for name in names)
+def array_fields(names: Sequence[str], kind: str = ARRAY) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
 
 
-def block_schema(names: Sequence[str]) -> str:
-    return f"shard bigint, size bigint, {array_fields(names)}"
+def block_schema(names: Sequence[str], kind: str = ARRAY) -> str:
+    return f"shard bigint, size bigint, {array_fields(names, kind)}"
 
 
 def array_columns(blocks: DataFrame) -> list[str]:
-    return [name for name, kind in blocks.dtypes if kind.startswith("array")]
+    return [name for name, kind in blocks.dtypes if kind in (ARRAY, BINARY)]
 
 
-def as_blocks(shards: np.ndarray, columns: Sequence[np.ndarray]) -> Columns:
-    """One block for each value of ``shards``. Its entries keep their order."""
+def as_blocks(shards: np.ndarray, columns: Sequence[np.ndarray], cut: Cutter = binary_array) -> Columns:
+    """One block of the 64-bit ``columns`` for each value of ``shards``. Its entries keep their order."""
     order = shards.astype(np.min_scalar_type(shards.max(initial=0))).argsort(kind="stable")
     borders = np.append(run_starts(shards[order]), len(order))
-    return shards[order[borders[:-1]]], np.diff(borders), *(list_array(column[order], borders) for column in columns)
+    return shards[order[borders[:-1]]], np.diff(borders), *(cut(column[order], borders) for column in columns)
 
 
 def entries_of(batches: Sequence[pa.RecordBatch], names: Sequence[str]) -> Entries:
     """These columns of all blocks, end to end."""
+
+    def values(column: pa.Array) -> np.ndarray:
+        return column.flatten().to_numpy() if pa.types.is_list(column.type) else raw_bytes(column)[0].view(np.int64)
+
     empty = np.empty(0, np.int64)
-    return {name: np.concatenate([empty, *(batch[name].flatten().to_numpy() for batch in batches)]) for name in names}
+    return {name: np.concatenate([empty, *(values(batch[name]) for batch in batches)]) for name in names}
 
 
 def as_rows(blocks: DataFrame) -> DataFrame:
     """One row per entry."""
-    return blocks.select(F.inline(F.arrays_zip(*array_columns(blocks))))
+    names = array_columns(blocks)
+
+    def unpack(batches: Batches) -> Iterator[Columns]:
+        return (list(entries_of([batch], names).values()) for batch in batches)
+
+    return map_batches(blocks.select(names), unpack, array_fields(names, "bigint"))
 
 
 def answer_requests(
