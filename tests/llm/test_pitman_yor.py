@@ -272,3 +272,40 @@ def test_every_shard_is_read_in_the_wave_of_its_requests(spark, count):
     sharding, shards = pitman_yor.Sharding(count), spark.range(2 * count + 1).toDF("shard")
     for wave in range(1, pitman_yor.LAST_WAVE + 1):
         assert shards.where(sharding.in_wave(wave) != (sharding.wave() == wave)).isEmpty()
+
+
+def test_no_task_sends_results_while_it_still_has_input(spark, monkeypatch):
+    docs = documents(spark, TRAINING[:10])
+    map_in_arrow = type(docs).mapInArrow
+
+    def watched(df, compute, schema):
+        def checked(batches):
+            unread = iter([*batches, None])
+            for result in compute(iter(lambda: next(unread), None)):
+                if list(unread):
+                    raise AssertionError("A result was sent before the input had ended")
+                yield result
+
+        return map_in_arrow(df, checked, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    model = PitmanYorModel.fit(docs, replace(SETTINGS, samples=1))
+    assert by_id(model.score(docs), "n_known") == [81] * 10
+
+
+def test_sweeps_move_blocks_instead_of_a_row_per_word_and_cell(spark, monkeypatch):
+    plans = []
+
+    def record(df, label):
+        if label.startswith("seated"):
+            plans.append(physical_plan(df))
+        return materialize(df, label)
+
+    monkeypatch.setattr(pitman_yor, "materialize", record)
+    model = PitmanYorModel.fit(documents(spark, TRAINING[:10]), replace(SETTINGS, samples=1, menu_share=0.02))
+    assert plans and not any("Join" in plan or "Aggregate" in plan for plan in plans)
+    cells, words = rows_of(model.cells), rows_of(model.words)
+    assert {(cell["context"] < 0) + (cell["dish"] < 0) for cell in cells if cell["tables_2"] > 1} == {0, 1, 2}
+    for side in pitman_yor.SIDES:
+        expected = [sum(cell["tables_2"] for cell in cells if cell[side] == word["word"]) for word in words]
+        assert [word[f"by_{side}_2"] for word in words] == expected

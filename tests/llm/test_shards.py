@@ -1,6 +1,7 @@
 """Requests meet their whole shard, however many of them there are."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.support import rows_of
@@ -21,3 +22,12 @@ def test_a_busy_shard_is_copied_and_every_request_is_answered_once(spark, monkey
     rows = rows_of(answers.withColumn("task", F.spark_partition_id()))
     assert sorted((row["id"], row["total"]) for row in rows) == list(enumerate([7] * 40 + [8, 0]))
     assert len({row["task"] for row in rows if row["id"] < 40}) == 4
+
+
+def test_blocks_are_bounded_and_as_narrow_as_their_entries_allow(monkeypatch):
+    monkeypatch.setattr(shards, "ENTRIES_PER_BLOCK", 2)
+    pairs = [(-128, 127), (0, 128), (-129, 0), (2**15, 0), (-(2**31), 2**31 - 1), (2**31, 0), (-(2**63), 2**63 - 1)]
+    values = np.array([*np.ravel(pairs), 1])
+    blocks = pa.record_batch(list(shards.as_blocks(np.ones_like(values), [values])), ["shard", "size", "n"])
+    assert [len(block["n"]) // block["size"] for block in blocks.to_pylist()] == [1, 2, 2, 4, 4, 8, 8, 1]
+    assert shards.entries_of([blocks[:3], blocks[3:]], ["n"])["n"].tolist() == values.tolist()

@@ -2,24 +2,27 @@
 
 Model entries and requests are a few integers each, so they are kept in blocks: rows with a ``shard``, a ``size``, and
 one array of that size per column. Spark reads, converts and writes an array element by element, so arrays that only
-tasks look into are binary values of 64-bit integers.
+tasks look into are binary values, each of the narrowest integers that hold its entries.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.llm.batches import Batches, Columns, binary_array, map_batches, raw_bytes, run_starts, streamed_groups
+from tidewheel.llm.batches import Batches, Columns, binary_array, map_in_turns, raw_bytes, run_starts, streamed_groups
 from tidewheel.session import literal_table
 
 Entries = dict[str, np.ndarray]
 Responder = Callable[[pa.RecordBatch], Columns]
 Cutter = Callable[[np.ndarray, np.ndarray], pa.Array]
+EntryFunction = Callable[[Iterable[Entries]], Iterable[Columns]]
 
 REQUESTS_PER_TASK = 4_000_000
+ENTRIES_PER_BLOCK = 250_000
 ARRAY, BINARY = "array<bigint>", "binary"
 
 
@@ -35,31 +38,62 @@ def array_columns(blocks: DataFrame) -> list[str]:
     return [name for name, kind in blocks.dtypes if kind in (ARRAY, BINARY)]
 
 
-def as_blocks(shards: np.ndarray, columns: Sequence[np.ndarray], cut: Cutter = binary_array) -> Columns:
-    """One block of the 64-bit ``columns`` for each value of ``shards``. Its entries keep their order."""
+def narrow_array(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The segments of ``values``, of which none is empty, as binary values of 1, 2, 4 or 8 bytes an entry."""
+    reach = np.maximum(np.maximum.reduceat(values, offsets[:-1]), ~np.minimum.reduceat(values, offsets[:-1]))
+    widths, parts = 1 << np.digitize(reach, [2**7, 2**15, 2**31]), [pa.array([], pa.binary())]
+    for start, end in pairwise([*run_starts(widths), len(widths)]):
+        run = values[offsets[start] : offsets[end]].astype(f"i{widths[start]}")
+        parts.append(binary_array(run, offsets[start : end + 1] - offsets[start]))
+    return pa.concat_arrays(parts)
+
+
+def as_blocks(shards: np.ndarray, columns: Iterable[np.ndarray], cut: Cutter = narrow_array) -> Columns:
+    """Blocks of the 64-bit ``columns`` for each value of ``shards``. Their entries keep their order."""
     order = shards.astype(np.min_scalar_type(shards.max(initial=0))).argsort(kind="stable")
-    borders = np.append(run_starts(shards[order]), len(order))
+    borders = np.union1d(run_starts(shards[order]), [*range(0, len(order), ENTRIES_PER_BLOCK), len(order)])
     return shards[order[borders[:-1]]], np.diff(borders), *(cut(column[order], borders) for column in columns)
 
 
 def entries_of(batches: Sequence[pa.RecordBatch], names: Sequence[str]) -> Entries:
-    """These columns of all blocks, end to end."""
+    """These columns of all blocks, end to end, as 64-bit integers."""
 
-    def values(column: pa.Array) -> np.ndarray:
-        return column.flatten().to_numpy() if pa.types.is_list(column.type) else raw_bytes(column)[0].view(np.int64)
+    def parts(name: str) -> Iterator[np.ndarray]:
+        for batch in batches:
+            if pa.types.is_list(batch[name].type):
+                yield batch[name].flatten().to_numpy()
+                continue
+            data, borders = raw_bytes(batch[name])
+            widths = np.diff(borders) // batch["size"].to_numpy()
+            for start, end in pairwise([*run_starts(widths), len(widths)]):
+                if widths[start]:
+                    yield data[borders[start] : borders[end]].view(f"i{widths[start]}")
 
-    empty = np.empty(0, np.int64)
-    return {name: np.concatenate([empty, *(values(batch[name]) for batch in batches)]) for name in names}
+    return {name: np.concatenate([np.empty(0, np.int64), *parts(name)]) for name in names}
 
 
-def as_rows(blocks: DataFrame) -> DataFrame:
-    """One row per entry."""
+def map_entries(blocks: DataFrame, compute: EntryFunction, schema: str) -> DataFrame:
+    """What ``compute`` makes of the entries of a task's blocks, which it gets a batch at a time."""
+    names = array_columns(blocks)
+    return map_in_turns(
+        blocks.select("size", *names), lambda batches: compute(entries_of([batch], names) for batch in batches), schema
+    )
+
+
+def map_shards(blocks: DataFrame, compute: EntryFunction, schema: str) -> DataFrame:
+    """Like ``map_entries``, but the blocks are shuffled so that ``compute`` gets a whole shard at a time."""
     names = array_columns(blocks)
 
-    def unpack(batches: Batches) -> Iterator[Columns]:
-        return (list(entries_of([batch], names).values()) for batch in batches)
+    def by_shard(batches: Batches) -> Iterable[Columns]:
+        return compute(entries_of(list(own), names) for _, own in streamed_groups(batches, "shard"))
+
+    return map_in_turns(blocks.repartition("shard").sortWithinPartitions("shard"), by_shard, schema)
 
-    return map_batches(blocks.select(names), unpack, array_fields(names, "bigint"))
+
+def as_rows(blocks: DataFrame) -> DataFrame:
+    """One row per entry."""
+    schema = array_fields(array_columns(blocks), "bigint")
+    return map_entries(blocks, lambda parts: (list(entries.values()) for entries in parts), schema)
 
 
 def answer_requests(
@@ -91,4 +125,4 @@ def answer_requests(
                 shard = entries_of(list(blocks), names)
 
     dealt = rows.repartitionById(max(n_tasks, 1), F.col("first_task") + F.col("copy"))
-    return map_batches(dealt.sortWithinPartitions("is_request"), serve, schema)
+    return map_in_turns(dealt.sortWithinPartitions("is_request"), serve, schema)
